@@ -1,0 +1,122 @@
+"""Searches for nearby taxis and rides. Both are exact, and neither stores its candidate pairs."""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cabtrail.functions.clock import MINUTE_MS
+from cabtrail.functions.geo import distance_km, point
+from cabtrail.operators.nearby import closer_than, ground_axes, in_space
+from cabtrail.operators.readings import with_neighbours
+from cabtrail.plans.frames import named, prefixed
+from cabtrail.plans.joins import BLOCK, Axis, Candidates, with_blocks
+from cabtrail.plans.scratch import checkpoint, stage
+from cabtrail.rules import DEFAULT_RULES, Rules
+
+# Each ring of the nearest-taxi search is this many times wider than the one before.
+_RING_GROWTH = 4
+_MAX_INNER_RINGS = 6
+
+
+def _nearest_within(
+    pickups: DataFrame, free: DataFrame, axes: list[Axis], accept: Column, part_rows: int
+) -> DataFrame:
+    """The nearest accepted free taxi, for the pickups that have one in the searched blocks."""
+    others = prefixed(with_blocks(free, axes), "other")
+    candidates = Candidates(others, ["other_taxi_id", "other_ts_ms"], part_rows)
+    met = candidates.meet_all(with_blocks(pickups, axes, search=axes))
+    measured = (
+        met.where("ts_ms BETWEEN other_ts_ms AND other_until_ms")
+        .withColumn("distance_km", distance_km(point(), point("other")))
+        .withColumn("rounded_km", F.expr("rint(distance_km * 1e9) / 1e9"))
+    )
+    best = "min(struct(rounded_km, other_taxi_id, distance_km, ts_ms - other_ts_ms AS age_ms))"
+    return measured.where(accept).groupBy("ts_ms", "taxi_id").agg(F.expr(best).alias("best"))
+
+
+def nearest_empty_taxi(
+    kept: DataFrame,
+    reach_km: float = 2.0,
+    max_age_ms: int = 2 * MINUTE_MS,
+    part_rows: int = 256,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """For each pickup among the kept fixes, the nearest other taxi that was free at that moment.
+
+    The denser the fleet, the smaller the ring in which the search begins. Only pickups with no free
+    taxi in a ring go on to the next, so the work per pickup does not grow with the fleet. A taxi
+    cannot be its own answer, because its latest fix at the pickup is the occupied one.
+    """
+    fixes = checkpoint(
+        with_neighbours(kept)
+        .where("NOT occupied OR NOT previous.occupied")
+        .select(
+            *kept.columns,
+            *in_space(point(), "at", rules),
+            *named(until_ms=f"least(ts_ms + {max_age_ms}, next.ts_ms - 1)"),
+        )
+    )
+    pickups = fixes.where("occupied")
+    alike = [name for name in fixes.columns if name not in ("taxi_id", "occupied")]
+    free = fixes.where("NOT occupied").groupBy(*alike).agg(*named(taxi_id="min(taxi_id)"))
+
+    def axes(radius_km: float) -> list[Axis]:
+        return [Axis("ts_ms", max_age_ms, 0), *ground_axes("at", radius_km)]
+
+    blocks = with_blocks(fixes.where("NOT occupied"), axes(reach_km)).groupBy(BLOCK).count()
+    crowding = max((blocks.agg(F.max("count")).first()[0] or 0) / part_rows, 1)
+    inner_rings = min(math.ceil(math.log(crowding, _RING_GROWTH**2)), _MAX_INNER_RINGS)
+
+    waiting, answers = pickups, []
+    for ring in range(inner_rings, 0, -1):
+        radius_km = reach_km / _RING_GROWTH**ring
+        accept = F.col("rounded_km") < radius_km
+        found, _ = stage(_nearest_within(waiting, free, axes(radius_km), accept, part_rows))
+        waiting, _ = stage(waiting.join(found, ["ts_ms", "taxi_id"], "left_anti"))
+        answers.append(found)
+    accept = F.col("distance_km") < reach_km
+    answers.append(_nearest_within(waiting, free, axes(reach_km), accept, part_rows))
+
+    answered = pickups.join(reduce(DataFrame.union, answers), ["ts_ms", "taxi_id"], "left")
+    return answered.selectExpr(
+        "taxi_id", "ts_ms AS pickup_ms", "best.other_taxi_id", "best.distance_km", "best.age_ms"
+    )
+
+
+def shareable_trips(
+    trips: DataFrame,
+    reach_km: float = 0.5,
+    max_gap_ms: int = 10 * MINUTE_MS,
+    part_rows: int = 512,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The clean trips for which another taxi's trip began and ended nearby at about the same time.
+
+    Trips meet on a grid over start time, origin and destination at once. Each meeting is counted
+    where it happens, so only one partial count per trip and task is shuffled.
+    """
+    ends = [*in_space(point("from"), "from", rules), *in_space(point("to"), "to", rules)]
+    rides = checkpoint(trips.select("ride_id", "taxi_id", "start_ms", *ends))
+    departure = [Axis("start_ms", max_gap_ms, max_gap_ms), *ground_axes("from", reach_km)]
+    arrival = ground_axes("to", reach_km)
+    axes = departure + arrival
+
+    others = prefixed(with_blocks(rides, axes, search=arrival), "other")
+    met = Candidates(others, ["other_ride_id"], part_rows).meet_all(
+        with_blocks(rides, axes, search=departure)
+    )
+    partners = (
+        met.withColumn("gap_ms", F.expr("abs(start_ms - other_start_ms)"))
+        .where(f"gap_ms <= {max_gap_ms} AND taxi_id != other_taxi_id")
+        .where(closer_than("from", "other_from", reach_km) & closer_than("to", "other_to", reach_km))
+    )
+    return partners.groupBy("ride_id").agg(
+        *named(
+            partners="count(*)",
+            # One number instead of a struct keeps this a hash aggregate, which never sorts pairs.
+            best_ride_id=f"min_by(other_ride_id, CAST(gap_ms AS decimal(12)) * {2**64} + other_ride_id)",
+            start_gap_ms="min(gap_ms)",
+        )
+    )
