@@ -1,7 +1,9 @@
-"""Intermediate results on the cluster's shared storage, where they outlive any executor."""
+"""Intermediate results that survive the loss of any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -48,3 +50,13 @@ def stage(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         df = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), observation.get if measures else {}
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a job. A lost partition is recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

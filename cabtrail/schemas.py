@@ -33,6 +33,7 @@ SEGMENTS = (
     "start_ms bigint, start_lat double, start_lon double, start_occupied boolean, "
     "end_ms bigint, end_lat double, end_lon double, end_occupied boolean"
 )
+LATE_SEGMENTS = f"{SEGMENTS}, received_at timestamp"
 TRIPS = (
     "taxi_id bigint, trip_id int, start_ms bigint, end_ms bigint, num_stops int, distance_km double"
 )

@@ -21,6 +21,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written_here = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -68,4 +69,10 @@ class Folder:
         self.set_aside()
         write(self.path)
         self._system.createNewFile(self._location.suffix(f"/{_MARKER}"))
+        self._written_here = True
         return True
+
+    def discard_own(self) -> None:
+        """Delete the folder if this very object wrote it. Any other folder is left alone."""
+        if self._written_here:
+            self._system.delete(self._location, True)

@@ -2,8 +2,14 @@
 
 from cabtrail.audits import queries as audits
 from cabtrail.audits import sql as audits_sql
+from cabtrail.estimates import queries as estimates
+from cabtrail.estimates import sql as estimates_sql
 from cabtrail.fleet import queries as fleet
 from cabtrail.fleet import sql as fleet_sql
+from cabtrail.jobs import queries as jobs
+from cabtrail.jobs import sql as jobs_sql
+from cabtrail.networks import queries as networks
+from cabtrail.networks import sql as networks_sql
 from cabtrail.operators import queries as operators
 from cabtrail.operators import sql as operators_sql
 from cabtrail.reports import queries as reports
@@ -46,6 +52,9 @@ UNORDERED = {
     fleet.taxi_daily_utilization: fleet_sql.DAILY_UTILIZATION,
     fleet.taxi_shifts: fleet_sql.SHIFTS,
     fleet.shareable_trips: fleet_sql.SHAREABLE_TRIPS,
+    jobs.airport_revenue_job: jobs_sql.REVENUE_OF_TRIP_TEXT,
+    networks.pickup_zones: networks_sql.PICKUP_ZONES,
+    estimates.approx_frequent_corridors: estimates_sql.FREQUENT_CORRIDORS,
 }
 
 # These sort within groups, and so have a second plan for groups that must be cut into slices.
@@ -72,6 +81,11 @@ ORDERED = {
     fleet.cell_speed_map: fleet_sql.CELL_SPEED_MAP,
     fleet.nearest_empty_taxi: fleet_sql.NEAREST_EMPTY_TAXI,
     fleet.shared_id_track_split: fleet_sql.SPLIT_TRACKS,
+    jobs.trip_construction_job: jobs_sql.STOPS_OF_SEGMENT_TEXT,
+    jobs.daily_airport_revenue: jobs_sql.REVENUE_OF_SEGMENT_TEXT,
+    jobs.segment_table_airport_revenue: jobs_sql.REVENUE_OF_SEGMENT_TABLE,
+    jobs.late_segment_restatement: jobs_sql.RESTATED_REVENUE,
+    networks.airport_travel_times: networks_sql.AIRPORT_TRAVEL_TIMES,
 }
 
 STATED = UNORDERED | ORDERED
