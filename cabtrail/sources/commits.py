@@ -89,7 +89,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change the returned DataFrame."""
-        return self._as_of(self._commits())
+        return self._merged(self._commits())
 
     def commit(self, label: object, rows: DataFrame, deleted: Column | None = None) -> bool:
         """Upsert ``rows``, one per key, deleting instead those for which ``deleted`` holds.
@@ -111,18 +111,18 @@ class KeyedTable:
         def write(path: str) -> None:
             changes.write.parquet(f"{path}/changes")
             if commit.kind == "snapshot":
-                current = self._as_of([*earlier, commit._replace(kind="changes")])
-                current.write.parquet(f"{path}/snapshot")
+                self._merged(earlier, f"{commit.name}/changes").write.parquet(f"{path}/snapshot")
 
         return (self._folder / commit.name).write_once(write)
 
-    def _as_of(self, commits: list[_Commit]) -> DataFrame:
+    def _merged(self, commits: list[_Commit], *further_changes: str) -> DataFrame:
         snapshot, changes = [], []
         for commit in commits:
             if commit.kind == "snapshot":
                 snapshot, changes = [f"{commit.name}/snapshot"], []
             else:
                 changes.append(f"{commit.name}/changes")
+        changes += further_changes
         logged = _read(self._folder, changes, f"{self._schema}, _version int, _deleted boolean")
         newest = F.max_by(F.struct(*self._columns, "_deleted"), "_version").alias("row")
         latest = logged.groupBy(*self._keys).agg(newest).select("row.*")
