@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import airport, cell, flat_km, point
-from cabtrail.functions.paths import legs
+from cabtrail.operators.curation import clean_trips
 from cabtrail.operators.trips import reconstruct_trips, trip_attempts
 from cabtrail.plans.frames import named
 from cabtrail.plans.joins import lookup_table
@@ -67,27 +67,20 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     return overlaps.where("other_trips > 0")
 
 
-def _crosses_airport(stops: Column, rules: Rules) -> Column:
-    """Whether any straight leg enters the airport's geofence, on the flat map."""
-    radius = rules.airport_radius_km
+def _enters_airport(a: Column, b: Column, rules: Rules) -> Column:
+    """Whether the straight leg between two stops enters the airport's geofence on the flat map."""
+    (north, east), (go_north, go_east) = flat_km(a, airport(rules)), flat_km(b, a)
+    closest = F.try_divide(-(north * go_north + east * go_east), go_north**2 + go_east**2)
+    share = F.least(F.greatest(closest, F.lit(0.0)), F.lit(1.0))
+    squared_km = (north + share * go_north) ** 2 + (east + share * go_east) ** 2
+    return squared_km < rules.airport_radius_km**2
 
-    def from_airport(stop: Column) -> Column:
-        north, east = flat_km(stop, airport(rules))
-        return F.struct(north.alias("north"), east.alias("east"))
 
-    def enters(a: Column, b: Column) -> Column:
-        north, east = b.north - a.north, b.east - a.east
-        closest = F.try_divide(-(a.north * north + a.east * east), north * north + east * east)
-        share = F.least(F.greatest(closest, F.lit(0.0)), F.lit(1.0))
-        is_level = (F.least(a.north, b.north) < radius) & (F.greatest(a.north, b.north) > -radius)
-        return is_level & (F.hypot(a.north + share * north, a.east + share * east) < radius)
-
-    return F.array_contains(legs(F.transform(stops, from_airport), enters), True)
-
-
-def missed_airport_crossings(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def missed_airport_crossings(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per date, airport revenue beside that of clean trips that crossed it between two fixes."""
-    judged = trips.withColumn("missed", ~F.col("airport") & _crosses_airport(F.col("stops"), rules))
+    crosses = F.bool_or(_enters_airport(F.col("stop"), F.col("next"), rules))
+    trips = clean_trips(archive, rules, crosses=crosses)
+    judged = trips.withColumn("missed", F.expr("crosses AND NOT airport"))
     return judged.groupBy("ride_date").agg(
         *named(
             airport_trips="count_if(airport)",

@@ -44,7 +44,7 @@ def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_airport_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue that the stop-only airport rule misses."""
-    return billing.missed_airport_crossings(datasets.trips(spark, data_dir))
+    return billing.missed_airport_crossings(load_table(spark, data_dir, "trip_archive"))
 
 
 def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:

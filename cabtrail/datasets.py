@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrail.operators.curation import clean_tracks, clean_trips
+from cabtrail.operators.curation import clean_tracks, clean_trips, clean_trips_with_stops
 from cabtrail.operators.fares import from_archive
 from cabtrail.operators.readings import kept_readings
 from cabtrail.operators.segments import from_feed, keep_valid
@@ -37,6 +37,11 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(load_table(spark, data_dir, "trip_archive"))
 
 
+def trips_with_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same trips with their paths."""
+    return clean_trips_with_stops(load_table(spark, data_dir, "trip_archive"))
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable GPS fix per taxi and time."""
     return kept_readings(load_table(spark, data_dir, "gps_readings"))

@@ -22,15 +22,15 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the map that trips pass through most often."""
-    return sketches.frequent_corridors(datasets.trips(spark, data_dir))
+    return sketches.frequent_corridors(datasets.trips_with_stops(spark, data_dir))
 
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a weighted sample of each day's trips, and estimate airport revenue from it."""
-    sample = sampling.sample_by_date(datasets.trips(spark, data_dir).drop("stops"))
+    sample = sampling.sample_by_date(datasets.trips(spark, data_dir))
     return sampling.estimate_airport_revenue(write_table(sample, scratch_path(spark, "trip-sample")))
 
 
 def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trip, another that took nearly the same route."""
-    return similar_routes(datasets.trips(spark, data_dir))
+    return similar_routes(datasets.trips_with_stops(spark, data_dir))

@@ -52,7 +52,7 @@ def _near_matches(routes: DataFrame, threshold: float, part_rows: int) -> DataFr
     seekers, matches = routes.where("ride_id = last_ride_id"), []
     for number in count():
         parts = min(_WIDENING**number, others.most_parts)
-        found, _ = stage(
+        found = stage(
             others.meet_some(by_band(seekers), parts, F.xxhash64("ride_id"))
             .where(F.expr("ride_id != other_ride_id") & could_match)
             .withColumn("shared", F.explode(F.array(shared)))
@@ -70,8 +70,8 @@ def _near_matches(routes: DataFrame, threshold: float, part_rows: int) -> DataFr
 def similar_routes(trips: DataFrame, threshold: float = 0.7, part_rows: int = 64) -> DataFrame:
     """Each clean trip with another whose footprint has a Jaccard similarity of ``threshold`` or more."""
     visited = F.transform("stops", lambda stop: node_id(*cell(stop, per_degree=200)))
-    rides, _ = stage(trips.select("ride_id", F.sort_array(F.array_distinct(visited)).alias("footprint")))
-    routes, _ = stage(
+    rides = stage(trips.select("ride_id", F.sort_array(F.array_distinct(visited)).alias("footprint")))
+    routes = stage(
         rides.groupBy("footprint")
         .agg(*named(ride_id="min(ride_id)", last_ride_id="max(ride_id)"))
         .withColumn("bands", F.expr(_band_keys()))

@@ -7,7 +7,7 @@ from cabtrail.functions.clock import local_hour
 from cabtrail.functions.geo import cell, point
 from cabtrail.plans.cell_graphs import node_cell, node_id
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 
 
@@ -59,7 +59,7 @@ def frequent_corridors(trips: DataFrame, one_in: int = 500) -> DataFrame:
         .groupBy("a", "b", "c")
         .agg(*named(passes="count(*)"))
     )
-    corridors, totals = stage(counts, passes=F.expr("coalesce(sum(passes), 0)"))
+    corridors, totals = stage_and_measure(counts, passes="coalesce(sum(passes), 0)")
     label = F.concat_ws(">", *(F.concat_ws(":", *node_cell(node)) for node in "abc"))
     return corridors.where(f"passes * {one_in} >= {totals['passes']}").select(
         *named(corridor=label, passes="passes", total_passes=f"{totals['passes']}L")

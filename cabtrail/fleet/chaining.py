@@ -12,7 +12,7 @@ from cabtrail.operators.nearby import closer_than, ground_axes, in_space
 from cabtrail.plans.chains import chain_heads
 from cabtrail.plans.frames import named, prefixed
 from cabtrail.plans.joins import Axis, Candidates, with_blocks
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage, stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 
 # How much more of a crowded block a trip looks at in each further pass.
@@ -39,16 +39,16 @@ def _maximal_links(
         seekers = with_blocks(arrivals, axes, search=axes)
         options = free.meet_some(seekers, parts, F.xxhash64("ride_id", F.lit(number)))
         choice = f"min_by(next_ride_id, xxhash64(ride_id, next_ride_id, {number}))"
-        bids, placed = stage(
+        bids, placed = stage_and_measure(
             options.where(can_follow).groupBy(*arrivals.columns).agg(*named(next_ride_id=choice)),
-            bids=F.count("*"),
+            bids="count(*)",
         )
         won = bids.groupBy("next_ride_id").agg(*named(ride_id="min(ride_id)"))
         links.append(won)
 
         saw_everything = parts == free.most_parts
         if saw_everything and not placed["bids"]:
-            return stage(reduce(DataFrame.union, links))[0]
+            return stage(reduce(DataFrame.union, links))
         free.withdraw(bids.select("next_ride_id"))
         hopeful = bids.drop("next_ride_id") if saw_everything else arrivals
         arrivals = hopeful.join(won.select("ride_id"), "ride_id", "left_anti")
@@ -66,7 +66,7 @@ def chain_trips(
     A trip can follow another if it starts within ``max_wait_ms`` after it and ``reach_km`` of its
     end, whichever taxi drove it. Reruns choose the same links.
     """
-    rides, _ = stage(
+    rides = stage(
         trips.select("ride_id", "start_ms", "end_ms", "from_lat", "from_lon", "to_lat", "to_lon")
     )
 

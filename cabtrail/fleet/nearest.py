@@ -1,4 +1,4 @@
-"""Searches for nearby taxis and rides. Both are exact, and neither stores its candidate pairs."""
+"""An exact search for the nearest free taxi that never stores its candidate pairs."""
 
 import math
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.clock import MINUTE_MS
 from cabtrail.functions.geo import distance_km, point
-from cabtrail.operators.nearby import closer_than, ground_axes, in_space
+from cabtrail.operators.nearby import ground_axes, in_space
 from cabtrail.operators.readings import with_neighbours
 from cabtrail.plans.frames import named, prefixed
 from cabtrail.plans.joins import BLOCK, Axis, Candidates, with_blocks
@@ -73,8 +73,8 @@ def nearest_empty_taxi(
     for ring in range(inner_rings, 0, -1):
         radius_km = reach_km / _RING_GROWTH**ring
         accept = F.col("rounded_km") < radius_km
-        found, _ = stage(_nearest_within(waiting, free, axes(radius_km), accept, part_rows))
-        waiting, _ = stage(waiting.join(found, ["ts_ms", "taxi_id"], "left_anti"))
+        found = stage(_nearest_within(waiting, free, axes(radius_km), accept, part_rows))
+        waiting = stage(waiting.join(found, ["ts_ms", "taxi_id"], "left_anti"))
         answers.append(found)
     accept = F.col("distance_km") < reach_km
     answers.append(_nearest_within(waiting, free, axes(reach_km), accept, part_rows))
@@ -83,40 +83,3 @@ def nearest_empty_taxi(
     return answered.selectExpr(
         "taxi_id", "ts_ms AS pickup_ms", "best.other_taxi_id", "best.distance_km", "best.age_ms"
     )
-
-
-def shareable_trips(
-    trips: DataFrame,
-    reach_km: float = 0.5,
-    max_gap_ms: int = 10 * MINUTE_MS,
-    part_rows: int = 512,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """The clean trips for which another taxi's trip began and ended nearby at about the same time.
-
-    Trips meet on a grid over start time, origin and destination at once. Each meeting is counted
-    where it happens, so only one partial count per trip and task is shuffled.
-    """
-    ends = [*in_space(point("from"), "from", rules), *in_space(point("to"), "to", rules)]
-    rides = checkpoint(trips.select("ride_id", "taxi_id", "start_ms", *ends))
-    departure = [Axis("start_ms", max_gap_ms, max_gap_ms), *ground_axes("from", reach_km)]
-    arrival = ground_axes("to", reach_km)
-    axes = departure + arrival
-
-    others = prefixed(with_blocks(rides, axes, search=arrival), "other")
-    met = Candidates(others, ["other_ride_id"], part_rows).meet_all(
-        with_blocks(rides, axes, search=departure)
-    )
-    partners = (
-        met.withColumn("gap_ms", F.expr("abs(start_ms - other_start_ms)"))
-        .where(f"gap_ms <= {max_gap_ms} AND taxi_id != other_taxi_id")
-        .where(closer_than("from", "other_from", reach_km) & closer_than("to", "other_to", reach_km))
-    )
-    return partners.groupBy("ride_id").agg(
-        *named(
-            partners="count(*)",
-            # One number instead of a struct keeps this a hash aggregate, which never sorts pairs.
-            best_ride_id=f"min_by(other_ride_id, CAST(gap_ms AS decimal(12)) * {2**64} + other_ride_id)",
-            start_gap_ms="min(gap_ms)",
-        )
-    )

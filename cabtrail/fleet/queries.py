@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail import datasets
-from cabtrail.fleet import activity, dispatch, places
+from cabtrail.fleet import activity, nearest, places, sharing
 from cabtrail.fleet.chaining import chain_trips
 from cabtrail.fleet.shared_ids import split_tracks
 from cabtrail.sources.tables import load_table
@@ -47,12 +47,12 @@ def cell_speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_empty_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest other free taxi at each pickup."""
-    return dispatch.nearest_empty_taxi(datasets.readings(spark, data_dir))
+    return nearest.nearest_empty_taxi(datasets.readings(spark, data_dir))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that could have shared a taxi."""
-    return dispatch.shareable_trips(datasets.trips(spark, data_dir))
+    return sharing.shareable_trips(datasets.trips(spark, data_dir))
 
 
 def trip_chaining(spark: SparkSession, data_dir: str) -> DataFrame:

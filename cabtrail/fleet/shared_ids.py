@@ -59,7 +59,7 @@ def split_tracks(tracks: DataFrame) -> DataFrame:
     """One row per longest chain of a taxi's clean segments that join without ambiguity."""
     rows = checkpoint(tracks.select(*SEGMENT_COLUMNS, "distance_km"))
     numbered = OrderedGroups.of(rows, ["taxi_id"], TIMELINE_ORDER).scan(seq=sum_before("1"))
-    runs, _ = stage(
+    runs = stage(
         _runs(checkpoint(numbered)).select(
             *("taxi_id", "first_seq", *_TOTALS),
             *named(

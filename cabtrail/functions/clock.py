@@ -40,7 +40,8 @@ def instant_ms(wall_ms: Column, zone: str) -> Column:
     """
     first = _first_instant(wall_ms, zone)
     second = _first_instant(wall_ms + _CHANGE_MS, zone) - _CHANGE_MS
-    return F.when((second > first) & (_shown(second, zone) == wall_ms), second).otherwise(first)
+    is_repeated = (second > first) & (_shown(second, zone) == wall_ms)
+    return first + F.when(is_repeated, second - first).otherwise(0)
 
 
 def clock_kind(wall_ms: Column, zone: str) -> Column:

@@ -1,32 +1,49 @@
 """Forgiving readers for the fields of segment and trip text. None of them can fail a job."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spellings that the text formats accept. Spark's casts alone would also take " 7" and "inf".
 INTEGER = r"^[+-]?[0-9]+\z"
-NUMBER = r"^\s*[+-]?(?:[0-9.][0-9A-Za-z.+-]*|NaN|Infinity)\s*\z"
+NON_FINITE = r"NaN|Infinity|[0-9]"
 WALL_CLOCK = r"^ *([0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
 OCCUPIED = "M"
 
 
-def _or_zero(field: Column, spelling: str, kind: str) -> Column:
-    return F.coalesce(F.when(field.rlike(spelling), field.try_cast(kind)), F.lit(0).cast(kind))
+def _integer(field: Column, kind: str) -> Column:
+    return F.coalesce(F.when(field.rlike(INTEGER), field.try_cast(kind)), F.lit(0).cast(kind))
 
 
 def read_int(field: Column) -> Column:
     """A signed 32-bit integer without padding, or 0."""
-    return _or_zero(field, INTEGER, "int")
+    return _integer(field, "int")
 
 
 def read_long(field: Column) -> Column:
     """A signed 64-bit integer without padding, or 0."""
-    return _or_zero(field, INTEGER, "bigint")
+    return _integer(field, "bigint")
 
 
 def read_coordinate(field: Column) -> Column:
     """A floating-point number, ``NaN`` or ``Infinity``, with optional sign and padding, or 0."""
-    return _or_zero(field, NUMBER, "double")
+    number = field.try_cast("double")
+    is_spelled_right = (F.abs(number) < math.inf) | field.rlike(NON_FINITE)
+    return F.coalesce(F.when(is_spelled_right, number), F.lit(0.0))
+
+
+def read_coordinates(fields: Column) -> Column:
+    """:func:`read_coordinate` for an array. One cast does it unless some field is out of the way."""
+    numbers = fields.try_cast("array<double>")
+    # An overlap test is null, and so not false, if any field failed to cast.
+    is_ordinary = ~F.arrays_overlap(numbers, F.lit([math.nan, math.inf, -math.inf]))
+    return F.when(is_ordinary, numbers).otherwise(F.transform(fields, read_coordinate))
+
+
+def without_trailing_commas(text: Column) -> Column:
+    """Drop the empty fields at the end of a line. Trimming is slow, so it is done only if needed."""
+    return F.when(text.endswith(","), F.rtrim(text, F.lit(","))).otherwise(text)
 
 
 def read_status(field: Column) -> Column:

@@ -1,11 +1,11 @@
 """Expressions over a trip's path: an ordered array of ``struct<lat, lon>`` stops."""
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabtrail.functions.geo import at_airport, distance_km
+from cabtrail.functions.geo import Point, at_airport, distance_km, is_plausible
 from cabtrail.rules import Rules
 from cabtrail.schemas import STOPS
 
@@ -15,27 +15,42 @@ def stop(lat: Column, lon: Column) -> Column:
     return F.struct(lat.alias("lat"), lon.alias("lon"))
 
 
+def _has_only_numbers(stops: Column) -> Column:
+    """True if no coordinate is NaN or null, which turns a failed search into null.
+
+    Unlike a lambda over the stops, these functions run in generated code.
+    """
+    return ~(F.array_contains(stops.lat, math.nan) | F.array_contains(stops.lon, math.nan))
+
+
 def without_nulls(stops: Column) -> Column:
     """A null path becomes empty, and a null stop or coordinate becomes 0."""
     zero = F.lit(0.0)
     filled = F.transform(stops, lambda s: stop(F.coalesce(s.lat, zero), F.coalesce(s.lon, zero)))
-    return F.coalesce(filled, F.array().cast(STOPS))
+    return F.coalesce(F.when(_has_only_numbers(stops), stops), filled, F.array().cast(STOPS))
 
 
-def legs(stops: Column, measure: Callable[[Column, Column], Column]) -> Column:
-    """``measure`` of every two consecutive elements; empty if there are fewer than two."""
-    count = F.greatest(F.size(stops) - 1, F.lit(0))
-    return F.zip_with(F.slice(stops, 1, count), F.slice(stops, 2, count), measure)
+def is_plausible_path(stops: Column, rules: Rules) -> Column:
+    """Whether every stop is plausible, judged by the corners of the path's bounding box."""
+    low, high = (Point(edge(stops.lat), edge(stops.lon)) for edge in (F.array_min, F.array_max))
+    return is_plausible(low, rules) & is_plausible(high, rules) & _has_only_numbers(stops)
+
 
+def each_stop(stops: Column) -> Column:
+    """A generator of one row per ``stop``, with the ``next`` stop or null after the last.
 
-def total(numbers: Column) -> Column:
-    """The sum of an array of doubles, added in order."""
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+    Ahead of an aggregation this is several times faster than a lambda over the array.
+    """
+    following = F.slice(stops, 2, F.size(stops))
+    return F.inline(F.arrays_zip(stops, following)).alias("stop", "next")
 
 
 def path_km(stops: Column) -> Column:
-    """The length of the straight legs between consecutive stops."""
-    return total(legs(stops, lambda a, b: distance_km(a, b)))
+    """The length of the straight legs between consecutive stops, added in order."""
+    count = F.greatest(F.size(stops) - 1, F.lit(0))
+    starts, ends = F.slice(stops, 1, count), F.slice(stops, 2, count)
+    legs = F.zip_with(starts, ends, lambda a, b: distance_km(a, b))
+    return F.aggregate(legs, F.lit(0.0), lambda so_far, leg: so_far + leg)
 
 
 def touches_airport(stops: Column, rules: Rules) -> Column:

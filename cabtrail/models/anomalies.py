@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import distance_km, point
-from cabtrail.functions.paths import legs
+from cabtrail.operators.curation import clean_trips
 from cabtrail.plans.frames import named
 from cabtrail.plans.ordered import OrderedGroups, sum_before
 from cabtrail.plans.scratch import checkpoint
+from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.sources.tables import write_table
 
 # Each trait is a logarithm in which only high values are suspect, and points to a likely cause.
@@ -29,12 +30,11 @@ _DECILE_RANGE = 2.563
 _MIN_SPREAD = 0.1
 
 
-def trip_traits(trips: DataFrame) -> DataFrame:
+def trip_traits(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each clean trip's ``fare``, distance ``band`` and one column per trait."""
+    trips = clean_trips(archive, rules, longest_km="max(leg_km)")
     basics = named(
-        straight_km=distance_km(point("from"), point("to")),
-        longest_km=F.array_max(legs(F.col("stops"), lambda a, b: distance_km(a, b))),
-        seconds="(end_ms - start_ms) / 1000",
+        straight_km=distance_km(point("from"), point("to")), seconds="(end_ms - start_ms) / 1000"
     )
     traits = {name: formula for name, (_, formula) in TRAITS.items()}
     return trips.select("*", *basics).select(

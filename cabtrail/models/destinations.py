@@ -13,7 +13,7 @@ from cabtrail.functions.geo import cell, point
 from cabtrail.models.holdout import report, split_by_date
 from cabtrail.plans.cell_graphs import node_cell, node_id
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import checkpoint, stage
+from cabtrail.plans.scratch import stage, stage_and_measure
 from cabtrail.sources.tables import write_table
 
 _LEVELS = ["fleet", "area", "block"]
@@ -51,15 +51,15 @@ def _refine(counts: DataFrame, keys: list[str], shares: DataFrame, best: DataFra
     )
     weighed = options.join(sizes, keys).join(shares, [*keys[:-1], "destination"])
     share = f"(trips + {_STRENGTH} * share) / (size + {_STRENGTH}) AS share"
-    return stage(weighed.selectExpr(*keys, "destination", share))[0]
+    return stage(weighed.selectExpr(*keys, "destination", share))
 
 
 def fit_destinations(trips: DataFrame, path: str, guesses: int = 5) -> None:
     """Save the likeliest destinations of clean trips for the fleet, each area and each block."""
     destination = node_id(*cell(point("to"))).alias("destination")
-    counts, totals = stage(
+    counts, totals = stage_and_measure(
         _with_places(trips).groupBy(*_LEVELS, destination).agg(*named(trips="count(*)")),
-        trips=F.expr("coalesce(sum(trips), 1)"),
+        trips="coalesce(sum(trips), 1)",
     )
     shares = counts.groupBy("fleet", "destination").agg(*named(share=f"sum(trips) / {totals['trips']}"))
     tables = [_likeliest(shares, _LEVELS[:1], guesses)]

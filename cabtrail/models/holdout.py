@@ -6,7 +6,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 from cabtrail.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 def split_by_date(rows: DataFrame, held_out_share: float = 0.25) -> tuple[DataFrame, DataFrame]:
     """The rows to train on, and those of the latest share of distinct ``ride_date``s, rounded up."""
     day = F.unix_date("ride_date")
-    stored, seen = stage(rows, days=F.collect_set(day))
+    stored, seen = stage_and_measure(rows, days=F.collect_set(day))
     days = sorted(seen["days"])
     first_held_out = days[-math.ceil(len(days) * held_out_share)] if days else 0
     return stored.where(day < first_held_out), stored.where(day >= first_held_out)

@@ -6,7 +6,7 @@ from cabtrail import datasets
 from cabtrail.models import airport_demand, anomalies, destinations, trip_estimates
 from cabtrail.models.stands import place_stands
 from cabtrail.plans.scratch import checkpoint, scratch_path
-from cabtrail.sources.tables import write_table
+from cabtrail.sources.tables import load_table, write_table
 
 
 def taxi_stand_placement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip ranked for review as meter fraud or a GPS fault."""
-    traits = checkpoint(anomalies.trip_traits(datasets.trips(spark, data_dir)))
+    traits = checkpoint(anomalies.trip_traits(load_table(spark, data_dir, "trip_archive")))
     model = scratch_path(spark, "trip-norms")
     anomalies.fit_norms(traits, model)
     return anomalies.rank_anomalies(traits, model)

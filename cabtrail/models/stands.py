@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import FLAT_KM_PER_LAT, FLAT_KM_PER_LON, cell, point
 from cabtrail.plans.frames import named, small_table
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 
 STANDS = "stand_no int, lat double, lon double, pickups bigint, squared_km double"
 
@@ -53,9 +53,9 @@ def place_stands(trips: DataFrame, stands: int = 20, min_gain: float = 0.005) ->
     The search ends when moving every stand to the mean of its pickups would lower the sum of
     squared distances by no more than the share ``min_gain``.
     """
-    spots, counted = stage(
+    spots, counted = stage_and_measure(
         trips.groupBy(*named(lat="from_lat", lon="from_lon")).agg(*named(pickups="count(*)")),
-        spots=F.count("*"),
+        spots="count(*)",
     )
     wanted = min(stands, counted["spots"])
     cells = spots.groupBy(*cell(point())).agg(*named(**_SUMS))

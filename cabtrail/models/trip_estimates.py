@@ -85,7 +85,7 @@ def predict_duration(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES)
 
 def evaluate_duration(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fit on earlier dates, score the latest, and report beside always guessing the median."""
-    training, held_out = split_by_date(trips.drop("stops").withColumn("actual_seconds", _seconds()))
+    training, held_out = split_by_date(trips.withColumn("actual_seconds", _seconds()))
     fit_duration(training, f"{path}/model", rules)
     scored = predict_duration(held_out, f"{path}/model", rules)
     usual = training.agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
@@ -115,7 +115,7 @@ def quote_fare(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Dat
 
 def evaluate_fare(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fit on earlier dates, quote the latest, and report beside the straight-line fare."""
-    training, held_out = split_by_date(trips.drop("stops"))
+    training, held_out = split_by_date(trips)
     fit_fare(training, f"{path}/model", rules)
     quoted = quote_fare(held_out, f"{path}/model", rules)
     errors = named(

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import cell
-from cabtrail.functions.paths import legs
+from cabtrail.functions.paths import each_stop
 from cabtrail.plans.cell_graphs import connected_components, node_cell, node_id
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage, stage_and_measure
 
 
 def cell_links(trips: DataFrame) -> DataFrame:
     """The ``weight`` of moves between every two cells, listed from both sides."""
-    nodes = F.transform("stops", lambda stop: node_id(*cell(stop)))
-    moves = trips.select(F.inline(legs(nodes, lambda a, b: F.struct(a.alias("a"), b.alias("b")))))
+    ends = named(a=node_id(*cell(F.col("stop"))), b=node_id(*cell(F.col("next"))))
+    moves = trips.select(each_stop(F.col("stops"))).select(*ends)
     return (
         moves.where("a != b")
         .selectExpr("stack(2, a, b, b, a) AS (source, target)")
@@ -72,12 +72,12 @@ def _mergers(favourites: DataFrame) -> DataFrame:
 
 def flow_districts(trips: DataFrame, block_side: int = 5) -> DataFrame:
     """Every cell that clean trips move into or out of, with its ``moves`` and its ``district``."""
-    links, totals = stage(cell_links(trips), moves=F.expr("coalesce(sum(weight), 1)"))
+    links, totals = stage_and_measure(cell_links(trips), moves="coalesce(sum(weight), 1)")
     cells = links.groupBy(F.col("source").alias("node")).agg(*named(moves="sum(weight)"))
-    members, _ = stage(_block_pieces(links, cells, block_side))
+    members = stage(_block_pieces(links, cells, block_side))
     while True:
-        favourites, found = stage(_favourites(links, members, totals["moves"]), any=F.count("*"))
+        favourites, found = stage_and_measure(_favourites(links, members, totals["moves"]), any="count(*)")
         if not found["any"]:
             return members.select(*node_cell("node"), "moves", "district")
         relabelled = members.join(_mergers(favourites), "district", "left")
-        members, _ = stage(relabelled.selectExpr("node", "moves", "nvl(merged, district) AS district"))
+        members = stage(relabelled.selectExpr("node", "moves", "nvl(merged, district) AS district"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabtrail.functions.geo import cell, point
 from cabtrail.plans.cell_graphs import node_cell, node_id
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage, stage_and_measure
 
 # A random jump is a step to this extra node and a step from it to any cell. That keeps the graph
 # sparse, and leaves the cells' shares of the walk unchanged relative to each other.
@@ -35,15 +35,15 @@ def cell_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 5
     The iteration stops when its residual proves every score right within the relative ``tolerance``.
     """
     ends = named(source=node_id(*cell(point("from"))), target=node_id(*cell(point("to"))))
-    flows, _ = stage(trips.groupBy(*ends).agg(*named(trips="count(*)")))
-    cells, counted = stage(
+    flows = stage(trips.groupBy(*ends).agg(*named(trips="count(*)")))
+    cells, counted = stage_and_measure(
         flows.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (node, out, in)")
         .groupBy("node")
         .agg(*named(departures="sum(out)", arrivals="sum(in)")),
-        size=F.count("*"),
+        size="count(*)",
     )
     size = max(counted["size"], 1)
-    transitions, _ = stage(_transitions(flows, cells, size, damping))
+    transitions = stage(_transitions(flows, cells, size, damping))
 
     def step(shares: DataFrame) -> DataFrame:
         """Moves ``share`` one step on, along with ``change``, the difference that a step makes."""
@@ -62,11 +62,12 @@ def cell_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 5
     while True:
         for _ in range(_STEPS_PER_PASS):
             shares = step(shares)
-        shares, state = stage(
+        shares, state = stage_and_measure(
             shares,
-            residual=F.expr(f"coalesce(max(abs(change) / if(node = {_ANYWHERE}, {size}, 1)), 0)"),
-            in_cells=F.expr(f"coalesce(sum(if(node = {_ANYWHERE}, 0, share)), 1)"),
+            residual=f"nvl(max(if(node = {_ANYWHERE}, 0, abs(change))), 0)",
+            anywhere=f"nvl(sum(if(node = {_ANYWHERE}, share, 0)), 0)",
         )
-        if 4 * state["residual"] <= tolerance * (1 - damping) * state["in_cells"] / size:
-            score = (F.col("share") / state["in_cells"]).alias("score")
+        # A score's relative error is at most twice the residual over what a cell gets by jumps.
+        if 2 * state["residual"] <= tolerance * 0.5 * state["anywhere"] / size:
+            score = (F.col("share") / (1 - state["anywhere"])).alias("score")
             return cells.join(shares, "node").select(*node_cell("node"), "departures", "arrivals", score)

@@ -25,11 +25,11 @@ def airport_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map divided into districts within which most movement stays."""
-    return districts.flow_districts(datasets.trips(spark, data_dir))
+    return districts.flow_districts(datasets.trips_with_stops(spark, data_dir))
 
 
 def road_matched_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the roads that the feed's tracks reveal, and price the archive's trips along them."""
     network = roads.infer_roads(datasets.tracks(spark, data_dir))
     stored = write_table(network, scratch_path(spark, "roads"))
-    return roads.road_distances(datasets.trips(spark, data_dir), stored)
+    return roads.road_distances(datasets.trips_with_stops(spark, data_dir), stored)

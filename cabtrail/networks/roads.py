@@ -19,7 +19,7 @@ from cabtrail.functions.geo import (
     flat_km,
     point,
 )
-from cabtrail.functions.paths import legs
+from cabtrail.functions.paths import each_stop
 from cabtrail.operators.fares import fare_for
 from cabtrail.plans.cell_graphs import node_cell, node_id
 from cabtrail.plans.frames import named
@@ -88,9 +88,8 @@ def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RU
         placed = df.withColumn("node", _node(position))
         return placed.join(network.toDF("node", name), "node", "left").drop("node")
 
-    a, b, heading, km = F.col("a"), F.col("b"), F.col("heading"), F.col("km")
-    pairs = legs(F.col("stops"), lambda first, second: F.struct(first.alias("a"), second.alias("b")))
-    matched = trips.select("ride_id", F.inline(pairs))
+    a, b, heading, km = F.col("stop"), F.col("next"), F.col("heading"), F.col("km")
+    matched = trips.select("ride_id", each_stop(F.col("stops"))).where("next IS NOT NULL")
     matched = matched.select("*", *named(heading=_heading(a, b), km=distance_km(a, b)))
     matched = with_roads(with_roads(matched, a, "leaving"), b, "arriving")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabtrail.functions.geo import cell, point
 from cabtrail.plans.cell_graphs import connected_components, node_cell, node_id
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 
 _NEIGHBOURS = [(y, x) for y in (-1, 0, 1) for x in (-1, 0, 1) if y or x]
 
@@ -18,7 +18,7 @@ def pickup_zones(trips: DataFrame, min_pickups: int = 2, one_in: int = 5000) ->
     there are never more than ``one_in`` of them. A zone is named by its lowest cell.
     """
     counts = trips.groupBy(*cell(point("from"), per_degree=1000)).agg(*named(pickups="count(*)"))
-    cells, totals = stage(counts, pickups=F.expr("coalesce(sum(pickups), 0)"))
+    cells, totals = stage_and_measure(counts, pickups="coalesce(sum(pickups), 0)")
     dense = cells.where(f"pickups >= {min_pickups} AND pickups * {one_in} >= {totals['pickups']}")
     dense = dense.withColumn("node", node_id("cell_y", "cell_x"))
 

@@ -4,20 +4,37 @@ Billing takes the data as it comes. Analysis is stricter: it keeps only plausibl
 and quarantines the rest with a reason.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import Checks, all_of, first_fault
 from cabtrail.functions.clock import local_date
-from cabtrail.functions.geo import is_plausible, point
-from cabtrail.functions.paths import path_km, touches_airport
-from cabtrail.operators.fares import priced
+from cabtrail.functions.geo import at_airport, distance_km, is_plausible, point
+from cabtrail.functions.paths import each_stop, is_plausible_path, touches_airport
+from cabtrail.operators.fares import priced, with_path_distance
 from cabtrail.operators.segments import duration_ms, in_milliseconds, with_speed
 from cabtrail.plans.frames import named
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import SEGMENT_COLUMNS, TRIP_ARCHIVE, require_columns
 from cabtrail.sources.tables import write_table
 
+# What makes two archived trips the same. Paths are compared by a 128-bit digest, so that a query
+# without use for the stops, most of the archive's bytes, does not have to shuffle them.
+_IDENTITY = {
+    "start_ms": "unix_millis(start_ts)",
+    "end_ms": "unix_millis(end_ts)",
+    "taxi_id": "taxi_id",
+    "digest_high": "xxhash64(1, stops)",
+    "digest_low": "xxhash64(2, stops)",
+}
+_OUTLINE = {
+    "stop_count": "size(stops)",
+    "from_lat": "stops[0].lat",
+    "from_lon": "stops[0].lon",
+    "to_lat": "element_at(stops, -1).lat",
+    "to_lon": "element_at(stops, -1).lon",
+}
+
 
 def _track_checks(rules: Rules) -> Checks:
     return {
@@ -34,7 +51,7 @@ def _trip_checks(rules: Rules) -> Checks:
         "bad_start": F.expr("unix_millis(start_ts) > 0"),
         "bad_duration": F.expr("unix_millis(end_ts) > unix_millis(start_ts)"),
         "too_few_stops": F.expr("size(stops) >= 2"),
-        "bad_position": F.forall("stops", lambda s: is_plausible(s, rules)),
+        "bad_position": is_plausible_path(F.col("stops"), rules),
     }
 
 
@@ -58,43 +75,50 @@ def faulty_tracks(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return _faulty(in_milliseconds(feed), _track_checks(rules))
 
 
-def clean_trips(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Plausible trips, each once under its lowest ``ride_id``.
+def _sound_trips(archive: DataFrame, rules: Rules) -> DataFrame:
+    require_columns(archive, TRIP_ARCHIVE)
+    sound = archive.where(all_of(_trip_checks(rules).values()))
+    return sound.select("ride_id", "stops", *named(**_IDENTITY))
+
 
-    They carry ``stop_count``, ``distance_km``, ``ride_date``, ``fare``, the ``airport`` flag, their
-    ends (``from_lat``, ``from_lon``, ``to_lat``, ``to_lon``) and their ``stops``.
+def clean_trips(
+    archive: DataFrame, rules: Rules = DEFAULT_RULES, **path_measures: Column | str
+) -> DataFrame:
+    """Plausible trips, each once under its lowest ``ride_id``, measured and without their stops.
 
-    Paths are measured before the shuffle and compared by a 128-bit digest. Spark therefore moves
-    the stops themselves, most of the table's bytes, only for a query that reads them.
+    They carry ``stop_count``, their ends (``from_lat``, ``from_lon``, ``to_lat``, ``to_lon``), the
+    ``airport`` flag, ``distance_km``, ``ride_date`` and ``fare``.
+
+    ``path_measures`` are further aggregates over each ``stop``, the ``next`` one and the ``leg_km``
+    between them. They also see a trip's repeats, so they should be minima or maxima.
     """
-    require_columns(archive, TRIP_ARCHIVE)
-    stops = F.col("stops")
-    identity = {
-        "start_ms": "unix_millis(start_ts)",
-        "end_ms": "unix_millis(end_ts)",
-        "taxi_id": "taxi_id",
-        "digest_high": "xxhash64(1, stops)",
-        "digest_low": "xxhash64(2, stops)",
-        # Follows from the path. As a key it lets a filter on airport trips reach the scan.
-        "airport": touches_airport(stops, rules),
-    }
+    stop = F.col("stop")
+    stops = (
+        _sound_trips(archive, rules)
+        .select("*", *named(**_OUTLINE))
+        .select("*", each_stop(F.col("stops")))
+        .select("*", *named(leg_km=distance_km(stop, F.col("next")), inside=at_airport(stop, rules)))
+    )
     measures = {
-        "stop_count": "size(stops)",
-        "distance_km": path_km(stops),
-        "from_lat": "stops[0].lat",
-        "from_lon": "stops[0].lon",
-        "to_lat": "element_at(stops, -1).lat",
-        "to_lon": "element_at(stops, -1).lon",
-        "stops": "stops",
+        **{name: f"first({name})" for name in _OUTLINE},
+        "airport": "bool_or(inside)",
+        "distance_km": "sum(leg_km) / count_if(next IS NULL)",
+        **path_measures,
     }
+    distinct = stops.groupBy(*_IDENTITY).agg(*named(ride_id="min(ride_id)", **measures))
+    return priced(distinct.select("ride_id", "taxi_id", "start_ms", "end_ms", *measures), rules)
+
+
+def clean_trips_with_stops(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows and columns of :func:`clean_trips`, and each trip's ``stops``."""
     distinct = (
-        archive.where(all_of(_trip_checks(rules).values()))
-        .select("ride_id", *named(**identity, **measures))
-        .groupBy(*identity)
-        .agg(*named(ride_id="min(ride_id)", **{name: f"first({name})" for name in measures}))
+        _sound_trips(archive, rules)
+        .groupBy(*_IDENTITY)
+        .agg(*named(ride_id="min(ride_id)", stops="first(stops)"))
     )
-    columns = ["ride_id", "taxi_id", "start_ms", "end_ms", "airport", *measures]
-    return priced(distinct.select(*columns), rules)
+    measures = named(**_OUTLINE, airport=touches_airport(F.col("stops"), rules))
+    trips = distinct.select("ride_id", "taxi_id", "start_ms", "end_ms", "stops", *measures)
+    return priced(with_path_distance(trips), rules)
 
 
 def faulty_trips(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -111,4 +135,4 @@ def curate_tracks(feed: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> D
 def curate_trips(archive: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write ``<path>/trips`` by ride date and ``<path>/quarantine``; returns the former."""
     write_table(faulty_trips(archive, rules), f"{path}/quarantine")
-    return write_table(clean_trips(archive, rules), f"{path}/trips", by="ride_date")
+    return write_table(clean_trips_with_stops(archive, rules), f"{path}/trips", by="ride_date")

@@ -126,4 +126,4 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops needed to draw every clean trip within 50 metres."""
-    return simplify_routes(datasets.trips(spark, data_dir))
+    return simplify_routes(datasets.trips_with_stops(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 from cabtrail.plans.workers import shipped
 
 _TILE_BITS = 6
@@ -72,7 +72,7 @@ def lowest_totals(seeds: DataFrame, links: DataFrame) -> DataFrame:
         )
         at_home = F.min(F.when(F.col("found_in") == _tile("node"), F.col("total")))
         best = found.groupBy("node").agg(*named(total="min(total)", at_home=at_home))
-        known, measures = stage(best, crossed=F.expr("count_if(NOT at_home <=> total)"))
+        known, measures = stage_and_measure(best, crossed="count_if(NOT at_home <=> total)")
         if not measures["crossed"]:
             return known.drop("at_home")
 

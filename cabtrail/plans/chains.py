@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 
 _HOPS_PER_PASS = 3
 
@@ -22,7 +22,7 @@ def chain_heads(nodes: DataFrame) -> DataFrame:
         "previous IS NULL AS arrived",
     )
     while True:
-        state, measures = stage(state, open=F.count_if(~F.col("arrived")))
+        state, measures = stage_and_measure(state, open=F.count_if(~F.col("arrived")))
         if not measures["open"]:
             return state.drop("arrived")
         ahead = state.toDF("at", "its_head", "its_depth", "it_arrived")

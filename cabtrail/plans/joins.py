@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 
 BLOCK = "_block"
 
@@ -24,7 +24,7 @@ def lookup_table(df: DataFrame) -> DataFrame:
 
     A larger table joins by shuffle, where adaptive execution splits any hot key.
     """
-    stored, measures = stage(df, rows=F.count("*"))
+    stored, measures = stage_and_measure(df, rows="count(*)")
     return _broadcast_if_small(stored, measures["rows"])
 
 
@@ -36,11 +36,14 @@ class Axis(NamedTuple):
     above: float
 
 
-def with_blocks(df: DataFrame, axes: Sequence[Axis], search: Sequence[Axis] = ()) -> DataFrame:
+def with_blocks(
+    df: DataFrame, axes: Sequence[Axis], search: Sequence[Axis] = (), same: Sequence[str] = ()
+) -> DataFrame:
     """Place rows on a grid whose blocks are as wide as the search on each axis.
 
     Along the ``search`` axes a row is repeated for both blocks that can hold a partner. If each
     axis is searched by exactly one side of a join, any two partners meet in exactly one block.
+    Rows that differ in the ``same`` columns do not meet.
     """
     indexes = [f"_index_{number}" for number in range(len(axes))]
     for index, axis in zip(indexes, axes):
@@ -50,7 +53,7 @@ def with_blocks(df: DataFrame, axes: Sequence[Axis], search: Sequence[Axis] = ()
             df = df.withColumn(index, F.explode(F.sequence(*ends)))
         else:
             df = df.withColumn(index, F.floor(value / width))
-    return df.withColumn(BLOCK, F.xxhash64(*indexes)).drop(*indexes)
+    return df.withColumn(BLOCK, F.xxhash64(*indexes, *same)).drop(*indexes)
 
 
 class Candidates:
@@ -62,7 +65,7 @@ class Candidates:
 
     def __init__(self, rows: DataFrame, identity: Sequence[str], part_rows: int):
         sizes = rows.groupBy(BLOCK).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
-        crowded, found = stage(sizes.where("_parts > 1"), rows=F.count("*"), most=F.max("_parts"))
+        crowded, found = stage_and_measure(sizes.where("_parts > 1"), rows="count(*)", most=F.max("_parts"))
         self.most_parts = found["most"] or 1
         self._crowded = _broadcast_if_small(crowded, found["rows"])
         part = F.pmod(F.xxhash64(*identity), F.col("_parts"))

@@ -17,7 +17,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from cabtrail.functions.checks import all_of
 from cabtrail.plans.scratch import checkpoint
@@ -136,10 +136,7 @@ class OrderedGroups:
             return cls(df.withColumn(SLICE, F.lit(0)), keys, order)
 
         is_cut = F.expr(f"{group} IN ({', '.join(sorted({str(cut[0]) for cut in cuts}))})")
-        as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))
-        all_cuts = F.from_json(as_json, ArrayType(positions.schema))
-        cuts_passed = _count_up_to(all_cuts, len(cuts), F.struct(*position))
-        rows = df.withColumn(SLICE, F.when(is_cut, cuts_passed).otherwise(0))
+        rows = _with_slices(df, F.when(is_cut, F.struct(*position)), cuts, positions.schema)
         return cls(rows, keys, order, is_cut, has_heaps)
 
     def extend(self, rows: DataFrame) -> "OrderedGroups":
@@ -194,7 +191,7 @@ def _choose_cuts(positions: DataFrame) -> list[Row]:
         return []
 
     step = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    sample = positions.sample(step / slice_rows, seed=0).orderBy(*positions.columns)
+    sample = positions.where(F.rand(seed=0) < step / slice_rows).orderBy(*positions.columns)
     cuts = []
     for _, members in groupby(sample.limit(4 * slices * step).collect(), key=lambda row: row[0]):
         members = list(members)
@@ -203,12 +200,15 @@ def _choose_cuts(positions: DataFrame) -> list[Row]:
     return cuts
 
 
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at most ``value``."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
+def _with_slices(df: DataFrame, position: Column, cuts: list[Row], schema: StructType) -> DataFrame:
+    """Add the number of cuts at or before ``position``, or 0 where that is null.
 
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    The binary search is unrolled into one projection per bit, which keeps it in generated code.
+    """
+    rows = df.withColumns({"_position": position, SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = [cut.asDict() for cut in cuts[(1 << bit) - 1 :: 2 << bit]]
+        midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), ArrayType(schema)), SLICE)
+        is_beyond = (midpoint <= F.col("_position")).eqNullSafe(True)
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + is_beyond.cast("int"))
+    return rows.drop("_position")

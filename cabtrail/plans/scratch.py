@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cabtrail.plans.frames import named
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,18 +40,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Store ``df`` as a scratch table and return it with aggregates taken in the same pass.
+def stage(df: DataFrame) -> DataFrame:
+    """Store ``df`` as a scratch table and return that table.
 
     Loops cut their lineage this way. Unlike a checkpoint, a written table tells the optimizer its
     true size instead of an estimate that compounds with every join.
     """
-    spark, observation = df.sparkSession, Observation()
-    path = scratch_path(spark, "stage")
-    if measures:
-        df = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get if measures else {}
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_and_measure(df: DataFrame, **measures: Column | str) -> tuple[DataFrame, dict]:
+    """As :func:`stage`, together with aggregates over all rows that are taken in the same pass."""
+    observation = Observation()
+    return stage(df.observe(observation, *named(**measures))), observation.get
 
 
 @contextmanager

@@ -35,7 +35,7 @@ def trip_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def geofence_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the trips touching each geofence earned each day."""
     fences = load_table(spark, data_dir, "geofences")
-    return revenue.geofence_daily_revenue(datasets.trips(spark, data_dir), fences)
+    return revenue.geofence_daily_revenue(datasets.trips_with_stops(spark, data_dir), fences)
 
 
 def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How daily airport revenue depends on the geofence's radius."""
-    return what_if.airport_radius_sweep(datasets.trips(spark, data_dir))
+    return what_if.airport_radius_sweep(load_table(spark, data_dir, "trip_archive"))
 
 
 def speed_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

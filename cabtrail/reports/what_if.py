@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import airport, distance_km
+from cabtrail.operators.curation import clean_trips
 from cabtrail.operators.fares import with_fare
 from cabtrail.operators.trips import trip_attempts
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.scratch import stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import TARIFFS, require_columns
 
@@ -19,10 +20,10 @@ SPEED_LIMITS_KMH = (80, 120, 160, 200, 300)
 
 
 def airport_radius_sweep(
-    trips: DataFrame, radii_m: Sequence[int] = RADII_M, rules: Rules = DEFAULT_RULES
+    archive: DataFrame, radii_m: Sequence[int] = RADII_M, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per date and radius, the clean trips that a geofence of that size would count."""
-    nearest = F.array_min(F.transform("stops", lambda stop: distance_km(airport(rules), stop)))
+    trips = clean_trips(archive, rules, nearest_km=F.min(distance_km(airport(rules), F.col("stop"))))
     outcomes = []
     for radius in radii_m:
         inside = F.col("nearest_km") < radius / 1000
@@ -30,11 +31,7 @@ def airport_radius_sweep(
         outcomes.append(
             F.struct(*named(radius_m=F.lit(radius), trips=F.count_if(inside), revenue=revenue))
         )
-    daily = (
-        trips.withColumn("nearest_km", nearest)
-        .groupBy("ride_date")
-        .agg(F.array(*outcomes).alias("outcomes"))
-    )
+    daily = trips.groupBy("ride_date").agg(F.array(*outcomes).alias("outcomes"))
     swept = daily.select("ride_date", F.inline("outcomes"))
     return swept.select("radius_m", "ride_date", "trips", "revenue")
 
@@ -76,7 +73,7 @@ def tariff_repricing(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
         .groupBy("ride_date", F.expr("distance_km > 0 AS moved"))
         .agg(*named(trips="count(*)", km="sum(distance_km)", fares="sum(fare)"))
     )
-    daily, span = stage(
+    daily, span = stage_and_measure(
         totals, first=F.min(F.unix_date("ride_date")), last=F.max(F.unix_date("ride_date"))
     )
     first, last = (F.date_from_unix_date(F.lit(span[end]).cast("int")) for end in ("first", "last"))

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.functions.clock import clock_kind, instant_ms
-from cabtrail.functions.fields import read_coordinate, read_int, read_status, read_wall_clock
+from cabtrail.functions.fields import (
+    read_coordinate,
+    read_int,
+    read_status,
+    read_wall_clock,
+    without_trailing_commas,
+)
 from cabtrail.plans.frames import computed_once
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.sources.lines import read_lines
@@ -22,7 +28,7 @@ READINGS = {"start": 1, "end": 5}
 
 def split_fields(line: Column) -> Column:
     """The first nine fields of a line. Empty fields at the line's end do not count."""
-    bare = F.rtrim(F.replace(line, F.lit("'")), F.lit(","))
+    bare = without_trailing_commas(F.replace(line, F.lit("'")))
     return F.slice(F.split(bare, ",", FIELD_COUNT + 1), 1, FIELD_COUNT)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.functions.fields import read_coordinate, read_int, read_long
+from cabtrail.functions.fields import read_coordinates, read_int, read_long, without_trailing_commas
 from cabtrail.functions.paths import stop
 from cabtrail.plans.frames import computed_once
 from cabtrail.sources.lines import read_lines
@@ -24,7 +24,7 @@ def split_body(line: Column) -> Column:
 
     Empty fields at the end do not count.
     """
-    return F.split(F.rtrim(F.get(F.split(line, "\t", 3), 1), F.lit(",")), ",")
+    return F.split(without_trailing_commas(F.get(F.split(line, "\t", 3), 1)), ",")
 
 
 def _declared_stops() -> Column:
@@ -43,11 +43,6 @@ def parse_trips(lines: DataFrame, read_id: Callable[[Column], Column] = read_int
     The declared count decides how many stops are read, and unreadable numbers become 0. Taxi ids
     and trip numbers have 32 bits unless ``read_id`` says otherwise.
     """
-
-    def read_stop(index: Column) -> Column:
-        at = index * 2 + len(HEADER)
-        return stop(read_coordinate(F.get("fields", at)), read_coordinate(F.get("fields", at + 1)))
-
     split = lines.withColumns(
         {
             "taxi_id": read_id(F.substring_index("line", "\t", 1)).cast("bigint"),
@@ -55,17 +50,21 @@ def parse_trips(lines: DataFrame, read_id: Callable[[Column], Column] = read_int
         }
     )
     whole = computed_once(split.drop("line")).where(has_all_fields())
-    slots = F.array_repeat(F.lit(0), _declared_stops())
+    count = _declared_stops()
+    coordinates = F.slice("fields", len(HEADER) + 1, F.greatest(count, F.lit(0)) * 2)
+    whole = whole.withColumn("numbers", read_coordinates(coordinates))
+    offsets = F.when(count > 0, F.sequence(F.lit(0), count * 2 - 2, F.lit(2))).otherwise(F.array())
+    numbers = F.col("numbers")
     trips = whole.withColumns(
         {
             "trip_id": read_id(F.get("fields", 0)),
             "start_ms": read_long(F.get("fields", 1)),
             "end_ms": read_long(F.get("fields", 2)),
-            "num_stops": _declared_stops(),
-            "stops": F.transform(slots, lambda _, index: read_stop(index)),
+            "num_stops": count,
+            "stops": F.transform(offsets, lambda at: stop(numbers[at], numbers[at + 1])),
         }
     )
-    return computed_once(trips.drop("fields"))
+    return computed_once(trips.drop("fields", "numbers"))
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:

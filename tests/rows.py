@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from cabtrail.operators.curation import clean_trips
+from cabtrail.operators.curation import clean_trips_with_stops
 from cabtrail.plans.frames import small_table
 from cabtrail.schemas import SEGMENT_FEED, SEGMENTS, STOPS, TRIP_ARCHIVE, column_names
 
@@ -82,7 +82,7 @@ def archive_frame(spark, trips):
 
 def trips_frame(spark, trips):
     """The clean trips of :func:`archive_frame`."""
-    return clean_trips(archive_frame(spark, trips))
+    return clean_trips_with_stops(archive_frame(spark, trips))
 
 
 def lines_frame(spark, lines):

@@ -82,7 +82,7 @@ def test_samples_have_exact_sizes_and_ignore_row_order(spark, any_slicing):
 
 
 def test_similar_routes_are_exact_and_nearly_all_found(spark, data_dir):
-    paths = [row.stops for row in datasets.trips(spark, data_dir).orderBy("ride_id").collect()]
+    paths = [row.stops for row in datasets.trips_with_stops(spark, data_dir).orderBy("ride_id").collect()]
     paths += [[TOWN, TOWN]] * 50 + [[(60.0, -150.0), (61.0, -150.0)]]
     footprints = {ride: frozenset(cell(stop, 200) for stop in path) for ride, path in enumerate(paths, 1)}
     takers = Counter(footprints.values())

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from cabtrail.audits.billing import overlapping_trips
-from cabtrail.fleet import activity, dispatch, places
+from cabtrail.fleet import activity, nearest, places, sharing
 from cabtrail.fleet.chaining import chain_trips
 from cabtrail.fleet.shared_ids import split_tracks
 from cabtrail.operators.curation import clean_tracks
@@ -128,12 +128,12 @@ def test_nearest_empty_taxi(spark, part_rows):
             ]
             expected.append((taxi, now, *min(offers, default=[None] * 4)[1:]))
     feed = readings_frame(spark, [(taxi, at, *spot, busy, at) for taxi, at, spot, busy in fixes])
-    assert_rows(dispatch.nearest_empty_taxi(kept_readings(feed), part_rows=part_rows), expected)
+    assert_rows(nearest.nearest_empty_taxi(kept_readings(feed), part_rows=part_rows), expected)
 
 
 def crowded_trips():
     """Scattered trips, a crowd at one spot and moment, and a pair near the pole."""
-    crowd = [(100 + taxi, NOON + taxi % 2 * MINUTE, NOON + MINUTE + taxi % 2, [TOWN, TOWN]) for taxi in range(150)]
+    crowd = [(n % 40, NOON + n % 3 * MINUTE, NOON + n % 3 * MINUTE + n, [TOWN, TOWN]) for n in range(1, 150)]
     polar = [(at, NOON + at * MINUTE, NOON + (at + 1) * MINUTE, [NEAR_THE_POLE[at]] * 2) for at in (0, 1)]
     return random_trips(300, 1.5, HOUR) + crowd + polar
 
@@ -149,7 +149,7 @@ def test_shareable_trips(spark, part_rows):
         ]
         if partners:
             expected.append((ride, len(partners), *min(partners)[::-1]))
-    assert_rows(dispatch.shareable_trips(trips_frame(spark, trips), part_rows=part_rows), expected)
+    assert_rows(sharing.shareable_trips(trips_frame(spark, trips), part_rows=part_rows), expected)
 
 
 def test_chains_are_valid_maximal_and_repeatable(spark):

@@ -29,7 +29,7 @@ every_model = pytest.mark.parametrize("evaluate", PREDICTIONS, ids=lambda functi
 
 @pytest.fixture(scope="module")
 def trips(spark, data_root):
-    return checkpoint(datasets.trips(spark, f"{data_root}/sf0.1").drop("stops"))
+    return checkpoint(datasets.trips(spark, f"{data_root}/sf0.1"))
 
 
 @pytest.fixture(scope="module")

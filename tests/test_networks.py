@@ -55,7 +55,7 @@ def test_flow_rank_is_the_stationary_distribution(spark, moves):
 
 def test_districts_are_connected_and_cannot_be_improved_by_merging(spark, data_dir):
     odd = [[(60.0, -150.0), (60.5, -150.0)], [(70.0, -150.0)] * 2, [TOWN, (45.0, -110.0), AIRPORT]]
-    paths = [row.stops for row in datasets.trips(spark, data_dir).select("stops").collect()] + odd
+    paths = [row.stops for row in datasets.trips_with_stops(spark, data_dir).select("stops").collect()] + odd
     weights = Counter()
     for a, b in (leg for path in paths for leg in pairwise(map(cell, path)) if leg[0] != leg[1]):
         weights.update([(a, b), (b, a)])
@@ -110,7 +110,7 @@ def test_legs_follow_the_streets_of_a_tilted_grid(spark):
 
 
 def test_roads_recover_the_distance_lost_with_held_out_fixes(spark, data_dir):
-    trips = datasets.trips(spark, data_dir).where("stop_count BETWEEN 5 AND 40 AND distance_km < 8")
+    trips = datasets.trips_with_stops(spark, data_dir).where("stop_count BETWEEN 5 AND 40 AND distance_km < 8")
     kept = F.filter("stops", lambda _, at: (at % 2 == 0) | (at == F.col("stop_count") - 1))
     roads = infer_roads(datasets.tracks(spark, data_dir))
     full, thinned = (

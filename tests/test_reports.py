@@ -21,6 +21,7 @@ from tests.rows import (
     NAN,
     NOON,
     TOWN,
+    archive_frame,
     moved,
     readings_frame,
     trips_frame,
@@ -81,7 +82,7 @@ def test_the_latest_correction_of_a_plan_applies_with_any_rates(spark):
 def test_only_a_leg_that_enters_the_fence_is_a_missed_crossing(spark):
     offsets = [[(-2, 0.9), (2, 0.9)], [(-2, 1.1), (2, 1.1)], [(3, 0), (2, 0)], [(0.9, 0.9)] * 2, [(0, 0), (2, 0)]]
     trips = [on_day(0, stops=[moved(AIRPORT, *offset) for offset in path]) for path in offsets]
-    audit = missed_airport_crossings(trips_frame(spark, trips))
+    audit = missed_airport_crossings(archive_frame(spark, trips))
     assert_rows(audit.select("airport_trips", "missed_trips"), [(1, 1)])
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from cabtrail import Rules
 from cabtrail.audits.billing import bridged_distance, trip_outcomes
-from cabtrail.operators.curation import curate_trips
+from cabtrail.operators.curation import clean_trips, curate_trips
 from cabtrail.operators.fares import airport_contacts, airport_revenue_of_segments
 from cabtrail.operators.simplification import simplify_routes
 from cabtrail.operators.trips import reconstruct_trips, rejected_trips
@@ -136,8 +136,10 @@ def test_curation_merges_equal_trips_and_explains_the_rest(spark, tmp_path):
         ("bad_position", (1, start, end, [TOWN, None])),
         ("bad_position", (1, start, end, [TOWN, (NAN, -122.0)])),
     ]
-    stored = curate_trips(archive_frame(spark, sound + [trip for _, trip in faults]), str(tmp_path))
+    archive = archive_frame(spark, sound + [trip for _, trip in faults])
+    stored = curate_trips(archive, str(tmp_path))
 
+    assert_rows(clean_trips(archive), stored.drop("stops"))
     assert sorted(stored.select("ride_id", "stops").collect()) == [(1, path), (3, path[::-1])]
     assert (tmp_path / "trips" / "ride_date=2022-02-07").is_dir()
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).orderBy("ride_id")
