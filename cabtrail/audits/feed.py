@@ -53,7 +53,9 @@ def conflicting_segments(valid: DataFrame) -> DataFrame:
 def timeline_breaks(tracks: DataFrame) -> DataFrame:
     """The clean segments that do not start when, where and as their predecessor ended."""
     rows = checkpoint(tracks.select(*SEGMENT_COLUMNS))
-    ends = {f"previous_{part}": last_before(f"end_{part}") for part in ("ms", "lat", "lon", "occupied")}
+    ends = {
+        f"previous_{part}": last_before(f"end_{part}") for part in ("ms", "lat", "lon", "occupied")
+    }
     joints = OrderedGroups.of(rows, ["taxi_id"], TIMELINE_ORDER).scan(seq=sum_before("1"), **ends)
     checks = {
         "gap": F.expr("start_ms <= previous_ms"),
@@ -86,5 +88,9 @@ def gps_spikes(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     repaired = between(before, after, (here.ts_ms - before.ts_ms) / (after.ts_ms - before.ts_ms))
     return spikes.select(
-        "taxi_id", "ts_ms", "lat", "lon", *named(repaired_lat=repaired.lat, repaired_lon=repaired.lon)
+        "taxi_id",
+        "ts_ms",
+        "lat",
+        "lon",
+        *named(repaired_lat=repaired.lat, repaired_lon=repaired.lon),
     )

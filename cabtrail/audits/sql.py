@@ -62,7 +62,8 @@ WITH timeline AS (
     SELECT *, count(*) FILTER (NOT start_occupied) OVER (PARTITION BY taxi_id ORDER BY seq) AS block
     FROM ({TAXI_TIMELINE})),
 blocks AS (
-    SELECT taxi_id, block, count(*) AS size, block = max(block) OVER (PARTITION BY taxi_id) AS is_last
+    SELECT taxi_id, block, count(*) AS size,
+           block = max(block) OVER (PARTITION BY taxi_id) AS is_last
     FROM timeline GROUP BY taxi_id, block)
 SELECT taxi_id, CAST(sum(size) AS BIGINT) AS segments, max(block) AS pickups,
        count(*) FILTER (NOT rejected) AS finished, count(*) FILTER (rejected) AS speed_rejected,

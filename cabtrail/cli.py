@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 # Exit codes 1 and 2 name the stage of the main run that failed.
 OUTPUT_EXISTS = 3
 
-_PACKAGES = ["jobs", "sources", "operators", "audits", "reports", "fleet", "networks", "estimates", "models"]
+_PACKAGES = [
+    "jobs", "sources", "operators", "audits", "reports", "fleet", "networks", "estimates", "models"
+]
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtrail import datasets
 from cabtrail.estimates import sampling, sketches
 from cabtrail.estimates.similar_routes import similar_routes
+from cabtrail.operators.curation import plausible_segments
 from cabtrail.plans.scratch import scratch_path
-from cabtrail.sources.tables import write_table
+from cabtrail.sources.tables import load_table, write_table
 
 
 def approx_active_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the taxis per cell and date, and estimate their numbers from it."""
-    daily = sketches.taxi_sketches(datasets.tracks(spark, data_dir))
+    daily = sketches.taxi_sketches(plausible_segments(load_table(spark, data_dir, "gps_segments")))
     return sketches.active_taxis(write_table(daily, scratch_path(spark, "taxi-sketches")))
 
 
@@ -28,7 +29,9 @@ def approx_frequent_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a weighted sample of each day's trips, and estimate airport revenue from it."""
     sample = sampling.sample_by_date(datasets.trips(spark, data_dir))
-    return sampling.estimate_airport_revenue(write_table(sample, scratch_path(spark, "trip-sample")))
+    return sampling.estimate_airport_revenue(
+        write_table(sample, scratch_path(spark, "trip-sample"))
+    )
 
 
 def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from cabtrail.plans.ordered import OrderedGroups, group_sum, sum_before
 from cabtrail.plans.scratch import checkpoint
 
 
-def sample_by_date(trips: DataFrame, one_in: int = 10, at_least: int = 30, seed: int = 0) -> DataFrame:
+def sample_by_date(
+    trips: DataFrame, one_in: int = 10, at_least: int = 30, seed: int = 0
+) -> DataFrame:
     """An exact share of each date's trips, with the date's ``trips`` and each one's ``weight``.
 
     Trips are drawn in the order of a hash of their ``ride_id``, so the sample depends on the seed

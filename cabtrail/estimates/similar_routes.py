@@ -68,19 +68,23 @@ def _near_matches(routes: DataFrame, threshold: float, part_rows: int) -> DataFr
 
 
 def similar_routes(trips: DataFrame, threshold: float = 0.7, part_rows: int = 64) -> DataFrame:
-    """Each clean trip with another whose footprint has a Jaccard similarity of ``threshold`` or more."""
+    """Each clean trip with another whose footprint reaches the Jaccard ``threshold``."""
     visited = F.transform("stops", lambda stop: node_id(*cell(stop, per_degree=200)))
-    rides = stage(trips.select("ride_id", F.sort_array(F.array_distinct(visited)).alias("footprint")))
+    rides = stage(
+        trips.select("ride_id", F.sort_array(F.array_distinct(visited)).alias("footprint"))
+    )
     routes = stage(
         rides.groupBy("footprint")
         .agg(*named(ride_id="min(ride_id)", last_ride_id="max(ride_id)"))
         .withColumn("bands", F.expr(_band_keys()))
     )
-    matched = routes.join(_near_matches(routes, threshold, part_rows), "ride_id", "left").selectExpr(
+    near = _near_matches(routes, threshold, part_rows)
+    matched = routes.join(near, "ride_id", "left").selectExpr(
         "footprint", "ride_id AS first_ride_id", "last_ride_id", "match"
     )
     has_twin = "first_ride_id != last_ride_id"
     twin = "if(ride_id = first_ride_id, last_ride_id, first_ride_id)"
+    # One row per footprint on the right lets adaptive execution split a much-travelled route.
     return rides.join(matched, "footprint").select(
         "ride_id",
         *named(

@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.clock import local_hour
 from cabtrail.functions.geo import cell, point
+from cabtrail.operators.segments import with_start_date
 from cabtrail.plans.cell_graphs import node_cell, node_id
 from cabtrail.plans.frames import named
 from cabtrail.plans.scratch import stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 
 
-def taxi_sketches(tracks: DataFrame, precision_bits: int = 14) -> DataFrame:
+def taxi_sketches(
+    segments: DataFrame, precision_bits: int = 14, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """A mergeable HyperLogLog ``sketch`` of the taxi ids in each cell on each ``start_date``.
 
     At the default precision a sketch takes at most 16 KB and is typically within 1% of the truth.
+    Repeated segments do not change it, so only the sketches are ever shuffled.
     """
     sketch = F.hll_sketch_agg("taxi_id", precision_bits).alias("sketch")
-    return tracks.groupBy(*cell(point("start")), "start_date").agg(sketch)
+    return with_start_date(segments, rules).groupBy(*cell(point("start")), "start_date").agg(sketch)
 
 
 def active_taxis(sketches: DataFrame) -> DataFrame:
@@ -29,7 +33,9 @@ def active_taxis(sketches: DataFrame) -> DataFrame:
     return daily.union(overall).withColumn("taxis", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
-def fare_quantiles(trips: DataFrame, accuracy: int = 2000, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fare_quantiles(
+    trips: DataFrame, accuracy: int = 2000, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Median, 90th and 99th percentile fares by hour, within ``1 / accuracy`` of their rank."""
     hour = local_hour(F.col("start_ms"), rules.time_zone).alias("local_hour")
     quantiles = F.percentile_approx("fare", [0.5, 0.9, 0.99], accuracy)
@@ -51,7 +57,10 @@ def frequent_corridors(trips: DataFrame, one_in: int = 500) -> DataFrame:
         return ~node.eqNullSafe(F.get("visited", index - 1))
 
     routes = trips.select(F.transform("stops", lambda stop: node_id(*cell(stop))).alias("visited"))
-    thirds = (f"slice(route, {at}, greatest(size(route) - 2, 0)) AS {name}" for at, name in enumerate("abc", 1))
+    thirds = (
+        f"slice(route, {at}, greatest(size(route) - 2, 0)) AS {name}"
+        for at, name in enumerate("abc", 1)
+    )
     counts = (
         routes.select(F.filter("visited", is_new).alias("route"))
         .selectExpr(*thirds)

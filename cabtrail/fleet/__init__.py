@@ -1 +1 @@
-"""Fleet operations: how taxis spend their time, where they wait, and how rides could be combined."""
+"""Fleet operations: how taxis spend their time, where they wait, and how rides combine."""

@@ -78,7 +78,9 @@ def idle_between_trips(trips: DataFrame) -> DataFrame:
         )
     )
     ordered = OrderedGroups.of(events, ["taxi_id"], ["at_ms", "starts", "ride_id"])
-    swept = ordered.scan(next=first_after("if(starts, struct(ride_id, at_ms, lat, lon, fare), NULL)"))
+    swept = ordered.scan(
+        next=first_after("if(starts, struct(ride_id, at_ms, lat, lon, fare), NULL)")
+    )
     return swept.where("NOT starts").select(
         "ride_id",
         "taxi_id",

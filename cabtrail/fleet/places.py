@@ -49,7 +49,9 @@ def airport_queue_waits(tracks: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     totals = waits.groupBy("local_hour").agg(*named(mean="avg(seconds)", longest="max(seconds)"))
     return totals.join(exact_medians(waits, ["local_hour"], "seconds"), "local_hour").select(
         "local_hour",
-        *named(pickups="members", mean_seconds="mean", median_seconds="median", max_seconds="longest"),
+        *named(
+            pickups="members", mean_seconds="mean", median_seconds="median", max_seconds="longest"
+        ),
     )
 
 
@@ -93,7 +95,9 @@ def cell_speed_map(tracks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     probes = checkpoint(
         tracks.where("start_occupied AND end_occupied AND NOT speeding").select(
             *cell(point("start")),
-            *named(local_hour=local_hour(F.col("start_ms"), rules.time_zone), ms="end_ms - start_ms"),
+            *named(
+                local_hour=local_hour(F.col("start_ms"), rules.time_zone), ms="end_ms - start_ms"
+            ),
             *("taxi_id", "distance_km", "speed_kmh"),
         )
     )

@@ -44,7 +44,7 @@ def _close_journeys(
 
 
 def _count_partners(close: DataFrame) -> DataFrame:
-    """Per ride, the trips of all close journeys, less those of a journey that its own taxi leads."""
+    """Per ride, the trips of all close journeys, less its own taxi's where that leads."""
     offers = close.selectExpr(
         "ride_id",
         "gap_ms",

@@ -28,7 +28,8 @@ GROUP BY ALL"""
 IDLE_BETWEEN_TRIPS = f"""
 WITH trips AS ({_TRIPS})
 SELECT a.ride_id, a.taxi_id, b.ride_id AS next_ride_id, b.start_ms - a.end_ms AS idle_ms,
-       {km("a.to_lat", "a.to_lon", "b.from_lat", "b.from_lon")} AS reposition_km, b.fare AS next_fare
+       {km("a.to_lat", "a.to_lon", "b.from_lat", "b.from_lon")} AS reposition_km,
+       b.fare AS next_fare
 FROM trips a LEFT JOIN trips b ON a.taxi_id = b.taxi_id AND b.start_ms >= a.end_ms
 QUALIFY row_number() OVER (PARTITION BY a.ride_id ORDER BY b.start_ms, b.ride_id) = 1"""
 
@@ -76,7 +77,8 @@ GROUP BY fence_id, taxi_id, island, silences"""
 
 CELL_SPEED_MAP = f"""
 SELECT {cell("start_lat")} AS cell_y, {cell("start_lon")} AS cell_x,
-       {local_hour("start_ms")} AS local_hour, count(*) AS segments, count(DISTINCT taxi_id) AS taxis,
+       {local_hour("start_ms")} AS local_hour, count(*) AS segments,
+       count(DISTINCT taxi_id) AS taxis,
        sum(distance_km) / sum(hours) AS overall_kmh, median(distance_km / hours) AS median_kmh
 FROM (SELECT *, (end_ms - start_ms) / 3600000 AS hours FROM ({CLEAN_TRACKS}))
 WHERE start_occupied AND end_occupied AND NOT speeding GROUP BY ALL"""
@@ -85,7 +87,8 @@ NEAREST_EMPTY_TAXI = f"""
 WITH fixes AS (
     SELECT *, lag(occupied) OVER taxi AS was_occupied, lead(ts_ms) OVER taxi AS next_ms
     FROM ({KEPT_READINGS}) WINDOW taxi AS (PARTITION BY taxi_id ORDER BY ts_ms)),
-pickups AS (SELECT taxi_id, ts_ms AS pickup_ms, lat, lon FROM fixes WHERE occupied AND NOT was_occupied),
+pickups AS (
+    SELECT taxi_id, ts_ms AS pickup_ms, lat, lon FROM fixes WHERE occupied AND NOT was_occupied),
 offers AS (
     SELECT p.taxi_id, pickup_ms, o.taxi_id AS other_taxi_id,
            {km("p.lat", "p.lon", "o.lat", "o.lon")} AS distance_km, pickup_ms - ts_ms AS age_ms
@@ -121,7 +124,8 @@ links AS MATERIALIZED (
 walk AS (
     SELECT taxi_id, seq AS head, seq FROM numbered ANTI JOIN links USING (taxi_id, seq)
     UNION ALL
-    SELECT w.taxi_id, head, l.seq FROM walk w JOIN links l ON l.taxi_id = w.taxi_id AND previous = w.seq)
+    SELECT w.taxi_id, head, l.seq
+    FROM walk w JOIN links l ON l.taxi_id = w.taxi_id AND previous = w.seq)
 SELECT taxi_id, row_number() OVER (PARTITION BY taxi_id ORDER BY head) AS track_no,
        min(start_ms) AS start_ms, max(end_ms) AS end_ms, count(*) AS segments,
        sum(distance_km) AS distance_km

@@ -34,7 +34,7 @@ def read_coordinate(field: Column) -> Column:
 
 
 def read_coordinates(fields: Column) -> Column:
-    """:func:`read_coordinate` for an array. One cast does it unless some field is out of the way."""
+    """:func:`read_coordinate` for an array. One cast does it unless a field is unusual."""
     numbers = fields.try_cast("array<double>")
     # An overlap test is null, and so not false, if any field failed to cast.
     is_ordinary = ~F.arrays_overlap(numbers, F.lit([math.nan, math.inf, -math.inf]))
@@ -42,7 +42,7 @@ def read_coordinates(fields: Column) -> Column:
 
 
 def without_trailing_commas(text: Column) -> Column:
-    """Drop the empty fields at the end of a line. Trimming is slow, so it is done only if needed."""
+    """Drop the empty fields at a line's end. Trimming is slow, so it is done only if needed."""
     return F.when(text.endswith(","), F.rtrim(text, F.lit(","))).otherwise(text)
 
 

@@ -79,7 +79,9 @@ def run(
             outcome = "written" if folder.write_once(build) else "reused"
         except Exception as error:
             raise StageFailed(number, folder.path) from error
-        log.info("stage %d: %s %s in %.1f s", number, folder.path, outcome, time.monotonic() - started)
+        log.info(
+            "stage %d: %s %s in %.1f s", number, folder.path, outcome, time.monotonic() - started
+        )
     return read_revenue(spark, revenue.path)
 
 

@@ -71,7 +71,9 @@ class RevenueStore:
             priced_airport_trips(parse_trips(lines), self._rules)
             .groupBy("ride_date")
             .agg(
-                *named(airport_trips="count(*)", files="count(DISTINCT file_path)", revenue="sum(fare)")
+                *named(
+                    airport_trips="count(*)", files="count(DISTINCT file_path)", revenue="sum(fare)"
+                )
             )
         )
         label = uuid.uuid4().hex

@@ -64,7 +64,7 @@ class TripStore:
 
 
 def _last_safe_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per delivered taxi, the number (0 if none) and drop-off of the last trip that cannot change."""
+    """Per delivered taxi, the number (or 0) and drop-off of the last trip that cannot change."""
     touched = lookup_table(delivered.groupBy("taxi_id").agg(*named(earliest_ms="min(start_ms)")))
     safe = (
         stored.join(touched, "taxi_id")

@@ -48,8 +48,10 @@ def airport_probability(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULE
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
-    """The chance that an airport trip has a higher ``probability`` than another; ties count half."""
-    counts = scored.groupBy("probability").agg(*named(yes="count_if(airport)", no="count_if(!airport)"))
+    """The chance that an airport trip is rated above another trip; ties count half."""
+    counts = scored.groupBy("probability").agg(
+        *named(yes="count_if(airport)", no="count_if(!airport)")
+    )
     ordered = OrderedGroups.of(checkpoint(counts.dropna()), [], ["probability"])
     return ordered.scan(lower=sum_before("no")).agg(
         *named(area_under_roc="try_divide(sum(yes * (lower + no / 2)), double(sum(yes)) * sum(no))")
@@ -73,7 +75,9 @@ def hourly_revenue(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Airport ``revenue`` in all 24 hours of every date that has a clean trip."""
     hour = local_hour(F.col("start_ms"), rules.time_zone).alias("hour")
     earned = trips.groupBy("ride_date", hour).agg(*named(revenue="sum(if(airport, fare, 0))"))
-    days = earned.groupBy("ride_date").agg(*named(hours="map_from_entries(collect_list((hour, revenue)))"))
+    days = earned.groupBy("ride_date").agg(
+        *named(hours="map_from_entries(collect_list((hour, revenue)))")
+    )
     return days.selectExpr("*", "explode(sequence(0, 23)) AS local_hour").selectExpr(
         "ride_date", "local_hour", "nvl(hours[local_hour], 0) AS revenue"
     )

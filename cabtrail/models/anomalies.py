@@ -4,6 +4,8 @@ The model holds the middle and the spread of a few traits per band of straight-l
 come from quantiles, so the anomalies in the training data do not blunt it.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,20 @@ from cabtrail.plans.scratch import checkpoint
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.sources.tables import write_table
 
-# Each trait is a logarithm in which only high values are suspect, and points to a likely cause.
+
+class Trait(NamedTuple):
+    """A logarithmic measure in which only high values are suspect, and their likely cause."""
+
+    cause: str
+    formula: str
+
+
 TRAITS = {
-    "detour": ("meter_fraud", "ln((distance_km + 0.5) / (straight_km + 0.5))"),
-    "overtime": ("meter_fraud", "ln(seconds + 60)"),
-    "jump": ("gps_fault", "ln(longest_km + 0.1)"),
-    "too_fast": ("gps_fault", "ln(distance_km / seconds * 3600 + 5)"),
-    "lost_fixes": ("gps_fault", "ln(seconds / (stop_count - 1) + 30)"),
+    "detour": Trait("meter_fraud", "ln((distance_km + 0.5) / (straight_km + 0.5))"),
+    "overtime": Trait("meter_fraud", "ln(seconds + 60)"),
+    "jump": Trait("gps_fault", "ln(longest_km + 0.1)"),
+    "too_fast": Trait("gps_fault", "ln(distance_km / seconds * 3600 + 5)"),
+    "lost_fixes": Trait("gps_fault", "ln(seconds / (stop_count - 1) + 30)"),
 }
 
 _BIN_WIDTH = 0.01
@@ -36,7 +45,7 @@ def trip_traits(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     basics = named(
         straight_km=distance_km(point("from"), point("to")), seconds="(end_ms - start_ms) / 1000"
     )
-    traits = {name: formula for name, (_, formula) in TRAITS.items()}
+    traits = {name: trait.formula for name, trait in TRAITS.items()}
     return trips.select("*", *basics).select(
         "ride_id", "taxi_id", "fare", *named(band="int(2 * log2(straight_km + 1))", **traits)
     )
@@ -49,7 +58,9 @@ def fit_norms(traits: DataFrame, path: str, min_trips: int = 20) -> None:
     """
     values = traits.unpivot("band", list(TRAITS), "trait", "value")
     bins = values.withColumn("bin", F.expr(f"rint(value / {_BIN_WIDTH}D) * {_BIN_WIDTH}D"))
-    histograms = bins.groupingSets([["band", "trait", "bin"], ["trait", "bin"]], "band", "trait", "bin")
+    histograms = bins.groupingSets(
+        [["band", "trait", "bin"], ["trait", "bin"]], "band", "trait", "bin"
+    )
     group = Window.partitionBy("band", "trait")
     reached = histograms.count().withColumns(
         {"trips": F.sum("count").over(group), "below": F.sum("count").over(group.orderBy("bin"))}
@@ -91,16 +102,21 @@ def rank_anomalies(traits: DataFrame, path: str, review_from: float = 5.0) -> Da
     excesses = traits.join(F.broadcast(by_band), "band", "left").select(
         "ride_id", "taxi_id", "fare", *named(**{trait: excess(trait) for trait in TRAITS})
     )
-    gps_traits = [trait for trait, (cause, _) in TRAITS.items() if cause == "gps_fault"]
+    gps, meter = (
+        F.greatest(*(trait for trait in TRAITS if TRAITS[trait].cause == cause))
+        for cause in ("gps_fault", "meter_fraud")
+    )
     scored = excesses.select(
         *("ride_id", "taxi_id", "fare"),
         *named(
             score=f"sqrt({' + '.join(f'{trait} * {trait}' for trait in TRAITS)})",
             trait=F.greatest(*(F.expr(f"({t} AS excess, '{t}' AS trait)") for t in TRAITS)).trait,
-            is_gps=F.greatest(*gps_traits) >= review_from,
+            is_gps=gps >= F.least(meter, F.lit(review_from)),
         ),
     )
-    ordered = OrderedGroups.of(checkpoint(scored.withColumn("calm", -F.col("score"))), [], ["calm", "ride_id"])
+    ordered = OrderedGroups.of(
+        checkpoint(scored.withColumn("calm", -F.col("score"))), [], ["calm", "ride_id"]
+    )
     return ordered.scan(ahead=sum_before("1")).selectExpr(
         *("ride_id", "taxi_id", "fare", "score", "ahead + 1 AS review_rank", "trait"),
         f"if(score < {review_from}, NULL, if(is_gps, 'gps_fault', 'meter_fraud')) AS suspicion",

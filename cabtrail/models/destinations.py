@@ -61,7 +61,9 @@ def fit_destinations(trips: DataFrame, path: str, guesses: int = 5) -> None:
         _with_places(trips).groupBy(*_LEVELS, destination).agg(*named(trips="count(*)")),
         trips="coalesce(sum(trips), 1)",
     )
-    shares = counts.groupBy("fleet", "destination").agg(*named(share=f"sum(trips) / {totals['trips']}"))
+    shares = counts.groupBy("fleet", "destination").agg(
+        *named(share=f"sum(trips) / {totals['trips']}")
+    )
     tables = [_likeliest(shares, _LEVELS[:1], guesses)]
     for depth in range(2, len(_LEVELS) + 1):
         shares = _refine(counts, _LEVELS[:depth], shares, tables[-1])
@@ -74,7 +76,9 @@ def guess_destinations(trips: DataFrame, path: str) -> DataFrame:
     model = trips.sparkSession.read.parquet(path)
     fleet = model.where("area IS NULL").first()
     commonest = F.lit(fleet.guesses if fleet else []).cast("array<bigint>")
-    areas = model.where("area IS NOT NULL AND block IS NULL").selectExpr("area", "guesses AS by_area")
+    areas = model.where("area IS NOT NULL AND block IS NULL").selectExpr(
+        "area", "guesses AS by_area"
+    )
     blocks = model.where("block IS NOT NULL").selectExpr("area", "block", "guesses AS by_block")
     known = _with_places(trips).join(areas, "area", "left").join(blocks, ["area", "block"], "left")
     guesses = F.coalesce("by_block", "by_area", commonest)
@@ -82,7 +86,7 @@ def guess_destinations(trips: DataFrame, path: str) -> DataFrame:
 
 
 def evaluate_destinations(trips: DataFrame, path: str) -> DataFrame:
-    """Fit on earlier dates, guess for the latest, and report beside guessing the commonest cells."""
+    """Fit on earlier dates, guess for the latest, and report beside the commonest cells."""
     ends = trips.select("ride_id", "ride_date", "from_lat", "from_lon", "to_lat", "to_lon")
     training, held_out = split_by_date(ends)
     fit_destinations(training, f"{path}/model")
@@ -96,5 +100,8 @@ def evaluate_destinations(trips: DataFrame, path: str) -> DataFrame:
     report(guessed.agg(*hit_rates), path)
     listed = guessed.select("ride_id", "actual", F.posexplode("guesses").alias("index", "guess"))
     return listed.select(
-        "ride_id", *named(guess_no="index + 1"), *node_cell("guess", "guess"), *node_cell("actual", "actual")
+        "ride_id",
+        *named(guess_no="index + 1"),
+        *node_cell("guess", "guess"),
+        *node_cell("actual", "actual"),
     )

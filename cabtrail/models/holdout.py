@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def split_by_date(rows: DataFrame, held_out_share: float = 0.25) -> tuple[DataFrame, DataFrame]:
-    """The rows to train on, and those of the latest share of distinct ``ride_date``s, rounded up."""
+    """The rows to train on, and those of the latest share of distinct dates, rounded up."""
     day = F.unix_date("ride_date")
     stored, seen = stage_and_measure(rows, days=F.collect_set(day))
     days = sorted(seen["days"])

@@ -34,12 +34,15 @@ def _squared_km(a: Position, b: Position) -> float:
 
 def _serve(spots: DataFrame, stands: list[Position]) -> dict[Position, Row]:
     """Assign every spot to its nearest stand; returns the totals of the stands that got any."""
-    # Array literals are passed to generated code by reference, so every pass reuses the same code.
-    lats, lons = (f"array({', '.join(f'{value!r}D' for value in axis)})" for axis in zip(*stands))
-    distances = f"""zip_with({lats}, {lons}, (y, x) ->
-        pow((lat - y) * {FLAT_KM_PER_LAT}D, 2) + pow((lon - x) * {FLAT_KM_PER_LON}D, 2))"""
-    nearest = spots.selectExpr("*", f"{distances} AS to_each").selectExpr(
-        *spots.columns, "array_min(to_each) AS km2", "array_position(to_each, array_min(to_each)) AS stand"
+    distances = ", ".join(
+        f"pow((lat - {lat!r}D) * {FLAT_KM_PER_LAT}D, 2) + "
+        f"pow((lon - {lon!r}D) * {FLAT_KM_PER_LON}D, 2)"
+        for lat, lon in stands
+    )
+    nearest = spots.selectExpr("*", f"array({distances}) AS to_each").selectExpr(
+        *spots.columns,
+        "array_min(to_each) AS km2",
+        "array_position(to_each, array_min(to_each)) AS stand",
     )
     totals = nearest.groupBy("stand").agg(
         *named(**_SUMS, squared_km="sum(km2 * pickups)", farthest="max(struct(km2, lat, lon))")
@@ -59,7 +62,9 @@ def place_stands(trips: DataFrame, stands: int = 20, min_gain: float = 0.005) ->
     )
     wanted = min(stands, counted["spots"])
     cells = spots.groupBy(*cell(point())).agg(*named(**_SUMS))
-    positions = {_mean(c) for c in cells.orderBy(F.desc("pickups"), "cell_y", "cell_x").take(wanted)}
+    positions = {
+        _mean(c) for c in cells.orderBy(F.desc("pickups"), "cell_y", "cell_x").take(wanted)
+    }
 
     served = {}
     while positions:

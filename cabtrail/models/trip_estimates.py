@@ -53,10 +53,14 @@ def _fit(trips: DataFrame, target: Column, path: str, rules: Rules) -> None:
         return
     regression = LinearRegression(solver="normal", regParam=1e-5, weightCol="weight")
     weight = _USUAL_MISS / F.greatest(F.expr("abs(label - prediction)"), F.lit(_USUAL_MISS))
-    with cached(_with_features(trips, rules).select("features", F.log(target).alias("label"))) as rows:
+    with cached(
+        _with_features(trips, rules).select("features", F.log(target).alias("label"))
+    ) as rows:
         model = regression.fit(rows.withColumn("weight", F.lit(1.0)))
         for _ in range(_REWEIGHTINGS):
-            model = regression.fit(model.transform(rows).select(*rows.columns, weight.alias("weight")))
+            model = regression.fit(
+                model.transform(rows).select(*rows.columns, weight.alias("weight"))
+            )
     model.save(path)
 
 
@@ -108,7 +112,8 @@ def quote_fare(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Dat
     estimate = F.col("estimate")
     km = F.when(estimate.isNotNull(), F.greatest(estimate - _OFFSET_KM, straight_km))
     fares = named(
-        straight_fare=fare_for(straight_km, rules), quoted_fare=F.ceil(fare_for(km, rules) * 100) / 100
+        straight_fare=fare_for(straight_km, rules),
+        quoted_fare=F.ceil(fare_for(km, rules) * 100) / 100,
     )
     return _with_estimate(trips, path, rules).select(*trips.columns, *fares)
 

@@ -1,10 +1,13 @@
 """Dispatch districts within which most taxi movement stays, found by raising modularity.
 
-Districts begin as the connected pieces of small square blocks and then merge, many at a time, for
-as long as a merger raises modularity. No step lowers it, and none uses chance.
+Each square tile of the map, which has a bounded number of cells, first groups its own cells by the
+Louvain method. The connected pieces of those groups then merge across the whole map, many at a
+time, for as long as a merger raises modularity. No step lowers it, and none uses chance.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import cell
@@ -12,6 +15,11 @@ from cabtrail.functions.paths import each_stop
 from cabtrail.plans.cell_graphs import connected_components, node_cell, node_id
 from cabtrail.plans.frames import named
 from cabtrail.plans.scratch import stage, stage_and_measure
+from cabtrail.plans.workers import shipped
+
+# A tile is a whole number of blocks wide, and its grouping is never worse than its plain blocks.
+_BLOCK_SIDE = 5
+_TILE_SIDE = 50
 
 
 def cell_links(trips: DataFrame) -> DataFrame:
@@ -26,13 +34,57 @@ def cell_links(trips: DataFrame) -> DataFrame:
     )
 
 
-def _block_pieces(links: DataFrame, cells: DataFrame, side: int) -> DataFrame:
-    """``cells`` with the connected piece of their block as ``district``."""
-    within = links.select("*", *node_cell("source", "a"), *node_cell("target", "b")).where(
-        " AND ".join(f"floor(a_{axis} / {side}) = floor(b_{axis} / {side})" for axis in "yx")
+def _move_singly(gain: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Move nodes one at a time to the group with which they gain most, until none wants to move."""
+    gain, group, moved = gain - np.diag(gain.diagonal()), group.copy(), True
+    while moved:
+        moved = False
+        for node, row in enumerate(gain):
+            pull = np.bincount(group, row)
+            if pull.max() > pull[group[node]] + 1e-12:
+                group[node], moved = pull.argmax(), True
+    return np.unique(group, return_inverse=True)[1]
+
+
+def _louvain(gain: np.ndarray) -> np.ndarray:
+    """Group the nodes, then the groups, and so on; on the way back, let single nodes move again."""
+    group = _move_singly(gain, np.arange(len(gain)))
+    if group.max() + 1 == len(gain):
+        return group
+    members = np.eye(group.max() + 1)[group]
+    return _move_singly(gain, _louvain(members.T @ gain @ members)[group])
+
+
+@shipped
+def _group_tile(links: pa.Table) -> pa.Table:
+    """The links that lie within the groups of one tile, given all the links of its cells."""
+    source, target, share = (links[name].to_numpy() for name in ("source", "target", "share"))
+    nodes, first, row = np.unique(source, return_index=True, return_inverse=True)
+    size = np.bincount(row, share)
+    inner = np.flatnonzero(np.isin(target, nodes))
+    row, column = row[inner], np.searchsorted(nodes, target[inner])
+    gain = -np.outer(size, size)
+    gain[row, column] += share[inner]
+
+    blocks = links["block"].to_numpy()[first]
+    best = max(_louvain(gain), blocks, key=lambda group: gain[group[:, None] == group].sum())
+    return links.select(["source", "target"]).take(inner[best[row] == best[column]])
+
+
+def _local_districts(links: DataFrame, all_moves: int) -> DataFrame:
+    """Each ``node`` with its ``moves`` and the ``district`` that its tile gives it."""
+
+    def square(side: int) -> Column:
+        return node_id(f"floor(cell_y / {side})", f"floor(cell_x / {side})")
+
+    places = named(block=square(_BLOCK_SIDE), tile=square(_TILE_SIDE))
+    tiled = links.select("*", *node_cell("source")).select(
+        "source", "target", (F.col("weight") / all_moves).alias("share"), *places
     )
-    pieces = connected_components(cells, within).withColumnRenamed("component", "district")
-    return cells.join(pieces, "node")
+    within = tiled.groupBy("tile").applyInArrow(_group_tile, "source bigint, target bigint")
+    cells = links.groupBy(F.col("source").alias("node")).agg(*named(moves="sum(weight)"))
+    pieces = connected_components(cells, stage(within))
+    return cells.join(pieces.withColumnRenamed("component", "district"), "node")
 
 
 def _favourites(links: DataFrame, members: DataFrame, all_moves: int) -> DataFrame:
@@ -70,13 +122,14 @@ def _mergers(favourites: DataFrame) -> DataFrame:
     return cores.select("district", "merged").union(joiners.select("district", "merged"))
 
 
-def flow_districts(trips: DataFrame, block_side: int = 5) -> DataFrame:
+def flow_districts(trips: DataFrame) -> DataFrame:
     """Every cell that clean trips move into or out of, with its ``moves`` and its ``district``."""
     links, totals = stage_and_measure(cell_links(trips), moves="coalesce(sum(weight), 1)")
-    cells = links.groupBy(F.col("source").alias("node")).agg(*named(moves="sum(weight)"))
-    members = stage(_block_pieces(links, cells, block_side))
+    members = stage(_local_districts(links, totals["moves"]))
     while True:
-        favourites, found = stage_and_measure(_favourites(links, members, totals["moves"]), any="count(*)")
+        favourites, found = stage_and_measure(
+            _favourites(links, members, totals["moves"]), any="count(*)"
+        )
         if not found["any"]:
             return members.select(*node_cell("node"), "moves", "district")
         relabelled = members.join(_mergers(favourites), "district", "left")

@@ -32,7 +32,7 @@ def cell_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 5
     """Each cell where a clean trip begins or ends, with its long-run ``score``.
 
     A walker follows a departing trip with probability ``damping`` and otherwise jumps to any cell.
-    The iteration stops when its residual proves every score right within the relative ``tolerance``.
+    The iteration stops when its residual proves every score within the relative ``tolerance``.
     """
     ends = named(source=node_id(*cell(point("from"))), target=node_id(*cell(point("to"))))
     flows = stage(trips.groupBy(*ends).agg(*named(trips="count(*)")))
@@ -70,4 +70,6 @@ def cell_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 5
         # A score's relative error is at most twice the residual over what a cell gets by jumps.
         if 2 * state["residual"] <= tolerance * 0.5 * state["anywhere"] / size:
             score = (F.col("share") / (1 - state["anywhere"])).alias("score")
-            return cells.join(shares, "node").select(*node_cell("node"), "departures", "arrivals", score)
+            return cells.join(shares, "node").select(
+                *node_cell("node"), "departures", "arrivals", score
+            )

@@ -31,6 +31,8 @@ CELLS_PER_DEGREE = 500
 _VOTE_EVERY_KM = 0.2
 # Bearings are in degrees clockwise from north. A road runs both ways, so they stay under 180.
 _BEARING_STEP = 5
+_BEARINGS = 180 // _BEARING_STEP
+_SIDES = {"right": 1, "left": -1}
 # A shorter move shows mostly GPS noise. A longer one may have taken any route.
 _TELLING_KM = (0.08, 2.5)
 _SHARPEST_TURN = 120
@@ -61,17 +63,69 @@ def infer_roads(tracks: DataFrame, min_segments: int = 2, min_share: float = 0.1
         .agg(*named(segments="count(*)"))
     )
     share = F.col("segments") / F.sum("segments").over(Window.partitionBy("node"))
-    roads = votes.withColumn("share", share).where(f"segments >= {min_segments} AND share >= {min_share}")
+    roads = votes.withColumn("share", share).where(
+        f"segments >= {min_segments} AND share >= {min_share}"
+    )
     return roads.select(*node_cell("node"), "bearing", "segments")
 
 
-def _turn_onto(roads: str, heading: Column, side: int) -> Column:
-    """The least angle by which to turn right (``side`` 1) or left (-1) to follow one of ``roads``."""
-    return F.array_min(F.transform(roads, lambda road: F.pmod((road - heading) * side, F.lit(180))))
+def _compass(roads: DataFrame) -> DataFrame:
+    """Per cell and turning side, how many bearing steps lie between each bearing and a road."""
+    cells = roads.groupBy(node_id("cell_y", "cell_x").alias("node")).agg(
+        *named(ways=f"collect_list(bearing DIV {_BEARING_STEP})")
+    )
+    sides = {
+        name: f"""transform(sequence(0, {_BEARINGS - 1}), way ->
+            tinyint(array_min(transform(ways, road -> pmod(road * {sign} - way, {_BEARINGS})))))"""
+        for name, sign in _SIDES.items()
+    }
+    return lookup_table(cells.select("node", F.struct(*named(**sides)).alias("roads")))
+
+
+def _with_roads(legs: DataFrame, compass: DataFrame, position: Point, name: str) -> DataFrame:
+    placed = legs.withColumn("node", _node(position))
+    return placed.join(compass.toDF("node", name), "node", "left").drop("node")
+
+
+def _turn_onto(roads: str, heading: Column, side: str) -> Column:
+    """The least angle by which to turn to one side to follow a road; null if there is none."""
+    mirrored = heading * _SIDES[side]
+    way = F.ceil(mirrored / _BEARING_STEP).cast("int")
+    further = F.get(f"{roads}.{side}", F.pmod(way, F.lit(_BEARINGS)))
+    return (way + further) * _BEARING_STEP - mirrored
 
 
 def _follows(roads: str, heading: Column) -> Column:
-    return F.least(_turn_onto(roads, heading, 1), _turn_onto(roads, heading, -1)) <= _BEARING_STEP
+    return F.least(*(_turn_onto(roads, heading, side) for side in _SIDES)) <= _BEARING_STEP
+
+
+def _with_corner(legs: DataFrame, compass: DataFrame, side: str) -> DataFrame:
+    """Add ``<side>_km``, the length of the route that sets out to that side and turns once."""
+    heading, km, stop = F.col("heading"), F.col("km"), F.col("stop")
+    # The leg and the two roads form a triangle with these angles at its stops.
+    other_side = next(name for name in _SIDES if name != side)
+    out, back = F.col("out"), F.col("back")
+    angled = legs.withColumn("out", _turn_onto("leaving", heading, side))
+    angled = angled.withColumn("back", _turn_onto("arriving", heading, other_side))
+
+    is_corner = (out + back).between(_BEARING_STEP, _SHARPEST_TURN) & km.between(*_TELLING_KM)
+    scale = F.when(is_corner, km / F.sin(F.radians(out + back)))
+    route = angled.withColumns(
+        {
+            "first_km": scale * F.sin(F.radians(back)),
+            "second_km": scale * F.sin(F.radians(out)),
+            "first_way": heading + out * _SIDES[side],
+            "second_way": heading - back * _SIDES[side],
+        }
+    )
+    first_km, first_way = F.col("first_km"), F.col("first_way")
+    junction = Point(
+        stop.lat + first_km * F.cos(F.radians(first_way)) / FLAT_KM_PER_LAT,
+        stop.lon + first_km * F.sin(F.radians(first_way)) / FLAT_KM_PER_LON,
+    )
+    roads_meet = _follows("junction", first_way) & _follows("junction", F.col("second_way"))
+    route_km = F.when(roads_meet, F.expr("first_km + second_km")).alias(f"{side}_km")
+    return _with_roads(route, compass, junction, "junction").select(*legs.columns, route_km)
 
 
 def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,41 +134,21 @@ def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RU
     A leg is matched if one road carries it from stop to stop, or if a road from its first stop
     meets a road to its second in a known junction. Other legs keep their straight length.
     """
-    network = lookup_table(
-        roads.groupBy(node_id("cell_y", "cell_x").alias("node")).agg(F.collect_list("bearing"))
+    compass, stop, following = _compass(roads), F.col("stop"), F.col("next")
+    legs = (
+        trips.select("ride_id", each_stop(F.col("stops")))
+        .where(following.isNotNull())
+        .select("*", *named(heading=_heading(stop, following), km=distance_km(stop, following)))
+        .transform(_with_roads, compass, stop, "leaving")
+        .transform(_with_roads, compass, following, "arriving")
+        .transform(_with_corner, compass, "right")
+        .transform(_with_corner, compass, "left")
     )
-
-    def with_roads(df: DataFrame, position: Point, name: str) -> DataFrame:
-        placed = df.withColumn("node", _node(position))
-        return placed.join(network.toDF("node", name), "node", "left").drop("node")
-
-    a, b, heading, km = F.col("stop"), F.col("next"), F.col("heading"), F.col("km")
-    matched = trips.select("ride_id", each_stop(F.col("stops"))).where("next IS NOT NULL")
-    matched = matched.select("*", *named(heading=_heading(a, b), km=distance_km(a, b)))
-    matched = with_roads(with_roads(matched, a, "leaving"), b, "arriving")
-
-    routes = [F.when(_follows("leaving", heading) & _follows("arriving", heading), km)]
-    for side, name in ((1, "right_km"), (-1, "left_km")):
-        # The leg and the two roads form a triangle with these angles at its stops.
-        out, back = F.col("out"), F.col("back")
-        matched = matched.withColumns(
-            {"out": _turn_onto("leaving", heading, side), "back": _turn_onto("arriving", heading, -side)}
-        )
-        is_corner = (out + back).between(_BEARING_STEP, _SHARPEST_TURN) & km.between(*_TELLING_KM)
-        scale = F.when(is_corner, km / F.sin(F.radians(out + back)))
-        first_km, second_km = scale * F.sin(F.radians(back)), scale * F.sin(F.radians(out))
-        first_way, second_way = heading + out * side, heading - back * side
-        junction = Point(
-            a.lat + first_km * F.cos(F.radians(first_way)) / FLAT_KM_PER_LAT,
-            a.lon + first_km * F.sin(F.radians(first_way)) / FLAT_KM_PER_LON,
-        )
-        roads_meet = _follows("junction", first_way) & _follows("junction", second_way)
-        matched = with_roads(matched, junction, "junction")
-        matched = matched.withColumn(name, F.when(roads_meet, first_km + second_km)).drop("junction")
-        routes.append(F.col(name))
-
+    on_one_road = _follows("leaving", F.col("heading")) & _follows("arriving", F.col("heading"))
     totals = (
-        matched.withColumn("route_km", F.least(*routes))
+        legs.withColumn(
+            "route_km", F.least(F.when(on_one_road, F.col("km")), "right_km", "left_km")
+        )
         .groupBy("ride_id")
         .agg(
             *named(

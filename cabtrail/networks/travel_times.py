@@ -30,4 +30,6 @@ def airport_travel_times(
     typical = exact_medians(moves.where("source != target"), ["source", "target"], "ms")
     links = typical.where(f"members >= {min_moves}").withColumnRenamed("lower_median", "cost")
     seeds = moves.where("from_airport").selectExpr("source AS node", "0L AS total").distinct()
-    return lowest_totals(seeds, checkpoint(links)).select(*node_cell("node"), *named(travel_ms="total"))
+    return lowest_totals(seeds, checkpoint(links)).select(
+        *node_cell("node"), *named(travel_ms="total")
+    )

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import Checks, all_of, first_fault
-from cabtrail.functions.clock import local_date
 from cabtrail.functions.geo import at_airport, distance_km, is_plausible, point
 from cabtrail.functions.paths import each_stop, is_plausible_path, touches_airport
 from cabtrail.operators.fares import priced, with_path_distance
-from cabtrail.operators.segments import duration_ms, in_milliseconds, with_speed
+from cabtrail.operators.segments import duration_ms, in_milliseconds, with_speed, with_start_date
 from cabtrail.plans.frames import named
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import SEGMENT_COLUMNS, TRIP_ARCHIVE, require_columns
@@ -59,15 +58,18 @@ def _faulty(df: DataFrame, checks: Checks) -> DataFrame:
     return df.withColumn("reason", first_fault(checks)).where("reason IS NOT NULL")
 
 
+def plausible_segments(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of :func:`clean_tracks` with their repeats, for work that these cannot affect."""
+    return in_milliseconds(feed).where(all_of(_track_checks(rules).values()))
+
+
 def clean_tracks(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Plausible segments, empty or occupied, each once with its number of ``deliveries``.
 
     They carry ``distance_km``, ``speed_kmh``, ``speeding`` and the local ``start_date``.
     """
-    sound = in_milliseconds(feed).where(all_of(_track_checks(rules).values()))
-    distinct = sound.groupBy(*SEGMENT_COLUMNS).agg(F.count("*").alias("deliveries"))
-    start_date = local_date(F.col("start_ms"), rules.time_zone)
-    return with_speed(distinct, rules).withColumn("start_date", start_date)
+    copies = plausible_segments(feed, rules).groupBy(*SEGMENT_COLUMNS)
+    return with_start_date(with_speed(copies.agg(*named(deliveries="count(*)")), rules), rules)
 
 
 def faulty_tracks(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -97,7 +99,9 @@ def clean_trips(
         _sound_trips(archive, rules)
         .select("*", *named(**_OUTLINE))
         .select("*", each_stop(F.col("stops")))
-        .select("*", *named(leg_km=distance_km(stop, F.col("next")), inside=at_airport(stop, rules)))
+        .select(
+            "*", *named(leg_km=distance_km(stop, F.col("next")), inside=at_airport(stop, rules))
+        )
     )
     measures = {
         **{name: f"first({name})" for name in _OUTLINE},

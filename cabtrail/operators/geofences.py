@@ -28,7 +28,9 @@ def _index(fences: DataFrame, rules: Rules) -> DataFrame:
 
     def squares(centre: Column) -> Column:
         side = F.col("grid_km")
-        return F.explode(F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side)))
+        return F.explode(
+            F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side))
+        )
 
     return (
         real.withColumn("grid_km", F.pow(8.0, level) / 2)

@@ -59,7 +59,9 @@ def speeding_trip_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip number in use, and whether a rejected trip took it."""
     attempts = trips.numbered_attempts(datasets.valid_segments(spark, data_dir), "start_ms")
-    return attempts.where("finished OR rejected").select("taxi_id", "trip_id", "start_ms", "rejected")
+    return attempts.where("finished OR rejected").select(
+        "taxi_id", "trip_id", "start_ms", "rejected"
+    )
 
 
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:

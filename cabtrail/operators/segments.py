@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import Checks, all_of
-from cabtrail.functions.clock import HOUR_MS
+from cabtrail.functions.clock import HOUR_MS, local_date
 from cabtrail.functions.geo import distance_km, in_region, point
 from cabtrail.plans.ordered import OrderedGroups, sum_before
 from cabtrail.rules import DEFAULT_RULES, Rules
@@ -66,6 +66,11 @@ def validity_checks(rules: Rules = DEFAULT_RULES) -> Checks:
     }
 
 
+def is_valid(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a segment passes every check."""
+    return all_of(validity_checks(rules).values())
+
+
 def keep_occupied(segments: DataFrame) -> DataFrame:
     """Drop segments that are empty at both ends."""
     return segments.where(validity_checks()["empty_both"])
@@ -83,7 +88,12 @@ def keep_short(segments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def keep_valid(segments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Apply the occupancy, region and duration filters together. Repeated rows are kept."""
-    return segments.where(all_of(validity_checks(rules).values()))
+    return segments.where(is_valid(rules))
+
+
+def with_start_date(segments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``start_date``, the local date on which a segment starts."""
+    return segments.withColumn("start_date", local_date(F.col("start_ms"), rules.time_zone))
 
 
 def with_distance(segments: DataFrame) -> DataFrame:

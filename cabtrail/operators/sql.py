@@ -12,8 +12,8 @@ from cabtrail.functions.sql import (
 
 NINE = """taxi_id, start_ms, start_lat, start_lon, start_occupied,
     end_ms, end_lat, end_lon, end_occupied"""
-TIMELINE = """PARTITION BY taxi_id
-    ORDER BY start_ms, end_ms, start_occupied, end_occupied, start_lat, start_lon, end_lat, end_lon"""
+TIMELINE = """PARTITION BY taxi_id ORDER BY start_ms, end_ms, start_occupied, end_occupied,
+    start_lat, start_lon, end_lat, end_lon"""
 SEGMENT_KM = km("start_lat", "start_lon", "end_lat", "end_lon")
 
 OCCUPIED = "(start_occupied OR end_occupied)"
@@ -85,7 +85,8 @@ def stop_rows(trips: str) -> str:
     return f"""
 SELECT * EXCLUDE (stops, stop_no), CAST(stop_no AS INT) AS stop_no,
        stops[stop_no].lat AS lat, stops[stop_no].lon AS lon
-FROM (SELECT *, unnest(generate_series(least(1, len(stops)), len(stops))) AS stop_no FROM ({trips}))"""
+FROM (SELECT *, unnest(generate_series(least(1, len(stops)), len(stops))) AS stop_no
+      FROM ({trips}))"""
 
 
 def airport_fares(trips: str) -> str:
@@ -120,7 +121,8 @@ ARCHIVED_TRIPS = f"""
 SELECT ride_id, coalesce(taxi_id, 0) AS taxi_id, coalesce(trip_id, 0) AS trip_id,
        coalesce({millis("start_ts")}, 0) AS start_ms, coalesce({millis("end_ts")}, 0) AS end_ms,
        CAST(coalesce(len(stops), 0) AS INT) AS num_stops,
-       coalesce([{{'lat': coalesce(s.lat, 0), 'lon': coalesce(s.lon, 0)}} FOR s IN stops], []) AS stops
+       coalesce([{{'lat': coalesce(s.lat, 0), 'lon': coalesce(s.lon, 0)}} FOR s IN stops], [])
+       AS stops
 FROM trip_archive"""
 
 TRIP_DISTANCE = f"SELECT ride_id, distance_km FROM ({with_length(ARCHIVED_TRIPS)})"
@@ -145,7 +147,8 @@ DAILY_REVENUE = airport_revenue(ARCHIVED_TRIPS)
 USABLE_READINGS = f"""
 SELECT taxi_id, {millis("ts")} AS ts_ms, lat, lon, occupied, {millis("received_at")} AS received_ms
 FROM gps_readings
-WHERE taxi_id IS NOT NULL AND ts IS NOT NULL AND occupied IS NOT NULL AND {plausible("lat", "lon")}"""
+WHERE taxi_id IS NOT NULL AND ts IS NOT NULL AND occupied IS NOT NULL
+  AND {plausible("lat", "lon")}"""
 
 KEPT_READINGS = f"""
 SELECT *, row_number() OVER (PARTITION BY taxi_id ORDER BY ts_ms) AS seq

@@ -78,7 +78,9 @@ def _measures(rules: Rules) -> dict[str, Column | str]:
         "end_ms": "max(if(closes, end_ms, NULL))",
         "num_stops": "CAST(sum(new_stops) AS int)",
         "stops": _path(),
-        "last_stop": stop(*(F.max_by(c, F.expr("if(new_stops > 0, seq, NULL)")) for c in point("end"))),
+        "last_stop": stop(
+            *(F.max_by(c, F.expr("if(new_stops > 0, seq, NULL)")) for c in point("end"))
+        ),
         "distance_km": "sum(leg_km)",
         "airport": F.bool_or(F.expr("new_stops > 0") & at_airport(point("end"), rules)),
         "top_kmh": "max(if(extends AND end_occupied, speed_kmh, NULL))",
@@ -115,7 +117,7 @@ def trip_attempts(valid: DataFrame, *measures: str, rules: Rules = DEFAULT_RULES
     - ``top_kmh``: the highest speed among the accepted middle segments
     - ``closed_by``: the drop-off or speeding segment that ended the trip
     - ``bridged_legs``, ``bridged_km``: the legs that no recorded segment covers
-    - ``segments``, ``pickups``, ``stray_segments``: all rows, copies of the pickup, and ignored rows
+    - ``segments``, ``pickups``, ``stray_segments``: all rows, the pickup's copies, ignored rows
 
     Only ``stops`` holds a whole trip in memory. The others are fixed-size partial aggregates.
     """

@@ -60,8 +60,8 @@ def _settle_tile(tile: tuple, known: pa.Table, links: pa.Table) -> pa.Table:
 def lowest_totals(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """For each reachable ``node``, the least ``total`` of a seed plus link costs along a path.
 
-    ``seeds`` has ``node`` and ``total``. ``links`` has ``source``, ``target`` and a ``cost`` that is
-    not negative, and is read once per pass. All five are ``bigint``.
+    ``seeds`` has ``node`` and ``total``. ``links`` has ``source``, ``target`` and a ``cost`` that
+    is not negative, and is read once per pass. All five are ``bigint``.
     """
     tiled_links = links.select("source", "target", "cost", _tile("source")).groupBy("tile")
     known = seeds
@@ -78,7 +78,7 @@ def lowest_totals(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with the lowest id in its ``component``. ``links`` must list both directions."""
+    """Each ``node`` with the lowest id in its ``component``. ``links`` lists both directions."""
     seeds = nodes.selectExpr("node", "node AS total")
     free = links.selectExpr("source", "target", "0L AS cost")
     return lowest_totals(seeds, free).withColumnRenamed("total", "component")

@@ -65,7 +65,9 @@ class Candidates:
 
     def __init__(self, rows: DataFrame, identity: Sequence[str], part_rows: int):
         sizes = rows.groupBy(BLOCK).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
-        crowded, found = stage_and_measure(sizes.where("_parts > 1"), rows="count(*)", most=F.max("_parts"))
+        crowded, found = stage_and_measure(
+            sizes.where("_parts > 1"), rows="count(*)", most=F.max("_parts")
+        )
         self.most_parts = found["most"] or 1
         self._crowded = _broadcast_if_small(crowded, found["rows"])
         part = F.pmod(F.xxhash64(*identity), F.col("_parts"))
@@ -82,7 +84,7 @@ class Candidates:
         self.rows = self.rows.join(taken, taken.columns, "left_anti")
 
     def meet_all(self, seekers: DataFrame) -> DataFrame:
-        """Each seeker beside every candidate of its block, to be filtered and aggregated at once."""
+        """Each seeker beside all candidates of its block, to filter and aggregate on the spot."""
         return self.meet_some(seekers, self.most_parts, F.lit(0))
 
     def meet_some(self, seekers: DataFrame, parts: int, first: Column) -> DataFrame:

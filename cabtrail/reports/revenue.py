@@ -116,7 +116,9 @@ def geofence_daily_revenue(
     trips: DataFrame, fences: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per fence and date, the trips with a stop inside, their pickups there and their fares."""
-    stops = trips.select("ride_id", "ride_date", "fare", F.posexplode("stops").alias("index", "stop"))
+    stops = trips.select(
+        "ride_id", "ride_date", "fare", F.posexplode("stops").alias("index", "stop")
+    )
     touches = (
         match_fences(stops, F.col("stop"), fences, rules)
         .groupBy("ride_id", "fence_id", "ride_date")

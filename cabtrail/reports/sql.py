@@ -82,7 +82,8 @@ FROM ({TRIPS_WITH_PATHS}) GROUP BY ALL"""
 AIRPORT_RADIUS_SWEEP = f"""
 SELECT radius_m, ride_date, count(*) FILTER (nearest_km * 1000 < radius_m) AS trips,
        sum(if(nearest_km * 1000 < radius_m, fare, 0)) AS revenue
-FROM (SELECT ride_date, fare, list_min([{airport_km("s.lat", "s.lon")} FOR s IN stops]) AS nearest_km,
+FROM (SELECT ride_date, fare,
+             list_min([{airport_km("s.lat", "s.lon")} FOR s IN stops]) AS nearest_km,
              unnest([250, 500, 750, 1000, 1500, 2000, 3000]) AS radius_m
       FROM ({TRIPS_WITH_PATHS}))
 GROUP BY ALL"""

@@ -23,7 +23,9 @@ def airport_radius_sweep(
     archive: DataFrame, radii_m: Sequence[int] = RADII_M, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per date and radius, the clean trips that a geofence of that size would count."""
-    trips = clean_trips(archive, rules, nearest_km=F.min(distance_km(airport(rules), F.col("stop"))))
+    trips = clean_trips(
+        archive, rules, nearest_km=F.min(distance_km(airport(rules), F.col("stop")))
+    )
     outcomes = []
     for radius in radii_m:
         inside = F.col("nearest_km") < radius / 1000

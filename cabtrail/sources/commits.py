@@ -101,7 +101,9 @@ class KeyedTable:
         if any(commit.label == label for commit in earlier):
             return False
         version = len(earlier) + 1
-        commit = _Commit(version, "changes" if version % self._snapshot_every else "snapshot", label)
+        commit = _Commit(
+            version, "changes" if version % self._snapshot_every else "snapshot", label
+        )
         changes = rows.select(
             *self._columns,
             F.lit(version).alias("_version"),
@@ -126,5 +128,7 @@ class KeyedTable:
         logged = _read(self._folder, changes, f"{self._schema}, _version int, _deleted boolean")
         newest = F.max_by(F.struct(*self._columns, "_deleted"), "_version").alias("row")
         latest = logged.groupBy(*self._keys).agg(newest).select("row.*")
-        untouched = _read(self._folder, snapshot, self._schema).join(latest, self._keys, "left_anti")
+        untouched = _read(self._folder, snapshot, self._schema).join(
+            latest, self._keys, "left_anti"
+        )
         return latest.where("NOT _deleted").select(*self._columns).unionByName(untouched)

@@ -9,6 +9,6 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def restore_files(landing_log: DataFrame, path: str) -> str:
-    """Write the lines kept in a landing log back to text files for reprocessing; returns ``path``."""
+    """Write a landing log's lines back to text files for reprocessing; returns ``path``."""
     landing_log.select("line").write.text(path)
     return path

@@ -19,13 +19,17 @@ from cabtrail.sources.trip_text import parse_trips, read_trips, write_trips
 def segments_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine fields, still as text, of every segment line that has them."""
     lines = read_lines(spark, datasets.text_files(spark, data_dir, "segment_lines"))
-    fields = (F.get("fields", at).alias(name) for at, name in enumerate(column_names(SEGMENT_TABLE)))
+    fields = (
+        F.get("fields", at).alias(name) for at, name in enumerate(column_names(SEGMENT_TABLE))
+    )
     return segment_text.raw_segments(lines).select(*fields)
 
 
 def segments_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load segment text files into a typed table."""
-    segments = segment_text.read_segments(spark, datasets.text_files(spark, data_dir, "segment_lines"))
+    segments = segment_text.read_segments(
+        spark, datasets.text_files(spark, data_dir, "segment_lines")
+    )
     return write_table(segments, scratch_path(spark, "segments"))
 
 

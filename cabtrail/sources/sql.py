@@ -41,7 +41,8 @@ FROM (SELECT *, {_clock("f[2]")} AS start_clock, {_clock("f[6]")} AS end_clock
 
 SEGMENT_FIELDS = f"""
 SELECT f[1] AS taxi_id, f[2] AS start_ts, f[3] AS start_lat, f[4] AS start_lon,
-       f[5] AS start_occupied, f[6] AS end_ts, f[7] AS end_lat, f[8] AS end_lon, f[9] AS end_occupied
+       f[5] AS start_occupied, f[6] AS end_ts, f[7] AS end_lat, f[8] AS end_lon,
+       f[9] AS end_occupied
 FROM ({PARSED_SEGMENT_LINES}) WHERE whole"""
 
 SEGMENTS_TYPED = f"SELECT {NINE} FROM ({PARSED_SEGMENT_LINES}) WHERE whole"

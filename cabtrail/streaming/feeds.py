@@ -50,7 +50,9 @@ def on_time_events(segments: DataFrame, chosen: Column, time_ms: str, rules: Rul
     """
     # Spark already calls a row late when it lies exactly on the watermark.
     delay = f"{rules.allowed_delay_ms + 1} milliseconds"
-    rows = segments.withColumn("event_ms", F.when(chosen & is_on_time(time_ms, rules), F.col(time_ms)))
+    rows = segments.withColumn(
+        "event_ms", F.when(chosen & is_on_time(time_ms, rules), F.col(time_ms))
+    )
 
     def watermarked(time: str) -> DataFrame:
         return rows.withColumn("event_time", F.expr(time)).withWatermark("event_time", delay)

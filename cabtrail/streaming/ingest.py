@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabtrail.functions.checks import all_of
-from cabtrail.functions.clock import local_date
-from cabtrail.operators.segments import from_feed, is_on_time, keep_valid, validity_checks
+from cabtrail.operators.segments import from_feed, is_on_time, is_valid, keep_valid, with_start_date
 from cabtrail.plans.frames import named
 from cabtrail.schemas import LATE_SEGMENTS, SEGMENT_COLUMNS, SEGMENTS
 from cabtrail.sources.commits import AppendTable
@@ -20,10 +18,9 @@ class SegmentIngest(StreamingJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         valid = keep_valid(parse_segments(stream, self.rules), self.rules)
-        dated = valid.withColumn("start_date", local_date(F.col("start_ms"), self.rules.time_zone))
         short = stream.withColumn("fields", split_fields(F.col("line"))).where(~has_all_fields())
         return [
-            self._append(dated, "segments", "start_date"),
+            self._append(with_start_date(valid, self.rules), "segments", "start_date"),
             self._append(short.select("line"), "quarantine"),
         ]
 
@@ -44,15 +41,15 @@ class SegmentDeduplication(StreamingJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         segments = from_feed(stream)
-        is_valid = all_of(validity_checks(self.rules).values())
+        valid = is_valid(self.rules)
         sightings = (
-            on_time_events(segments, is_valid, "start_ms", self.rules)
+            on_time_events(segments, valid, "start_ms", self.rules)
             # In a stream this is the time of the batch, and stays the same if the batch is rerun.
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("event_time", *SEGMENT_COLUMNS)
             .agg(*named(is_new="min(batch_time) = max(batch_time)"))
         )
-        late = segments.where(is_valid & ~is_on_time("start_ms", self.rules))
+        late = segments.where(valid & ~is_on_time("start_ms", self.rules))
         return [
             self._commit_updates(sightings.where("is_new"), "segments", self._table().append),
             self._append(late, "late"),

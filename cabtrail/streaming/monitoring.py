@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabtrail.functions.checks import all_of
 from cabtrail.functions.geo import point
 from cabtrail.operators.geofences import match_fences
 from cabtrail.operators.readings import usable_readings
-from cabtrail.operators.segments import from_feed, validity_checks, with_speed
+from cabtrail.operators.segments import from_feed, is_valid, with_speed
 from cabtrail.plans.frames import named
 from cabtrail.session import overriding
 from cabtrail.sources.commits import KeyedTable
@@ -19,7 +18,9 @@ from cabtrail.streaming.job import StreamingJob
 class LastPositions(StreamingJob):
     """Keeps each taxi's newest usable fix. A fix that comes late never replaces a newer one."""
 
-    _SCHEMA = "taxi_id bigint, ts_ms bigint, lat double, lon double, occupied boolean, deliveries bigint"
+    _SCHEMA = (
+        "taxi_id bigint, ts_ms bigint, lat double, lon double, occupied boolean, deliveries bigint"
+    )
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         newest = "min(struct(-ts_ms AS age, received_ms, lat, lon, occupied, ts_ms))"
@@ -55,7 +56,7 @@ class GeofencePickups(StreamingJob):
         self._window = F.window("event_time", length, slide)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        is_pickup = all_of(validity_checks(self.rules).values()) & ~F.col("start_occupied")
+        is_pickup = is_valid(self.rules) & ~F.col("start_occupied")
         pickups = on_time_events(from_feed(stream), is_pickup, "end_ms", self.rules)
         counts = (
             match_fences(pickups, point("end"), self._fences, self.rules)
@@ -82,7 +83,7 @@ class SpeedingEpisodes(StreamingJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         segments = with_speed(from_feed(stream), self.rules)
-        is_speeding = all_of(validity_checks(self.rules).values()) & F.col("speeding")
+        is_speeding = is_valid(self.rules) & F.col("speeding")
         episodes = (
             on_time_events(segments, is_speeding, "start_ms", self.rules)
             .groupBy("taxi_id", self._session)

@@ -30,7 +30,9 @@ def flat(position):
 def timelines(segments):
     """Each taxi's segments in order."""
     by_taxi = defaultdict(list)
-    for s in sorted(segments, key=lambda s: (s.start_ms, s.end_ms, s.start_occupied, s.end_occupied, s)):
+    for s in sorted(
+        segments, key=lambda s: (s.start_ms, s.end_ms, s.start_occupied, s.end_occupied, s)
+    ):
         by_taxi[s.taxi_id].append(s)
     return by_taxi
 

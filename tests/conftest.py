@@ -1,6 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the tables at each scale."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -36,6 +37,25 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs the selected cases of a module ahead of their tests, several at a time.
+
+    A small query keeps barely one core busy. Given the name of a test parameter and a function of
+    it, this returns a future for each of the parameter's values.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(parameter, work):
+        cases = (item for item in request.session.items if item.module is request.module)
+        specs = (case.callspec.params for case in cases if hasattr(case, "callspec"))
+        values = dict.fromkeys(spec[parameter] for spec in specs if parameter in spec)
+        return {value: pool.submit(work, value) for value in values}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def small_slices(spark):
     """Make even the groups of a small table large enough to be cut into slices."""

@@ -65,8 +65,12 @@ def feed_frame(spark, segments, received_ms=None):
 
 def readings_frame(spark, readings):
     """Single fixes from (taxi, ms, lat, lon, occupied, received ms)."""
-    schema = "taxi_id bigint, ts bigint, lat double, lon double, occupied boolean, received_at bigint"
-    return _with_timestamps(small_table(spark, readings, schema), ts="ts", received_at="received_at")
+    schema = (
+        "taxi_id bigint, ts bigint, lat double, lon double, occupied boolean, received_at bigint"
+    )
+    return _with_timestamps(
+        small_table(spark, readings, schema), ts="ts", received_at="received_at"
+    )
 
 
 def archive_frame(spark, trips):
@@ -75,7 +79,9 @@ def archive_frame(spark, trips):
         (ride, taxi, ride, start, end, len(stops or []), stops)
         for ride, (taxi, start, end, stops) in enumerate(trips, start=1)
     ]
-    schema = f"ride_id long, taxi_id long, trip_id long, a long, b long, num_stops int, stops {STOPS}"
+    schema = (
+        f"ride_id long, taxi_id long, trip_id long, a long, b long, num_stops int, stops {STOPS}"
+    )
     df = _with_timestamps(small_table(spark, rows, schema), start_ts="a", end_ts="b")
     return df.select(*column_names(TRIP_ARCHIVE))
 
@@ -115,6 +121,11 @@ def random_trips(count, spread_km, span_ms, seed=0):
 
     starts = (NOON + dice.randrange(span_ms // MINUTE) * MINUTE for _ in range(count))
     return [
-        (dice.choice([0, 0, 1, 2, 3]), at, at + dice.randint(1, 9) * MINUTE, [anywhere(), anywhere()])
+        (
+            dice.choice([0, 0, 1, 2, 3]),
+            at,
+            at + dice.randint(1, 9) * MINUTE,
+            [anywhere(), anywhere()],
+        )
         for at in starts
     ]

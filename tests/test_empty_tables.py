@@ -16,9 +16,14 @@ def empty_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir, side_by_side):
+    return side_by_side("name", lambda name: ready_made_queries()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", ready_made_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    rows = ready_made_queries()[name](spark, empty_dir).collect()
+def test_empty_tables_give_an_empty_result(results, name):
+    rows = results[name].result()
     if name == "speed_limit_sweep":
         assert [row[1:] for row in rows] == [(0, 0, 0, 0.0)] * 5
     else:

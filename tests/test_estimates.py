@@ -22,7 +22,9 @@ def test_stored_sketches_give_every_cell_and_date(spark, data_dir):
     for row in datasets.tracks(spark, data_dir).collect():
         for period in (str(row.start_date), "all"):
             taxis[(*cell((row.start_lat, row.start_lon)), period)].add(row.taxi_id)
-    estimates = {row[:3]: row.taxis for row in queries.approx_active_taxis(spark, data_dir).collect()}
+    estimates = {
+        row[:3]: row.taxis for row in queries.approx_active_taxis(spark, data_dir).collect()
+    }
     assert estimates == pytest.approx({key: len(ids) for key, ids in taxis.items()}, abs=1)
 
 
@@ -31,7 +33,7 @@ def test_sketches_stay_small_and_close_for_a_large_fleet(spark):
         "id % 250000 AS taxi_id",
         "37D AS start_lat",
         "-122D AS start_lon",
-        "DATE '2022-02-07' + int(id DIV 200000) AS start_date",
+        f"{NOON} + id DIV 200000 * {DAY} AS start_ms",
     )
     daily = sketches.taxi_sketches(tracks)
     estimates = sketches.active_taxis(daily).orderBy("period_label").collect()
@@ -42,27 +44,40 @@ def test_sketches_stay_small_and_close_for_a_large_fleet(spark):
 def test_fare_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     hour = local_hour(F.col("start_ms"), DEFAULT_RULES.time_zone)
     fares = defaultdict(list)
-    for fare, *group in sorted(datasets.trips(spark, data_dir).select("fare", "airport", hour).collect()):
+    for fare, *group in sorted(
+        datasets.trips(spark, data_dir).select("fare", "airport", hour).collect()
+    ):
         fares[tuple(group)].append(fare)
     rows = queries.approx_fare_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.trips for row in rows} == {group: len(own) for group, own in fares.items()}
     for row in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            lowest, highest = math.floor((share - 0.005) * row.trips), math.ceil((share + 0.005) * row.trips)
+            lowest, highest = math.floor((share - 0.005) * row.trips), math.ceil(
+                (share + 0.005) * row.trips
+            )
             assert estimate in fares[row[:2]][max(lowest - 1, 0) : highest + 1]
 
 
 def test_corridors_ignore_standing_still_but_count_every_pass(spark):
     a, b = (37.005, -122.005), (37.015, -122.005)
-    trips = trips_frame(spark, [(1, NOON, NOON + 1, path) for path in ([a, a, b, b, a, b, a], [a, b], [a, a])])
-    expected = [("3700:-12201>3701:-12201>3700:-12201", 2, 3), ("3701:-12201>3700:-12201>3701:-12201", 1, 3)]
+    trips = trips_frame(
+        spark, [(1, NOON, NOON + 1, path) for path in ([a, a, b, b, a, b, a], [a, b], [a, a])]
+    )
+    expected = [
+        ("3700:-12201>3701:-12201>3700:-12201", 2, 3), ("3701:-12201>3700:-12201>3701:-12201", 1, 3)
+    ]
     assert_rows(sketches.frequent_corridors(trips), expected)
 
 
 def test_samples_have_exact_sizes_and_ignore_row_order(spark, any_slicing):
     dice, sizes = random.Random(0), [1, 30, 31, 301, 2000]
     rows = [
-        (taxi, NOON + day * DAY, NOON + day * DAY + 1, [dice.choice([AIRPORT, TOWN]), moved(TOWN, taxi % 9)])
+        (
+            taxi,
+            NOON + day * DAY,
+            NOON + day * DAY + 1,
+            [dice.choice([AIRPORT, TOWN]), moved(TOWN, taxi % 9)],
+        )
         for day, size in enumerate(sizes)
         for taxi in range(size)
     ]
@@ -82,19 +97,29 @@ def test_samples_have_exact_sizes_and_ignore_row_order(spark, any_slicing):
 
 
 def test_similar_routes_are_exact_and_nearly_all_found(spark, data_dir):
-    paths = [row.stops for row in datasets.trips_with_stops(spark, data_dir).orderBy("ride_id").collect()]
+    paths = [
+        row.stops for row in datasets.trips_with_stops(spark, data_dir).orderBy("ride_id").collect()
+    ]
     paths += [[TOWN, TOWN]] * 50 + [[(60.0, -150.0), (61.0, -150.0)]]
-    footprints = {ride: frozenset(cell(stop, 200) for stop in path) for ride, path in enumerate(paths, 1)}
+    footprints = {
+        ride: frozenset(cell(stop, 200) for stop in path) for ride, path in enumerate(paths, 1)
+    }
     takers = Counter(footprints.values())
 
     def similarity(a, b):
         return len(a & b) / len(a | b)
 
-    matchable = {a for a in takers if takers[a] > 1 or any(a != b and similarity(a, b) >= 0.7 for b in takers)}
+    matchable = {
+        a
+        for a in takers
+        if takers[a] > 1 or any(a != b and similarity(a, b) >= 0.7 for b in takers)
+    }
     trips = trips_frame(spark, [(taxi, NOON, NOON + 1, path) for taxi, path in enumerate(paths)])
     rows = similar_routes(trips, part_rows=4).collect()
 
-    assert {row.ride_id: row.cells for row in rows} == {ride: len(f) for ride, f in footprints.items()}
+    assert {row.ride_id: row.cells for row in rows} == {
+        ride: len(f) for ride, f in footprints.items()
+    }
     found = [row for row in rows if row.similar_ride_id]
     for ride, _, other, stated in found:
         assert other != ride and stated == similarity(footprints[ride], footprints[other]) >= 0.7

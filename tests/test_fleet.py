@@ -40,9 +40,15 @@ def test_overlaps_count_partners_and_shared_time(spark):
     minutes = [set(range(start, end, MINUTE)) for _, start, end, _ in trips]
     expected = []
     for at, (taxi, *_) in enumerate(trips):
-        shared = [minutes[at] & minutes[n] for n, other in enumerate(trips) if n != at and other[0] == taxi]
+        shared = [
+            minutes[at] & minutes[n]
+            for n, other in enumerate(trips)
+            if n != at and other[0] == taxi
+        ]
         if any(shared):
-            expected.append((at + 1, taxi, sum(map(bool, shared)), len(set().union(*shared)) * MINUTE))
+            expected.append(
+                (at + 1, taxi, sum(map(bool, shared)), len(set().union(*shared)) * MINUTE)
+            )
     assert_rows(overlapping_trips(trips_frame(spark, trips)), expected)
 
 
@@ -50,25 +56,44 @@ def test_the_next_trip_may_start_at_the_very_end(spark):
     trips = random_trips(120, 1, 2 * HOUR)
     expected = []
     for ride, (taxi, _, end, _) in enumerate(trips, start=1):
-        later = [(t[1] - end, n) for n, t in enumerate(trips, start=1) if t[0] == taxi and t[1] >= end]
+        later = [
+            (t[1] - end, n) for n, t in enumerate(trips, start=1) if t[0] == taxi and t[1] >= end
+        ]
         expected.append((ride, *min(later, default=(None, None))))
     found = activity.idle_between_trips(trips_frame(spark, trips))
     assert_rows(found.select("ride_id", "idle_ms", "next_ride_id"), expected)
 
 
 def test_peaks_with_trips_that_end_on_the_hour_or_last_for_days(spark):
-    spans = [(0, 60), (10, 60), (70, 71), (110, 125), (115, 125), (130, 131), (180, 181), (5, 9000), (5000, 5001)]
+    spans = [
+        (0, 60),
+        (10, 60),
+        (70, 71),
+        (110, 125),
+        (115, 125),
+        (130, 131),
+        (180, 181),
+        (5, 9000),
+        (5000, 5001),
+    ]
     trips = [(1, NOON + a * MINUTE, NOON + b * MINUTE, [TOWN, TOWN]) for a, b in spans]
     expected = []
     for hour, started in Counter(a // 60 for a, _ in spans).items():
-        running = {at: sum(a <= at < b for a, b in spans) for at in range(hour * 60, hour * 60 + 60)}
+        running = {
+            at: sum(a <= at < b for a, b in spans) for at in range(hour * 60, hour * 60 + 60)
+        }
         peak = max(running, key=running.get)
         expected.append((NOON + hour * HOUR, started, running[peak], NOON + peak * MINUTE))
     assert_rows(activity.peak_concurrent_trips(trips_frame(spark, trips)), expected)
 
 
 def test_a_shift_ends_an_hour_after_the_latest_end(spark):
-    rows = [segment("EE", 0, lasts=50 * MINUTE), segment("EM", 1), segment("MM", 109.99), segment("EE", 170.99)]
+    rows = [
+        segment("EE", 0, lasts=50 * MINUTE),
+        segment("EM", 1),
+        segment("MM", 109.99),
+        segment("EE", 170.99),
+    ]
     found = activity.shifts(clean_tracks(feed_frame(spark, rows)))
     assert_rows(found.select("shift_no", "segments", "pickups"), [(1, 3, 1), (2, 1, 0)])
 
@@ -86,7 +111,9 @@ def test_a_queue_is_broken_by_a_silence_or_a_position_outside(spark):
 
 def test_a_visit_ends_with_one_fix_outside_or_an_hour_of_silence(spark):
     fixes = [(0, TOWN), (1, TOWN), (2, AIRPORT), (3, TOWN), (63, TOWN), (122, TOWN)]
-    feed = readings_frame(spark, [(1, NOON + at * MINUTE, *place, at > 0, NOON) for at, place in fixes])
+    feed = readings_frame(
+        spark, [(1, NOON + at * MINUTE, *place, at > 0, NOON) for at, place in fixes]
+    )
     fences = small_table(spark, [(1, "small", *TOWN, 0.1), (2, "large", *TOWN, 99.0)], GEOFENCES)
     visits = places.geofence_visits(kept_readings(feed), fences)
     expected = [(1, 0, 1, 2), (1, 3, 3, 1), (1, 63, 122, 2), (2, 0, 3, 4), (2, 63, 122, 2)]
@@ -98,8 +125,12 @@ def test_a_visit_ends_with_one_fix_outside_or_an_hour_of_silence(spark):
 
 def test_interleaved_vehicles_come_apart_except_where_they_meet(spark):
     def vehicle(east_km, minutes):
-        spots = [moved(TOWN, minute / 10, east_km * abs(minute - 150)) for minute in range(minutes + 1)]
-        return [segment("EE", minute, 0, spots[minute], spots[minute + 1]) for minute in range(minutes)]
+        spots = [
+            moved(TOWN, minute / 10, east_km * abs(minute - 150)) for minute in range(minutes + 1)
+        ]
+        return [
+            segment("EE", minute, 0, spots[minute], spots[minute + 1]) for minute in range(minutes)
+        ]
 
     rows = vehicle(0.001, 200) + vehicle(0.002, 170) + vehicle(0.003, 100)
     tracks = split_tracks(clean_tracks(feed_frame(spark, rows + rows[:5])))
@@ -109,13 +140,19 @@ def test_interleaved_vehicles_come_apart_except_where_they_meet(spark):
 @pytest.mark.parametrize("part_rows", [2, 1000], ids=["in rings", "at once"])
 def test_nearest_empty_taxi(spark, part_rows):
     dice = random.Random(0)
-    spots = [moved(TOWN, dice.gauss(0, spread), dice.gauss(0, spread)) for spread in [0.05, 0.5, 4] * 60]
+    spots = [
+        moved(TOWN, dice.gauss(0, spread), dice.gauss(0, spread)) for spread in [0.05, 0.5, 4] * 60
+    ]
     fixes = [
         (taxi, NOON + at * 30 * SECOND, dice.choice(spots), dice.random() < 0.3)
         for taxi in range(150)
         for at in sorted(dice.sample(range(20), 5))
     ]
-    fixes += [(-1, NOON - DAY, TOWN, False), (-1, NOON, NEAR_THE_POLE[0], True), (-2, NOON, NEAR_THE_POLE[1], False)]
+    fixes += [
+        (-1, NOON - DAY, TOWN, False),
+        (-1, NOON, NEAR_THE_POLE[0], True),
+        (-2, NOON, NEAR_THE_POLE[1], False),
+    ]
 
     expected = []
     for before, (taxi, now, here, occupied) in zip(fixes, fixes[1:]):
@@ -133,8 +170,13 @@ def test_nearest_empty_taxi(spark, part_rows):
 
 def crowded_trips():
     """Scattered trips, a crowd at one spot and moment, and a pair near the pole."""
-    crowd = [(n % 40, NOON + n % 3 * MINUTE, NOON + n % 3 * MINUTE + n, [TOWN, TOWN]) for n in range(1, 150)]
-    polar = [(at, NOON + at * MINUTE, NOON + (at + 1) * MINUTE, [NEAR_THE_POLE[at]] * 2) for at in (0, 1)]
+    crowd = [
+        (n % 40, NOON + n % 3 * MINUTE, NOON + n % 3 * MINUTE + n, [TOWN, TOWN])
+        for n in range(1, 150)
+    ]
+    polar = [
+        (at, NOON + at * MINUTE, NOON + (at + 1) * MINUTE, [NEAR_THE_POLE[at]] * 2) for at in (0, 1)
+    ]
     return random_trips(300, 1.5, HOUR) + crowd + polar
 
 
@@ -145,7 +187,9 @@ def test_shareable_trips(spark, part_rows):
         partners = [
             (abs(other[1] - start), number)
             for number, other in enumerate(trips, start=1)
-            if other[0] != taxi and abs(other[1] - start) <= 10 * MINUTE and max(map(km, ends, other[3])) < 0.5
+            if other[0] != taxi
+            and abs(other[1] - start) <= 10 * MINUTE
+            and max(map(km, ends, other[3])) < 0.5
         ]
         if partners:
             expected.append((ride, len(partners), *min(partners)[::-1]))
@@ -167,5 +211,8 @@ def test_chains_are_valid_maximal_and_repeatable(spark):
     assert all(can_follow(a, b) for a, b in links.items())
     assert not any(can_follow(a, b) for a in trips.keys() - links.keys() for b in heads)
     assert all(chained[ride][-2:] == (ride, 1) for ride in heads)
-    assert all(chained[b][-2:] == (chained[a].chain_id, chained[a].chain_place + 1) for a, b in links.items())
+    assert all(
+        chained[b][-2:] == (chained[a].chain_id, chained[a].chain_place + 1)
+        for a, b in links.items()
+    )
     assert_rows(chain_trips(clean.repartition(5), part_rows=16), chained.values())

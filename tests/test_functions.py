@@ -79,7 +79,11 @@ def test_a_clock_change_of_half_an_hour_repeats_only_half_an_hour(spark):
 
 
 def test_local_dates_and_hours(spark):
-    dates = [(0, date(1969, 12, 31)), (1267516799999, date(2010, 3, 1)), (1267516800000, date(2010, 3, 2))]
+    dates = [
+        (0, date(1969, 12, 31)),
+        (1267516799999, date(2010, 3, 1)),
+        (1267516800000, date(2010, 3, 2)),
+    ]
     beyond_the_calendar = [(2**63 - 1, date(9999, 12, 31)), (-(2**63), date(1, 1, 2))]
     check(spark, "bigint", lambda ms: clock.local_date(ms, ZONE), dates + beyond_the_calendar)
     both_passes = [(1289118600000, 1), (1289122200000, 1)]
@@ -114,7 +118,9 @@ def test_path_lengths(spark):
     check(spark, STOPS, lambda stops: paths.path_km(paths.without_nulls(stops)), cases)
 
 
-@pytest.mark.parametrize("setting", [{"base_fare": NAN}, {"max_speed_kmh": -1}, {"airport_lat": 91}])
+@pytest.mark.parametrize(
+    "setting", [{"base_fare": NAN}, {"max_speed_kmh": -1}, {"airport_lat": 91}]
+)
 def test_impossible_rules_are_refused(setting):
     with pytest.raises(ValueError):
         Rules(**setting)

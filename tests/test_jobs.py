@@ -98,14 +98,18 @@ def test_segment_text_becomes_trip_and_revenue_text(spark, source, tmp_path):
 
 def test_no_stage_starts_if_any_output_exists(spark, source, tmp_path):
     (tmp_path / "out" / "pass2").mkdir(parents=True)
-    for job in (airport_revenue.run, airport_revenue.build_trip_files, airport_revenue.build_revenue_files):
+    for job in (
+        airport_revenue.run, airport_revenue.build_trip_files, airport_revenue.build_revenue_files
+    ):
         with pytest.raises(FileExistsError):
             job(spark, source, str(tmp_path / "out"))
     assert [path.name for path in (tmp_path / "out").rglob("*")] == ["pass2"]
 
 
 @pytest.mark.parametrize("stage, writer", [(1, "write_trips"), (2, "write_revenue")])
-def test_a_stopped_run_names_its_stage_and_resumes(spark, source, tmp_path, monkeypatch, stage, writer):
+def test_a_stopped_run_names_its_stage_and_resumes(
+    spark, source, tmp_path, monkeypatch, stage, writer
+):
     output = tmp_path / "out"
 
     def stop_half_way(*_):
@@ -127,7 +131,9 @@ def test_a_stopped_run_names_its_stage_and_resumes(spark, source, tmp_path, monk
 def test_the_command_line_passes_rules_and_reports_the_failed_stage(spark, source, tmp_path):
     output = str(tmp_path / "out")
     assert cli.main(["run", source, output, "--base-fare", "1", "--fare-per-km", "0"]) == 0
-    assert sorted(row.revenue for row in read_revenue(spark, f"{output}/pass2").collect()) == [1, 1, 2]
+    assert sorted(row.revenue for row in read_revenue(spark, f"{output}/pass2").collect()) == [
+        1, 1, 2
+    ]
     assert cli.main(["revenue", f"{output}/pass1", f"{output}/again"]) == 0
     assert_rows(read_revenue(spark, f"{output}/again"), REVENUE)
     assert cli.main(["run", source, output]) == cli.OUTPUT_EXISTS
@@ -182,7 +188,10 @@ def test_stored_trips_equal_a_full_rebuild_after_every_delivery(spark, tmp_path)
 def test_a_late_segment_deletes_one_trip_and_touches_no_other(spark, tmp_path, monkeypatch):
     store = TripStore(spark, str(tmp_path))
     kinds = {0: "EM", 1: "ME", 10: "EM", 12: "ME"}
-    store.apply("first", feed_frame(spark, [segment(k, at, taxi) for taxi in (1, 2) for at, k in kinds.items()]))
+    store.apply(
+        "first",
+        feed_frame(spark, [segment(k, at, taxi) for taxi in (1, 2) for at, k in kinds.items()]),
+    )
     speeding = feed_frame(spark, [segment("MM", 11, taxi=1, end=AIRPORT)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "commit", fail)
@@ -199,7 +208,9 @@ def test_trip_files_count_once_even_across_a_stop(spark, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     landing.mkdir()
     store, fare = RevenueStore(spark, str(tmp_path / "store")), REVENUE[1][1]
-    (landing / "depot [1]*.trips").write_text(f"{TRIP_LINES[1]}\nbroken on purpose\n{TRIP_LINES[1]}")
+    (landing / "depot [1]*.trips").write_text(
+        f"{TRIP_LINES[1]}\nbroken on purpose\n{TRIP_LINES[1]}"
+    )
     assert store.load(str(landing)) == 1
 
     (landing / "b.trips").write_text(f"{TRIP_LINES[1]}\n{TRIP_LINES[4]}")
@@ -210,7 +221,9 @@ def test_trip_files_count_once_even_across_a_stop(spark, tmp_path, monkeypatch):
     assert store.loaded_files().count() == 1
 
     assert [store.load(str(landing), files_per_commit=1) for _ in range(2)] == [2, 0]
-    assert_rows(store.revenue(), [(REVENUE[1][0], 3, 2, 3 * fare), (REVENUE[0][0], 1, 1, REVENUE[0][1])])
+    assert_rows(
+        store.revenue(), [(REVENUE[1][0], 3, 2, 3 * fare), (REVENUE[0][0], 1, 1, REVENUE[0][1])]
+    )
 
 
 def test_restatement_adds_replaces_and_removes_only_changed_dates(spark, tmp_path):

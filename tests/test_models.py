@@ -15,7 +15,7 @@ from cabtrail.models.stands import place_stands
 from cabtrail.plans.scratch import checkpoint
 from tests.brute_force import cell, flat
 from tests.compare import assert_rows
-from tests.rows import AIRPORT, DAY, HOUR, MINUTE, NOON, TOWN, moved, trips_frame
+from tests.rows import AIRPORT, DAY, HOUR, MINUTE, NOON, TOWN, archive_frame, moved, trips_frame
 
 PREDICTIONS = {
     trip_estimates.evaluate_duration: ["ride_id", "predicted_seconds"],
@@ -24,7 +24,9 @@ PREDICTIONS = {
     airport_demand.evaluate_forecast: ["ride_date", "local_hour", "forecast"],
     destinations.evaluate_destinations: ["ride_id", "guess_no", "guess_y", "guess_x"],
 }
-every_model = pytest.mark.parametrize("evaluate", PREDICTIONS, ids=lambda function: function.__name__)
+every_model = pytest.mark.parametrize(
+    "evaluate", PREDICTIONS, ids=lambda function: function.__name__
+)
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def periods(trips):
     rows = trips.collect()
     dates = sorted({row.ride_date for row in rows})
     first = dates[-math.ceil(len(dates) / 4)]
-    return [row for row in rows if row.ride_date < first], [row for row in rows if row.ride_date >= first]
+    return [row for row in rows if row.ride_date < first], [
+        row for row in rows if row.ride_date >= first
+    ]
 
 
 def reported(spark, folder):
@@ -47,7 +51,10 @@ def reported(spark, folder):
 
 def test_the_latest_quarter_of_distinct_dates_is_held_out(spark):
     days = [0, 0, 1, 2, 50, 300]
-    rows = [(taxi, NOON + day * DAY, NOON + day * DAY + 1, [TOWN, TOWN]) for taxi, day in enumerate(days)]
+    rows = [
+        (taxi, NOON + day * DAY, NOON + day * DAY + 1, [TOWN, TOWN])
+        for taxi, day in enumerate(days)
+    ]
     training, held_out = split_by_date(trips_frame(spark, rows))
     assert (training.count(), sorted(row.ride_id for row in held_out.collect())) == (4, [5, 6])
 
@@ -82,8 +89,14 @@ def test_airport_trips_rank_above_the_others(spark, trips, tmp_path):
 def test_forecasts_beat_the_mean(spark, trips, periods, tmp_path):
     slots = airport_demand.evaluate_forecast(trips, str(tmp_path)).toPandas()
     training, held_out = periods
-    mean = sum(row.fare * row.airport for row in training) / 24 / len({row.ride_date for row in training})
-    error, baseline = (((guess - slots.revenue) ** 2).mean() ** 0.5 for guess in (slots.forecast, mean))
+    mean = (
+        sum(row.fare * row.airport for row in training) / 24 / len(
+            {row.ride_date for row in training}
+        )
+    )
+    error, baseline = (
+        ((guess - slots.revenue) ** 2).mean() ** 0.5 for guess in (slots.forecast, mean)
+    )
     assert len(slots) == 24 * len({row.ride_date for row in held_out})
     assert slots.revenue.sum() == pytest.approx(sum(row.fare * row.airport for row in held_out))
     assert error < 0.9 * baseline and (slots.forecast >= 0).all()
@@ -106,33 +119,56 @@ def test_destination_guesses_beat_the_commonest(spark, trips, periods, tmp_path)
     assert reported(spark, tmp_path) == pytest.approx((hit_rate, baseline))
 
 
-@every_model
-def test_predictions_ignore_row_order_and_held_out_outcomes(trips, periods, tmp_path, evaluate):
+@pytest.fixture(scope="module")
+def predict(tmp_path_factory):
+    def run(evaluate, table):
+        scored = evaluate(table, str(tmp_path_factory.mktemp(evaluate.__name__)))
+        return scored.select(*PREDICTIONS[evaluate]).collect()
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def with_altered_outcomes(trips, periods, predict, side_by_side):
+    """Each model's predictions for the trips, and for a shuffled copy with other outcomes."""
     held_out = F.col("ride_date") >= min(row.ride_date for row in periods[1])
-    outcomes = {"end_ms": "end_ms + 999999", "distance_km": "99", "fare": "999", "airport": "true"}
-    if evaluate is destinations.evaluate_destinations:
-        outcomes["to_lat"] = "50"
-    altered = trips.repartition(5).withColumns(
-        {name: F.when(held_out, F.expr(value)).otherwise(F.col(name)) for name, value in outcomes.items()}
-    )
-    first, second = (
-        evaluate(table, str(tmp_path / name)).select(*PREDICTIONS[evaluate])
-        for name, table in (("plain", trips), ("altered", altered))
-    )
-    assert_rows(first, second)
+
+    def run(evaluate):
+        outcomes = {
+            "end_ms": "end_ms + 99999", "distance_km": "99", "fare": "99", "airport": "true"
+        }
+        if evaluate is destinations.evaluate_destinations:
+            outcomes["to_lat"] = "50"
+        altered = trips.repartition(5)
+        for name, value in outcomes.items():
+            altered = altered.withColumn(
+                name, F.when(held_out, F.expr(value)).otherwise(F.col(name))
+            )
+        return predict(evaluate, trips), predict(evaluate, altered)
+
+    return side_by_side("evaluate", run)
 
 
 @every_model
-@pytest.mark.parametrize("training_trips", [0, 1])
-def test_models_cope_with_next_to_no_training_data(spark, tmp_path, evaluate, training_trips):
+def test_predictions_ignore_row_order_and_held_out_outcomes(with_altered_outcomes, evaluate):
+    assert_rows(*with_altered_outcomes[evaluate].result())
+
+
+@pytest.fixture(scope="module")
+def with_little_training(spark, predict, side_by_side):
+    """Each model's predictions for one far-fetched trip, after training on no trip and on one."""
     held_out = (1, NOON + DAY, NOON + DAY + HOUR, [AIRPORT, (89.0, -179.0)])
-    rows = [held_out] + [(1, NOON, NOON + MINUTE, [TOWN, TOWN])] * training_trips
-    scored = evaluate(trips_frame(spark, rows), str(tmp_path))
-    values = [row[0] for row in scored.select(PREDICTIONS[evaluate][-1]).collect()]
-    if training_trips:
-        assert values and all(map(math.isfinite, values))
-    else:
-        assert set(values) <= {None}
+    tables = [[held_out], [held_out, (1, NOON, NOON + MINUTE, [TOWN, TOWN])]]
+    return side_by_side(
+        "evaluate", lambda model: [predict(model, trips_frame(spark, rows)) for rows in tables]
+    )
+
+
+@every_model
+def test_models_cope_with_next_to_no_training_data(with_little_training, evaluate):
+    untrained, barely_trained = with_little_training[evaluate].result()
+    assert all(row[-1] is None for row in untrained)
+    assert barely_trained and all(math.isfinite(row[-1]) for row in barely_trained)
 
 
 def test_stands_are_settled_and_beat_the_busiest_cells(trips, periods):
@@ -153,12 +189,16 @@ def test_stands_are_settled_and_beat_the_busiest_cells(trips, periods):
     assert [row.stand_no for row in sorted(rows, key=lambda row: row[1:3])] == list(range(1, 21))
     assert [row.pickups for row in rows] == [len(group) for group in groups]
     assert sum(row.squared_km for row in rows) == pytest.approx(cost(stands, groups))
-    assert cost([sum(group) / len(group) for group in groups], groups) >= 0.99 * cost(stands, groups)
+    assert (
+        cost([sum(group) / len(group) for group in groups], groups) >= 0.99 * cost(stands, groups)
+    )
 
     busiest = Counter(map(cell, pickups)).most_common(20)
     naive = [sum(flat(spot) for spot in pickups if cell(spot) == at) / size for at, size in busiest]
     assert cost(stands, groups) < cost(naive, served_by(naive))
-    assert [row[:4] for row in place_stands(trips.repartition(3)).collect()] == [row[:4] for row in rows]
+    assert [row[:4] for row in place_stands(trips.repartition(3)).collect()] == [
+        row[:4] for row in rows
+    ]
 
 
 def test_few_positions_in_one_cell_each_get_their_own_stand(spark):
@@ -172,15 +212,19 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, tmp_path):
     dice = random.Random(0)
 
     def usual():
-        return [moved(TOWN, step * 0.4 + dice.gauss(0, 0.03), dice.gauss(0, 0.05)) for step in range(11)]
+        return [
+            moved(TOWN, step * 0.4 + dice.gauss(0, 0.03), dice.gauss(0, 0.05)) for step in range(11)
+        ]
 
     circling, wild_fix = usual()[:3] * 40 + usual(), usual()
     wild_fix[5] = AIRPORT
     paths = [circling, wild_fix, *(usual() for _ in range(300))]
     rows = [(taxi, NOON, NOON + len(path) * MINUTE, path) for taxi, path in enumerate(paths)]
-    traits = anomalies.trip_traits(trips_frame(spark, rows))
+    traits = anomalies.trip_traits(archive_frame(spark, rows))
     anomalies.fit_norms(traits, str(tmp_path / "norms"))
-    ranked = anomalies.rank_anomalies(traits, str(tmp_path / "norms")).orderBy("review_rank").collect()
+    ranked = (
+        anomalies.rank_anomalies(traits, str(tmp_path / "norms")).orderBy("review_rank").collect()
+    )
 
     assert [row.review_rank for row in ranked] == list(range(1, len(paths) + 1))
     assert {row.ride_id: row.suspicion for row in ranked[:2]} == {1: "meter_fraud", 2: "gps_fault"}

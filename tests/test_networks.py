@@ -20,7 +20,9 @@ from tests.rows import AIRPORT, NOON, TOWN, feed_frame, moved, segment, trips_fr
 
 
 def trips_along(spark, paths):
-    return trips_frame(spark, [(taxi, NOON, NOON + 1, list(path)) for taxi, path in enumerate(paths)])
+    return trips_frame(
+        spark, [(taxi, NOON, NOON + 1, list(path)) for taxi, path in enumerate(paths)]
+    )
 
 
 def test_a_zone_follows_a_long_diagonal(spark):
@@ -48,14 +50,19 @@ def test_flow_rank_is_the_stationary_distribution(spark, moves):
     steps = np.array([row / row.sum() if row.any() else np.full(size, 1 / size) for row in flows])
     exact = np.linalg.solve(np.eye(size) - 0.85 * steps.T, np.full(size, 0.15 / size))
 
-    ranked = sorted(cell_flow_rank(trips_along(spark, [(spots[a], spots[b]) for a, b in moves])).collect())
+    ranked = sorted(
+        cell_flow_rank(trips_along(spark, [(spots[a], spots[b]) for a, b in moves])).collect()
+    )
     assert [row[2:4] for row in ranked] == list(zip(flows.sum(axis=1), flows.sum(axis=0)))
     assert [row.score for row in ranked] == pytest.approx(exact, rel=5e-5)
 
 
 def test_districts_are_connected_and_cannot_be_improved_by_merging(spark, data_dir):
     odd = [[(60.0, -150.0), (60.5, -150.0)], [(70.0, -150.0)] * 2, [TOWN, (45.0, -110.0), AIRPORT]]
-    paths = [row.stops for row in datasets.trips_with_stops(spark, data_dir).select("stops").collect()] + odd
+    paths = (
+        [row.stops for row in datasets.trips_with_stops(spark, data_dir).select("stops").collect()]
+        + odd
+    )
     weights = Counter()
     for a, b in (leg for path in paths for leg in pairwise(map(cell, path)) if leg[0] != leg[1]):
         weights.update([(a, b), (b, a)])
@@ -110,7 +117,9 @@ def test_legs_follow_the_streets_of_a_tilted_grid(spark):
 
 
 def test_roads_recover_the_distance_lost_with_held_out_fixes(spark, data_dir):
-    trips = datasets.trips_with_stops(spark, data_dir).where("stop_count BETWEEN 5 AND 40 AND distance_km < 8")
+    trips = datasets.trips_with_stops(spark, data_dir).where(
+        "stop_count BETWEEN 5 AND 40 AND distance_km < 8"
+    )
     kept = F.filter("stops", lambda _, at: (at % 2 == 0) | (at == F.col("stop_count") - 1))
     roads = infer_roads(datasets.tracks(spark, data_dir))
     full, thinned = (

@@ -36,10 +36,16 @@ def plan_of(df):
 def test_folds_match_a_plain_pass_over_each_group(spark, any_slicing):
     dice = random.Random(0)
     rows = [
-        (dice.choice(["hot", "hot", None, f"cold {at % 40}"]), at, at if dice.random() < 0.02 else None)
+        (
+            dice.choice(["hot", "hot", None, f"cold {at % 40}"]),
+            at,
+            at if dice.random() < 0.02 else None,
+        )
         for at in range(3000)
     ]
-    groups = ordered.OrderedGroups.of(small_table(spark, rows, "k string, at int, v int"), ["k"], ["at"])
+    groups = ordered.OrderedGroups.of(
+        small_table(spark, rows, "k string, at int, v int"), ["k"], ["at"]
+    )
     folds = (ordered.sum_before, ordered.group_sum, ordered.last_before, ordered.first_after)
     scanned = groups.scan(**{fold.__name__: fold("v") for fold in folds})
 
@@ -47,27 +53,37 @@ def test_folds_match_a_plain_pass_over_each_group(spark, any_slicing):
     for key, at, value in rows:
         own = [v for k, v in values if k == key]
         before, after = [v for v in own if v < at], [v for v in own if v > at]
-        answers = sum(before), sum(own) if own else None, max(before, default=None), min(after, default=None)
+        answers = sum(before), sum(own) if own else None, max(before, default=None), min(
+            after, default=None
+        )
         expected.append((key, at, value, *answers))
     assert_rows(scanned.drop(ordered.SLICE), expected)
 
 
-@pytest.mark.parametrize("order", ["id", "if(id % 3 = 0, 0, id)"], ids=["one key", "one row copied"])
+@pytest.mark.parametrize(
+    "order", ["id", "if(id % 3 = 0, 0, id)"], ids=["one key", "one row copied"]
+)
 def test_no_slice_is_large_when_a_third_of_the_rows_share_a_key(spark, order):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS k", f"{order} AS at")
     groups = ordered.OrderedGroups.of(rows, ["k"], ["at"], copies="copies")
-    sizes = groups.rows.groupBy("k", ordered.SLICE).agg(*named(rows="count(*)", input="sum(copies)"))
+    sizes = groups.rows.groupBy("k", ordered.SLICE).agg(
+        *named(rows="count(*)", input="sum(copies)")
+    )
     largest, total = sizes.agg(F.max("rows"), F.sum("input")).first()
     assert total == 900_000 and largest < 60_000
 
 
 def test_medians_are_exact(spark, any_slicing):
     dice = random.Random(0)
-    groups = {size: [float(dice.randrange(50)) for _ in range(size)] for size in (1, 2, 3, 4, 900, 901)}
+    groups = {
+        size: [float(dice.randrange(50)) for _ in range(size)] for size in (1, 2, 3, 4, 900, 901)
+    }
     groups[0] = [0.0] * 500 + [1.0] * 500
     rows = [(key, value) for key, values in groups.items() for value in values]
     medians = exact_medians(small_table(spark, rows, "k int, v double"), ["k"], "v")
-    expected = [(k, len(v), statistics.median(v), statistics.median_low(v)) for k, v in groups.items()]
+    expected = [
+        (k, len(v), statistics.median(v), statistics.median_low(v)) for k, v in groups.items()
+    ]
     assert_rows(medians, expected)
 
 
@@ -104,12 +120,18 @@ def test_shortest_paths_cross_tiles(spark):
 
 def test_partners_meet_exactly_once_even_in_a_crowded_block(spark):
     points = [(n, -3.0 if n % 3 else n / 7 - 20, float(n % 11)) for n in range(300)]
-    table, axes = small_table(spark, points, "n int, a double, b double"), [Axis("a", 0, 2), Axis("b", 4, 4)]
+    table, axes = small_table(spark, points, "n int, a double, b double"), [
+        Axis("a", 0, 2), Axis("b", 4, 4)
+    ]
     candidates = Candidates(prefixed(with_blocks(table, axes, axes[1:]), "other"), ["other_n"], 10)
     met = candidates.meet_all(with_blocks(table, axes, axes[:1]))
-    partners = met.where("other_a - a BETWEEN 0 AND 2 AND abs(other_b - b) <= 4").select("n", "other_n")
+    partners = met.where("other_a - a BETWEEN 0 AND 2 AND abs(other_b - b) <= 4").select(
+        "n", "other_n"
+    )
 
-    expected = [(n, m) for n, a, b in points for m, c, d in points if 0 <= c - a <= 2 and abs(d - b) <= 4]
+    expected = [
+        (n, m) for n, a, b in points for m, c, d in points if 0 <= c - a <= 2 and abs(d - b) <= 4
+    ]
     assert_rows(partners, expected)
     assert candidates.rows.groupBy(BLOCK, "_part").count().agg(F.max("count")).first()[0] < 30
 
@@ -123,7 +145,9 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
+        context = SimpleNamespace(
+            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str
+        )
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     assert shared_folder(session({CHECKPOINT_SETTING: "hdfs:///scratch/"})) == "hdfs:///scratch"

@@ -39,16 +39,26 @@ def test_fences_of_any_size_anywhere_on_the_globe(spark):
 
     def near_a_hub():
         (lat, lon), spread = dice.choice(hubs), dice.choice([0.002, 0.1])
-        return lat + dice.uniform(-spread, spread), (lon + dice.uniform(-spread, spread) + 180) % 360 - 180
-
-    real = [(n, None, *near_a_hub(), radius) for n, radius in enumerate([0.1, 2.0, 2.1, 9.0, 500.0] * 8 + [1e300])]
-    circles = [(*TOWN, r) for r in (0.0, -1.0, NAN, INF)] + [(*at, 1e5) for at in [(NAN, 0.0), (91.0, 0.0), (0.0, 181.0)]]
+        return (
+            lat + dice.uniform(-spread, spread),
+            (lon + dice.uniform(-spread, spread) + 180) % 360 - 180,
+        )
+
+    real = [
+        (n, None, *near_a_hub(), radius)
+        for n, radius in enumerate([0.1, 2.0, 2.1, 9.0, 500.0] * 8 + [1e300])
+    ]
+    circles = [(*TOWN, r) for r in (0.0, -1.0, NAN, INF)] + [
+        (*at, 1e5) for at in [(NAN, 0.0), (91.0, 0.0), (0.0, 181.0)]
+    ]
     empty = [(-n, None, *circle) for n, circle in enumerate(circles, start=1)]
     spots = list(enumerate([TOWN, *(near_a_hub() for _ in range(300))]))
 
     table = small_table(spark, [(n, *spot) for n, spot in spots], "n int, lat double, lon double")
     matched = match_fences(table, point(), small_table(spark, real + empty, GEOFENCES))
-    expected = [(n, fence[0]) for n, spot in spots for fence in real if km(spot, fence[2:4]) < fence[4]]
+    expected = [
+        (n, fence[0]) for n, spot in spots for fence in real if km(spot, fence[2:4]) < fence[4]
+    ]
     assert_rows(matched.select("n", "fence_id"), expected)
 
 
@@ -61,7 +71,9 @@ def test_the_trend_fills_gaps_and_restarts_its_total_each_month(spark):
 
 
 def test_equal_earners_rank_by_id_and_share_the_whole_day(spark):
-    top = revenue.top_airport_taxis(trips_frame(spark, [on_day(0, taxi) for taxi in (9, 0, 5, 7)]), places=2)
+    top = revenue.top_airport_taxis(
+        trips_frame(spark, [on_day(0, taxi) for taxi in (9, 0, 5, 7)]), places=2
+    )
     assert_rows(top.select("place", "taxi_id", "day_share"), [(1, 0, 0.25), (2, 5, 0.25)])
 
 
@@ -74,13 +86,21 @@ def test_the_latest_correction_of_a_plan_applies_with_any_rates(spark):
         (5, "later", date(2022, 2, 9), 5.0, 0.0),
     ]
     trips = [on_day(0), on_day(0, stops=[AIRPORT, TOWN]), on_day(1, stops=[AIRPORT, TOWN])]
-    repriced = what_if.tariff_repricing(trips_frame(spark, trips), small_table(spark, tariffs, TARIFFS))
+    repriced = what_if.tariff_repricing(
+        trips_frame(spark, trips), small_table(spark, tariffs, TARIFFS)
+    )
     expected = [(1, 7, 2.0), (3, 8, -3.0), (4, 7, NAN), (4, 8, INF)]
     assert_rows(repriced.selectExpr("tariff_id", "day(ride_date)", "revenue"), expected)
 
 
 def test_only_a_leg_that_enters_the_fence_is_a_missed_crossing(spark):
-    offsets = [[(-2, 0.9), (2, 0.9)], [(-2, 1.1), (2, 1.1)], [(3, 0), (2, 0)], [(0.9, 0.9)] * 2, [(0, 0), (2, 0)]]
+    offsets = [
+        [(-2, 0.9), (2, 0.9)],
+        [(-2, 1.1), (2, 1.1)],
+        [(3, 0), (2, 0)],
+        [(0.9, 0.9)] * 2,
+        [(0, 0), (2, 0)],
+    ]
     trips = [on_day(0, stops=[moved(AIRPORT, *offset) for offset in path]) for path in offsets]
     audit = missed_airport_crossings(archive_frame(spark, trips))
     assert_rows(audit.select("airport_trips", "missed_trips"), [(1, 1)])
@@ -88,7 +108,9 @@ def test_only_a_leg_that_enters_the_fence_is_a_missed_crossing(spark):
 
 def test_a_lone_wild_fix_is_a_spike_but_a_lasting_jump_is_not(spark):
     path = [AIRPORT, TOWN, TOWN, AIRPORT, TOWN, TOWN, AIRPORT, AIRPORT]
-    feed = readings_frame(spark, [(1, at * MINUTE, *spot, False, 0) for at, spot in enumerate(path)])
+    feed = readings_frame(
+        spark, [(1, at * MINUTE, *spot, False, 0) for at, spot in enumerate(path)]
+    )
     assert_rows(gps_spikes(kept_readings(feed)), [(1, 3 * MINUTE, *AIRPORT, *TOWN)])
 
 

@@ -59,7 +59,9 @@ def test_times_are_floored_to_milliseconds(spark):
 
 def test_a_table_with_wrong_columns_is_refused(spark):
     feed = feed_frame(spark, [segment("MM")]).drop("end_lat").withColumn("taxi_id", F.lit("7"))
-    with pytest.raises(ValueError, match="taxi_id should be bigint but is string.*end_lat.*missing"):
+    with pytest.raises(
+        ValueError, match="taxi_id should be bigint but is string.*end_lat.*missing"
+    ):
         segments.from_feed(feed)
 
 
@@ -75,7 +77,9 @@ def test_speeding_with_odd_durations_and_distances(spark):
     ]
     rows = [segment("MM", taxi=n, end=end, lasts=ms) for n, (end, ms, *_) in enumerate(cases)]
     sign = "CASE WHEN speed_kmh > 0 THEN 'positive' WHEN speed_kmh < 0 THEN 'negative' END"
-    measured = segments.with_speed(segments_frame(spark, rows)).selectExpr("taxi_id", sign, "speeding")
+    measured = segments.with_speed(segments_frame(spark, rows)).selectExpr(
+        "taxi_id", sign, "speeding"
+    )
     assert_rows(measured, [(n, *case[2:]) for n, case in enumerate(cases)])
 
 

@@ -2,15 +2,26 @@
 
 import pytest
 
+from cabtrail.plans.ordered import MIN_SLICE_ROWS_SETTING
 from tests.compare import assert_matches_sql
-from tests.stated_queries import ORDERED, UNORDERED
+from tests.stated_queries import ORDERED, STATED
 
+CASES = [(query, "whole") for query in STATED] + [(query, "sliced") for query in ORDERED]
 
-@pytest.mark.parametrize("query", UNORDERED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert assert_matches_sql(query(spark, data_dir), UNORDERED[query], data_dir) > 0
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, side_by_side):
+    sessions = {"whole": spark, "sliced": spark.newSession()}
+    sessions["sliced"].conf.set(MIN_SLICE_ROWS_SETTING, 1)
 
-@pytest.mark.parametrize("query", ORDERED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_with_groups_cut_into_slices(spark, data_dir, small_slices, query):
-    assert assert_matches_sql(query(spark, data_dir), ORDERED[query], data_dir) > 0
+    def compare(case):
+        query, groups = case
+        return assert_matches_sql(query(sessions[groups], data_dir), STATED[query], data_dir)
+
+    return side_by_side("case", compare)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_query_matches_its_sql(comparisons, case):
+    matching_rows = comparisons[case].result()
+    assert matching_rows > 0

@@ -101,7 +101,9 @@ def test_deduplication_remembers_a_segment_exactly_as_long_as_a_copy_can_be_on_t
     deadline = NOON + 2 * HOUR
     stream = landing(SegmentDeduplication, watch_segments)
 
-    assert_rows(stream.segments([first, first, clock_ahead], [NOON, NOON, deadline]), [first, clock_ahead])
+    assert_rows(
+        stream.segments([first, first, clock_ahead], [NOON, NOON, deadline]), [first, clock_ahead]
+    )
     stream.segments([first, rival, tardy], [deadline, deadline, NOON + DAY])
     assert stream.rows_in_state == 1
     assert_rows(stream.segments([clock_ahead], [NOON + 2 * DAY]), [first, rival, clock_ahead])
@@ -126,7 +128,11 @@ def test_live_trips_equal_the_batch_result(landing):
 
 def test_an_open_trip_is_carried_and_counted_once_across_a_crash(landing, stop_after_next_commit):
     away = moved(AIRPORT, 2)
-    ride = [segment("EM", 0, start=AIRPORT), segment("MM", 200, start=away), segment("ME", 400, start=away)]
+    ride = [
+        segment("EM", 0, start=AIRPORT),
+        segment("MM", 200, start=away),
+        segment("ME", 400, start=away),
+    ]
     stream = landing(RevenueFromSegments, watch_segments)
     stream.segments(ride[:2])
     assert stream.segments(ride[2:]).isEmpty()
@@ -152,7 +158,9 @@ def test_trip_files_update_revenue_once_across_a_crash(landing, stop_after_next_
 
 def test_a_late_fix_never_replaces_a_newer_one(spark, landing):
     stream = landing(LastPositions, watch_readings)
-    stream.table(readings_frame(spark, [(1, NOON, *TOWN, True, NOON), (2, NOON, *TOWN, True, NOON + 9)]))
+    stream.table(
+        readings_frame(spark, [(1, NOON, *TOWN, True, NOON), (2, NOON, *TOWN, True, NOON + 9)])
+    )
     later = [
         (1, NOON - 1, *AIRPORT, False, NOON + DAY),
         (1, NOON + 1, NAN, TOWN[1], False, NOON + DAY),
@@ -164,7 +172,9 @@ def test_a_late_fix_never_replaces_a_newer_one(spark, landing):
 
 
 def test_a_pickup_counts_in_three_windows_of_every_fence(spark, landing):
-    fences = small_table(spark, [(1, "a", *TOWN, 1.0), (2, None, *TOWN, 50.0), (3, "c", *AIRPORT, 1.0)], GEOFENCES)
+    fences = small_table(
+        spark, [(1, "a", *TOWN, 1.0), (2, None, *TOWN, 50.0), (3, "c", *AIRPORT, 1.0)], GEOFENCES
+    )
     pickup = segment("EM", minute=9)
     deadline = pickup.end_ms + 2 * HOUR
     stream = landing(GeofencePickups, watch_segments, fences)

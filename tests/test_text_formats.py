@@ -19,7 +19,9 @@ PARSED = (7, 1267516740000, 37.5, -122.5, False, 1267516800000, 37.6, -122.6, Tr
 
 
 def test_segment_lines_need_nine_fields_and_ignore_the_rest(spark):
-    whole = [LINE, LINE + ",,", LINE + ",x" * 20_000, LINE.replace("'", ""), LINE.replace("3", "'3'")]
+    whole = [
+        LINE, LINE + ",,", LINE + ",x" * 20_000, LINE.replace("'", ""), LINE.replace("3", "'3'")
+    ]
     short = ["", " ", ",,,,,,,,,,", LINE[:40], LINE.replace("'M'", "''"), LINE.replace(",", ";")]
     empty_but_not_last = LINE.replace("'M'", "'',retry")
     parsed = parse_segments(lines_frame(spark, [*whole, *short, empty_but_not_last]))
@@ -68,7 +70,9 @@ def test_trips_survive_a_round_trip(spark, tmp_path):
 
 
 def test_revenue_survives_a_round_trip_in_date_order(spark, tmp_path):
-    days = [(date(2010, 3, 2), 12345678.9), (date(1969, 12, 31), NAN), (date(2010, 3, 1), 0.1 + 0.2)]
+    days = [
+        (date(2010, 3, 2), 12345678.9), (date(1969, 12, 31), NAN), (date(2010, 3, 1), 0.1 + 0.2)
+    ]
     path = str(tmp_path / "revenue")
     write_revenue(small_table(spark, days, "ride_date date, revenue double").coalesce(1), path)
     stored = read_revenue(spark, path).collect()

@@ -73,11 +73,15 @@ def test_a_shared_id_and_heaps_of_copies_change_nothing(spark, small_slices, hea
 
     trips = reconstruct_trips(valid, "distance_km", "stops").collect()
     assert_rows([trip[:-1] for trip in trips], brute_force.trip_summaries(rows))
-    assert [trip.stops for trip in sorted(trips)] == [t[-1] for t in sorted(brute_force.trips(rows))]
+    assert [trip.stops for trip in sorted(trips)] == [
+        t[-1] for t in sorted(brute_force.trips(rows))
+    ]
     for taxi in trip_outcomes(valid).collect():
         own = [row for row in rows if row.taxi_id == taxi.taxi_id]
         assert (taxi.segments, taxi.pickups) == (len(own), sum(not s.start_occupied for s in own))
-        assert taxi.finished + taxi.speed_rejected + taxi.restarted + taxi.unfinished == taxi.pickups
+        assert (
+            taxi.finished + taxi.speed_rejected + taxi.restarted + taxi.unfinished == taxi.pickups
+        )
 
 
 def test_one_trip_may_span_every_slice(spark, small_slices):
@@ -89,7 +93,9 @@ def test_one_trip_may_span_every_slice(spark, small_slices):
 def test_a_rejection_names_its_segment(spark):
     rows = drive(["MM!", "EM", "MM", "MM!", "MM!"])
     rejected = rejected_trips(segments_frame(spark, rows)).collect()
-    assert [row[:-1] for row in rejected] == [(1, 1, rows[1].end_ms, 2, rows[3].start_ms, rows[3].end_ms)]
+    assert [row[:-1] for row in rejected] == [
+        (1, 1, rows[1].end_ms, 2, rows[3].start_ms, rows[3].end_ms)
+    ]
     assert rejected[0].segment_km == pytest.approx(9, rel=1e-5)
 
 
@@ -104,13 +110,19 @@ def test_revenue_is_dated_by_the_start_and_an_infinite_stop_spoils_only_its_date
     over_midnight = drive(["EM", "MM", "ME"], origin=AIRPORT, minute=12 * 60 - 2)
     pickup, drop_off = drive(["EM", "ME"], taxi=2, origin=AIRPORT, minute=24 * 60)
     rows = [*over_midnight, pickup, drop_off._replace(end_lat=INF), *drive(["EM", "ME"], taxi=3)]
-    expected = [(date(2022, 2, 7), 1, *brute_force.airport_fares(over_midnight)), (date(2022, 2, 8), 1, NAN)]
+    expected = [
+        (date(2022, 2, 7), 1, *brute_force.airport_fares(over_midnight)), (date(2022, 2, 8), 1, NAN)
+    ]
     assert_rows(airport_revenue_of_segments(segments_frame(spark, rows)), expected)
 
 
 def test_place_zone_and_prices_are_parameters(spark):
     rules = Rules(
-        airport_lat=TOWN[0], airport_lon=TOWN[1], time_zone="Asia/Tokyo", base_fare=10, fare_per_km=0
+        airport_lat=TOWN[0],
+        airport_lon=TOWN[1],
+        time_zone="Asia/Tokyo",
+        base_fare=10,
+        fare_per_km=0,
     )
     revenue = airport_revenue_of_segments(segments_frame(spark, drive(["EM", "ME"])), rules)
     assert_rows(revenue, [(date(2022, 2, 8), 1, 10.0)])
@@ -149,10 +161,15 @@ def test_curation_merges_equal_trips_and_explains_the_rest(spark, tmp_path):
 def test_simplification_matches_the_recursive_rule(spark):
     dice = random.Random(0)
     wanders = [
-        [moved(TOWN, dice.randint(0, 5) / 25, dice.randint(0, 5) / 25) for _ in range(dice.randint(2, 40))]
+        [
+            moved(TOWN, dice.randint(0, 5) / 25, dice.randint(0, 5) / 25)
+            for _ in range(dice.randint(2, 40))
+        ]
         for _ in range(200)
     ]
-    spiral = [moved(TOWN, turn / 300 * math.sin(turn), turn / 300 * math.cos(turn)) for turn in range(900)]
+    spiral = [
+        moved(TOWN, turn / 300 * math.sin(turn), turn / 300 * math.cos(turn)) for turn in range(900)
+    ]
     paths = [*wanders, spiral, [TOWN] * 5, [TOWN, AIRPORT], [TOWN, AIRPORT, AIRPORT, TOWN]]
     trips = trips_frame(spark, [(taxi, NOON, NOON + 1, path) for taxi, path in enumerate(paths)])
     expected = [
