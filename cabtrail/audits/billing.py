@@ -80,8 +80,8 @@ def missed_airport_crossings(archive: DataFrame, rules: Rules = DEFAULT_RULES) -
     """Per date, airport revenue beside that of clean trips that crossed it between two fixes."""
     crosses = F.bool_or(_enters_airport(F.col("stop"), F.col("next"), rules))
     trips = clean_trips(archive, rules, crosses=crosses)
-    judged = trips.withColumn("missed", F.expr("crosses AND NOT airport"))
-    return judged.groupBy("ride_date").agg(
+    checked = trips.withColumn("missed", F.expr("crosses AND NOT airport"))
+    return checked.groupBy("ride_date").agg(
         *named(
             airport_trips="count_if(airport)",
             airport_revenue="sum(if(airport, fare, 0))",

@@ -1,12 +1,11 @@
 """Audits of raw lines, segments and fixes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import first_fault
-from cabtrail.functions.clock import HOUR_MS
-from cabtrail.functions.geo import between, distance_km, point, same_place
-from cabtrail.operators.readings import with_neighbours
+from cabtrail.functions.geo import distance_km, point, same_place
+from cabtrail.operators.readings import with_spike_repairs
 from cabtrail.operators.segments import TIMELINE_ORDER, validity_checks
 from cabtrail.plans.frames import named
 from cabtrail.plans.ordered import OrderedGroups, last_before, sum_before
@@ -20,8 +19,8 @@ def cleaning_funnel(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """Per ``file_name``, how many lines each cleaning rule is the first to remove."""
     split = with_fields(lines.select("file_name", "line")).withColumn("whole", has_all_fields())
     checks = {"short_lines": F.col("whole"), **validity_checks(rules)}
-    judged = typed_segments(split, rules).withColumn("fault", first_fault(checks))
-    return judged.groupBy("file_name").agg(
+    checked = typed_segments(split, rules).withColumn("fault", first_fault(checks))
+    return checked.groupBy("file_name").agg(
         *named(
             total_lines="count(*)",
             **{fault: f"count_if(fault = '{fault}')" for fault in checks},
@@ -77,20 +76,6 @@ def timeline_breaks(tracks: DataFrame) -> DataFrame:
 
 
 def gps_spikes(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Fixes impossibly far from both neighbours, which agree with each other, and their repair."""
-
-    def too_fast(a: Column, b: Column) -> Column:
-        return distance_km(a, b) / ((b.ts_ms - a.ts_ms) / HOUR_MS) > rules.max_speed_kmh
-
-    before, here, after = F.col("previous"), F.struct("ts_ms", "lat", "lon"), F.col("next")
-    spikes = with_neighbours(kept).where(
-        too_fast(before, here) & too_fast(here, after) & ~too_fast(before, after)
-    )
-    repaired = between(before, after, (here.ts_ms - before.ts_ms) / (after.ts_ms - before.ts_ms))
-    return spikes.select(
-        "taxi_id",
-        "ts_ms",
-        "lat",
-        "lon",
-        *named(repaired_lat=repaired.lat, repaired_lon=repaired.lon),
-    )
+    """The single wild fixes among the kept ones, each with its repaired position."""
+    spikes = with_spike_repairs(kept, rules).where("is_spike")
+    return spikes.select("taxi_id", "ts_ms", "lat", "lon", "repaired_lat", "repaired_lon")

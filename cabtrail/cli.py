@@ -57,16 +57,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.command == "query":
-        query = ready_made_queries()[args.name]
-        if args.output:
-            Folder(spark, args.output).require_absent()
-            query(spark, args.tables).write.parquet(args.output)
-        else:
-            query(spark, args.tables).show(truncate=False)
-        return
+def _run_query(args: argparse.Namespace) -> None:
+    spark, query = build_session(f"cabtrail {args.name}"), ready_made_queries()[args.name]
+    if args.output:
+        Folder(spark, args.output).require_absent()
+        query(spark, args.tables).write.parquet(args.output)
+    else:
+        query(spark, args.tables).show(truncate=False)
+
+
+def _run_job(args: argparse.Namespace) -> None:
     rules = Rules(**{rule.name: getattr(args, rule.name) for rule in fields(Rules)})
+    spark = build_session(f"cabtrail {args.command}")
     if args.command == "run":
         airport_revenue.run(spark, args.input, args.output, rules, args.resume)
     elif args.command == "trips":
@@ -79,14 +81,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in ready_made_queries().items():
-            print(f"{name:32}{inspect.getdoc(query)}")
+        queries = ready_made_queries().items()
+        print("\n".join(f"{name:32}{inspect.getdoc(query)}" for name, query in queries))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabtrail").setLevel(logging.INFO)
+    execute = _run_query if args.command == "query" else _run_job
     try:
-        _execute(build_session(f"cabtrail {args.command}"), args)
+        execute(args)
     except FileExistsError as error:
         log.error("%s", error)
         return OUTPUT_EXISTS

@@ -60,12 +60,15 @@ def nearest_empty_taxi(
     )
     pickups = fixes.where("occupied")
     alike = [name for name in fixes.columns if name not in ("taxi_id", "occupied")]
-    free = fixes.where("NOT occupied").groupBy(*alike).agg(*named(taxi_id="min(taxi_id)"))
+    # Of taxis that are free at the same place and times, only the lowest id can ever win.
+    free = checkpoint(
+        fixes.where("NOT occupied").groupBy(*alike).agg(*named(taxi_id="min(taxi_id)"))
+    )
 
     def axes(radius_km: float) -> list[Axis]:
         return [Axis("ts_ms", max_age_ms, 0), *ground_axes("at", radius_km)]
 
-    blocks = with_blocks(fixes.where("NOT occupied"), axes(reach_km)).groupBy(BLOCK).count()
+    blocks = with_blocks(free, axes(reach_km)).groupBy(BLOCK).count()
     crowding = max((blocks.agg(F.max("count")).first()[0] or 0) / part_rows, 1)
     inner_rings = min(math.ceil(math.log(crowding, _RING_GROWTH**2)), _MAX_INNER_RINGS)
 

@@ -69,7 +69,11 @@ def geofence_visits(
         return F.coalesce(is_recent & inside_fence(neighbour), F.lit(False))
 
     inside = match_fences(with_neighbours(kept), point(), fences, rules).select(
-        *("fence_id", "taxi_id", "seq", "ts_ms", "occupied"),
+        "fence_id",
+        "taxi_id",
+        "seq",
+        "ts_ms",
+        "occupied",
         *named(enters=~stays_with(F.col("previous")), leaves=~stays_with(F.col("next"))),
     )
     ends = checkpoint(inside.where("enters OR leaves"))
@@ -98,7 +102,9 @@ def cell_speed_map(tracks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             *named(
                 local_hour=local_hour(F.col("start_ms"), rules.time_zone), ms="end_ms - start_ms"
             ),
-            *("taxi_id", "distance_km", "speed_kmh"),
+            "taxi_id",
+            "distance_km",
+            "speed_kmh",
         )
     )
     totals = probes.groupBy(*keys).agg(

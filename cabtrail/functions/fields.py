@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The spellings that the text formats accept. Spark's casts alone would also take " 7" and "inf".
 INTEGER = r"^[+-]?[0-9]+\z"
-NON_FINITE = r"NaN|Infinity|[0-9]"
+NON_FINITE = r"NaN|Infinity|[0-9]"  # Digits, as in 1e999, can overflow to infinity.
 WALL_CLOCK = r"^ *([0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
 OCCUPIED = "M"
 
@@ -36,8 +36,9 @@ def read_coordinate(field: Column) -> Column:
 def read_coordinates(fields: Column) -> Column:
     """:func:`read_coordinate` for an array. One cast does it unless a field is unusual."""
     numbers = fields.try_cast("array<double>")
-    # An overlap test is null, and so not false, if any field failed to cast.
-    is_ordinary = ~F.arrays_overlap(numbers, F.lit([math.nan, math.inf, -math.inf]))
+    # The search yields null, and so is not negated to true, if any field failed to cast.
+    all_cast = ~F.array_contains(numbers, math.nan)
+    is_ordinary = all_cast & (F.array_max(numbers) - F.array_min(numbers) < math.inf)
     return F.when(is_ordinary, numbers).otherwise(F.transform(fields, read_coordinate))
 
 

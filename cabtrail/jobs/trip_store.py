@@ -7,7 +7,7 @@ from cabtrail.operators.segments import TIMELINE_ORDER, from_feed, keep_valid
 from cabtrail.operators.trips import reconstruct_trips
 from cabtrail.plans.frames import named
 from cabtrail.plans.joins import lookup_table
-from cabtrail.plans.scratch import cached
+from cabtrail.plans.scratch import checkpoint
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import SEGMENTS, TRIP_COLUMNS, TRIPS
 from cabtrail.sources.commits import AppendTable, KeyedTable
@@ -25,7 +25,7 @@ class TripStore:
 
     No trip is open right after a drop-off, so nothing before it can change what follows but for the
     trip count. A delivery therefore rebuilds each of its taxis only from the last trip that closed
-    before the delivery's earliest segment. The other stored segments are scanned but not shuffled.
+    before the delivery's earliest segment. Older segments are scanned, but not sorted again.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
@@ -52,15 +52,15 @@ class TripStore:
         anchors = lookup_table(_last_safe_trips(stored, self._segments.read([delivery])))
         history = self._segments.read([*applied, delivery]).join(anchors, "taxi_id")
         after_anchor = f"anchor IS NULL OR struct({', '.join(TIMELINE_ORDER)}) > anchor"
-        with cached(history.where(after_anchor).drop("anchor", "safe_id")) as tails:
-            rebuilt = (
-                reconstruct_trips(tails, "distance_km", "closed_by", rules=self._rules)
-                .join(anchors, "taxi_id")
-                .withColumn("trip_id", F.expr("trip_id + safe_id"))
-            )
-            outdated = stored.join(anchors, "taxi_id").where("trip_id > safe_id").select(*_KEYS)
-            changes = rebuilt.join(outdated, _KEYS, "full")
-            return self._trips.commit(delivery, changes, deleted=F.isnull("num_stops"))
+        tails = checkpoint(history.where(after_anchor).drop("anchor", "safe_id"))
+        rebuilt = (
+            reconstruct_trips(tails, "distance_km", "closed_by", rules=self._rules)
+            .join(anchors, "taxi_id")
+            .withColumn("trip_id", F.expr("trip_id + safe_id"))
+        )
+        outdated = stored.join(anchors, "taxi_id").where("trip_id > safe_id").select(*_KEYS)
+        changes = rebuilt.join(outdated, _KEYS, "full")
+        return self._trips.commit(delivery, changes, deleted=F.isnull("num_stops"))
 
 
 def _last_safe_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:

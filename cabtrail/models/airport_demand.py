@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.clock import iso_weekday, local_hour
 from cabtrail.functions.geo import at_airport, cell, point
-from cabtrail.models.backoff import BackoffMeans
+from cabtrail.models.backoff import BackoffMeans, overall_mean
 from cabtrail.models.holdout import report, split_by_date
 from cabtrail.plans.cell_graphs import node_id
 from cabtrail.plans.frames import named
@@ -14,20 +14,22 @@ from cabtrail.plans.scratch import checkpoint
 from cabtrail.rules import DEFAULT_RULES, Rules
 
 
-def _rates(rules: Rules) -> dict[str, BackoffMeans]:
+def _rates(rules: Rules) -> tuple[BackoffMeans, BackoffMeans]:
+    """The share of airport trips by place and by time."""
     hour = local_hour(F.col("start_ms"), rules.time_zone)
     area, block = (node_id(*cell(point("from"), per_degree=n)) for n in (100, 200))
-    return {
-        "by_place": BackoffMeans({"area": area, "block": block}, strength=20),
-        "by_time": BackoffMeans({"watch": F.floor(hour / 3), "hour": hour}, strength=20),
-    }
+    return (
+        BackoffMeans({"area": area, "block": block}, strength=20),
+        BackoffMeans({"watch": F.floor(hour / 3), "hour": hour}, strength=20),
+    )
 
 
 def fit_classifier(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
     """Learn, by place and by hour, how many pickups away from the airport become airport trips."""
     elsewhere = trips.where(~at_airport(point("from"), rules))
-    for name, rates in _rates(rules).items():
-        rates.fit(elsewhere, F.col("airport").cast("int"), f"{path}/{name}")
+    by_place, by_time = _rates(rules)
+    by_place.fit(elsewhere, F.col("airport").cast("int"), f"{path}/by_place")
+    by_time.fit(elsewhere, F.col("airport").cast("int"), f"{path}/by_time")
 
 
 def airport_probability(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -36,10 +38,10 @@ def airport_probability(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULE
     A pickup at the airport is certain to be one. Elsewhere, place and hour count as independent
     evidence, so each multiplies the overall odds.
     """
-    scored = trips
-    for name, rates in _rates(rules).items():
-        scored = rates.predict(scored, f"{path}/{name}", name)
-    overall = F.lit(rates.overall(trips, f"{path}/{name}")).cast("double")
+    by_place, by_time = _rates(rules)
+    scored = by_place.predict(trips, f"{path}/by_place", "by_place")
+    scored = by_time.predict(scored, f"{path}/by_time", "by_time")
+    overall = overall_mean(trips.sparkSession, f"{path}/by_time")
     place, time = F.col("by_place"), F.col("by_time")
     yes, no = place * time * (1 - overall), (1 - place) * (1 - time) * overall
     probability = F.coalesce(F.try_divide(yes, yes + no), overall, F.lit(0.5))
@@ -105,7 +107,7 @@ def evaluate_forecast(trips: DataFrame, path: str, rules: Rules = DEFAULT_RULES)
     training, held_out = split_by_date(hourly_revenue(trips, rules))
     fit_forecast(training, f"{path}/model")
     scored = forecast_revenue(held_out, f"{path}/model")
-    mean = F.lit(_weekly_pattern().overall(trips, f"{path}/model"))
+    mean = overall_mean(trips.sparkSession, f"{path}/model")
     errors = {
         name: F.sqrt(F.avg(F.pow(estimate - F.col("revenue"), 2)))
         for name, estimate in {"rms_error": F.col("forecast"), "baseline_rms_error": mean}.items()

@@ -107,7 +107,9 @@ def rank_anomalies(traits: DataFrame, path: str, review_from: float = 5.0) -> Da
         for cause in ("gps_fault", "meter_fraud")
     )
     scored = excesses.select(
-        *("ride_id", "taxi_id", "fare"),
+        "ride_id",
+        "taxi_id",
+        "fare",
         *named(
             score=f"sqrt({' + '.join(f'{trait} * {trait}' for trait in TRAITS)})",
             trait=F.greatest(*(F.expr(f"({t} AS excess, '{t}' AS trait)") for t in TRAITS)).trait,
@@ -118,6 +120,11 @@ def rank_anomalies(traits: DataFrame, path: str, review_from: float = 5.0) -> Da
         checkpoint(scored.withColumn("calm", -F.col("score"))), [], ["calm", "ride_id"]
     )
     return ordered.scan(ahead=sum_before("1")).selectExpr(
-        *("ride_id", "taxi_id", "fare", "score", "ahead + 1 AS review_rank", "trait"),
+        "ride_id",
+        "taxi_id",
+        "fare",
+        "score",
+        "ahead + 1 AS review_rank",
+        "trait",
         f"if(score < {review_from}, NULL, if(is_gps, 'gps_fault', 'meter_fraud')) AS suspicion",
     )

@@ -7,13 +7,19 @@ themselves as data grows.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.plans.frames import named
 from cabtrail.sources.tables import write_table
 
 
+def overall_mean(spark: SparkSession, path: str) -> Column:
+    """The mean of all rows that a saved model was fitted on, as a literal; null without rows."""
+    root = spark.read.parquet(path).where("depth = 0").first()
+    return F.lit(root.total / root.size if root and root.size else None).cast("double")
+
+
 @dataclass(frozen=True)
 class BackoffMeans:
     """``levels`` names the keys, coarsest first. A parent weighs as much as ``strength`` rows."""
@@ -31,16 +37,11 @@ class BackoffMeans:
         )
         write_table(totals, path)
 
-    def overall(self, rows: DataFrame, path: str) -> float | None:
-        """The mean of all training rows, if there were any."""
-        root = rows.sparkSession.read.parquet(path).where("depth = 0").first()
-        return root.total / root.size if root and root.size else None
-
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the mean for each row's groups as column ``name``; null without training rows."""
         model = rows.sparkSession.read.parquet(path)
         keyed = rows.withColumns(dict(self.levels))
-        scored = keyed.withColumn(name, F.lit(self.overall(rows, path)).cast("double"))
+        scored = keyed.withColumn(name, overall_mean(rows.sparkSession, path))
         shrunk = f"(nvl(total, 0) + {self.strength}D * {name}) / (nvl(size, 0) + {self.strength}D)"
         for depth in range(1, len(self.levels) + 1):
             keys = list(self.levels)[:depth]

@@ -1,4 +1,4 @@
-"""Judging a model on the latest dates, which it never sees while it is fitted."""
+"""Measuring a model on the latest dates, which it never sees while it is fitted."""
 
 import logging
 import math

@@ -28,6 +28,14 @@ def _transitions(flows: DataFrame, cells: DataFrame, size: int, damping: float)
     return follow.union(jump)
 
 
+def _step(shares: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Move ``share`` one step on, along with ``change``, the difference that a step will make."""
+    moved = transitions.join(shares, F.expr("source = node"))
+    return moved.groupBy(F.col("target").alias("node")).agg(
+        *named(share="sum(share * chance)", change="sum(change * chance)")
+    )
+
+
 def cell_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """Each cell where a clean trip begins or ends, with its long-run ``score``.
 
@@ -45,23 +53,13 @@ def cell_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 5
     size = max(counted["size"], 1)
     transitions = stage(_transitions(flows, cells, size, damping))
 
-    def step(shares: DataFrame) -> DataFrame:
-        """Moves ``share`` one step on, along with ``change``, the difference that a step makes."""
-        moved = transitions.join(shares, F.expr("source = node"))
-        return moved.groupBy(F.col("target").alias("node")).agg(
-            *named(share="sum(share * chance)", change="sum(change * chance)")
-        )
-
     even = cells.select("node", *named(share=F.lit(1 / size), change=F.lit(1 / size)))
-    shares = (
-        step(even)
-        .union(even.selectExpr("node", "0D", "-change"))
-        .groupBy("node")
-        .agg(*named(share="sum(share)", change="sum(change)"))
-    )
+    after = _step(even, transitions).selectExpr("node", "0D AS share", "change")
+    both = after.union(even.selectExpr("node", "share", "-change"))
+    shares = both.groupBy("node").agg(*named(share="sum(share)", change="sum(change)"))
     while True:
         for _ in range(_STEPS_PER_PASS):
-            shares = step(shares)
+            shares = _step(shares, transitions)
         shares, state = stage_and_measure(
             shares,
             residual=f"nvl(max(if(node = {_ANYWHERE}, 0, abs(change))), 0)",

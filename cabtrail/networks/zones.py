@@ -28,7 +28,9 @@ def pickup_zones(trips: DataFrame, min_pickups: int = 2, one_in: int = 5000) ->
     )
     zone = Window.partitionBy("component")
     return dense.join(connected_components(dense, touching), "node").select(
-        *("cell_y", "cell_x", "pickups"),
+        "cell_y",
+        "cell_x",
+        "pickups",
         *node_cell("component", "zone"),
         *named(zone_cells=F.count("*").over(zone), zone_pickups=F.sum("pickups").over(zone)),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import Checks, all_of, first_fault
 from cabtrail.functions.geo import at_airport, distance_km, is_plausible, point
-from cabtrail.functions.paths import each_stop, is_plausible_path, touches_airport
+from cabtrail.functions.paths import each_stop, touches_airport
 from cabtrail.operators.fares import priced, with_path_distance
 from cabtrail.operators.segments import duration_ms, in_milliseconds, with_speed, with_start_date
 from cabtrail.plans.frames import named
@@ -50,7 +50,7 @@ def _trip_checks(rules: Rules) -> Checks:
         "bad_start": F.expr("unix_millis(start_ts) > 0"),
         "bad_duration": F.expr("unix_millis(end_ts) > unix_millis(start_ts)"),
         "too_few_stops": F.expr("size(stops) >= 2"),
-        "bad_position": is_plausible_path(F.col("stops"), rules),
+        "bad_position": F.forall("stops", lambda stop: is_plausible(stop, rules)),
     }
 
 

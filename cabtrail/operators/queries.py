@@ -121,8 +121,15 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the trip archive into a table by date, with a quarantine."""
     archive = load_table(spark, data_dir, "trip_archive")
     return curation.curate_trips(archive, scratch_path(spark, "curated")).select(
-        *("ride_id", "taxi_id", "start_ms", "end_ms", "stop_count"),
-        *("ride_date", "distance_km", "fare", "airport"),
+        "ride_id",
+        "taxi_id",
+        "start_ms",
+        "end_ms",
+        "stop_count",
+        "ride_date",
+        "distance_km",
+        "fare",
+        "airport",
     )
 
 

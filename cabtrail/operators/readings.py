@@ -1,11 +1,11 @@
 """Single GPS fixes: settling repeats, pairing them into segments and resampling them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import all_of
-from cabtrail.functions.clock import MINUTE_MS, floor_to
-from cabtrail.functions.geo import between, is_plausible, point
+from cabtrail.functions.clock import HOUR_MS, MINUTE_MS, floor_to
+from cabtrail.functions.geo import between, distance_km, is_plausible, point
 from cabtrail.plans.frames import named
 from cabtrail.plans.ordered import OrderedGroups, first_after, last_before, sum_before
 from cabtrail.plans.scratch import checkpoint
@@ -45,6 +45,22 @@ def with_neighbours(kept: DataFrame) -> DataFrame:
     return rows.select(*kept.columns, "seq", "previous", "next")
 
 
+def with_spike_repairs(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``is_spike``, and ``repaired_lat`` and ``repaired_lon`` between the two neighbours.
+
+    A spike is impossibly far from both of its neighbours while they agree with each other.
+    """
+
+    def too_fast(a: Column, b: Column) -> Column:
+        return distance_km(a, b) / ((b.ts_ms - a.ts_ms) / HOUR_MS) > rules.max_speed_kmh
+
+    before, here, after = F.col("previous"), F.expr(_READING), F.col("next")
+    is_spike = too_fast(before, here) & too_fast(here, after) & ~too_fast(before, after)
+    lat, lon = between(before, after, (here.ts_ms - before.ts_ms) / (after.ts_ms - before.ts_ms))
+    repairs = named(is_spike=is_spike.eqNullSafe(True), repaired_lat=lat, repaired_lon=lon)
+    return with_neighbours(kept).select(*kept.columns, *repairs)
+
+
 def pair_readings(kept: DataFrame) -> DataFrame:
     """One segment for every two consecutive fixes of a taxi, however far apart they are."""
     pairs = with_neighbours(kept).where("previous IS NOT NULL")

@@ -9,6 +9,7 @@ from cabtrail.functions.geo import distance_km, in_region, point
 from cabtrail.plans.ordered import OrderedGroups, sum_before
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import SEGMENT_COLUMNS, SEGMENT_TABLE, require_columns
+from cabtrail.session import shuffle_width
 
 # A taxi's segments follow their start times. The other columns settle ties, so that no result
 # depends on the order in which rows arrive.
@@ -130,7 +131,7 @@ def number_segments(segments: DataFrame) -> DataFrame:
         # A heap of copies is unfolded in chunks that are spread over the cluster first.
         chunks = f"explode(sequence(earlier + 1, earlier + copies, {_COPIES_PER_CHUNK}))"
         seq = f"explode(sequence(chunk, least(chunk + {_COPIES_PER_CHUNK - 1}, earlier + copies)))"
-        width = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        width = shuffle_width(segments.sparkSession)
         rows = rows.withColumn("chunk", F.expr(chunks)).repartition(width, "taxi_id", "chunk")
     else:
         seq = "earlier + 1"

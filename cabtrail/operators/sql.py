@@ -156,13 +156,19 @@ FROM (SELECT * FROM ({USABLE_READINGS})
       QUALIFY row_number() OVER (PARTITION BY taxi_id, ts_ms
                                  ORDER BY received_ms, lat, lon, occupied) = 1)"""
 
-SEGMENTS_FROM_READINGS = f"""
-WITH kept AS ({KEPT_READINGS})
+
+def paired(kept: str) -> str:
+    """The segments between consecutive kept fixes."""
+    return f"""
+WITH kept AS ({kept})
 SELECT a.taxi_id, a.ts_ms AS start_ms, a.lat AS start_lat, a.lon AS start_lon,
        a.occupied AS start_occupied,
        b.ts_ms AS end_ms, b.lat AS end_lat, b.lon AS end_lon, b.occupied AS end_occupied
 FROM kept a JOIN kept b ON a.taxi_id = b.taxi_id AND b.seq = a.seq + 1"""
 
+
+SEGMENTS_FROM_READINGS = paired(KEPT_READINGS)
+
 TRACK_RESAMPLING = f"""
 SELECT taxi_id, tick_ms,
        start_lat + (end_lat - start_lat) * (tick_ms - start_ms) / (end_ms - start_ms) AS lat,

@@ -23,7 +23,11 @@ _PICKUP, _DROP_OFF, _SPEEDING = 1, 2, 3
 
 
 def _place_in_trips(ordered: OrderedGroups, rules: Rules) -> DataFrame:
-    """Give each segment its attempt, and the stops and the leg that it adds to that attempt."""
+    """Give each segment its ``attempt``, and the ``new_stops`` and ``leg_km`` that it adds to it.
+
+    A pickup ``opens`` a trip. In an open trip, a middle segment or drop-off ``extends`` it, and a
+    drop-off or speeding segment ``closes`` it. Only a middle segment's copies add further stops.
+    """
     event = f"""CASE WHEN NOT start_occupied THEN {_PICKUP}
                      WHEN NOT end_occupied THEN {_DROP_OFF}
                      WHEN speeding THEN {_SPEEDING} END"""
@@ -49,14 +53,13 @@ def _place_in_trips(ordered: OrderedGroups, rules: Rules) -> DataFrame:
     )
     bridge_km = distance_km(point("previous"), point("end"))
     leg_km = F.when(F.col("joins_up"), F.col("distance_km")).otherwise(bridge_km)
+    moved = ~same_place(point("previous"), point("end"))
     return rows.select(
         "*",
         *named(
-            new_stops="CASE WHEN NOT (opens OR extends) THEN 0 WHEN event IS NULL THEN copies "
-            "ELSE 1 END",
+            new_stops="if(opens OR extends, if(event IS NULL, copies, 1), 0)",
             leg_km=F.when(F.col("extends"), leg_km).otherwise(0.0),
-            bridged=F.expr("extends AND NOT joins_up")
-            & ~same_place(point("previous"), point("end")),
+            bridged=F.expr("extends AND NOT joins_up") & moved,
         ),
     )
 
@@ -89,8 +92,7 @@ def _measures(rules: Rules) -> dict[str, Column | str]:
         "bridged_km": "sum(if(bridged, leg_km, 0))",
         "segments": "sum(copies)",
         "pickups": "sum(pickups)",
-        "stray_segments": "sum(copies - CASE WHEN opens THEN copies WHEN closes THEN 1 "
-        "ELSE new_stops END)",
+        "stray_segments": "sum(if(opens, 0, copies - if(closes, 1, new_stops)))",
     }
 
 

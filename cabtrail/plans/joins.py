@@ -96,4 +96,5 @@ class Candidates:
         steps = F.expr(f"explode(sequence(0, least(_parts, {parts}) - 1))")
         part = F.pmod(F.pmod(first, F.col("_parts")) + F.col("_step"), F.col("_parts"))
         visits = self._with_part_count(seekers).withColumn("_step", steps).withColumn("_part", part)
+        # Size estimates miss the repeats on the grid, so they must not decide on a broadcast.
         return visits.drop("_parts", "_step").join(self.rows.hint("merge"), [BLOCK, "_part"])

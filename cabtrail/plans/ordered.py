@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cabtrail.functions.checks import all_of
 from cabtrail.plans.scratch import checkpoint
+from cabtrail.session import shuffle_width
 
 SLICE = "_slice"
 
@@ -28,8 +29,8 @@ MIN_SLICE_ROWS_SETTING = "spark.cabtrail.minSliceRows"
 _MIN_SLICE_ROWS = 25_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
-# Bounds the sample that is collected and the slice summaries that are broadcast.
-_MAX_SLICES = 32_768
+# Bounds the collected sample, the cuts that every task carries and the broadcast summaries.
+_MAX_SLICES = 16_384
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,8 @@ class OrderedGroups:
         if not cuts:
             return cls(df.withColumn(SLICE, F.lit(0)), keys, order)
 
-        is_cut = F.expr(f"{group} IN ({', '.join(sorted({str(cut[0]) for cut in cuts}))})")
+        large_groups = sorted({str(cut["_group"]) for cut in cuts})
+        is_cut = F.expr(f"{group} IN ({', '.join(large_groups)})")
         rows = _with_slices(df, F.when(is_cut, F.struct(*position)), cuts, positions.schema)
         return cls(rows, keys, order, is_cut, has_heaps)
 
@@ -180,13 +182,14 @@ class OrderedGroups:
 
 def _choose_cuts(positions: DataFrame) -> list[Row]:
     """Sorted positions that cut every group of over two slices' worth of rows into even slices."""
-    conf = positions.sparkSession.conf
+    spark = positions.sparkSession
     sizes = positions.groupBy("_group").count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if not total:
         return []
-    slices = min(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    slice_rows = max(total / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
+    slices = min(_SLICES_PER_PARTITION * shuffle_width(spark), _MAX_SLICES)
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    slice_rows = max(total / slices, min_rows)
     if largest <= 2 * slice_rows:
         return []
 

@@ -53,6 +53,11 @@ def speed_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.speed_limit_sweep(datasets.valid_segments(spark, data_dir))
 
 
+def spike_repaired_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily airport revenue that repairing wild fixes would recover."""
+    return what_if.spike_repaired_revenue(datasets.readings(spark, data_dir))
+
+
 def tariff_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily airport revenue under each price plan."""
     tariffs = load_table(spark, data_dir, "tariffs")

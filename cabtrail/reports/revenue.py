@@ -77,7 +77,11 @@ def top_airport_taxis(trips: DataFrame, places: int = 10) -> DataFrame:
     best = earnings.withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
     days = earnings.groupBy("ride_date").agg(*named(day_revenue="sum(revenue)"))
     return best.join(days, "ride_date").selectExpr(
-        *("ride_date", "place", "taxi_id", "airport_trips", "revenue"),
+        "ride_date",
+        "place",
+        "taxi_id",
+        "airport_trips",
+        "revenue",
         "try_divide(revenue, day_revenue) AS day_share",
     )
 

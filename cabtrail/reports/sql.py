@@ -1,5 +1,6 @@
 """The reports stated in DuckDB SQL, for the tests."""
 
+from cabtrail.audits.sql import GPS_SPIKES
 from cabtrail.functions.sql import (
     airport_km,
     cell,
@@ -8,7 +9,17 @@ from cabtrail.functions.sql import (
     path_km,
     touches_airport,
 )
-from cabtrail.operators.sql import TRIPS_WITH_PATHS, VALID_SEGMENTS, ended_trips, stop_rows
+from cabtrail.operators.sql import (
+    KEPT_READINGS,
+    TRIPS_WITH_PATHS,
+    VALID,
+    VALID_SEGMENTS,
+    airport_revenue,
+    ended_trips,
+    finished_trips,
+    paired,
+    stop_rows,
+)
 
 REVENUE_ROLLUP = f"""
 SELECT CASE grouping(month, day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' ELSE 'total' END AS grain,
@@ -98,6 +109,23 @@ FROM (SELECT *, NOT rejected AND {touches_airport("stops")} AS billed
     for limit in (80, 120, 160, 200, 300)
 )
 
+_REPAIRED_READINGS = f"""
+SELECT taxi_id, ts_ms, seq, occupied,
+       coalesce(repaired_lat, k.lat) AS lat, coalesce(repaired_lon, k.lon) AS lon
+FROM ({KEPT_READINGS}) k LEFT JOIN ({GPS_SPIKES}) USING (taxi_id, ts_ms)"""
+
+
+def _revenue_of_fixes(fixes: str) -> str:
+    return airport_revenue(finished_trips(f"SELECT * FROM ({paired(fixes)}) WHERE {VALID}"))
+
+
+SPIKE_REPAIRED_REVENUE = f"""
+SELECT ride_date,
+       coalesce(a.airport_trips, 0) AS recorded_trips, coalesce(a.revenue, 0) AS recorded_revenue,
+       coalesce(b.airport_trips, 0) AS repaired_trips, coalesce(b.revenue, 0) AS repaired_revenue
+FROM ({_revenue_of_fixes(KEPT_READINGS)}) a
+FULL JOIN ({_revenue_of_fixes(_REPAIRED_READINGS)}) b USING (ride_date)"""
+
 TARIFF_REPRICING = f"""
 WITH offers AS (
     SELECT * FROM ({TRIPS_WITH_PATHS}) JOIN tariffs ON valid_from <= ride_date WHERE airport

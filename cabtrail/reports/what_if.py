@@ -1,4 +1,4 @@
-"""Airport revenue under other radii, speed limits and tariffs, each in one pass over the data."""
+"""Airport revenue under other radii, speed limits and tariffs, and with GPS spikes repaired."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import airport, distance_km
 from cabtrail.operators.curation import clean_trips
-from cabtrail.operators.fares import with_fare
+from cabtrail.operators.fares import airport_revenue_of_segments, with_fare
+from cabtrail.operators.readings import pair_readings, with_spike_repairs
+from cabtrail.operators.segments import keep_valid
 from cabtrail.operators.trips import trip_attempts
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import stage_and_measure
+from cabtrail.plans.scratch import checkpoint, stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import TARIFFS, require_columns
 
@@ -63,6 +65,34 @@ def speed_limit_sweep(
     return totals.select(F.inline("outcomes"))
 
 
+def spike_repaired_revenue(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Daily airport revenue of the kept fixes as recorded, and with their spikes repaired.
+
+    One wild fix gets a whole trip rejected, so the difference is mostly revenue lost to GPS faults.
+    """
+
+    def revenue_of(fixes: DataFrame) -> DataFrame:
+        return airport_revenue_of_segments(
+            checkpoint(keep_valid(pair_readings(fixes), rules)), rules
+        )
+
+    recorded = checkpoint(with_spike_repairs(kept, rules))
+    repaired = recorded.withColumns(
+        {axis: F.expr(f"if(is_spike, repaired_{axis}, {axis})") for axis in ("lat", "lon")}
+    )
+    before, after = (revenue_of(fixes.select(*kept.columns)) for fixes in (recorded, repaired))
+    dates = before.alias("recorded").join(after.alias("repaired"), "ride_date", "full")
+    return dates.select(
+        "ride_date",
+        *named(
+            recorded_trips="nvl(recorded.airport_trips, 0)",
+            recorded_revenue="nvl(recorded.revenue, 0)",
+            repaired_trips="nvl(repaired.airport_trips, 0)",
+            repaired_revenue="nvl(repaired.revenue, 0)",
+        ),
+    )
+
+
 def tariff_repricing(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Per price plan and date, airport revenue under the revision then in force.
 

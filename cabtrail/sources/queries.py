@@ -51,8 +51,8 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, name).select("line_id", "line")
         for name in ("segment_lines", "trip_lines")
     )
-    judged = rejects.judge_segment_lines(segment_lines).union(rejects.judge_trip_lines(trip_lines))
-    return rejects.quarantine_lines(judged, scratch_path(spark, "quarantine"))
+    checked = rejects.check_segment_lines(segment_lines).union(rejects.check_trip_lines(trip_lines))
+    return rejects.quarantine_lines(checked, scratch_path(spark, "quarantine"))
 
 
 def trips_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ log = logging.getLogger(__name__)
 REASONS = {"segment": ["short_line", "bad_date"], "trip": ["no_tab", "short_line"]}
 
 
-def _judged(lines: DataFrame, layout: str, checks: Checks) -> DataFrame:
-    judged = lines.select(F.lit(layout).alias("layout"), "*", first_fault(checks).alias("reason"))
-    return judged.drop("fields").withColumn("dropped", F.col("reason") != "bad_date")
+def _with_reason(lines: DataFrame, layout: str, checks: Checks) -> DataFrame:
+    checked = lines.select(F.lit(layout).alias("layout"), "*", first_fault(checks).alias("reason"))
+    return checked.drop("fields").withColumn("dropped", F.col("reason") != "bad_date")
 
 
-def judge_segment_lines(lines: DataFrame) -> DataFrame:
+def check_segment_lines(lines: DataFrame) -> DataFrame:
     """Add ``layout``, ``reason`` (null for a sound line) and whether the line is ``dropped``."""
     start, end = segment_text.wall_clock("start"), segment_text.wall_clock("end")
     checks = {
@@ -28,16 +28,18 @@ def judge_segment_lines(lines: DataFrame) -> DataFrame:
         "bad_date": start.isNotNull() & end.isNotNull(),
     }
     split = lines.withColumn("fields", segment_text.split_fields(F.col("line")))
-    return _judged(split, "segment", checks)
+    return _with_reason(split, "segment", checks)
 
 
-def judge_trip_lines(lines: DataFrame) -> DataFrame:
-    """As :func:`judge_segment_lines`, for trip text."""
+def check_trip_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`check_segment_lines`, for trip text."""
     checks = {"no_tab": F.col("fields").isNotNull(), "short_line": trip_text.has_all_fields()}
-    return _judged(lines.withColumn("fields", trip_text.split_body(F.col("line"))), "trip", checks)
+    return _with_reason(
+        lines.withColumn("fields", trip_text.split_body(F.col("line"))), "trip", checks
+    )
 
 
-def quarantine_lines(judged: DataFrame, path: str) -> DataFrame:
+def quarantine_lines(checked: DataFrame, path: str) -> DataFrame:
     """Store and return the bad lines, under ``<path>/lines``.
 
     The same pass counts the lines read and each reason, per layout. The counts are logged and
@@ -50,12 +52,12 @@ def quarantine_lines(judged: DataFrame, path: str) -> DataFrame:
             counters[f"{layout} {reason}"] = f"layout = '{layout}' AND reason = '{reason}'"
     observation = Observation()
     measures = (F.count_if(F.expr(condition)).alias(name) for name, condition in counters.items())
-    bad = judged.observe(observation, *measures).where("reason IS NOT NULL")
+    bad = checked.observe(observation, *measures).where("reason IS NOT NULL")
     stored = write_table(bad, f"{path}/lines")
 
     counts = observation.get
     log.info("lines by layout and outcome: %s", counts)
     rows = [(*name.split(), lines) for name, lines in counts.items()]
-    report = small_table(judged.sparkSession, rows, "layout string, outcome string, lines bigint")
+    report = small_table(checked.sparkSession, rows, "layout string, outcome string, lines bigint")
     write_table(report.coalesce(1), f"{path}/counts")
     return stored

@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabtrail.operators.segments import from_feed, is_on_time, keep_valid
 from cabtrail.operators.trips import numbered_attempts
-from cabtrail.plans.frames import small_table
+from cabtrail.plans.frames import named, small_table
 from cabtrail.plans.scratch import cached
-from cabtrail.rules import Rules
 from cabtrail.schemas import LATE_SEGMENTS, SEGMENT_COLUMNS, SEGMENTS, TRIP_COLUMNS, TRIPS
 from cabtrail.sources.commits import AppendTable
 from cabtrail.sources.folders import Folder
@@ -43,6 +42,8 @@ class _State(NamedTuple):
 class LiveTrips(StreamingJob):
     """Appends each finished trip once, as soon as no on-time segment can still change it."""
 
+    _state: _State
+
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         self._state = self._saved_state()
         return [self._writer(from_feed(stream), "trips").foreachBatch(self._advance).start()]
@@ -83,8 +84,10 @@ class LiveTrips(StreamingJob):
     def _advance(self, segments: DataFrame, batch: int) -> None:
         """Process one batch. Every write is idempotent, and the new state is written last."""
         before = self._state
+        if batch <= before.batch:
+            return
         clock_ms = segments.agg(F.max(F.unix_millis("received_at"))).first()[0]
-        if batch <= before.batch or clock_ms is None:
+        if clock_ms is None:
             return
         settled_ms = max(before.settled_ms, clock_ms - self.rules.allowed_delay_ms)
 
@@ -96,7 +99,9 @@ class LiveTrips(StreamingJob):
         is_settled = F.col("start_ms") < settled_ms
         taxis = self._read(before, "taxis", _TAXIS)
 
-        with cached(_continue_trips(held.where(is_settled), taxis, self.rules)) as attempts:
+        timeline = held.where(is_settled).unionByName(_open_trips_as_pickups(taxis))
+        with cached(numbered_attempts(timeline, "end_ms", *_SUMMARY, rules=self.rules)) as fresh:
+            attempts = _with_history(fresh, taxis)
             self._trips().append(batch, attempts.where("finished"))
             self.on_trips(self._trips().read([batch]), batch)
 
@@ -111,18 +116,25 @@ class LiveTrips(StreamingJob):
             before.folder.discard_own()
 
 
-def _continue_trips(segments: DataFrame, taxis: DataFrame, rules: Rules) -> DataFrame:
-    """The attempts in ``segments``, with each taxi's open trip and numbering carried in.
-
-    An open trip re-enters the timeline as a pickup at its last stop, ahead of all else. That makes
-    it attempt 1, to which its earlier stops and distance are then added.
-    """
-    reopened = taxis.where("open IS NOT NULL").selectExpr(
+def _open_trips_as_pickups(taxis: DataFrame) -> DataFrame:
+    """Each open trip as a pickup at its last stop, ahead of all else, which makes it attempt 1."""
+    return taxis.where("open IS NOT NULL").select(
         "taxi_id",
-        *(f"{_BEFORE_ALL_MS}", "open.last_stop.lat", "open.last_stop.lon", "false"),
-        *("open.start_ms", "open.last_stop.lat", "open.last_stop.lon", "true"),
+        *named(
+            start_ms=F.lit(_BEFORE_ALL_MS),
+            start_lat="open.last_stop.lat",
+            start_lon="open.last_stop.lon",
+            start_occupied="false",
+            end_ms="open.start_ms",
+            end_lat="open.last_stop.lat",
+            end_lon="open.last_stop.lon",
+            end_occupied="true",
+        ),
     )
-    attempts = numbered_attempts(segments.union(reopened), "end_ms", *_SUMMARY, rules=rules)
+
+
+def _with_history(attempts: DataFrame, taxis: DataFrame) -> DataFrame:
+    """Continue each taxi's numbering, and add to its open trip what that had already covered."""
     resumed = attempts.join(taxis, "taxi_id", "left").withColumn(
         "open", F.expr("if(attempt = 1, open, NULL)")
     )

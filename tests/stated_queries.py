@@ -74,6 +74,7 @@ ORDERED = {
     audits.trip_detours: audits_sql.TRIP_DETOURS,
     reports.origin_destination_matrix: reports_sql.ORIGIN_DESTINATION_MATRIX,
     reports.speed_limit_sweep: reports_sql.SPEED_LIMIT_SWEEP,
+    reports.spike_repaired_revenue: reports_sql.SPIKE_REPAIRED_REVENUE,
     fleet.idle_between_trips: fleet_sql.IDLE_BETWEEN_TRIPS,
     fleet.peak_concurrent_trips: fleet_sql.PEAK_CONCURRENT_TRIPS,
     fleet.airport_queue_waits: fleet_sql.AIRPORT_QUEUE_WAITS,

@@ -1,4 +1,4 @@
-"""Models, judged on dates that they never saw."""
+"""Models, measured on dates that they never saw."""
 
 import math
 import random

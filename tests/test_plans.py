@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import re
 import statistics
 from collections import defaultdict
 from types import SimpleNamespace
@@ -25,6 +26,7 @@ from cabtrail.plans.joins import (
 )
 from cabtrail.plans.medians import exact_medians
 from cabtrail.plans.scratch import CHECKPOINT_SETTING, shared_folder
+from cabtrail.reports.queries import top_airport_taxis
 from cabtrail.session import overriding
 from tests.compare import assert_rows
 
@@ -161,6 +163,12 @@ def test_revenue_from_segments_takes_two_shuffles_and_no_python(spark, data_dir)
     assert not any(word in plan for word in ("Python", "Arrow", "collect_list", "received_at"))
 
 
+def test_the_top_earners_are_limited_before_their_shuffle(spark, data_dir):
+    assert re.search(
+        r"WindowGroupLimit .* 10, Partial", plan_of(top_airport_taxis(spark, data_dir))
+    )
+
+
 def test_reports_do_not_shuffle_paths(spark, data_dir):
     plan = plan_of(datasets.trips(spark, data_dir).groupBy("ride_date").sum("fare"))
     assert "stops" not in plan[: plan.rindex("Exchange")]

@@ -38,6 +38,8 @@ def test_trip_lines_follow_their_declared_stop_count(spark):
         "1\t1,1000,2000,2,1,2,3,4": (2, [(1, 2), (3, 4)]),
         "1\t1,1000,2000,1,1,2,3,4": (1, [(1, 2)]),
         "1\t1,1000,2000,1,'1',2\t3,4": (1, [(0, 2)]),
+        "1\t1,1000,2000,1,nan,2": (1, [(0, 2)]),
+        "1\t1,1000,2000,1,-inf,-Infinity": (1, [(0, -INF)]),
         "1\t1,1000,2000,x,1,2": (0, []),
         "1\t1,1000,2000,-1": (-1, []),
         "1\t1,1000,2000,3,1,2,3,4": None,
@@ -82,8 +84,8 @@ def test_revenue_survives_a_round_trip_in_date_order(spark, tmp_path):
 
 def test_bad_lines_are_quarantined_and_counted(spark, tmp_path):
     bad_date, bad_id = LINE.replace("03-02", "02-30"), "x" + LINE
-    segments = rejects.judge_segment_lines(lines_frame(spark, [LINE, "", bad_date, bad_id]))
-    trips = rejects.judge_trip_lines(lines_frame(spark, ["1\tx,x,x,0", "no tab", "1\t1,2,3,1"]))
+    segments = rejects.check_segment_lines(lines_frame(spark, [LINE, "", bad_date, bad_id]))
+    trips = rejects.check_trip_lines(lines_frame(spark, ["1\tx,x,x,0", "no tab", "1\t1,2,3,1"]))
     stored = rejects.quarantine_lines(segments.union(trips), str(tmp_path))
     expected = [
         ("segment", 1, "", "short_line", True),
