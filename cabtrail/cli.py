@@ -1,27 +1,44 @@
-"""The command line: the text jobs, and any ready-made query on a folder of tables."""
+"""The command line: every job from an input path to an output path, and the ready-made queries."""
 
-import argparse
 import importlib
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrail.jobs import airport_revenue
+from cabtrail.jobs import airport_revenue, restatement
+from cabtrail.jobs.revenue_store import RevenueStore
+from cabtrail.jobs.trip_store import TripStore
+from cabtrail.operators import curation
 from cabtrail.rules import Rules
 from cabtrail.session import build_session
 from cabtrail.sources.folders import Folder
+from cabtrail.streaming.feeds import watch_lines, watch_readings, watch_segments
+from cabtrail.streaming.ingest import SegmentDeduplication, SegmentIngest
+from cabtrail.streaming.monitoring import GeofencePickups, LastPositions, SpeedingEpisodes
+from cabtrail.streaming.revenue import RevenueFromSegments, RevenueFromTripFiles
+from cabtrail.streaming.trips import LiveTrips
 
 log = logging.getLogger(__name__)
 
 # Exit codes 1 and 2 name the stage of the main run that failed.
 OUTPUT_EXISTS = 3
 
-_PACKAGES = [
-    "jobs", "sources", "operators", "audits", "reports", "fleet", "networks", "estimates", "models"
-]
+_PACKAGES = "jobs sources operators audits reports fleet networks estimates models".split()
+
+_STREAMS = {
+    "ingest": (SegmentIngest, watch_lines),
+    "dedup": (SegmentDeduplication, watch_segments),
+    "trips": (LiveTrips, watch_segments),
+    "revenue-from-segments": (RevenueFromSegments, watch_segments),
+    "revenue-from-trips": (RevenueFromTripFiles, watch_lines),
+    "positions": (LastPositions, watch_readings),
+    "pickups": (GeofencePickups, watch_segments),
+    "speeding": (SpeedingEpisodes, watch_segments),
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -35,30 +52,73 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("input", help="a text file, a folder of them or a glob")
-    job.add_argument("output", help="a folder that does not hold this job's output yet")
-    for rule in fields(Rules):
-        flag = "--" + rule.name.replace("_", "-")
-        job.add_argument(flag, type=rule.type, default=rule.default, help="default: %(default)s")
-
-    parser = argparse.ArgumentParser(prog="cabtrail", description="Taxi GPS analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    run = commands.add_parser("run", parents=[job], help="segment text to trips and daily revenue")
-    run.add_argument("--resume", action="store_true", help="reuse the stages that are complete")
-    commands.add_parser("trips", parents=[job], help="segment text to trip text")
-    commands.add_parser("revenue", parents=[job], help="trip text to daily airport revenue")
-    commands.add_parser("list", help="describe the ready-made queries")
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.add_argument("name", choices=ready_made_queries(), metavar="name")
-    query.add_argument("tables", help="the folder that holds the Parquet tables")
-    query.add_argument("output", nargs="?", help="where to write Parquet; else rows are shown")
-    return parser
+def _rules(args: Namespace) -> Rules:
+    return Rules(**{rule.name: getattr(args, rule.name) for rule in fields(Rules)})
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Turn segment text into trip text and daily airport revenue."""
+    airport_revenue.run(spark, args.input, args.output, _rules(args), args.resume)
+
+
+def _trips(spark: SparkSession, args: Namespace) -> None:
+    """Turn segment text into trip text."""
+    airport_revenue.build_trip_files(spark, args.input, args.output, _rules(args))
+
+
+def _revenue(spark: SparkSession, args: Namespace) -> None:
+    """Turn trip text into daily airport revenue."""
+    airport_revenue.build_revenue_files(spark, args.input, args.output, _rules(args))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivered segment table into a store of trips."""
+    TripStore(spark, args.output, _rules(args)).apply(args.delivery, spark.read.parquet(args.input))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Add the new trip files of a folder to a store of daily revenue."""
+    log.info("loaded %d files", RevenueStore(spark, args.output, _rules(args)).load(args.input))
 
 
-def _run_query(args: argparse.Namespace) -> None:
-    spark, query = build_session(f"cabtrail {args.name}"), ready_made_queries()[args.name]
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the daily airport revenue of a feed table's on-time rows."""
+    restatement.publish_on_time(spark.read.parquet(args.input), args.output, _rules(args))
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Correct published revenue from the whole feed table, and show the changed dates."""
+    comparison = restatement.restate(spark.read.parquet(args.input), args.output, _rules(args))
+    comparison.where("restated").orderBy("ride_date").show(n=366)
+
+
+def _curate_tracks(spark: SparkSession, args: Namespace) -> None:
+    """Split a segment table into clean tracks and a quarantine."""
+    curation.curate_tracks(spark.read.parquet(args.input), args.output, _rules(args))
+
+
+def _curate_trips(spark: SparkSession, args: Namespace) -> None:
+    """Split a trip archive into clean trips and a quarantine."""
+    curation.curate_trips(spark.read.parquet(args.input), args.output, _rules(args))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Watch a landing folder with a streaming job, resuming from its saved progress."""
+    job_class, watch = _STREAMS[args.job]
+    options = {"rules": _rules(args), "trigger": {"availableNow": True} if args.once else None}
+    if job_class is GeofencePickups:
+        options["fences"] = spark.read.parquet(args.fences)
+    spark.streams.resetTerminated()
+    queries = job_class(spark, args.output, **options).start(watch(spark, args.input))
+    # Raises as soon as any one of the job's queries fails.
+    spark.streams.awaitAnyTermination()
+    for query in queries:
+        query.awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables."""
+    query = ready_made_queries()[args.name]
     if args.output:
         Folder(spark, args.output).require_absent()
         query(spark, args.tables).write.parquet(args.output)
@@ -66,30 +126,62 @@ def _run_query(args: argparse.Namespace) -> None:
         query(spark, args.tables).show(truncate=False)
 
 
-def _run_job(args: argparse.Namespace) -> None:
-    rules = Rules(**{rule.name: getattr(args, rule.name) for rule in fields(Rules)})
-    spark = build_session(f"cabtrail {args.command}")
-    if args.command == "run":
-        airport_revenue.run(spark, args.input, args.output, rules, args.resume)
-    elif args.command == "trips":
-        airport_revenue.build_trip_files(spark, args.input, args.output, rules)
-    else:
-        airport_revenue.build_revenue_files(spark, args.input, args.output, rules)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="cabtrail", description="Taxi GPS analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def command(name: str, execute: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=execute.__doc__, description=execute.__doc__)
+        added.set_defaults(execute=execute)
+        return added
+
+    def job(name: str, execute: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        added = command(name, execute)
+        added.add_argument("input", help="a file, a folder or a glob")
+        added.add_argument("output", help="the folder that the job writes")
+        for rule in fields(Rules):
+            flag = "--" + rule.name.replace("_", "-")
+            added.add_argument(flag, type=rule.type, default=rule.default, help="[%(default)s]")
+        return added
+
+    job("run", _run).add_argument("--resume", action="store_true", help="reuse complete stages")
+    job("trips", _trips)
+    job("revenue", _revenue)
+    job("merge", _merge).add_argument("--delivery", required=True, help="a name that counts once")
+    job("load", _load)
+    job("publish", _publish)
+    job("restate", _restate)
+    job("curate-tracks", _curate_tracks)
+    job("curate-trips", _curate_trips)
+
+    stream = job("stream", _stream)
+    stream.add_argument("--job", required=True, choices=_STREAMS)
+    stream.add_argument("--once", action="store_true", help="stop when all landed files are done")
+    stream.add_argument("--fences", help="the geofence table, which the pickups job needs")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("tables", help="the folder that holds the Parquet tables")
+    query.add_argument("output", nargs="?", help="where to write Parquet; else rows are shown")
+    commands.add_parser("list", help="Describe the ready-made queries.")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         queries = ready_made_queries().items()
         print("\n".join(f"{name:32}{inspect.getdoc(query)}" for name, query in queries))
         return 0
+    if args.command == "stream" and args.job == "pickups" and not args.fences:
+        parser.error("the pickups job needs --fences")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabtrail").setLevel(logging.INFO)
-    execute = _run_query if args.command == "query" else _run_job
     try:
-        execute(args)
+        args.execute(build_session(f"cabtrail {args.command}"), args)
     except FileExistsError as error:
         log.error("%s", error)
         return OUTPUT_EXISTS

@@ -16,7 +16,17 @@ from cabtrail.sources.folders import Folder
 from cabtrail.sources.revenue_text import read_revenue
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.rows import AIRPORT, DAY, MINUTE, NAN, NOON, feed_frame, random_segments, segment
+from tests.rows import (
+    AIRPORT,
+    DAY,
+    MINUTE,
+    NAN,
+    NOON,
+    archive_frame,
+    feed_frame,
+    random_segments,
+    segment,
+)
 
 # Made-up lines, some damaged on purpose: out-of-order input and a trip over midnight (taxi 1), a
 # speed rejection (2), a restart (3), an unreadable time (4), a bridged NaN line (5), an hour-long
@@ -140,6 +150,28 @@ def test_the_command_line_passes_rules_and_reports_the_failed_stage(spark, sourc
     assert cli.main(["run", str(tmp_path / "missing"), str(tmp_path / "other")]) == 1
 
 
+def test_the_command_line_runs_the_table_and_streaming_jobs(spark, source, tmp_path):
+    feed, archive, trip_files = (str(tmp_path / name) for name in ("feed", "archive", "trips"))
+    feed_frame(spark, [segment("EM", 0, start=AIRPORT), segment("ME", 1)]).write.parquet(feed)
+    archive_frame(spark, [(1, NOON, NOON + 1, [AIRPORT, AIRPORT])]).write.parquet(archive)
+
+    def run(command, source_path, output, *options):
+        assert cli.main([command, source_path, str(tmp_path / output), *options]) == 0
+        return str(tmp_path / output)
+
+    run("trips", source, "trips")
+    revenue = RevenueStore(spark, run("load", trip_files, "revenue")).revenue()
+    assert_rows(revenue.select("ride_date", "revenue"), REVENUE)
+    assert TripStore(spark, run("merge", feed, "store", "--delivery", "a")).applied() == ["a"]
+    run("publish", feed, "published")
+    restated = run("restate", feed, "published", "--fare-per-km", "0")
+    assert spark.read.parquet(restated).first().revenue == 3.5
+    assert spark.read.parquet(run("curate-tracks", feed, "a") + "/tracks").count() == 2
+    assert spark.read.parquet(run("curate-trips", archive, "b") + "/trips").count() == 1
+    ingested = run("stream", source, "ingested", "--job", "ingest", "--once")
+    assert spark.read.parquet(f"{ingested}/segments").count() == 21
+
+
 def test_a_keyed_table_merges_changes_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], snapshot_every=2)
     expected = {}
