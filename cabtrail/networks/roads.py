@@ -22,7 +22,7 @@ from cabtrail.functions.geo import (
 from cabtrail.functions.paths import each_stop
 from cabtrail.operators.fares import fare_for
 from cabtrail.plans.cell_graphs import node_cell, node_id
-from cabtrail.plans.frames import named
+from cabtrail.plans.frames import computed_once, named
 from cabtrail.plans.joins import lookup_table
 from cabtrail.rules import DEFAULT_RULES, Rules
 
@@ -125,7 +125,9 @@ def _with_corner(legs: DataFrame, compass: DataFrame, side: str) -> DataFrame:
     )
     roads_meet = _follows("junction", first_way) & _follows("junction", F.col("second_way"))
     route_km = F.when(roads_meet, F.expr("first_km + second_km")).alias(f"{side}_km")
-    return _with_roads(route, compass, junction, "junction").select(*legs.columns, route_km)
+    checked = _with_roads(route, compass, junction, "junction").select(*legs.columns, route_km)
+    # Fused with the other side's, this step would be too large a method for the JVM to compile.
+    return computed_once(checked)
 
 
 def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
