@@ -45,7 +45,8 @@ def _near_matches(routes: DataFrame, threshold: float, part_rows: int) -> DataFr
 
     others = Candidates(prefixed(by_band(routes), "other"), ["other_ride_id", BLOCK], part_rows)
     size, other_size = F.size("footprint"), F.size("other_footprint")
-    shared = F.size(F.array_intersect("footprint", "other_footprint"))
+    # As a generator's output the intersection is computed once, not again in every filter.
+    shared = F.explode(F.array(F.size(F.array_intersect("footprint", "other_footprint"))))
     could_match = F.least(size, other_size) / F.greatest(size, other_size) >= threshold
     similarity = F.col("shared") / (size + other_size - F.col("shared"))
 
@@ -55,7 +56,7 @@ def _near_matches(routes: DataFrame, threshold: float, part_rows: int) -> DataFr
         found = stage(
             others.meet_some(by_band(seekers), parts, F.xxhash64("ride_id"))
             .where(F.expr("ride_id != other_ride_id") & could_match)
-            .withColumn("shared", F.explode(F.array(shared)))
+            .withColumn("shared", shared)
             .withColumn("similarity", similarity)
             .where(F.col("similarity") >= threshold)
             .groupBy("ride_id")

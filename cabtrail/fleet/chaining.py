@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.clock import MINUTE_MS
@@ -11,7 +11,7 @@ from cabtrail.functions.geo import point
 from cabtrail.operators.nearby import closer_than, ground_axes, in_space
 from cabtrail.plans.chains import chain_heads
 from cabtrail.plans.frames import named, prefixed
-from cabtrail.plans.joins import Axis, Candidates, with_blocks
+from cabtrail.plans.joins import Axis, Candidates, lookup_table, with_blocks
 from cabtrail.plans.scratch import stage, stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 
@@ -19,6 +19,16 @@ from cabtrail.rules import DEFAULT_RULES, Rules
 _WIDENING = 4
 
 
+def _with_prospects(
+    arrivals: DataFrame, free: Candidates, axes: list[Axis], can_follow: Column
+) -> DataFrame:
+    """The arrivals that some free departure can follow. Equal times and places are checked once."""
+    event = [name for name in arrivals.columns if name != "ride_id"]
+    seekers = with_blocks(arrivals.select(*event).distinct(), axes, search=axes)
+    followed = free.distinct([f"next_{name}" for name in event]).meet_all(seekers).where(can_follow)
+    return arrivals.join(lookup_table(followed.select(*event).distinct()), event, "left_semi")
+
+
 def _maximal_links(
     arrivals: DataFrame, departures: DataFrame, reach_km: float, max_wait_ms: int, part_rows: int
 ) -> DataFrame:
@@ -26,7 +36,8 @@ def _maximal_links(
 
     In each pass every free arrival bids for one free departure that can follow it, picked by a
     hash, and every departure takes one of its bidders. A crowd thins out by a steady share per
-    pass. An arrival gives up only after it has seen all the departures around it.
+    pass. An arrival gives up only after it has seen all the departures around it; once most make
+    no bid, that is checked for all of them at once.
     """
     axes = [Axis("at_ms", 0, max_wait_ms), *ground_axes("at", reach_km)]
     free = Candidates(prefixed(with_blocks(departures, axes), "next"), ["next_ride_id"], part_rows)
@@ -45,13 +56,17 @@ def _maximal_links(
         )
         won = bids.groupBy("next_ride_id").agg(*named(ride_id="min(ride_id)"))
         links.append(won)
+        free.withdraw(bids.select("next_ride_id"))
 
-        saw_everything = parts == free.most_parts
-        if saw_everything and not placed["bids"]:
+        if parts < free.most_parts:
+            unmatched = arrivals.join(won, "ride_id", "left_anti")
+            arrivals, left = stage_and_measure(unmatched, arrivals="count(*)")
+            if left["arrivals"] > _WIDENING * placed["bids"]:
+                arrivals = _with_prospects(arrivals, free, axes, can_follow)
+        elif placed["bids"]:
+            arrivals = bids.drop("next_ride_id").join(won, "ride_id", "left_anti")
+        else:
             return stage(reduce(DataFrame.union, links))
-        free.withdraw(bids.select("next_ride_id"))
-        hopeful = bids.drop("next_ride_id") if saw_everything else arrivals
-        arrivals = hopeful.join(won.select("ride_id"), "ride_id", "left_anti")
 
 
 def chain_trips(

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabtrail.audits.billing import overlapping_trips
 from cabtrail.fleet import activity, nearest, places, sharing
@@ -196,6 +197,16 @@ def test_shareable_trips(spark, part_rows):
     assert_rows(sharing.shareable_trips(trips_frame(spark, trips), part_rows=part_rows), expected)
 
 
+def test_a_huge_crowd_of_equal_trips_is_not_compared_pair_by_pair(spark):
+    one = trips_frame(spark, [(0, NOON, NOON + MINUTE, [TOWN, TOWN])]).drop("stops")
+    size = 200_000
+    crowd = one.withColumn("ride_id", F.expr(f"explode(sequence(1L, {size}))")).withColumn(
+        "taxi_id", F.col("ride_id")
+    )
+    assert_rows(sharing.shareable_trips(crowd).groupBy("partners").count(), [(size - 1, size)])
+    assert_rows(chain_trips(crowd).groupBy("chain_place").count(), [(1, size)])
+
+
 def test_chains_are_valid_maximal_and_repeatable(spark):
     trips = dict(enumerate(crowded_trips(), start=1))
     clean = trips_frame(spark, trips.values())
