@@ -65,9 +65,9 @@ class TripStore:
 
 def _last_safe_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per delivered taxi, the number (or 0) and drop-off of the last trip that cannot change."""
-    touched = lookup_table(delivered.groupBy("taxi_id").agg(*named(earliest_ms="min(start_ms)")))
+    touched = delivered.groupBy("taxi_id").agg(*named(earliest_ms="min(start_ms)"))
     safe = (
-        stored.join(touched, "taxi_id")
+        stored.join(lookup_table(touched), "taxi_id")
         .where("closed_by.start_ms < earliest_ms")
         .groupBy("taxi_id")
         .agg(*named(safe_id="max(trip_id)", anchor="max(closed_by)"))

@@ -53,7 +53,7 @@ def match_fences(
     Adds ``fence_id``, ``fence_lat``, ``fence_lon`` and ``radius_km``. A fence with an impossible
     centre, or a radius that is not positive and finite, holds nothing.
     """
-    index = lookup_table(_index(fences, rules))
+    index = _index(fences, rules)
     # There are at most six grids, since the coarsest square is wider than the earth.
     grids = sorted(row.grid_km for row in index.select("grid_km").distinct().collect())
     north, east, _ = space_km(position, rules)
@@ -62,4 +62,4 @@ def match_fences(
         .withColumn("grid_km", F.explode(F.lit(grids or [0.5])))
         .withColumns({axis: F.floor(F.col(axis) / F.col("grid_km")) for axis in _GRID[1:]})
     )
-    return placed.join(index, _GRID).where(inside_fence(position)).drop(*_GRID)
+    return placed.join(lookup_table(index), _GRID).where(inside_fence(position)).drop(*_GRID)
