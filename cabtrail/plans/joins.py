@@ -1,4 +1,4 @@
-"""Joins with a checked broadcast, and neighbour searches that never list all pairs."""
+"""Joins with a checked broadcast or a split hot key, and searches that never list all pairs."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,25 +7,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.plans.scratch import stage, stage_and_measure
+from cabtrail.session import shuffle_width
 
 BLOCK = "_block"
 
 MAX_BROADCAST_ROWS_SETTING = "spark.cabtrail.maxBroadcastRows"
 _MAX_BROADCAST_ROWS = 500_000
 
+# The column of a counted table that says how many rows of the other side have each key.
+USES = "_uses"
+_SALT = "_salt"
+_SHARES_PER_PARTITION = 8
+_MIN_SHARE_ROWS = 100
+
+
+def _fits_broadcast(df: DataFrame, rows: int) -> bool:
+    limit = df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS))
+    return rows <= int(limit)
+
 
 def _broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
-    return F.broadcast(df) if rows <= limit else df
+    return F.broadcast(df) if _fits_broadcast(df, rows) else df
 
 
-def lookup_table(df: DataFrame) -> DataFrame:
+def lookup_table(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """Store a table of narrow rows, and mark it for broadcast if its counted size allows.
 
-    A larger table joins by shuffle, where adaptive execution splits any hot key.
+    A row that holds a list counts as ``weight`` narrow rows. A larger table joins by shuffle, so
+    where one key may be hot use :func:`join_lookup` instead.
+    """
+    size = F.count("*") if weight is None else F.sum(weight)
+    stored, measures = stage_and_measure(df, rows=size)
+    return _broadcast_if_small(stored, measures["rows"] or 0)
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a table of narrow rows to ``rows``, in which any key may be hot.
+
+    The table is broadcast if its counted size allows. Otherwise ``rows`` are salted by their
+    ``spread`` columns, and each row of the table is copied to the salts that ask for it.
+    """
+    stored, measures = stage_and_measure(table, rows="count(*)")
+    if _fits_broadcast(stored, measures["rows"]):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    salts = F.lit(shuffle_width(rows.sparkSession))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread), salts))
+    asked_for = salted.select(*keys, _SALT).distinct().join(stored, list(keys))
+    return salted.join(asked_for, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_counted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by shuffle to a table whose ``USES`` column tells how many ``rows`` have each key.
+
+    A key with more than a fair share of the rows is salted by the ``spread`` columns. Only the list
+    of those keys is broadcast, and there cannot be more of them than there are shares.
     """
-    stored, measures = stage_and_measure(df, rows="count(*)")
-    return _broadcast_if_small(stored, measures["rows"])
+    stored, measures = stage_and_measure(table, total=F.sum(USES), most=F.max(USES))
+    shares = _SHARES_PER_PARTITION * shuffle_width(rows.sparkSession)
+    share = max(_MIN_SHARE_ROWS, (measures["total"] or 0) // shares)
+    if (measures["most"] or 0) <= share:
+        return rows.join(stored.drop(USES).hint("merge"), list(keys), how)
+    salts = F.ceil(F.col(USES) / share)
+    hot = F.broadcast(stored.where(salts > 1).select(*keys, salts.alias(_SALT)))
+    salt = F.pmod(F.xxhash64(*spread), F.coalesce(_SALT, F.lit(1)))
+    salted = rows.join(hot, list(keys), "left").withColumn(_SALT, salt)
+    copies = stored.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(USES)
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 class Axis(NamedTuple):

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cabtrail.plans.frames import named
+from cabtrail.session import overriding
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,6 +58,16 @@ def stage_and_measure(df: DataFrame, **measures: Column | str) -> tuple[DataFram
     return stage(df.observe(observation, *named(**measures))), observation.get
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a job's shuffle files as soon as its table is written.
+
+    A chain of staged tables then needs disk for its largest shuffle instead of for all of them.
+    """
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a job. A lost partition is recomputed."""

@@ -1,12 +1,31 @@
-"""Support for the few steps that run NumPy inside tasks."""
+"""Support for the steps that run Python inside tasks."""
 
 import sys
 from collections.abc import Callable
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 
 def shipped(function: Callable) -> Callable:
     """Send a function's code along with its tasks, so executors need no copy of this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
     return function
+
+
+class PerWorker:
+    """An object that each Python worker builds once and keeps from task to task.
+
+    The arguments are broadcast, so they must be plain values of a bounded size. A worker that
+    replaces a lost one builds the object anew, so anything it remembers may only save time.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable, *arguments):
+        self._build = build
+        self._slot = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def get(self):
+        slot = self._slot.value
+        if "built" not in slot:
+            slot["built"] = self._build(*slot["arguments"])
+        return slot["built"]
