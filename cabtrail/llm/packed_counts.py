@@ -113,6 +113,11 @@ def _answer_from_above(ranges: pa.Table, above: pa.Table) -> pa.Table:
     return _answers(ranges, joined_totals(above, len(sums)), places)
 
 
+def _range_bits(count: int, fan_in: int) -> int:
+    """Tables are cut into as many ranges as meet in a group, which makes a group a table's size."""
+    return max((min(count, fan_in) - 1).bit_length(), 1)
+
+
 def corpus_totals(
     tables: DataFrame, read: TableReader, count: int, fan_in: int, prefix_bits: int = 0
 ) -> DataFrame:
@@ -120,15 +125,15 @@ def corpus_totals(
 
     ``prefix_bits`` is for the upper levels, which hold ``count`` tables for each prefix that long.
     """
-    step = max(math.ceil(math.log2(min(max(count, 1), fan_in))), 1)
-    ranges = tables.mapInArrow(shipped(partial(_split, read, prefix_bits + step)), _TABLE_SCHEMA)
+    prefix_bits += _range_bits(count, fan_in)
+    ranges = tables.mapInArrow(shipped(partial(_split, read, prefix_bits)), _TABLE_SCHEMA)
     if count <= fan_in:
         return stage(ranges.groupBy("prefix").applyInArrow(_answer_from_sums, _ANSWER_SCHEMA))
     teams = math.ceil(count / fan_in)
     ranges = ranges.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams)))
     groups = ranges.groupBy("prefix", "team")
     merged = stage(groups.applyInArrow(_merged_table, _TABLE_SCHEMA))
-    above = corpus_totals(merged, _read_table_row, teams, fan_in, prefix_bits + step)
-    above = above.withColumn("own_prefix", F.shiftright("prefix", step))
+    above = corpus_totals(merged, _read_table_row, teams, fan_in, prefix_bits)
+    above = above.withColumn("own_prefix", F.shiftright("prefix", _range_bits(teams, fan_in)))
     both = groups.cogroup(above.groupBy("own_prefix", "block"))
     return stage(both.applyInArrow(_answer_from_above, _ANSWER_SCHEMA))
