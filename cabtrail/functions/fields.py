@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 INTEGER = r"^[+-]?[0-9]+\z"
 NON_FINITE = r"NaN|Infinity|[0-9]"  # Digits, as in 1e999, can overflow to infinity.
 WALL_CLOCK = r"^ *([0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
+_CLOCK_PARTS = "(.+)-(.+)-(.+) (.+):(.+):(.+)"
+_SINCE_YEAR_ZERO = "$1 years $2 months -1 months $3 days -1 days $4 hours $5 minutes $6 seconds"
 OCCUPIED = "M"
 
 
@@ -53,6 +55,13 @@ def read_status(field: Column) -> Column:
 
 
 def read_wall_clock(field: Column) -> Column:
-    """The wall-clock milliseconds of a leading date and time, or null if there is no real one."""
-    time = F.regexp_extract(field, WALL_CLOCK, 1).try_cast("timestamp_ntz")
+    """The wall-clock milliseconds of a leading date and time, or null if there is none.
+
+    Impossible values roll over, months first: February 30 lies in March, and day 0 is the day
+    before the first.
+    """
+    text = F.regexp_extract(field, WALL_CLOCK, 1)
+    elapsed = F.regexp_replace(text, _CLOCK_PARTS, _SINCE_YEAR_ZERO).try_cast("interval")
+    rolled = F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'") + elapsed
+    time = F.coalesce(text.try_cast("timestamp_ntz"), rolled)
     return (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint") * 1000

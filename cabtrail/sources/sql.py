@@ -15,8 +15,12 @@ def _coordinate(field: str) -> str:
 
 
 def _clock(field: str) -> str:
-    time = r"^ *(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})"
-    return f"try_strptime(regexp_extract({field}, '{time}', 1), '%Y-%m-%d %H:%M:%S')"
+    time = r"^ *(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})"
+    year, month, day, hour, minute, second = (
+        f"TRY_CAST(regexp_extract({field}, '{time}', {group}) AS INT)" for group in range(1, 7)
+    )
+    return f"""(make_date({year}, 1, 1) + to_months({month} - 1) + to_days({day} - 1)
+        + to_seconds({hour} * 3600 + {minute} * 60 + {second}))"""
 
 
 def _instant(clock: str) -> str:

@@ -59,9 +59,15 @@ def test_wall_clock_text_becomes_an_instant_in_any_session_zone(spark, session_z
         ("2010-11-07 01:30:00", 1289122200000, "repeated"),
         ("2010-11-07 02:00:00", 1289124000000, "plain"),
         ("1969-12-31 16:00:00", 0, "plain"),
+        ("2010-02-30 00:00:00", 1267516800000, "plain"),
+        ("2010-03-01 24:00:00", 1267516800000, "plain"),
+        ("2010-03-01 23:59:60", 1267516800000, "plain"),
+        ("2009-15-0 48:00:00", 1267516800000, "plain"),
+        ("2010-0-92 00:00:00", 1267516800000, "plain"),
+        ("2010-03-13 26:30:00", 1268562600000, "skipped"),
+        ("2010-11-07 00:90:00", 1289122200000, "repeated"),
     ]
-    unreadable = ["2010-03-01", "NULL", "", "2010-02-30 00:00:00", "2010-03-01 24:00:00"]
-    unreadable += ["2010-03-01 23:59:60", "2010-03-01T23:59:00", "10-03-01 23:59:00"]
+    unreadable = ["2010-03-01", "NULL", "", "2010-03-01T23:59:00", "10-03-01 23:59:00"]
     cases += [(text, None, "unreadable") for text in unreadable]
 
     def read(convert):

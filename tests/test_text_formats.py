@@ -83,7 +83,7 @@ def test_revenue_survives_a_round_trip_in_date_order(spark, tmp_path):
 
 
 def test_bad_lines_are_quarantined_and_counted(spark, tmp_path):
-    bad_date, bad_id = LINE.replace("03-02", "02-30"), "x" + LINE
+    bad_date, bad_id = LINE.replace("03-02", "03/02"), "x" + LINE
     segments = rejects.check_segment_lines(lines_frame(spark, [LINE, "", bad_date, bad_id]))
     trips = rejects.check_trip_lines(lines_frame(spark, ["1\tx,x,x,0", "no tab", "1\t1,2,3,1"]))
     stored = rejects.quarantine_lines(segments.union(trips), str(tmp_path))
