@@ -5,15 +5,17 @@ import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabtrail.operators.fares import airport_revenue_of_segments, airport_revenue_of_trips
-from cabtrail.operators.segments import from_feed, keep_valid
+from cabtrail.operators.segments import from_feed, keep_valid, timelines_by_size
 from cabtrail.operators.trips import reconstruct_trips
-from cabtrail.plans.scratch import cached
+from cabtrail.plans.scratch import shared_folder
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.sources.folders import Folder
+from cabtrail.sources.lines import read_lines
 from cabtrail.sources.revenue_text import read_revenue, write_revenue
-from cabtrail.sources.segment_text import read_segments
+from cabtrail.sources.segment_text import parse_segments, taxi_of
 from cabtrail.sources.trip_text import read_trips, write_trips
 
 log = logging.getLogger(__name__)
@@ -34,11 +36,15 @@ def build_trip_files(
     spark: SparkSession, input_path: str, output_path: str, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Turn segment text into trip text, ordered by taxi and trip within each file."""
+    shared_folder(spark)
     Folder(spark, output_path).require_absent()
-    # Cutting large taxi ids into slices reads the segments more than once; parsing them need not.
-    with cached(keep_valid(read_segments(spark, input_path, rules), rules)) as valid:
-        trips = reconstruct_trips(valid, "stops", rules=rules)
-        write_trips(trips.sortWithinPartitions("taxi_id", "trip_id"), output_path)
+    timelines = timelines_by_size(
+        read_lines(spark, input_path),
+        taxi_of(F.col("line")),
+        lambda lines: keep_valid(parse_segments(lines, rules), rules),
+    )
+    trips = reconstruct_trips(timelines, "stops", rules=rules)
+    write_trips(trips.sortWithinPartitions("taxi_id", "trip_id"), output_path)
 
 
 def build_revenue_files(
@@ -61,6 +67,7 @@ def run(
     An existing stage folder is an error, unless ``resume`` is set. Then a complete stage is reused
     as it is, and the run goes on from the first unfinished one, whose leftovers are set aside.
     """
+    shared_folder(spark)
     output = Folder(spark, output_path)
     trips, revenue = output / TRIPS_FOLDER, output / REVENUE_FOLDER
     if not resume:

@@ -1,12 +1,15 @@
 """Cleaning, measuring and ordering segments: pairs of consecutive readings of one taxi."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import Checks, all_of
 from cabtrail.functions.clock import HOUR_MS, local_date
 from cabtrail.functions.geo import distance_km, in_region, point
-from cabtrail.plans.ordered import OrderedGroups, sum_before
+from cabtrail.plans.ordered import OrderedGroups, in_large_group, sum_before
+from cabtrail.plans.scratch import checkpoint
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import SEGMENT_COLUMNS, SEGMENT_TABLE, require_columns
 from cabtrail.session import shuffle_width
@@ -123,6 +126,24 @@ def timelines(segments: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(rows, ["taxi_id"], TIMELINE_ORDER, copies="copies")
 
 
+def timelines_by_size(
+    rows: DataFrame,
+    taxi: Column | None = None,
+    to_segments: Callable[[DataFrame], DataFrame] = lambda segments: segments,
+) -> list[OrderedGroups]:
+    """The plain timelines of the ordinary taxis, and the sliced ones of the large ids, if any.
+
+    Only the large ids are stored, sampled and cut. ``rows`` may be raw input whose ``taxi`` is cheap
+    to read: ``to_segments`` is applied after the split, so that each row is parsed once.
+    """
+    is_large = in_large_group(rows, F.col("taxi_id") if taxi is None else taxi)
+    ordinary = to_segments(rows if is_large is None else rows.where(~is_large))
+    parts = [OrderedGroups.uncut(ordinary[SEGMENT_COLUMNS], ["taxi_id"], TIMELINE_ORDER, "copies")]
+    if is_large is not None:
+        parts.append(timelines(checkpoint(to_segments(rows.where(is_large))[SEGMENT_COLUMNS])))
+    return parts
+
+
 def number_segments(segments: DataFrame) -> DataFrame:
     """Number each taxi's segments from 1 as ``seq``. Identical rows take consecutive numbers."""
     ordered = timelines(segments)

@@ -8,12 +8,15 @@ No loop over a taxi's history is needed. A segment is in a trip exactly when it
 last event before it was one, and the running count of pickups says which trip that is.
 """
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import at_airport, distance_km, point, same_place
 from cabtrail.functions.paths import stop
-from cabtrail.operators.segments import TIMELINE_ORDER, timelines, with_speed
+from cabtrail.operators.segments import TIMELINE_ORDER, timelines_by_size, with_speed
 from cabtrail.plans.frames import named
 from cabtrail.plans.ordered import SLICE, OrderedGroups, last_before, sum_before
 from cabtrail.rules import DEFAULT_RULES, Rules
@@ -21,6 +24,9 @@ from cabtrail.rules import DEFAULT_RULES, Rules
 # The events that open or close a trip. A plain middle segment is no event.
 _PICKUP, _DROP_OFF, _SPEEDING = 1, 2, 3
 
+# Valid segments, or what ``timelines_by_size`` made of them.
+Valid = DataFrame | Sequence[OrderedGroups]
+
 
 def _place_in_trips(ordered: OrderedGroups, rules: Rules) -> DataFrame:
     """Give each segment its ``attempt``, and the ``new_stops`` and ``leg_km`` that it adds to it.
@@ -106,7 +112,27 @@ def _attempts(ordered: OrderedGroups, measures: list[str], rules: Rules) -> Data
     )
 
 
-def trip_attempts(valid: DataFrame, *measures: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def _numbered(ordered: OrderedGroups, measures: list[str], rules: Rules) -> DataFrame:
+    def with_ids(attempts: DataFrame) -> DataFrame:
+        used = sum_before("CAST(finished OR rejected AS int)")
+        counted = ordered.derive(attempts.where("attempt > 0"), ["attempt"]).scan(trip_id=used)
+        return counted.withColumn("trip_id", F.expr("CAST(trip_id + 1 AS int)"))
+
+    attempts = _attempts(ordered, measures, rules)
+    if ordered.is_cut is None:
+        return with_ids(attempts)
+    # The events alone decide the numbers, which then travel to the paths instead of the reverse.
+    events = with_speed(ordered.rows, rules).where("start_occupied != end_occupied OR speeding")
+    ids = with_ids(_attempts(ordered.extend(events), [], rules))
+    return attempts.join(ids.select("taxi_id", "attempt", "trip_id"), ["taxi_id", "attempt"])
+
+
+def _over_all_taxis(valid: Valid, build: Callable[[OrderedGroups], DataFrame]) -> DataFrame:
+    parts = timelines_by_size(valid) if isinstance(valid, DataFrame) else valid
+    return reduce(DataFrame.unionByName, map(build, parts)).drop(SLICE)
+
+
+def trip_attempts(valid: Valid, *measures: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per pickup and the segments up to the next, by ``taxi_id`` and ``attempt``.
 
     Attempt 0 holds what precedes a taxi's first pickup. An attempt that is neither ``finished`` nor
@@ -123,23 +149,18 @@ def trip_attempts(valid: DataFrame, *measures: str, rules: Rules = DEFAULT_RULES
 
     Only ``stops`` holds a whole trip in memory. The others are fixed-size partial aggregates.
     """
-    return _attempts(timelines(valid), list(measures), rules).drop(SLICE)
+    return _over_all_taxis(valid, lambda part: _attempts(part, list(measures), rules))
 
 
-def numbered_attempts(valid: DataFrame, *measures: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def numbered_attempts(valid: Valid, *measures: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """:func:`trip_attempts` with each taxi's ``trip_id``, counted from 1.
 
     A finished or rejected trip uses up its number. A restarted one passes it on.
     """
-    ordered = timelines(valid)
-    attempts = _attempts(ordered, list(measures), rules).where("attempt > 0")
-    counted = ordered.derive(attempts, ["attempt"]).scan(
-        trip_id=sum_before("CAST(finished OR rejected AS int)")
-    )
-    return counted.withColumn("trip_id", F.expr("CAST(trip_id + 1 AS int)")).drop(SLICE)
+    return _over_all_taxis(valid, lambda part: _numbered(part, list(measures), rules))
 
 
-def reconstruct_trips(valid: DataFrame, *measures: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reconstruct_trips(valid: Valid, *measures: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The finished trips, with ids, times, stop count and any ``measures`` of an attempt."""
     columns = ["start_ms", "end_ms", "num_stops", *measures]
     attempts = numbered_attempts(valid, *columns, rules=rules)

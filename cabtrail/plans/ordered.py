@@ -15,12 +15,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cabtrail.functions.checks import all_of
-from cabtrail.plans.scratch import checkpoint
+from cabtrail.plans.scratch import checkpoint, shared_folder
 from cabtrail.session import shuffle_width
 
 SLICE = "_slice"
@@ -123,24 +123,33 @@ class OrderedGroups:
         No cut can part rows that tie in ``order``. If ``df`` may hold a heap of identical rows,
         name a ``copies`` column: it is added, and says how many input rows each row stands for.
         """
+        # Only large inputs need the folder, but a small trial run must not pass without it.
+        shared_folder(df.sparkSession)
         group = f"xxhash64({', '.join(keys) or 0})"
         position = [F.expr(group).alias("_group"), *order]
         positions = df.select(*position)
         cuts = _choose_cuts(positions)
 
+        if not cuts:
+            return cls.uncut(df, keys, order, copies)
         has_heaps = copies is not None and len(set(cuts)) < len(cuts)
         if has_heaps:
             df = df.groupBy(*df.columns).agg(F.count("*").alias(copies))
-        elif copies:
-            df = df.withColumn(copies, F.lit(1).cast("bigint"))
-        if not cuts:
-            return cls(df.withColumn(SLICE, F.lit(0)), keys, order)
+        else:
+            df = _as_single_copies(df, copies)
 
         large_groups = sorted({str(cut["_group"]) for cut in cuts})
         is_cut = F.expr(f"{group} IN ({', '.join(large_groups)})")
         rows = _with_slices(df, F.when(is_cut, F.struct(*position)), cuts, positions.schema)
         return cls(rows, keys, order, is_cut, has_heaps)
 
+    @classmethod
+    def uncut(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], copies: str | None = None
+    ) -> "OrderedGroups":
+        """Groups that are known to be small, which get the plain window without being measured."""
+        return cls(_as_single_copies(df, copies).withColumn(SLICE, F.lit(0)), keys, order)
+
     def extend(self, rows: DataFrame) -> "OrderedGroups":
         """Go on with ``rows``, which are ``self.rows`` with further per-row columns."""
         return replace(self, rows=rows)
@@ -180,6 +189,33 @@ class OrderedGroups:
         )
 
 
+def _as_single_copies(df: DataFrame, copies: str | None) -> DataFrame:
+    return df.withColumn(copies, F.lit(1).cast("bigint")) if copies else df
+
+
+def _slice_count(spark: SparkSession) -> int:
+    return min(_SLICES_PER_PARTITION * shuffle_width(spark), _MAX_SLICES)
+
+
+def _slice_rows(spark: SparkSession, total: int) -> float:
+    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    return max(total / _slice_count(spark), least)
+
+
+def in_large_group(df: DataFrame, key: Column) -> Column | None:
+    """Holds for the rows whose ``key`` has enough rows to be cut; None if no key has.
+
+    This reads only the key. Each such key has over two slices' worth, which bounds their number.
+    """
+    spark, group, overall = df.sparkSession, F.xxhash64(key), Observation()
+    shared_folder(spark)
+    sizes = df.groupBy(group).count().observe(overall, F.sum("count").alias("rows"))
+    largest = sizes.orderBy(F.desc("count")).take(_slice_count(spark) // 2)
+    limit = 2 * _slice_rows(spark, overall.get["rows"]) if largest else 0
+    large = [value for value, rows in largest if rows > limit]
+    return group.isin(large) if large else None
+
+
 def _choose_cuts(positions: DataFrame) -> list[Row]:
     """Sorted positions that cut every group of over two slices' worth of rows into even slices."""
     spark = positions.sparkSession
@@ -187,9 +223,7 @@ def _choose_cuts(positions: DataFrame) -> list[Row]:
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if not total:
         return []
-    slices = min(_SLICES_PER_PARTITION * shuffle_width(spark), _MAX_SLICES)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slice_rows = max(total / slices, min_rows)
+    slices, slice_rows = _slice_count(spark), _slice_rows(spark, total)
     if largest <= 2 * slice_rows:
         return []
 

@@ -32,6 +32,11 @@ def split_fields(line: Column) -> Column:
     return F.slice(F.split(bare, ",", FIELD_COUNT + 1), 1, FIELD_COUNT)
 
 
+def taxi_of(line: Column) -> Column:
+    """A line's taxi id, read without parsing the rest of it."""
+    return read_int(F.replace(F.substring_index(line, ",", 1), F.lit("'")))
+
+
 def has_all_fields() -> Column:
     """Whether ``fields`` is long enough to be a segment."""
     return F.size("fields") == FIELD_COUNT

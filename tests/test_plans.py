@@ -4,14 +4,17 @@ import heapq
 import random
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import takewhile
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cabtrail import datasets
+from cabtrail.jobs import airport_revenue
 from cabtrail.jobs.queries import segment_table_airport_revenue
+from cabtrail.operators.trips import reconstruct_trips
 from cabtrail.plans import ordered
 from cabtrail.plans.cell_graphs import lowest_totals, node_cell, node_id
 from cabtrail.plans.chains import chain_heads
@@ -19,8 +22,11 @@ from cabtrail.plans.frames import named, prefixed, small_table
 from cabtrail.plans.joins import (
     BLOCK,
     MAX_BROADCAST_ROWS_SETTING,
+    USES,
     Axis,
     Candidates,
+    join_counted,
+    join_lookup,
     lookup_table,
     with_blocks,
 )
@@ -28,7 +34,9 @@ from cabtrail.plans.medians import exact_medians
 from cabtrail.plans.scratch import CHECKPOINT_SETTING, shared_folder
 from cabtrail.reports.queries import top_airport_taxis
 from cabtrail.session import overriding
+from tests import brute_force
 from tests.compare import assert_rows
+from tests.rows import random_segments, segments_frame
 
 
 def plan_of(df):
@@ -145,6 +153,23 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark):
         assert "Broadcast" not in plan_of(spark.range(99).join(lookup_table(spark.range(11)), "id"))
 
 
+def test_salted_joins_spread_a_hot_key_and_lose_nothing(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS k")
+    table = rows.where("k < 4000").groupBy("k").agg(F.count("*").alias(USES), F.max("id").alias("v"))
+    settings = {
+        MAX_BROADCAST_ROWS_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overriding(spark, settings):
+        expected = rows.join(table, "k", "left").select("id", "v").collect()
+        for join in (join_lookup, join_counted):
+            joined = join(rows, table, ["k"], ["id"], "left")
+            found = joined.select("id", "v", F.spark_partition_id()).collect()
+            assert_rows([row[:2] for row in found], expected)
+            assert max(Counter(row[2] for row in found).values()) < 30_000 / 4
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(
@@ -155,6 +180,26 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session({CHECKPOINT_SETTING: "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session({}))
+    # This session cannot read, so the jobs must give up before they try.
+    for job in (airport_revenue.run, airport_revenue.build_trip_files):
+        with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+            job(session({}), "segments", "output")
+
+
+def test_only_a_large_taxi_id_pays_for_slicing(spark, monkeypatch):
+    rows, stored = random_segments(1200), []
+    segments = segments_frame(spark, rows)
+    store = type(segments).checkpoint
+    monkeypatch.setattr(type(segments), "checkpoint", lambda df: stored.append(df) or store(df))
+    with overriding(spark, {ordered.MIN_SLICE_ROWS_SETTING: 200}):
+        trips = reconstruct_trips(segments, "stops").drop("num_stops")
+
+    branches = plan_of(trips).split("Union\n")[1].splitlines()
+    ordinary = "\n".join(takewhile(lambda line: line.lstrip().startswith(":"), branches))
+    assert ordinary.count("Exchange") == 1 and "ExistingRDD" not in ordinary
+    assert "collect_list" in ordinary and stored
+    assert all("stops" not in df.columns and df.where("taxi_id != 0").isEmpty() for df in stored)
+    assert sorted(trips.collect()) == sorted(brute_force.trips(rows))
 
 
 def test_revenue_from_segments_takes_two_shuffles_and_no_python(spark, data_dir):
