@@ -2,6 +2,7 @@
 
 import logging
 import time
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,22 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+class OtherRunExists(FileExistsError):
+    """A stage to be reused was made from another input or under other rules."""
+
+
+def _origin(spark: SparkSession, input_path: str, rules: Rules) -> dict:
+    return {"input": Folder(spark, input_path).full_path(), **asdict(rules)}
+
+
+def _is_reusable(folder: Folder, origin: dict) -> bool:
+    stored = folder.read_note() if folder.is_complete() else None
+    if stored not in (None, origin):
+        changed = ", ".join(name for name in origin if stored.get(name) != origin[name])
+        raise OtherRunExists(f"cannot resume: {folder.path} was made with another {changed}")
+    return stored is not None
+
+
 def build_trip_files(
     spark: SparkSession, input_path: str, output_path: str, rules: Rules = DEFAULT_RULES
 ) -> None:
@@ -45,6 +62,7 @@ def build_trip_files(
     )
     trips = reconstruct_trips(timelines, "stops", rules=rules)
     write_trips(trips.sortWithinPartitions("taxi_id", "trip_id"), output_path)
+    Folder(spark, output_path).write_note(_origin(spark, input_path, rules))
 
 
 def build_revenue_files(
@@ -53,6 +71,7 @@ def build_revenue_files(
     """Turn trip text into revenue text: the fares of each date's airport trips."""
     Folder(spark, output_path).require_absent()
     write_revenue(airport_revenue_of_trips(read_trips(spark, input_path), rules), output_path)
+    Folder(spark, output_path).write_note(_origin(spark, input_path, rules))
 
 
 def run(
@@ -66,6 +85,7 @@ def run(
 
     An existing stage folder is an error, unless ``resume`` is set. Then a complete stage is reused
     as it is, and the run goes on from the first unfinished one, whose leftovers are set aside.
+    Each stage records its input path and rules, and resuming with others raises ``OtherRunExists``.
     """
     shared_folder(spark)
     output = Folder(spark, output_path)
@@ -73,8 +93,11 @@ def run(
     if not resume:
         trips.require_absent()
         revenue.require_absent()
-    if not trips.is_complete():
+    has_trips = _is_reusable(trips, _origin(spark, input_path, rules))
+    if not (has_trips and _is_reusable(revenue, _origin(spark, trips.path, rules))):
         revenue.set_aside()
+    if not has_trips:
+        trips.set_aside()
 
     stages = [
         (trips, partial(build_trip_files, spark, input_path, rules=rules)),

@@ -4,12 +4,14 @@ A folder counts as complete once it holds a ``_SUCCESS`` marker. Output that has
 never deleted: it is kept in a ``_superseded`` folder beside it, which Spark's readers skip.
 """
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
+_NOTE = "_note.json"
 _SUPERSEDED = "_superseded"
 
 
@@ -44,6 +46,36 @@ class Folder:
         markers = self._system.globStatus(self._location.suffix(f"/*/{_MARKER}")) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
+    def children(self, pattern: str) -> list[str]:
+        """The sorted names of the entries of this folder that match a glob."""
+        entries = self._system.globStatus(self._location.suffix(f"/{pattern}")) or []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def full_path(self) -> str:
+        """The path with its file system, which is the same however the path was spelled."""
+        return self._system.makeQualified(self._location).toString()
+
+    def write_note(self, note: dict) -> None:
+        """Store a little JSON in this folder, where Spark's readers pass over it."""
+        stream = self._system.create(self._location.suffix(f"/{_NOTE}"), True)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def read_note(self) -> dict | None:
+        """The stored note, or None if there is none or a stop cut it short."""
+        location = self._location.suffix(f"/{_NOTE}")
+        if not self._system.exists(location):
+            return None
+        stream = self._system.open(location)
+        try:
+            return json.loads(stream.readAllBytes())
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that is still free."""
         target.require_absent()

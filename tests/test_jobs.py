@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from cabtrail import cli
+from cabtrail import Rules, cli
 from cabtrail.jobs import airport_revenue, restatement
 from cabtrail.jobs.revenue_store import RevenueStore
 from cabtrail.jobs.trip_store import TripStore
@@ -106,6 +106,18 @@ def test_segment_text_becomes_trip_and_revenue_text(spark, source, tmp_path):
     assert files_in(output) == written
 
 
+def test_a_run_is_not_resumed_with_another_input_or_other_rules(spark, source, tmp_path):
+    output = tmp_path / "out"
+    airport_revenue.run(spark, source, str(output))
+    written = files_in(output)
+    with pytest.raises(airport_revenue.OtherRunExists, match="input"):
+        airport_revenue.run(spark, str(tmp_path / "missing"), str(output), resume=True)
+    with pytest.raises(airport_revenue.OtherRunExists, match="fare_per_km"):
+        airport_revenue.run(spark, source, str(output), Rules(fare_per_km=9), resume=True)
+    assert_rows(airport_revenue.run(spark, f"file://{source}/", str(output), resume=True), REVENUE)
+    assert files_in(output) == written
+
+
 def test_no_stage_starts_if_any_output_exists(spark, source, tmp_path):
     (tmp_path / "out" / "pass2").mkdir(parents=True)
     for job in (
