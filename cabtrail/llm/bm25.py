@@ -2,8 +2,6 @@
 
 import numpy as np
 
-from cabtrail.llm.words import offsets_of, spread_out
-
 # The customary strength of term saturation and of length normalisation.
 _K1, _B = 1.2, 0.75
 
@@ -28,21 +26,22 @@ class Bm25Index:
     """Posting lists by token id. The term weights and mean length are those of the whole corpus."""
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, idf: np.ndarray, mean_length: float):
-        terms, self._texts, self._counts = postings(ids, offsets)
-        self._starts = offsets_of(np.bincount(terms.astype(np.int64), minlength=len(idf)))
-        self._damping = _K1 * (1 - _B + _B * np.diff(offsets) / mean_length)
-        self._idf = idf
+        terms, texts, counts = postings(ids, offsets)
+        damping = (_K1 * (1 - _B + _B * np.diff(offsets) / mean_length)).astype(np.float32)
+        counts, self._texts = counts.astype(np.float32), texts.astype(np.int64)
+        self._weights = idf[terms] * counts * (_K1 + 1) / (counts + damping[self._texts])
+        self._starts = np.searchsorted(terms, np.arange(len(idf) + 1, dtype=terms.dtype)).tolist()
+        self._idf, self._size = idf, len(damping)
 
     def telling_terms(self, ids: np.ndarray, count: int) -> np.ndarray:
         """The terms that best describe a text: rare in the corpus, and frequent in the text."""
-        terms, counts = np.unique(ids, return_counts=True)
+        terms, counts = np.unique(ids.astype(np.uint32), return_counts=True)
         weights = self._idf[terms] * counts / (counts + _K1)
-        return terms[np.argsort(-weights, kind="stable")[:count]].astype(np.int64)
+        return terms[np.argsort(-weights, kind="stable")[:count]]
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Every text's score for a query of distinct terms. Only their posting lists are read."""
-        sizes = self._starts[terms + 1] - self._starts[terms]
-        found = spread_out(self._starts[terms], sizes)
-        texts, counts = self._texts[found].astype(np.int64), self._counts[found]
-        saturated = counts * (_K1 + 1) / (counts + self._damping[texts])
-        return np.bincount(texts, np.repeat(self._idf[terms], sizes) * saturated, len(self._damping))
+        lists = [slice(self._starts[term], self._starts[term + 1]) for term in terms.tolist()]
+        texts = np.concatenate([self._texts[entries] for entries in lists])
+        weights = np.concatenate([self._weights[entries] for entries in lists])
+        return np.bincount(texts, weights, self._size)

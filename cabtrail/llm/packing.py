@@ -32,7 +32,7 @@ _PIECE_SCHEMA = (
     " score double, token_ids binary"
 )
 _SEQUENCE_BITS = 24
-_TOKENIZER_BATCH_BYTES = 8 << 20
+_TOKENIZER_BATCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)

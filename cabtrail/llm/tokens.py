@@ -1,25 +1,56 @@
-"""Token ids for batches of text, with each distinct word tokenized only once where that is exact."""
+"""Token ids for batches of text, with each distinct word tokenized once where that is exact."""
 
 import os
+import string
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cabtrail.llm.words import flat_bytes, split_words
+from cabtrail.llm.words import binary_column, flat_bytes, split_words
 
-_REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 2_000
-_SPACING_PROBE = " It's  a\ttest ,\r\n\n1 2 . ! naïve e \u0301 's ΟΔΟΣ 日本 語\x0b\x0c( end ) "
+_REMEMBERED_STRINGS = 1_000_000
+_STEMS_PER_TEXT = 100
+_PROBE = " It's  a\tTest, OK?!\r\n\n1 2 . naïve; e \N{COMBINING ACUTE ACCENT} 's ΟΔΟΣ 日本 語\x0b( a)"
+
+
+class _Memo:
+    """Remembers what a function gave for the first strings it met, which hold the common ones."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.Array]):
+        self._encode = encode
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        known = len(self._strings)
+        numbered = pa.concat_arrays([self._strings, strings]).dictionary_encode()
+        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._strings = numbered.dictionary[:_REMEMBERED_STRINGS]
+        self._ids = ids[:_REMEMBERED_STRINGS]
+        return ids.take(numbered.indices[known:])
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word's letters, and the punctuation after them. Any other word is all rest."""
+    trimmed = pc.ascii_rtrim(words, string.punctuation)
+    stems = pc.if_else(pc.utf8_is_alpha(trimmed), pc.ascii_lower(trimmed), "")
+    data, offsets = flat_bytes(words)
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += pc.binary_length(stems).to_numpy()
+    rests = binary_column(data, cuts).take(np.arange(1, len(cuts), 2))
+    return stems.cast(pa.string()), rests.cast(pa.string())
 
 
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition gives with ``add_special_tokens=False``.
 
-    If the tokenizer drops white space and merges nothing across it, a text's ids are those of its
-    words in a row. Most words have been seen before, so their ids are remembered, up to a bound.
-    Any other tokenizer is given whole texts.
+    Some tokenizers mark the ends of words, ignore case and white space, and part letters from
+    punctuation. A text's ids are then those of its words in a row, and since most words have been
+    seen before, their ids are remembered, up to a bound. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -30,37 +61,42 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.id_count = self._tokenizer.get_vocab_size()
         self.id_type = np.min_scalar_type(self.id_count - 1)
-        self._known: dict[str, bytes] = {}
-        by_word = self._encode(_SPACING_PROBE.split())
-        self._word_by_word = [b"".join(by_word)] == self._encode([_SPACING_PROBE])
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            array(self.id_type.char, encoding.ids).tobytes()
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        unknown = [words[place] for place in places]
-        fresh = self._encode(unknown)
-        for place, ids in zip(places, fresh):
-            encoded[place] = ids
-        self._known.update(zip(unknown[: _REMEMBERED_WORDS - len(self._known)], fresh))
-        return encoded
+
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self.id_count, bool)
+        for token, token_id in self._tokenizer.get_vocab().items() if suffix else ():
+            self._ends_word[token_id] = token.endswith(suffix)
+        self._stem_ids, self._rest_ids = _Memo(self._encode_stems), _Memo(self._encode_each)
+        by_word = b"".join(self._encode_words(pa.array(_PROBE.split())).to_pylist())
+        self._word_by_word = bool(suffix) and [by_word] == self._encode_each([_PROBE]).to_pylist()
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        def ids(text: str) -> bytes:
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return array(self.id_type.char, encoding.ids).tobytes()
+
+        return pa.array(map(ids, texts), pa.binary())
+
+    def _encode_stems(self, stems: list[str]) -> pa.Array:
+        """Joining stems into texts and cutting the ids at word ends halves the tokenizer's time."""
+        starts = range(0, len(stems), _STEMS_PER_TEXT)
+        texts = [" ".join(stems[start : start + _STEMS_PER_TEXT]) for start in starts]
+        ids = flat_bytes(self._encode_each(texts))[0].view(self.id_type)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(stems):
+            return self._encode_each(stems)
+        return binary_column(ids, np.append(0, ends))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        stems, rests = _stems_and_rests(words)
+        return pc.binary_join_element_wise(self._stem_ids(stems), self._rest_ids(rests), b"")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, and the offsets of the texts among them."""
         if self._word_by_word:
             words = split_words(texts)
-            vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-            encoded = pa.array(self._encode_words(vocabulary), pa.large_binary())
-            data, word_offsets = flat_bytes(encoded.take(words.ids))
+            data, word_offsets = flat_bytes(self._encode_words(words.vocabulary).take(words.ids))
             offsets = word_offsets[words.offsets]
         else:
-            data, offsets = flat_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            data, offsets = flat_bytes(self._encode_each(texts.to_pylist()))
         return data.view(self.id_type), offsets // self.id_type.itemsize
