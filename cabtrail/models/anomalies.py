@@ -1,7 +1,8 @@
 """Ranking trips by how little they look like others that covered a similar distance.
 
 The model holds the middle and the spread of a few traits per band of straight-line distance. Both
-come from quantiles, so the anomalies in the training data do not blunt it.
+come from quantiles, so the anomalies in the training data do not blunt it. It is fitted on the
+clean trips. Impossible trips have no traits to compare, and head the ranking.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import distance_km, point
-from cabtrail.operators.curation import clean_trips
+from cabtrail.operators.curation import clean_trips, distinct_faulty_trips
 from cabtrail.plans.frames import named
 from cabtrail.plans.ordered import OrderedGroups, sum_before
 from cabtrail.plans.scratch import checkpoint
@@ -33,6 +34,11 @@ TRAITS = {
     "lost_fixes": Trait("gps_fault", "ln(seconds / (stop_count - 1) + 30)"),
 }
 
+# Beyond any score that a possible trip can reach.
+IMPOSSIBLE_SCORE = 1000.0
+# The flaws of an impossible trip that point at its meter. The others point at its GPS unit.
+_METER_FLAWS = ("missing_taxi", "bad_duration")
+
 _BIN_WIDTH = 0.01
 # The distance between the first and ninth decile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.563
@@ -40,15 +46,16 @@ _MIN_SPREAD = 0.1
 
 
 def trip_traits(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each clean trip's ``fare``, distance ``band`` and one column per trait."""
+    """Each trip's ``fare``, with its distance ``band`` and traits or the ``reason`` it has none."""
     trips = clean_trips(archive, rules, longest_km="max(leg_km)")
     basics = named(
         straight_km=distance_km(point("from"), point("to")), seconds="(end_ms - start_ms) / 1000"
     )
     traits = {name: trait.formula for name, trait in TRAITS.items()}
-    return trips.select("*", *basics).select(
+    measured = trips.select("*", *basics).select(
         "ride_id", "taxi_id", "fare", *named(band="int(2 * log2(straight_km + 1))", **traits)
     )
+    return measured.unionByName(distinct_faulty_trips(archive, rules), allowMissingColumns=True)
 
 
 def fit_norms(traits: DataFrame, path: str, min_trips: int = 20) -> None:
@@ -56,7 +63,7 @@ def fit_norms(traits: DataFrame, path: str, min_trips: int = 20) -> None:
 
     The quantiles are read off histograms, which have a few thousand bins at most.
     """
-    values = traits.unpivot("band", list(TRAITS), "trait", "value")
+    values = traits.where("reason IS NULL").unpivot("band", list(TRAITS), "trait", "value")
     bins = values.withColumn("bin", F.expr(f"rint(value / {_BIN_WIDTH}D) * {_BIN_WIDTH}D"))
     histograms = bins.groupingSets(
         [["band", "trait", "bin"], ["trait", "bin"]], "band", "trait", "bin"
@@ -83,7 +90,8 @@ def rank_anomalies(traits: DataFrame, path: str, review_from: float = 5.0) -> Da
 
     The score is the length of the trip's excess over the norm, in spreads. A trip under
     ``review_from`` has no suspicion. A wild fix also makes a detour, so a GPS trait that is itself
-    worth a review takes precedence over the meter's.
+    worth a review takes precedence over the meter's. An impossible trip has ``IMPOSSIBLE_SCORE``,
+    and what makes it impossible as its trait.
     """
     # The earth has under thirty bands, which bounds both the collected and the broadcast norms.
     norms = traits.sparkSession.read.parquet(path)
@@ -99,7 +107,8 @@ def rank_anomalies(traits: DataFrame, path: str, review_from: float = 5.0) -> Da
         )
         return f"greatest(({trait} - {middle}) / {spread}, 0)"
 
-    excesses = traits.join(F.broadcast(by_band), "band", "left").select(
+    possible = traits.where("reason IS NULL")
+    excesses = possible.join(F.broadcast(by_band), "band", "left").select(
         "ride_id", "taxi_id", "fare", *named(**{trait: excess(trait) for trait in TRAITS})
     )
     gps, meter = (
@@ -116,9 +125,14 @@ def rank_anomalies(traits: DataFrame, path: str, review_from: float = 5.0) -> Da
             is_gps=gps >= F.least(meter, F.lit(review_from)),
         ),
     )
-    ordered = OrderedGroups.of(
-        checkpoint(scored.withColumn("calm", -F.col("score"))), [], ["calm", "ride_id"]
+    impossible = traits.where("reason IS NOT NULL").select(
+        "ride_id",
+        "taxi_id",
+        "fare",
+        *named(score=F.lit(IMPOSSIBLE_SCORE), trait="reason", is_gps=~F.col("reason").isin(*_METER_FLAWS)),
     )
+    queue = scored.union(impossible).withColumn("calm", -F.col("score"))
+    ordered = OrderedGroups.of(checkpoint(queue), [], ["calm", "ride_id"])
     return ordered.scan(ahead=sum_before("1")).selectExpr(
         "ride_id",
         "taxi_id",

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.checks import Checks, all_of, first_fault
 from cabtrail.functions.geo import at_airport, distance_km, is_plausible, point
-from cabtrail.functions.paths import each_stop, touches_airport
-from cabtrail.operators.fares import priced, with_path_distance
+from cabtrail.functions.paths import each_stop, path_km, touches_airport, without_nulls
+from cabtrail.operators.fares import fare_for, priced, with_path_distance
 from cabtrail.operators.segments import duration_ms, in_milliseconds, with_speed, with_start_date
 from cabtrail.plans.frames import named
 from cabtrail.rules import DEFAULT_RULES, Rules
@@ -130,6 +130,16 @@ def faulty_trips(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return _faulty(archive, _trip_checks(rules))
 
 
+def distinct_faulty_trips(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each faulty trip once, under its lowest ``ride_id``, with its ``reason`` and billed ``fare``."""
+    fare = fare_for(path_km(without_nulls(F.col("stops"))), rules)
+    # The digests pass over nulls, so they are taken of a spelling in which those show.
+    faulty = faulty_trips(archive, rules).withColumns({"fare": fare, "stops": F.to_json("stops")})
+    distinct = faulty.groupBy("reason", *named(**_IDENTITY))
+    measures = named(ride_id="min(ride_id)", fare="first(fare)")
+    return distinct.agg(*measures).select("ride_id", "taxi_id", "fare", "reason")
+
+
 def curate_tracks(feed: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write ``<path>/tracks`` by start date and ``<path>/quarantine``; returns the former."""
     write_table(faulty_tracks(feed, rules), f"{path}/quarantine")

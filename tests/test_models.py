@@ -229,3 +229,29 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, tmp_path):
     assert [row.review_rank for row in ranked] == list(range(1, len(paths) + 1))
     assert {row.ride_id: row.suspicion for row in ranked[:2]} == {1: "meter_fraud", 2: "gps_fault"}
     assert {row.suspicion for row in ranked[2:]} == {None}
+
+
+def test_impossible_trips_head_the_review_list_each_once(spark, tmp_path):
+    sound = (1, NOON, NOON + MINUTE, [TOWN, TOWN])
+    rows = [
+        sound,
+        (*sound[:3], [TOWN, (0.0, 0.0)]),
+        (*sound[:3], [TOWN, (float("nan"), TOWN[1])]),
+        (1, NOON, NOON - MINUTE, [TOWN, TOWN]),
+        (None, *sound[1:]),
+        (*sound[:3], None),
+        (*sound[:3], []),
+    ]
+    traits = anomalies.trip_traits(archive_frame(spark, rows * 2))
+    anomalies.fit_norms(traits, str(tmp_path / "norms"))
+    ranked = anomalies.rank_anomalies(traits, str(tmp_path / "norms")).orderBy("review_rank")
+    *flagged, last = map(tuple, ranked.select("ride_id", "trait", "suspicion").collect())
+    assert flagged == [
+        (2, "bad_position", "gps_fault"),
+        (3, "bad_position", "gps_fault"),
+        (4, "bad_duration", "meter_fraud"),
+        (5, "missing_taxi", "meter_fraud"),
+        (6, "too_few_stops", "gps_fault"),
+        (7, "too_few_stops", "gps_fault"),
+    ]
+    assert (last[0], last[2]) == (1, None)
