@@ -1,9 +1,9 @@
-"""Inferring roads from the fleet's tracks, and measuring trips along them.
+"""Inferring a road network from the fleet's tracks, and measuring trips along it.
 
-A straight line between two fixes cuts every corner that the taxi turned in between. Segments that
-follow a road agree on its bearing, while those that cut a corner scatter, so the bearings on which
-the segments through a small cell agree are the roads through that cell. Where a cell has several,
-they meet in a junction.
+Every plausible move is traced through fine map cells, which links each cell to the next. A straight
+line between two fixes cuts any corner that the taxi turned in between, though. Moves that follow a
+road agree on its bearing, while those that cut a corner scatter. So a link counts as a *road* if it
+lies on a bearing that is common nearby, and routes take other links only for want of a road.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,146 +18,180 @@ from cabtrail.functions.geo import (
     distance_km,
     flat_km,
     point,
+    space_km,
 )
 from cabtrail.functions.paths import each_stop
+from cabtrail.networks.routing import route_lengths
 from cabtrail.operators.fares import fare_for
 from cabtrail.plans.cell_graphs import node_cell, node_id
-from cabtrail.plans.frames import computed_once, named
-from cabtrail.plans.joins import lookup_table
+from cabtrail.plans.frames import named, prefixed
+from cabtrail.plans.joins import join_lookup
+from cabtrail.plans.scratch import stage
 from cabtrail.rules import DEFAULT_RULES, Rules
 
-# Cells are about a city block wide, and a segment votes at about that interval.
-CELLS_PER_DEGREE = 500
-_VOTE_EVERY_KM = 0.2
+# Cells are about 50 m wide, and a move is traced in steps that skip none.
+CELLS_PER_DEGREE = 2000
+_STEP_KM = 0.03
+# Bearings are compared within areas of about a kilometre, where one short move makes no road.
+_AREAS_PER_DEGREE, _MIN_ROAD_STEPS = 100, 20
 # Bearings are in degrees clockwise from north. A road runs both ways, so they stay under 180.
 _BEARING_STEP = 5
-_BEARINGS = 180 // _BEARING_STEP
-_SIDES = {"right": 1, "left": -1}
-# A shorter move shows mostly GPS noise. A longer one may have taken any route.
-_TELLING_KM = (0.08, 2.5)
-_SHARPEST_TURN = 120
+# What a kilometre costs off the roads, and against the only direction in which it was seen driven.
+_OFF_ROAD_COST, _WRONG_WAY_COST = 2.0, 1.1
+# How much a trace off the roads counts, and how strongly a node is drawn to the middle of its traces.
+_OFF_ROAD_WEIGHT, _PULL = 0.01, 0.01
 
 
 def _node(position: Point) -> Column:
     return node_id(*cell(position, per_degree=CELLS_PER_DEGREE))
 
 
-def _heading(a: Point, b: Point) -> Column:
-    north, east = flat_km(b, a)
-    return F.degrees(F.atan2(east, north))
-
-
-def infer_roads(tracks: DataFrame, min_segments: int = 2, min_share: float = 0.1) -> DataFrame:
-    """One row per cell and ``bearing`` of a road, with the clean ``segments`` that support it.
-
-    A road needs a share of its cell's segments, so noise does not turn into roads as data grows.
-    """
-    moving = tracks.where(~F.col("speeding") & F.col("distance_km").between(*_TELLING_KM))
-    steps = F.rint(_heading(point("start"), point("end")) / _BEARING_STEP).cast("int")
-    votes = (
-        moving.withColumn("bearing", F.pmod(steps * _BEARING_STEP, F.lit(180)))
-        .withColumn("marks", F.ceil(F.col("distance_km") / _VOTE_EVERY_KM))
-        .withColumn("mark", F.expr("explode(sequence(0, marks))"))
-        .withColumn("node", _node(between(point("start"), point("end"), F.expr("mark / marks"))))
-        .groupBy("node", "bearing")
-        .agg(*named(segments="count(*)"))
+def _traces(tracks: DataFrame, min_share: float) -> DataFrame:
+    """The steps of all moves, counted by the cells they leave and enter and by their bearing."""
+    start, end = point("start"), point("end")
+    north, east = flat_km(end, start)
+    bearing = F.pmod(F.rint(F.degrees(F.atan2(east, north)) / _BEARING_STEP) * _BEARING_STEP, 180)
+    here = between(start, end, F.expr("step / steps"))
+    ahead = between(start, end, F.expr("least(step + 1, steps) / steps"))
+    traces = (
+        tracks.where("NOT speeding AND distance_km > 0")
+        .select("*", *named(bearing=bearing.cast("int"), steps=f"ceil(distance_km / {_STEP_KM}D)"))
+        .withColumn("step", F.expr("explode(sequence(0, steps))"))
+        .groupBy(*named(source=_node(here), target=_node(ahead)), "bearing")
+        .agg(*named(moves="count(*)", lat=F.avg(here.lat), lon=F.avg(here.lon)))
+        .select("*", *cell(point(), "area", _AREAS_PER_DEGREE))
     )
-    share = F.col("segments") / F.sum("segments").over(Window.partitionBy("node"))
-    roads = votes.withColumn("share", share).where(
-        f"segments >= {min_segments} AND share >= {min_share}"
+    area, way = (Window.partitionBy("area_y", "area_x", *more) for more in ([], ["bearing"]))
+    enough = F.greatest(min_share * F.sum("moves").over(area), F.lit(_MIN_ROAD_STEPS))
+    counted = traces.withColumn("enough", enough)
+    return counted.withColumn("is_road", F.sum("moves").over(way) >= F.col("enough"))
+
+
+def _positions(traces: DataFrame) -> DataFrame:
+    """Place each cell's node closest to the lines of its traces, which in a junction is the crossing."""
+    weight = F.col("moves") * F.when(F.col("is_road"), 1.0).otherwise(_OFF_ROAD_WEIGHT)
+    y, x = F.col("lat") * FLAT_KM_PER_LAT, F.col("lon") * FLAT_KM_PER_LON
+    across_y, across_x = F.sin(F.radians("bearing")), -F.cos(F.radians("bearing"))
+    offset = across_y * y + across_x * x
+    terms = {
+        "yy": across_y * across_y + _PULL,
+        "xy": across_y * across_x,
+        "xx": across_x * across_x + _PULL,
+        "to_y": across_y * offset + _PULL * y,
+        "to_x": across_x * offset + _PULL * x,
+    }
+    sums = (F.sum(weight * term).alias(name) for name, term in terms.items())
+    return traces.groupBy(*named(node="source")).agg(*sums).select(
+        "node",
+        *named(
+            lat=f"round((xx * to_y - xy * to_x) / (yy * xx - xy * xy) / {FLAT_KM_PER_LAT}D, 6)",
+            lon=f"round((yy * to_x - xy * to_y) / (yy * xx - xy * xy) / {FLAT_KM_PER_LON}D, 6)",
+        ),
     )
-    return roads.select(*node_cell("node"), "bearing", "segments")
-
 
-def _compass(roads: DataFrame) -> DataFrame:
-    """Per cell and turning side, how many bearing steps lie between each bearing and a road."""
-    cells = roads.groupBy(node_id("cell_y", "cell_x").alias("node")).agg(
-        *named(ways=f"collect_list(bearing DIV {_BEARING_STEP})")
-    )
-    sides = {
-        name: f"""transform(sequence(0, {_BEARINGS - 1}), way ->
-            tinyint(array_min(transform(ways, road -> pmod(road * {sign} - way, {_BEARINGS})))))"""
-        for name, sign in _SIDES.items()
-    }
-    return lookup_table(cells.select("node", F.struct(*named(**sides)).alias("roads")))
 
+def infer_roads(tracks: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """The directed links from a ``source`` to a ``target`` cell that clean tracks have driven.
 
-def _with_roads(legs: DataFrame, compass: DataFrame, position: Point, name: str) -> DataFrame:
-    placed = legs.withColumn("node", _node(position))
-    return placed.join(compass.toDF("node", name), "node", "left").drop("node")
+    Each has the positions of both nodes, its ``km``, its ``moves`` and whether it ``is_road``. A road's
+    bearing needs ``min_share`` of the driving nearby, so noise does not turn into roads as data grows.
+    """
+    traces = stage(_traces(tracks, min_share))
+    nodes = stage(_positions(traces))
+    links = traces.where("source != target").groupBy("source", "target")
+    links = links.agg(*named(moves="sum(moves)", is_road="bool_or(is_road)"))
+    for end in ("source", "target"):
+        links = links.join(nodes.toDF(end, f"{end}_lat", f"{end}_lon"), end)
+    return links.withColumn("km", distance_km(point("source"), point("target")))
 
 
-def _turn_onto(roads: str, heading: Column, side: str) -> Column:
-    """The least angle by which to turn to one side to follow a road; null if there is none."""
-    mirrored = heading * _SIDES[side]
-    way = F.ceil(mirrored / _BEARING_STEP).cast("int")
-    further = F.get(f"{roads}.{side}", F.pmod(way, F.lit(_BEARINGS)))
-    return (way + further) * _BEARING_STEP - mirrored
+def _on_ground(position: Point, prefix: str, rules: Rules) -> list[Column]:
+    north, east, _ = space_km(position, rules)
+    return [north.alias(f"{prefix}north"), east.alias(f"{prefix}east")]
 
 
-def _follows(roads: str, heading: Column) -> Column:
-    return F.least(*(_turn_onto(roads, heading, side) for side in _SIDES)) <= _BEARING_STEP
+def _surroundings(roads: DataFrame) -> DataFrame:
+    """Each ``node`` with its position, once for its own ``cell`` and for each of the eight around."""
+    ends = "source, source_lat, source_lon, target, target_lat, target_lon"
+    nodes = roads.selectExpr(f"stack(2, {ends}) AS (node, lat, lon)").distinct()
+    around = nodes.select("*", *node_cell("node"))
+    for step in ("dy", "dx"):
+        around = around.withColumn(step, F.expr("explode(array(-1, 0, 1))"))
+    beside = named(cell=node_id("cell_y + dy", "cell_x + dx"), apart="dy * dy + dx * dx")
+    return around.select(*nodes.columns, *beside)
 
 
-def _with_corner(legs: DataFrame, compass: DataFrame, side: str) -> DataFrame:
-    """Add ``<side>_km``, the length of the route that sets out to that side and turns once."""
-    heading, km, stop = F.col("heading"), F.col("km"), F.col("stop")
-    # The leg and the two roads form a triangle with these angles at its stops.
-    other_side = next(name for name in _SIDES if name != side)
-    out, back = F.col("out"), F.col("back")
-    angled = legs.withColumn("out", _turn_onto("leaving", heading, side))
-    angled = angled.withColumn("back", _turn_onto("arriving", heading, other_side))
+def _drivable(roads: DataFrame, surroundings: DataFrame, rules: Rules) -> DataFrame:
+    """The links that a route may take, each at the lowest ``cost`` for which it can be had.
 
-    is_corner = (out + back).between(_BEARING_STEP, _SHARPEST_TURN) & km.between(*_TELLING_KM)
-    scale = F.when(is_corner, km / F.sin(F.radians(out + back)))
-    route = angled.withColumns(
-        {
-            "first_km": scale * F.sin(F.radians(back)),
-            "second_km": scale * F.sin(F.radians(out)),
-            "first_way": heading + out * _SIDES[side],
-            "second_way": heading - back * _SIDES[side],
-        }
+    Besides the driven links and their reverses, nodes in touching cells are linked off the roads,
+    because GPS noise spreads one street over neighbouring cells.
+    """
+    ends = [f"{end}{part}" for end in ("source", "target") for part in ("", "_lat", "_lon")]
+    driven = roads.select(*ends, *named(rate=f"if(is_road, 1, {_OFF_ROAD_COST}D)"))
+    reverse = driven.select(*ends[3:], *ends[:3], F.col("rate") * _WRONG_WAY_COST)
+    nodes = surroundings.where("apart = 0").select("node", "lat", "lon").toDF(*ends[:3])
+    touching = nodes.join(surroundings.where("apart > 0"), F.expr("source = cell")).select(
+        *ends[:3], "node", "lat", "lon", F.lit(_OFF_ROAD_COST)
     )
-    first_km, first_way = F.col("first_km"), F.col("first_way")
-    junction = Point(
-        stop.lat + first_km * F.cos(F.radians(first_way)) / FLAT_KM_PER_LAT,
-        stop.lon + first_km * F.sin(F.radians(first_way)) / FLAT_KM_PER_LON,
+    km = distance_km(point("source"), point("target"))
+    return (
+        driven.union(reverse)
+        .union(touching)
+        .groupBy(*ends)
+        .agg(*named(rate="min(rate)"))
+        .select(
+            "source",
+            "target",
+            *named(km=km, cost=km * F.col("rate")),
+            *_on_ground(point("source"), "", rules),
+            *_on_ground(point("target"), "target_", rules),
+        )
     )
-    roads_meet = _follows("junction", first_way) & _follows("junction", F.col("second_way"))
-    route_km = F.when(roads_meet, F.expr("first_km + second_km")).alias(f"{side}_km")
-    checked = _with_roads(route, compass, junction, "junction").select(*legs.columns, route_km)
-    # Fused with the other side's, this step would be too large a method for the JVM to compile.
-    return computed_once(checked)
 
 
 def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each clean trip's length and fare along ``roads``, beside those of its straight legs.
 
-    A leg is matched if one road carries it from stop to stop, or if a road from its first stop
-    meets a road to its second in a known junction. Other legs keep their straight length.
+    Each distinct pair of cells in which legs start and end is routed once, with any number of turns.
+    A leg is *matched* if there is a route, and then grows by what the route adds to the straight line
+    between its own ends. Other legs keep their straight length.
     """
-    compass, stop, following = _compass(roads), F.col("stop"), F.col("next")
-    legs = (
+    stop, following, cells = F.col("stop"), F.col("next"), ["from_cell", "to_cell"]
+    legs = stage(
         trips.select("ride_id", each_stop(F.col("stops")))
         .where(following.isNotNull())
-        .select("*", *named(heading=_heading(stop, following), km=distance_km(stop, following)))
-        .transform(_with_roads, compass, stop, "leaving")
-        .transform(_with_roads, compass, following, "arriving")
-        .transform(_with_corner, compass, "right")
-        .transform(_with_corner, compass, "left")
+        .select(
+            "ride_id",
+            *named(from_cell=_node(stop), to_cell=_node(following), km=distance_km(stop, following)),
+        )
     )
-    on_one_road = _follows("leaving", F.col("heading")) & _follows("arriving", F.col("heading"))
+    surroundings = stage(_surroundings(roads))
+    nearest = surroundings.groupBy("cell").agg(*named(nearest="min(struct(apart, node, lat, lon))"))
+    entrances = nearest.select("cell", "nearest.node", "nearest.lat", "nearest.lon")
+    ends = stage(
+        legs.select(*cells)
+        .distinct()
+        .join(prefixed(entrances, "from"), "from_cell")
+        .join(prefixed(entrances, "to"), "to_cell")
+        .withColumnsRenamed({"from_node": "origin", "to_node": "goal"})
+    )
+    places = _on_ground(point("from"), "", rules) + _on_ground(point("to"), "goal_", rules)
+    routes = route_lengths(
+        stage(ends.select("origin", "goal", *places).distinct()),
+        stage(_drivable(roads, surroundings, rules)),
+    )
+    extra_km = F.greatest(F.col("km") - distance_km(point("from"), point("to")), F.lit(0.0))
+    extras = ends.join(routes, ["origin", "goal"]).select(*cells, extra_km.alias("extra_km"))
     totals = (
-        legs.withColumn(
-            "route_km", F.least(F.when(on_one_road, F.col("km")), "right_km", "left_km")
-        )
+        join_lookup(legs, extras, cells, ["ride_id"])
         .groupBy("ride_id")
         .agg(
             *named(
                 legs="int(count(*))",
-                matched_legs="int(count(route_km))",
+                matched_legs="int(count(extra_km))",
                 straight_km="sum(km)",
-                road_km="sum(coalesce(route_km, km))",
+                road_km="sum(km + nvl(extra_km, 0))",
             )
         )
     )

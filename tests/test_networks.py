@@ -16,7 +16,7 @@ from cabtrail.networks.zones import pickup_zones
 from cabtrail.operators.curation import clean_tracks
 from tests.brute_force import cell
 from tests.compare import assert_rows
-from tests.rows import AIRPORT, NOON, TOWN, feed_frame, moved, segment, trips_frame
+from tests.rows import AIRPORT, MINUTE, NOON, TOWN, feed_frame, moved, segment, trips_frame
 
 
 def trips_along(spark, paths):
@@ -116,6 +116,24 @@ def test_legs_follow_the_streets_of_a_tilted_grid(spark):
     assert [row.matched_legs > 0 for row in measured] == [True, True, False]
 
 
+def test_legs_take_any_turns_and_curves_but_no_road_that_is_not_there(spark):
+    def at(north, east):
+        return moved(TOWN, north, east)
+
+    hairpin = [at(0, 0), at(1, 0), at(1, 0.4), at(0, 0.4)]
+    radius, angles = 5 / np.pi, np.linspace(0, np.pi, 40)
+    curve = [at(5 + radius * np.sin(angle), radius * np.cos(angle)) for angle in angles]
+    highway, lone_road = [at(-3, 0), at(-3, 3), at(-6, 3)], [at(20, 0), at(20.5, 0)]
+    moves = [move for road in (hairpin, curve, highway, lone_road) for move in pairwise(road)]
+    rows = [segment("EE", 0, taxi, a, b, 3 * MINUTE) for taxi, (a, b) in enumerate(moves * 3)]
+    roads = infer_roads(clean_tracks(feed_frame(spark, rows)))
+
+    legs = [[road[0], road[-1]] for road in (hairpin, curve, highway)] + [[hairpin[0], lone_road[0]]]
+    measured = sorted(road_distances(trips_along(spark, legs), roads).collect())
+    assert [row.road_km for row in measured] == pytest.approx([2.4, 5, 6, 20], abs=0.05)
+    assert [row.matched_legs for row in measured] == [1, 1, 1, 0]
+
+
 def test_roads_recover_the_distance_lost_with_held_out_fixes(spark, data_dir):
     trips = datasets.trips_with_stops(spark, data_dir).where(
         "stop_count BETWEEN 5 AND 40 AND distance_km < 8"
