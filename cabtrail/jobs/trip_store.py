@@ -3,39 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtrail.functions.clock import DAY_MS
+from cabtrail.operators.continuation import (
+    BEFORE_ALL_MS,
+    TAXI_STATE,
+    continued_attempts,
+    states_after,
+)
 from cabtrail.operators.segments import TIMELINE_ORDER, from_feed, keep_valid
-from cabtrail.operators.trips import reconstruct_trips
 from cabtrail.plans.frames import named
-from cabtrail.plans.joins import lookup_table
-from cabtrail.plans.scratch import checkpoint
+from cabtrail.plans.joins import join_lookup
+from cabtrail.plans.scratch import checkpoint, stage
 from cabtrail.rules import DEFAULT_RULES, Rules
-from cabtrail.schemas import SEGMENTS, TRIP_COLUMNS, TRIPS
+from cabtrail.schemas import SEGMENT_COLUMNS, SEGMENTS, TRIPS
 from cabtrail.sources.commits import AppendTable, KeyedTable
 
 _KEYS = ["taxi_id", "trip_id"]
-# A stored trip remembers its drop-off, which is its place in the taxi's timeline.
-_STORED_TRIPS = (
-    f"{TRIPS}, closed_by struct<start_ms:bigint,end_ms:bigint,start_occupied:boolean,"
-    "end_occupied:boolean,start_lat:double,start_lon:double,end_lat:double,end_lon:double>"
+_TAXI_BUCKETS = 4
+_BUCKET = f"pmod(xxhash64(taxi_id), {_TAXI_BUCKETS})"
+# A mark is a finished trip's drop-off and number. No trip is open there, so a rebuild can start at it.
+_TAXIS = (
+    f"{TAXI_STATE}, last_ms bigint, marks array<struct<closed_by:struct<start_ms:bigint,"
+    "end_ms:bigint,start_occupied:boolean,end_occupied:boolean,start_lat:double,start_lon:double,"
+    "end_lat:double,end_lon:double>,trip_id:int>>"
 )
+_RECENT_MARKS, _MAX_MARKS = 8, 48
 
 
 class TripStore:
     """Keeps ``<path>/trips`` equal to a reconstruction over everything in ``<path>/segments``.
 
-    No trip is open right after a drop-off, so nothing before it can change what follows but for the
-    trip count. A delivery therefore rebuilds each of its taxis only from the last trip that closed
-    before the delivery's earliest segment. Older segments are scanned, but not sorted again.
+    ``<path>/taxis`` holds each taxi's open trip and trip count, so a taxi whose new segments follow
+    its old ones goes on without any history being read. A taxi with a late segment is rebuilt from
+    the last of its marks before that segment. Segments are partitioned by day and taxi bucket, and
+    only the partitions from such a mark on are read. Stored trips are never read to merge.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         self._rules = rules
-        self._segments = AppendTable(spark, f"{path}/segments", SEGMENTS)
-        self._trips = KeyedTable(spark, f"{path}/trips", _STORED_TRIPS, _KEYS)
+        self._segments = AppendTable(
+            spark, f"{path}/segments", f"{SEGMENTS}, day bigint, bucket int", ["day", "bucket"]
+        )
+        self._trips = KeyedTable(spark, f"{path}/trips", TRIPS, _KEYS, grows=True)
+        self._taxis = KeyedTable(spark, f"{path}/taxis", _TAXIS, ["taxi_id"])
 
     def trips(self) -> DataFrame:
         """The finished trips of all applied deliveries."""
-        return self._trips.read().select(*TRIP_COLUMNS)
+        return self._trips.read()
 
     def applied(self) -> list[str]:
         """The names of the deliveries that the trips reflect, oldest first."""
@@ -43,33 +57,83 @@ class TripStore:
 
     def apply(self, delivery: str, feed: DataFrame) -> bool:
         """Merge a typed segment table under a name, unless that name was applied before."""
-        applied = self.applied()
-        if delivery in applied:
+        latest = self._trips.last_label()
+        if latest != self._taxis.last_label():
+            # A stop fell between that delivery's two commits.
+            self._merge(latest)
+        if self._trips.has(delivery):
             return False
-        self._segments.append(delivery, keep_valid(from_feed(feed), self._rules))
-
-        stored = self._trips.read()
-        anchors = lookup_table(_last_safe_trips(stored, self._segments.read([delivery])))
-        history = self._segments.read([*applied, delivery]).join(anchors, "taxi_id")
-        after_anchor = f"anchor IS NULL OR struct({', '.join(TIMELINE_ORDER)}) > anchor"
-        tails = checkpoint(history.where(after_anchor).drop("anchor", "safe_id"))
-        rebuilt = (
-            reconstruct_trips(tails, "distance_km", "closed_by", rules=self._rules)
-            .join(anchors, "taxi_id")
-            .withColumn("trip_id", F.expr("trip_id + safe_id"))
+        valid = keep_valid(from_feed(feed), self._rules)
+        partitions = named(day=f"floor(start_ms / {DAY_MS})", bucket=_BUCKET)
+        self._segments.append(delivery, valid.select(*SEGMENT_COLUMNS, *partitions))
+        self._merge(delivery)
+        return True
+
+    def _merge(self, delivery: str) -> None:
+        delivered = self._segments.read([delivery]).select(*SEGMENT_COLUMNS)
+        starts = stage(_starting_points(delivered, self._taxis.read()))
+        segments = self._with_history(delivered, starts.where("is_late"))
+        attempts = stage(continued_attempts(segments, starts, "closed_by", rules=self._rules))
+        outdated = starts.where("used_ids < stored_ids").selectExpr(
+            "taxi_id", "explode(sequence(used_ids + 1, stored_ids)) AS trip_id"
         )
-        outdated = stored.join(anchors, "taxi_id").where("trip_id > safe_id").select(*_KEYS)
-        changes = rebuilt.join(outdated, _KEYS, "full")
-        return self._trips.commit(delivery, changes, deleted=F.isnull("num_stops"))
+        changes = attempts.where("finished").join(outdated, _KEYS, "full")
+        self._trips.commit(delivery, changes, deleted=F.isnull("num_stops"))
+        self._taxis.commit(delivery, _taxis_after(attempts, starts))
 
+    def _with_history(self, delivered: DataFrame, late: DataFrame) -> DataFrame:
+        """Add the stored segments that follow the starting points of the ``late`` taxis."""
+        first_day = f"floor(min(nvl(since.start_ms, {BEFORE_ALL_MS})) / {DAY_MS})"
+        reach = late.groupBy(F.expr(_BUCKET)).agg(F.expr(first_day)).collect()
+        if not reach:
+            return delivered
+        reached = " OR ".join(f"(bucket = {bucket} AND day >= {day})" for bucket, day in reach)
+        stored = self._segments.read(self._taxis.labels()).where(reached)
+        own = join_lookup(stored, late.select("taxi_id", "since"), ["taxi_id"], ["start_ms"], "inner")
+        tails = own.where(f"since IS NULL OR struct({', '.join(TIMELINE_ORDER)}) > since")
+        return checkpoint(delivered.union(tails.select(*SEGMENT_COLUMNS)))
 
-def _last_safe_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per delivered taxi, the number (or 0) and drop-off of the last trip that cannot change."""
-    touched = delivered.groupBy("taxi_id").agg(*named(earliest_ms="min(start_ms)"))
-    safe = (
-        stored.join(lookup_table(touched), "taxi_id")
-        .where("closed_by.start_ms < earliest_ms")
+
+def _starting_points(delivered: DataFrame, taxis: DataFrame) -> DataFrame:
+    """Per delivered taxi, the latest known state that the delivery cannot change."""
+    spans = delivered.groupBy("taxi_id").agg(*named(from_ms="min(start_ms)", to_ms="max(start_ms)"))
+    known = spans.join(taxis, "taxi_id", "left").withColumns(
+        {
+            "is_late": F.expr("nvl(from_ms <= last_ms, false)"),
+            "marks": F.expr("filter(marks, mark -> mark.closed_by.start_ms < from_ms)"),
+        }
+    )
+    return known.withColumn("mark", F.expr("try_element_at(marks, -1)")).select(
+        "taxi_id",
+        "is_late",
+        "marks",
+        *named(
+            since="mark.closed_by",
+            used_ids="nvl(if(is_late, mark.trip_id, used_ids), 0)",
+            open="if(is_late, NULL, open)",
+            stored_ids="nvl(used_ids, 0)",
+            last_ms="greatest(last_ms, to_ms)",
+        ),
+    )
+
+
+def _taxis_after(attempts: DataFrame, starts: DataFrame) -> DataFrame:
+    """The delivered taxis' new rows. Each keeps marks for its latest trips and its latest days."""
+    fresh = attempts.where("finished").selectExpr("taxi_id", "struct(closed_by, trip_id) AS mark")
+    day = f"floor(mark.closed_by.start_ms / {DAY_MS})"
+    marks = (
+        fresh.union(starts.selectExpr("taxi_id", "explode(marks)"))
+        .selectExpr("*", f"stack(2, {day}, NULL, NULL, mark.trip_id % {_RECENT_MARKS}) AS (day, turn)")
+        .groupBy("taxi_id", "day", "turn")
+        .agg(*named(mark="max(mark)"))
         .groupBy("taxi_id")
-        .agg(*named(safe_id="max(trip_id)", anchor="max(closed_by)"))
+        .agg(*named(marks=f"reverse(slice(sort_array(collect_set(mark), false), 1, {_MAX_MARKS}))"))
+    )
+    after = states_after(attempts).toDF("taxi_id", "now_used", "now_open")
+    joined = starts.drop("marks").join(after, "taxi_id", "left").join(marks, "taxi_id", "left")
+    return joined.withColumns(
+        {
+            "used_ids": F.expr("nvl(now_used, used_ids)"),
+            "open": F.expr("if(now_used IS NULL, open, now_open)"),
+        }
     )
-    return touched.select("taxi_id").join(safe, "taxi_id", "left").fillna({"safe_id": 0})

@@ -6,6 +6,7 @@ changes nothing. Each table expects one writer at a time.
 """
 
 import re
+from bisect import bisect
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,46 +24,55 @@ def _checked(label: object) -> str:
     return str(label)
 
 
-def _read(folder: Folder, children: Sequence[str], schema: str) -> DataFrame:
+def _read(folder: Folder, children: Sequence[str], schema: str, **options: str) -> DataFrame:
     if not children:
         return small_table(folder.spark, [], schema)
-    return folder.spark.read.schema(schema).parquet(*(f"{folder.path}/{name}" for name in children))
+    reader = folder.spark.read.schema(schema).options(**options)
+    return reader.parquet(*(f"{folder.path}/{name}" for name in children))
 
 
 class AppendTable:
     """A table that only grows. Its folder can also be read as plain partitioned Parquet."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitions: Sequence[str] = ()):
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._partitions = partitions
 
     def append(self, label: object, rows: DataFrame) -> bool:
         """Store ``rows`` unless the label is already stored, and say whether they were."""
         target = self._folder / f"commit={_checked(label)}"
-        return target.write_once(rows.select(*column_names(self._schema)).write.parquet)
+        rows = rows.select(*column_names(self._schema))
+        rows = rows.hint("rebalance", *self._partitions) if self._partitions else rows
+        return target.write_once(rows.write.partitionBy(*self._partitions).parquet)
 
     def read(self, labels: Sequence[object] | None = None) -> DataFrame:
         """The rows of the given commits, or of all."""
         if labels is None:
-            return _read(self._folder, self._folder.complete_children(), self._schema)
-        return _read(self._folder, [f"commit={label}" for label in labels], self._schema)
+            commits = self._folder.complete_children()
+        else:
+            commits = [f"commit={label}" for label in labels]
+        return _read(self._folder, commits, self._schema, basePath=self._folder.path).drop("commit")
 
 
 class _Commit(NamedTuple):
+    generation: int
     version: int
     kind: str
     label: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.label}"
+        return f"{self.generation}/{self.version:010d}-{self.kind}-{self.label}"
 
 
 class KeyedTable:
     """A table that takes inserts, updates and deletes by key.
 
-    A commit stores only the changed rows and leaves all earlier files untouched. Every so often it
-    also stores a full snapshot, which bounds what a reader has to merge.
+    A commit stores only the changed rows and leaves all earlier files untouched. Every
+    ``snapshot_every`` commits a new *generation* begins, in a folder of its own and with a full
+    snapshot, which bounds what is listed and merged. A table that ``grows`` with every commit takes a
+    snapshot only when its generations have doubled, so that each row is rewritten about once.
     """
 
     def __init__(
@@ -72,24 +82,55 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        grows: bool = False,
     ):
         self._folder = Folder(spark, path)
         self._schema = schema
         self._columns = column_names(schema)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
-
-    def _commits(self) -> list[_Commit]:
-        names = (name.split("-", 2) for name in self._folder.complete_children())
-        return [_Commit(int(version), kind, label) for version, kind, label in names]
+        self._grows = grows
+
+    def _generation(self, number: int) -> list[_Commit]:
+        names = (name.split("-", 2) for name in (self._folder / str(number)).complete_children())
+        return [_Commit(number, int(version), kind, label) for version, kind, label in names]
+
+    def _newest(self) -> list[_Commit]:
+        """The commits of the last generation, found by bisection instead of by listing them all."""
+        beyond = 1
+        while self._generation(beyond):
+            beyond *= 2
+        count = bisect(range(beyond), False, beyond // 2 + 1, key=lambda n: not self._generation(n))
+        return self._generation(count - 1)
+
+    def _commits(self, since_snapshot: bool) -> list[_Commit]:
+        commits = self._newest()
+        while commits and commits[0].generation:
+            if since_snapshot and commits[0].kind == "snapshot":
+                break
+            commits = self._generation(commits[0].generation - 1) + commits
+        return commits
+
+    def _receipt(self, label: str) -> Folder:
+        return self._folder / f"_labels/label={label}"
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
-        return [commit.label for commit in self._commits()]
+        return [commit.label for commit in self._commits(since_snapshot=False)]
+
+    def last_label(self) -> str | None:
+        """The label of the latest commit, if there is one."""
+        return next((commit.label for commit in reversed(self._newest())), None)
+
+    def has(self, label: object) -> bool:
+        """Whether the label was ever committed."""
+        label = _checked(label)
+        recent = any(commit.label == label for commit in self._newest())
+        return recent or self._receipt(label).exists()
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change the returned DataFrame."""
-        return self._merged(self._commits())
+        return self._merged(self._commits(since_snapshot=True))
 
     def commit(self, label: object, rows: DataFrame, deleted: Column | None = None) -> bool:
         """Upsert ``rows``, one per key, deleting instead those for which ``deleted`` holds.
@@ -97,13 +138,17 @@ class KeyedTable:
         ``rows`` is read once. If the label was committed before, nothing happens and the result is
         false.
         """
-        label, earlier = _checked(label), self._commits()
-        if any(commit.label == label for commit in earlier):
+        if self.has(label):
             return False
-        version = len(earlier) + 1
-        commit = _Commit(
-            version, "changes" if version % self._snapshot_every else "snapshot", label
-        )
+        recent = self._newest()
+        version = recent[-1].version + 1 if recent else 0
+        generation, place = divmod(version, self._snapshot_every)
+        opens = generation > 0 and place == 0
+        snapshots = opens and (not self._grows or generation.bit_count() == 1)
+        commit = _Commit(generation, version, "snapshot" if snapshots else "changes", str(label))
+        # The generation that closes is not listed again, so each of its labels leaves a receipt.
+        for closed in recent if opens else ():
+            self._receipt(closed.label).write_note({"version": closed.version})
         changes = rows.select(
             *self._columns,
             F.lit(version).alias("_version"),
@@ -112,7 +157,8 @@ class KeyedTable:
 
         def write(path: str) -> None:
             changes.write.parquet(f"{path}/changes")
-            if commit.kind == "snapshot":
+            if snapshots:
+                earlier = self._commits(since_snapshot=True)
                 self._merged(earlier, f"{commit.name}/changes").write.parquet(f"{path}/snapshot")
 
         return (self._folder / commit.name).write_once(write)

@@ -184,8 +184,9 @@ def test_the_command_line_runs_the_table_and_streaming_jobs(spark, source, tmp_p
     assert spark.read.parquet(f"{ingested}/segments").count() == 21
 
 
-def test_a_keyed_table_merges_changes_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], snapshot_every=2)
+@pytest.mark.parametrize("snapshot_every, grows", [(2, False), (1, True)])
+def test_a_keyed_table_merges_changes_across_snapshots(spark, tmp_path, snapshot_every, grows):
+    table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], snapshot_every, grows)
     expected = {}
     for label, changes in enumerate([{1: 1, 2: 2}, {2: None, 3: 3}, {1: None, 2: 20}, {}, {3: 30}]):
         rows = small_table(spark, list(changes.items()), "k int, v int")
@@ -193,6 +194,21 @@ def test_a_keyed_table_merges_changes_across_snapshots(spark, tmp_path):
         assert not table.commit(0, rows.withColumn("v", F.lit(-1)))
         expected |= changes
         assert_rows(table.read(), [row for row in expected.items() if row[1] is not None])
+    assert table.labels() == list("01234")
+
+
+def test_a_commit_lists_only_a_few_of_many_generations(spark, tmp_path, monkeypatch):
+    for version in range(1001):
+        commit = tmp_path / str(version // 2) / f"{version:010d}-changes-{version}"
+        commit.mkdir(parents=True)
+        (commit / "_SUCCESS").touch()
+    listed, children = set(), Folder.complete_children
+    monkeypatch.setattr(
+        Folder, "complete_children", lambda folder: listed.add(folder.path) or children(folder)
+    )
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=2)
+    assert table.commit("new", spark.range(1)) and table.last_label() == "new"
+    assert len(listed) < 20
 
 
 def test_unfinished_commits_are_invisible_and_labels_cannot_leave_the_table(spark, tmp_path):
@@ -229,6 +245,43 @@ def test_stored_trips_equal_a_full_rebuild_after_every_delivery(spark, tmp_path)
     assert files_in(tmp_path) == stored
 
 
+def test_a_delivery_reads_only_the_history_that_its_late_rows_reach(spark, tmp_path):
+    def day(number, kinds):
+        return [segment(kind, number * DAY // MINUTE + at) for at, kind in kinds.items()]
+
+    def spoil(pattern):
+        # Whatever reads one of these deliberately damaged files fails.
+        spoiled = {path: path.read_bytes() for path in tmp_path.glob(f"{pattern}/**/*.parquet")}
+        for path, content in spoiled.items():
+            path.write_bytes(bytes(len(content)))
+        assert spoiled
+        return spoiled
+
+    def apply_without(patterns, name, rows):
+        spoiled = [entry for pattern in patterns for entry in spoil(pattern).items()]
+        store.apply(name, feed_frame(spark, rows))
+        for path, content in spoiled:
+            path.write_bytes(content)
+
+    store = TripStore(spark, str(tmp_path))
+    first = [row for number in range(3) for row in day(number, {0: "EM", 5: "ME", 9: "EM"})]
+    in_order, late = day(3, {0: "MM", 1: "ME"}), day(2, {2: "MM"})
+    store.apply("first", feed_frame(spark, first))
+    apply_without(["segments", "trips"], "in-order", in_order)
+    assert_rows(store.trips(), brute_force.trip_summaries(first + in_order))
+    apply_without([f"segments/*/day={NOON // DAY}", "trips"], "late", late)
+    assert_rows(store.trips(), brute_force.trip_summaries(first + in_order + late))
+
+
+def test_a_stop_between_a_deliverys_commits_is_made_good(spark, tmp_path):
+    rows = [segment(kind, at) for at, kind in enumerate(["EM", "ME", "EM", "MM", "ME"])]
+    store = TripStore(spark, str(tmp_path))
+    store.apply("first", feed_frame(spark, rows[:3]))
+    next(tmp_path.glob("taxis/*/*-first/_SUCCESS")).unlink()
+    store.apply("second", feed_frame(spark, rows[3:]))
+    assert_rows(store.trips(), brute_force.trip_summaries(rows))
+
+
 def test_a_late_segment_deletes_one_trip_and_touches_no_other(spark, tmp_path, monkeypatch):
     store = TripStore(spark, str(tmp_path))
     kinds = {0: "EM", 1: "ME", 10: "EM", 12: "ME"}
@@ -244,7 +297,7 @@ def test_a_late_segment_deletes_one_trip_and_touches_no_other(spark, tmp_path, m
 
     store.apply("late", speeding)
     assert_rows(store.trips().select("taxi_id", "trip_id"), [(1, 1), (2, 1), (2, 2)])
-    changes = spark.read.parquet(str(next(tmp_path.glob("trips/*-late/changes"))))
+    changes = spark.read.parquet(str(next(tmp_path.glob("trips/*/*-late/changes"))))
     assert_rows(changes.select("taxi_id", "trip_id"), [(1, 2)])
 
 
