@@ -1,16 +1,14 @@
 """Getting segments into tables: from landed text, and from a feed that resends rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabtrail.operators.segments import from_feed, is_on_time, is_valid, keep_valid, with_start_date
+from cabtrail.operators.segments import is_valid, keep_valid, with_start_date
 from cabtrail.plans.frames import named
-from cabtrail.schemas import LATE_SEGMENTS, SEGMENT_COLUMNS, SEGMENTS
-from cabtrail.sources.commits import AppendTable
+from cabtrail.schemas import SEGMENT_COLUMNS, SEGMENTS
 from cabtrail.sources.segment_text import has_all_fields, parse_segments, split_fields
-from cabtrail.streaming.feeds import on_time_events
-from cabtrail.streaming.job import StreamingJob
+from cabtrail.streaming.job import StreamingJob, WatermarkedJob
 
 
 class SegmentIngest(StreamingJob):
@@ -32,35 +30,22 @@ class SegmentIngest(StreamingJob):
         return self._appended("quarantine", "line string")
 
 
-class SegmentDeduplication(StreamingJob):
+class SegmentDeduplication(WatermarkedJob):
     """Appends each valid, on-time segment of the feed once, in the batch that first brings it.
 
     A segment is forgotten once a copy could no longer be on time. This is an aggregation rather
     than ``dropDuplicates``, which would shuffle every copy of a much-resent row to one task.
     """
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        segments = from_feed(stream)
-        valid = is_valid(self.rules)
-        sightings = (
-            on_time_events(segments, valid, "start_ms", self.rules)
-            # In a stream this is the time of the batch, and stays the same if the batch is rerun.
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("event_time", *SEGMENT_COLUMNS)
-            .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        )
-        late = segments.where(valid & ~is_on_time("start_ms", self.rules))
-        return [
-            self._commit_updates(sightings.where("is_new"), "segments", self._table().append),
-            self._append(late, "late"),
-        ]
+    table = "segments"
+    schema = SEGMENTS
+    output_mode = "update"
 
-    def _table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/segments", SEGMENTS)
-
-    def result(self) -> DataFrame:
-        return self._table().read()
+    def choose(self, segments: DataFrame) -> tuple[DataFrame, Column]:
+        return segments, is_valid(self.rules)
 
-    def late(self) -> DataFrame:
-        """The valid rows that were set aside for coming late."""
-        return self._appended("late", LATE_SEGMENTS)
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        # In a stream this is the time of the batch, and stays the same if the batch is rerun.
+        sightings = events.withColumn("batch_time", F.current_timestamp())
+        copies = sightings.groupBy("event_time", *SEGMENT_COLUMNS)
+        return copies.agg(*named(is_new="min(batch_time) = max(batch_time)")).where("is_new")

@@ -3,10 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cabtrail.operators.segments import from_feed
+from cabtrail.plans.frames import named
+from cabtrail.plans.scratch import cached
 from cabtrail.rules import DEFAULT_RULES, Rules
+from cabtrail.schemas import LATE_SEGMENTS, column_names
+from cabtrail.sources.commits import AppendTable
+from cabtrail.sources.folders import Folder
+from cabtrail.streaming.feeds import on_time_events
 
 
 class StreamingJob(ABC):
@@ -55,3 +63,73 @@ class StreamingJob(ABC):
                 changed.write.format("noop").mode("append").save()
 
         return self._writer(aggregate, name).outputMode("update").foreachBatch(on_batch).start()
+
+
+class SegmentFeedJob(StreamingJob):
+    """A job on the segment feed, with a side table for the rows that reach it too late."""
+
+    def late(self) -> DataFrame:
+        """The rows that were received late, or whose file landed after the job had moved on."""
+        return self._late().read()
+
+    def _late(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/late", LATE_SEGMENTS)
+
+
+class WatermarkedJob(SegmentFeedJob):
+    """Aggregates chosen segments behind a watermark, and appends the results to one table.
+
+    Spark drops the rows behind a watermark without a trace, which happens to on-time rows too if
+    their file lands out of order. So the chosen rows also pass beside the aggregate, in the same
+    query and thus in the same batches, and all that it may have dropped go to the side table.
+    """
+
+    table: str
+    schema: str
+    # The segment column that is a row's event time.
+    time_ms = "start_ms"
+    output_mode = "append"
+
+    @abstractmethod
+    def choose(self, segments: DataFrame) -> tuple[DataFrame, Column]:
+        """The segments with any columns that the job needs, and the test of those that count."""
+
+    @abstractmethod
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        """The rows to append, from the chosen on-time rows with their ``event_time``."""
+
+    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+        segments, chosen = self.choose(from_feed(stream))
+        results = self.aggregate(on_time_events(segments, chosen, self.time_ms, self.rules))
+        arrivals = named(
+            received_ms=F.unix_millis("received_at"),
+            segment=F.when(chosen, F.struct(*column_names(LATE_SEGMENTS))),
+        )
+        both = results.select(F.struct(*column_names(self.schema)).alias("result")).unionByName(
+            segments.select(*arrivals), allowMissingColumns=True
+        )
+        writer = self._writer(both, self.table).outputMode(self.output_mode)
+        return [writer.foreachBatch(self._store).start()]
+
+    def result(self) -> DataFrame:
+        return self._results().read()
+
+    def _results(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/{self.table}", self.schema)
+
+    def _clock(self, batch: int) -> Folder:
+        """Two notes take turns, so that a repeated batch finds its predecessor's unchanged."""
+        return Folder(self.spark, f"{self.path}/progress/clock/{batch % 2}")
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        earlier_ms = F.lit((self._clock(batch - 1).read_note() or {}).get("ms")).cast("bigint")
+        now_ms = F.greatest("received_ms", earlier_ms)
+        missed = now_ms - F.col("segment")[self.time_ms] > self.rules.allowed_delay_ms
+        with cached(rows):
+            latest_ms = F.greatest(F.max("received_ms"), earlier_ms)
+            clock_ms, results, late = rows.agg(latest_ms, F.count("result"), F.count_if(missed)).first()
+            if late:
+                self._late().append(batch, rows.where(missed).select("segment.*"))
+            if results:
+                self._results().append(batch, rows.where("result IS NOT NULL").select("result.*"))
+        self._clock(batch).write_note({"ms": clock_ms})

@@ -1,18 +1,17 @@
 """Live views of the fleet for dispatch and for spotting faulty units."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabtrail.functions.geo import point
 from cabtrail.operators.geofences import match_fences
 from cabtrail.operators.readings import usable_readings
-from cabtrail.operators.segments import from_feed, is_valid, with_speed
+from cabtrail.operators.segments import is_valid, with_speed
 from cabtrail.plans.frames import named
 from cabtrail.session import overriding
 from cabtrail.sources.commits import KeyedTable
-from cabtrail.streaming.feeds import on_time_events
-from cabtrail.streaming.job import StreamingJob
+from cabtrail.streaming.job import StreamingJob, WatermarkedJob
 
 
 class LastPositions(StreamingJob):
@@ -39,9 +38,13 @@ class LastPositions(StreamingJob):
         return self._table().read()
 
 
-class GeofencePickups(StreamingJob):
+class GeofencePickups(WatermarkedJob):
     """Counts on-time pickups per fence over sliding windows, each written once it is final."""
 
+    table = "pickups"
+    schema = "fence_id bigint, window_ms bigint, pickups bigint"
+    time_ms = "end_ms"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -55,25 +58,23 @@ class GeofencePickups(StreamingJob):
         self._fences = fences
         self._window = F.window("event_time", length, slide)
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        is_pickup = is_valid(self.rules) & ~F.col("start_occupied")
-        pickups = on_time_events(from_feed(stream), is_pickup, "end_ms", self.rules)
-        counts = (
-            match_fences(pickups, point("end"), self._fences, self.rules)
+    def choose(self, segments: DataFrame) -> tuple[DataFrame, Column]:
+        return segments, is_valid(self.rules) & ~F.col("start_occupied")
+
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        return (
+            match_fences(events, point("end"), self._fences, self.rules)
             .groupBy("fence_id", self._window)
             .count()
             .selectExpr("fence_id", "unix_millis(window.start) AS window_ms", "count AS pickups")
         )
-        return [self._append(counts, "pickups")]
-
-    def result(self) -> DataFrame:
-        return self._appended("pickups", "fence_id bigint, window_ms bigint, pickups bigint")
 
 
-class SpeedingEpisodes(StreamingJob):
+class SpeedingEpisodes(WatermarkedJob):
     """Raises one alert per burst of impossible speeds, once no on-time row can still extend it."""
 
-    _SCHEMA = "taxi_id bigint, first_ms bigint, last_ms bigint, segments bigint, longest_km double"
+    table = "alerts"
+    schema = "taxi_id bigint, first_ms bigint, last_ms bigint, segments bigint, longest_km double"
     # Merges a taxi's rows into sessions before the shuffle, so a shared id sends only a few.
     _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -82,22 +83,18 @@ class SpeedingEpisodes(StreamingJob):
         self._session = F.session_window("event_time", max_gap)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        segments = with_speed(from_feed(stream), self.rules)
-        is_speeding = is_valid(self.rules) & F.col("speeding")
-        episodes = (
-            on_time_events(segments, is_speeding, "start_ms", self.rules)
-            .groupBy("taxi_id", self._session)
-            .agg(
-                *named(
-                    first_ms="min(start_ms)",
-                    last_ms="max(start_ms)",
-                    segments="count(*)",
-                    longest_km="max(distance_km)",
-                )
+        with overriding(stream.sparkSession, self._SETTINGS):
+            return super().start(stream)
+
+    def choose(self, segments: DataFrame) -> tuple[DataFrame, Column]:
+        return with_speed(segments, self.rules), is_valid(self.rules) & F.col("speeding")
+
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        return events.groupBy("taxi_id", self._session).agg(
+            *named(
+                first_ms="min(start_ms)",
+                last_ms="max(start_ms)",
+                segments="count(*)",
+                longest_km="max(distance_km)",
             )
         )
-        with overriding(stream.sparkSession, self._SETTINGS):
-            return [self._append(episodes.drop("session_window"), "alerts")]
-
-    def result(self) -> DataFrame:
-        return self._appended("alerts", self._SCHEMA)

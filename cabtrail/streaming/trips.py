@@ -1,10 +1,11 @@
 """Building trips from the live, out-of-order segment feed.
 
 Spark's per-key state would buffer all the waiting segments of a shared id in one task. This job
-keeps its state as two tables instead, and runs the sliced batch reconstruction on each batch:
+keeps its state in tables instead, and runs the sliced batch reconstruction on what has settled:
 
-- the segments that an on-time row could still precede, and
-- one row per taxi with the trip numbers used and a fixed-size summary of its open trip.
+- A batch's segments are written once, in buckets by start time. A bucket is read once, when no
+  on-time row can fall into it any more.
+- Each taxi has a row with its trip count and open trip. A batch commits only the rows it changes.
 """
 
 from typing import NamedTuple
@@ -13,51 +14,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabtrail.operators.segments import from_feed, is_on_time, keep_valid
-from cabtrail.operators.trips import numbered_attempts
-from cabtrail.plans.frames import named, small_table
-from cabtrail.plans.scratch import cached
-from cabtrail.schemas import LATE_SEGMENTS, SEGMENT_COLUMNS, SEGMENTS, TRIP_COLUMNS, TRIPS
-from cabtrail.sources.commits import AppendTable
+from cabtrail.functions.clock import MINUTE_MS
+from cabtrail.operators.continuation import (
+    BEFORE_ALL_MS,
+    TAXI_STATE,
+    continued_attempts,
+    states_after,
+)
+from cabtrail.operators.segments import from_feed, is_on_time, is_valid
+from cabtrail.plans.frames import small_table
+from cabtrail.plans.scratch import cached, checkpoint
+from cabtrail.schemas import SEGMENT_COLUMNS, SEGMENTS, TRIP_COLUMNS, TRIPS
+from cabtrail.sources.commits import AppendTable, KeyedTable
 from cabtrail.sources.folders import Folder
-from cabtrail.streaming.job import StreamingJob
+from cabtrail.streaming.job import SegmentFeedJob
 
-_SUMMARY = ["start_ms", "num_stops", "distance_km", "airport", "last_stop"]
-_TAXIS = (
-    "taxi_id bigint, used_ids int, open struct<start_ms:bigint,num_stops:int,distance_km:double,"
-    "airport:boolean,last_stop:struct<lat:double,lon:double>>"
-)
-# Earlier than any timestamp, yet safe to subtract from one.
-_BEFORE_ALL_MS = -(2**62)
+BUCKET_MS = 10 * MINUTE_MS
 
 
-class _State(NamedTuple):
-    """What a finished batch left behind. Segments that start before ``settled_ms`` are used up."""
+class _Backlog(NamedTuple):
+    """What a batch left waiting: the ``batch`` and ``bucket`` of each folder from ``first`` on."""
 
-    batch: int
-    settled_ms: int
-    folder: Folder | None
+    batch: int = -1
+    first: int = BEFORE_ALL_MS // BUCKET_MS
+    folders: list[list[int]] = []
 
 
-class LiveTrips(StreamingJob):
-    """Appends each finished trip once, as soon as no on-time segment can still change it."""
+class LiveTrips(SegmentFeedJob):
+    """Appends each finished trip once, soon after no on-time segment can still change it."""
 
-    _state: _State
+    # The folders of waiting segments that this run made, by batch.
+    _written: dict[int, Folder]
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        self._state = self._saved_state()
+        self._written = {}
         return [self._writer(from_feed(stream), "trips").foreachBatch(self._advance).start()]
 
     def result(self) -> DataFrame:
         return self._trips().read().select(*TRIP_COLUMNS)
 
-    def late(self) -> DataFrame:
-        """The valid rows that were set aside for coming late."""
-        return self._late().read()
-
     def waiting(self) -> DataFrame:
         """The segments that are still held back."""
-        return self._read(self._saved_state(), "waiting", SEGMENTS)
+        return self._read(self._backlog().folders)
 
     def on_trips(self, finished: DataFrame, batch: int) -> None:
         """Receives each batch's new trips. After a stop, a batch may come a second time."""
@@ -65,97 +63,62 @@ class LiveTrips(StreamingJob):
     def _trips(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/trips", f"{TRIPS}, airport boolean")
 
-    def _late(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/late", LATE_SEGMENTS)
+    def _taxis(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/taxis", TAXI_STATE, ["taxi_id"])
 
-    def _saved_state(self) -> _State:
-        states = Folder(self.spark, f"{self.path}/state")
-        names = states.complete_children()
-        if not names:
-            return _State(-1, _BEFORE_ALL_MS, None)
-        batch, settled_ms = names[-1].split("_")
-        return _State(int(batch), int(settled_ms), states / names[-1])
+    def _folder(self, batch: int | str) -> Folder:
+        return Folder(self.spark, f"{self.path}/waiting/{batch}")
 
-    def _read(self, state: _State, table: str, schema: str) -> DataFrame:
-        if state.folder is None:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{state.folder.path}/{table}")
+    def _backlog(self) -> _Backlog:
+        batch = self._taxis().last_label()
+        return _Backlog() if batch is None else _Backlog(**self._folder(batch).read_note())
+
+    def _read(self, folders: list[list[int]]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], SEGMENTS)
+        paths = (f"{self.path}/waiting/{batch}/bucket={bucket}" for batch, bucket in folders)
+        return self.spark.read.schema(SEGMENTS).parquet(*paths)
 
     def _advance(self, segments: DataFrame, batch: int) -> None:
-        """Process one batch. Every write is idempotent, and the new state is written last."""
-        before = self._state
+        """Process one batch. Every write is idempotent, and the commit of the taxis comes last."""
+        before = self._backlog()
         if batch <= before.batch:
             return
-        clock_ms = segments.agg(F.max(F.unix_millis("received_at"))).first()[0]
-        if clock_ms is None:
-            return
-        settled_ms = max(before.settled_ms, clock_ms - self.rules.allowed_delay_ms)
-
-        valid = keep_valid(segments, self.rules)
-        usable = is_on_time("start_ms", self.rules) & (F.col("start_ms") >= before.settled_ms)
-        self._late().append(batch, valid.where(~usable))
-        held = valid.where(usable).select(*SEGMENT_COLUMNS)
-        held = held.union(self._read(before, "waiting", SEGMENTS))
-        is_settled = F.col("start_ms") < settled_ms
-        taxis = self._read(before, "taxis", _TAXIS)
-
-        timeline = held.where(is_settled).unionByName(_open_trips_as_pickups(taxis))
-        with cached(numbered_attempts(timeline, "end_ms", *_SUMMARY, rules=self.rules)) as fresh:
-            attempts = _with_history(fresh, taxis)
-            self._trips().append(batch, attempts.where("finished"))
-            self.on_trips(self._trips().read([batch]), batch)
-
-            def save(path: str) -> None:
-                held.where(~is_settled).write.parquet(f"{path}/waiting")
-                _taxis_after(attempts, taxis).write.parquet(f"{path}/taxis")
-
-            folder = Folder(self.spark, f"{self.path}/state/{batch:012d}_{settled_ms}")
-            folder.write_once(save)
-        self._state = _State(batch, settled_ms, folder)
-        if before.folder:
-            before.folder.discard_own()
-
-
-def _open_trips_as_pickups(taxis: DataFrame) -> DataFrame:
-    """Each open trip as a pickup at its last stop, ahead of all else, which makes it attempt 1."""
-    return taxis.where("open IS NOT NULL").select(
-        "taxi_id",
-        *named(
-            start_ms=F.lit(_BEFORE_ALL_MS),
-            start_lat="open.last_stop.lat",
-            start_lon="open.last_stop.lon",
-            start_occupied="false",
-            end_ms="open.start_ms",
-            end_lat="open.last_stop.lat",
-            end_lon="open.last_stop.lon",
-            end_occupied="true",
-        ),
-    )
-
-
-def _with_history(attempts: DataFrame, taxis: DataFrame) -> DataFrame:
-    """Continue each taxi's numbering, and add to its open trip what that had already covered."""
-    resumed = attempts.join(taxis, "taxi_id", "left").withColumn(
-        "open", F.expr("if(attempt = 1, open, NULL)")
-    )
-    return resumed.withColumns(
-        {
-            "trip_id": F.expr("trip_id + coalesce(used_ids, 0)"),
-            "num_stops": F.expr("num_stops + coalesce(open.num_stops - 1, 0)"),
-            "distance_km": F.expr("distance_km + coalesce(open.distance_km, 0)"),
-            "airport": F.expr("airport OR open.airport <=> true"),
-        }
-    ).drop("used_ids", "open")
-
-
-def _taxis_after(attempts: DataFrame, taxis: DataFrame) -> DataFrame:
-    """Each taxi as its last attempt leaves it, or as it was if it made none."""
-    updated = attempts.selectExpr(
-        "taxi_id",
-        "if(finished OR rejected, trip_id, trip_id - 1) AS used_ids",
-        f"if(finished OR rejected, NULL, struct({', '.join(_SUMMARY)})) AS open",
-        "attempt",
-    )
-    latest = F.expr("max_by(struct(used_ids, open), attempt) AS latest")
-    both = updated.union(taxis.selectExpr("*", "0L AS attempt"))
-    return both.groupBy("taxi_id").agg(latest).select("taxi_id", "latest.*")
+        with cached(segments):
+            held = self._hold(segments, batch, before)
+        settled = [folder for folder in held.folders if folder[1] < held.first]
+        after = held._replace(folders=[folder for folder in held.folders if folder[1] >= held.first])
+        self._folder(batch).write_note(after._asdict())
+        if settled:
+            self._build_trips(self._read(settled), batch)
+        else:
+            self._taxis().commit(batch, small_table(self.spark, [], TAXI_STATE))
+        for used_up in self._written.keys() - {batch, *(folder[0] for folder in after.folders)}:
+            self._written.pop(used_up).discard_own()
+
+    def _hold(self, segments: DataFrame, batch: int, before: _Backlog) -> _Backlog:
+        """Store a batch's usable rows in their buckets, and set its other valid rows aside."""
+        valid, bucket = is_valid(self.rules), F.floor(F.col("start_ms") / BUCKET_MS)
+        usable = is_on_time("start_ms", self.rules) & (bucket >= before.first)
+        deadline = F.unix_millis("received_at") - self.rules.allowed_delay_ms
+        first = F.greatest(F.max(F.floor(deadline / BUCKET_MS)), F.lit(before.first))
+        first, late = segments.agg(first, F.count_if(valid & ~usable)).first()
+        if late:
+            self._late().append(batch, segments.where(valid & ~usable))
+
+        # All that settles at once shares one folder, however long a stretch it covers.
+        placed = segments.where(valid & usable).select(
+            *SEGMENT_COLUMNS, F.greatest(bucket, F.lit(first - 1)).alias("bucket")
+        )
+        folder = self._written.setdefault(batch, self._folder(batch))
+        folder.write_once(placed.write.partitionBy("bucket").parquet)
+        buckets = (int(name.partition("=")[2]) for name in folder.children("bucket=*"))
+        return _Backlog(batch, first, before.folders + [[batch, number] for number in buckets])
+
+    def _build_trips(self, segments: DataFrame, batch: int) -> None:
+        moving = segments.select("taxi_id").distinct()
+        taxis = checkpoint(self._taxis().read().join(moving, "taxi_id", "left_semi"))
+        attempts = checkpoint(continued_attempts(segments, taxis, rules=self.rules))
+        self._trips().append(batch, attempts.where("finished"))
+        self.on_trips(self._trips().read([batch]), batch)
+        self._taxis().commit(batch, states_after(attempts))

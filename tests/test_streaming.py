@@ -110,6 +110,33 @@ def test_deduplication_remembers_a_segment_exactly_as_long_as_a_copy_can_be_on_t
     assert_rows(stream.job.late().drop("received_at"), [tardy])
 
 
+@pytest.mark.parametrize("job", [SegmentDeduplication, GeofencePickups, SpeedingEpisodes])
+def test_on_time_rows_of_a_file_that_lands_out_of_order_are_set_aside(spark, landing, job):
+    fences = [small_table(spark, [(1, "a", *AIRPORT, 1.0)], GEOFENCES)]
+    stream = landing(job, watch_segments, *fences[: job is GeofencePickups])
+    newest, recent, overtaken = (segment("EM", at, start=TOWN, end=AIRPORT) for at in (600, 500, 0))
+    stream.segments([newest])
+    stream.segments([overtaken, recent])
+    results_per_row = 3 if job is GeofencePickups else 1
+    assert stream.tick(NOON + DAY).count() == 2 * results_per_row
+    assert_rows(stream.job.late().drop("received_at"), [overtaken])
+
+
+def test_a_small_batch_writes_only_its_own_rows_and_the_taxis_it_changes(spark, landing, tmp_path):
+    def written_since(earlier, table):
+        files = set((tmp_path / "job" / table).rglob("*.parquet")) - earlier
+        return spark.read.parquet(*map(str, files)).select("taxi_id")
+
+    stream = landing(LiveTrips, watch_segments)
+    backlog = [segment(kind, at, taxi) for taxi in range(200) for kind, at in (("EM", 0), ("MM", 200))]
+    stream.segments([*backlog, segment("ME", 85, taxi=7)])
+    earlier = set(tmp_path.rglob("*.parquet"))
+    assert stream.segments([segment("MM", 215, taxi=9)]).count() == 1
+    assert_rows(written_since(earlier, "waiting"), [(9,)])
+    assert_rows(written_since(earlier, "taxis"), [(7,)])
+    assert stream.job.waiting().count() == 201
+
+
 def test_live_trips_equal_the_batch_result(landing):
     rows = random_segments(300)
     delays = [(at * 37 % 125) * MINUTE for at in range(len(rows))]
