@@ -7,7 +7,7 @@ from cabtrail.functions.geo import airport, cell, flat_km, point
 from cabtrail.operators.curation import clean_trips
 from cabtrail.operators.trips import reconstruct_trips, trip_attempts
 from cabtrail.plans.frames import named
-from cabtrail.plans.joins import lookup_table
+from cabtrail.plans.joins import join_lookup
 from cabtrail.plans.medians import exact_medians
 from cabtrail.plans.ordered import OrderedGroups, last_before, sum_before
 from cabtrail.plans.scratch import checkpoint
@@ -104,6 +104,6 @@ def trip_detours(
     km, median = F.col("distance_km"), F.col("median_km")
     detour = (F.col("peers") >= min_peers) & (km > median * factor)
     excess = F.when(detour, (km - median) * rules.fare_per_km).otherwise(0.0)
-    return routed.join(lookup_table(usual), route).select(
+    return join_lookup(routed, usual, route, ["ride_id"]).select(
         "ride_id", "distance_km", "peers", "median_km", *named(detour=detour, excess_fare=excess)
     )

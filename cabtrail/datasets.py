@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.operators.curation import clean_tracks, clean_trips, clean_trips_with_stops
-from cabtrail.operators.fares import from_archive
+from cabtrail.operators.fares import from_archive, keep_airport_trips
 from cabtrail.operators.readings import kept_readings
 from cabtrail.operators.segments import from_feed, keep_valid
 from cabtrail.plans.scratch import scratch_path
@@ -37,8 +37,13 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(load_table(spark, data_dir, "trip_archive"))
 
 
+def airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those of them that touch the airport, chosen before the shuffle that removes repeats."""
+    return clean_trips(keep_airport_trips(load_table(spark, data_dir, "trip_archive")))
+
+
 def trips_with_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same trips with their paths."""
+    """The plausible, distinct trips with their paths."""
     return clean_trips_with_stops(load_table(spark, data_dir, "trip_archive"))
 
 

@@ -13,6 +13,7 @@ from cabtrail.functions.geo import cell, point
 from cabtrail.models.holdout import report, split_by_date
 from cabtrail.plans.cell_graphs import node_cell, node_id
 from cabtrail.plans.frames import named
+from cabtrail.plans.joins import join_lookup
 from cabtrail.plans.scratch import stage, stage_and_measure
 from cabtrail.sources.tables import write_table
 
@@ -80,7 +81,8 @@ def guess_destinations(trips: DataFrame, path: str) -> DataFrame:
         "area", "guesses AS by_area"
     )
     blocks = model.where("block IS NOT NULL").selectExpr("area", "block", "guesses AS by_block")
-    known = _with_places(trips).join(areas, "area", "left").join(blocks, ["area", "block"], "left")
+    known = join_lookup(_with_places(trips), areas, ["area"], trips.columns)
+    known = join_lookup(known, blocks, ["area", "block"], trips.columns)
     guesses = F.coalesce("by_block", "by_area", commonest)
     return known.select(*trips.columns, *named(guesses=guesses, commonest=commonest))
 

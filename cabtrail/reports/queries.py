@@ -19,12 +19,12 @@ def airport_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_airport_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten best earners at the airport."""
-    return revenue.top_airport_taxis(datasets.trips(spark, data_dir))
+    return revenue.top_airport_taxis(datasets.airport_trips(spark, data_dir))
 
 
 def airport_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When airport business happens, and in which direction."""
-    return revenue.airport_hourly_profile(datasets.trips(spark, data_dir))
+    return revenue.airport_hourly_profile(datasets.airport_trips(spark, data_dir))
 
 
 def trip_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def spike_repaired_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily airport revenue under each price plan."""
     tariffs = load_table(spark, data_dir, "tariffs")
-    return what_if.tariff_repricing(datasets.trips(spark, data_dir), tariffs)
+    return what_if.tariff_repricing(datasets.airport_trips(spark, data_dir), tariffs)
