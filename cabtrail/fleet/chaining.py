@@ -3,70 +3,128 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.clock import MINUTE_MS
 from cabtrail.functions.geo import point
-from cabtrail.operators.nearby import closer_than, ground_axes, in_space
+from cabtrail.operators.nearby import box_around, closer_than, ground_axes, in_space, reaches_box
 from cabtrail.plans.chains import chain_heads
 from cabtrail.plans.frames import named, prefixed
-from cabtrail.plans.joins import Axis, Candidates, lookup_table, with_blocks
+from cabtrail.plans.joins import BLOCK, USES, Axis, Candidates, join_counted, with_blocks
+from cabtrail.plans.ordered import SLICE, OrderedGroups, sum_before
 from cabtrail.plans.scratch import stage, stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 
 # How much more of a crowded block a trip looks at in each further pass.
 _WIDENING = 4
-
-
-def _with_prospects(
-    arrivals: DataFrame, free: Candidates, axes: list[Axis], can_follow: Column
-) -> DataFrame:
-    """The arrivals that some free departure can follow. Equal times and places are checked once."""
-    event = [name for name in arrivals.columns if name != "ride_id"]
-    seekers = with_blocks(arrivals.select(*event).distinct(), axes, search=axes)
-    followed = free.distinct([f"next_{name}" for name in event]).meet_all(seekers).where(can_follow)
-    return arrivals.join(lookup_table(followed.select(*event).distinct()), event, "left_semi")
-
-
-def _maximal_links(
-    arrivals: DataFrame, departures: DataFrame, reach_km: float, max_wait_ms: int, part_rows: int
-) -> DataFrame:
-    """Links from ``ride_id`` to ``next_ride_id``, one to one, to which no link can be added.
-
-    In each pass every free arrival bids for one free departure that can follow it, picked by a
-    hash, and every departure takes one of its bidders. A crowd thins out by a steady share per
-    pass. An arrival gives up only after it has seen all the departures around it; once most make
-    no bid, that is checked for all of them at once.
-    """
-    axes = [Axis("at_ms", 0, max_wait_ms), *ground_axes("at", reach_km)]
-    free = Candidates(prefixed(with_blocks(departures, axes), "next"), ["next_ride_id"], part_rows)
-    in_time = F.expr(f"next_at_ms - at_ms BETWEEN 0 AND {max_wait_ms}")
-    can_follow = in_time & closer_than("at", "next_at", reach_km)
-
-    links = []
-    for number in count():
-        parts = min(_WIDENING**number, free.most_parts)
-        seekers = with_blocks(arrivals, axes, search=axes)
-        options = free.meet_some(seekers, parts, F.xxhash64("ride_id", F.lit(number)))
-        choice = f"min_by(next_ride_id, xxhash64(ride_id, next_ride_id, {number}))"
-        bids, placed = stage_and_measure(
-            options.where(can_follow).groupBy(*arrivals.columns).agg(*named(next_ride_id=choice)),
-            bids="count(*)",
+_PLACE = ["at_north", "at_east", "at_up"]
+_EVENT = ["at_ms", *_PLACE]
+
+
+class _Matching:
+    """Links arrivals to departures. Both have a ``ride_id``, a time and a place in space."""
+
+    def __init__(self, reach_km: float, max_wait_ms: int, part_rows: int):
+        self._reach_km, self._max_wait_ms, self._part_rows = reach_km, max_wait_ms, part_rows
+        self._axes = [Axis("at_ms", 0, max_wait_ms), *ground_axes("at", reach_km)]
+        in_time = F.expr(f"next_at_ms - at_ms BETWEEN 0 AND {max_wait_ms}")
+        self._can_follow = in_time & closer_than("at", "next_at", reach_km)
+
+    def _seeking(self, arrivals: DataFrame) -> DataFrame:
+        return with_blocks(arrivals, self._axes, search=self._axes)
+
+    def _offered(self, rows: DataFrame, *identity: str) -> Candidates:
+        names = [f"next_{name}" for name in identity]
+        return Candidates(prefixed(rows, "next"), names, self._part_rows)
+
+    def _by_rank(self, arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+        """Link the n-th arrival of a small cell and time slot to the n-th departure of the next slot.
+
+        Any two of those fit, so a crowd is paired off by sorting, without a search.
+        """
+
+        def ranked(events: DataFrame, slots_ahead: int) -> DataFrame:
+            slot = F.floor(F.col("at_ms") / (self._max_wait_ms / 2)) + slots_ahead
+            cell = F.xxhash64(slot, *(F.floor(F.col(way) / (self._reach_km / 2)) for way in _PLACE))
+            cells = OrderedGroups.of(events.withColumn("_cell", cell), ["_cell"], ["ride_id"])
+            return cells.scan(_rank=sum_before("1")).drop(SLICE)
+
+        pairs = ranked(arrivals, 1).join(prefixed(ranked(departures, 0), "next"), ["_cell", "_rank"])
+        return stage(pairs.where(self._can_follow).select("ride_id", "next_ride_id"))
+
+    def _with_prospects(self, arrivals: DataFrame, free: DataFrame) -> DataFrame:
+        """The arrivals that some free departure can follow. Equal events are checked once.
+
+        The ``n`` departures of a block are sorted into about ``n ** 0.6`` boxes, and an arrival opens
+        only those that it reaches. For one without prospects, that is hardly any.
+        """
+        events = stage(free.select(BLOCK, *_EVENT).distinct())
+        sizes = events.groupBy(BLOCK).agg(F.count("*").alias(USES))
+        sized = join_counted(events, sizes.withColumn("cuts", F.ceil(F.pow(USES, 0.2))), [BLOCK], _EVENT)
+        places = (F.floor(F.col(name) * F.col("cuts") / (low + high)) for name, low, high in self._axes)
+        boxed = stage(sized.select(BLOCK, *_EVENT, F.xxhash64(BLOCK, *places).alias("box")))
+        times = named(first_ms="min(at_ms)", last_ms="max(at_ms)")
+        boxes = stage(boxed.groupBy(BLOCK, "box").agg(*times, *box_around("at")))
+
+        asking = arrivals.groupBy(*_EVENT).agg(F.count("*").alias(USES))
+        opening = (
+            self._offered(boxes, "box")
+            .meet_all(self._seeking(asking))
+            .where(f"at_ms BETWEEN next_first_ms - {self._max_wait_ms} AND next_last_ms")
+            .where(reaches_box("at", "next_at", self._reach_km))
+            .select(*asking.columns, F.col("next_box").alias(BLOCK))
         )
-        won = bids.groupBy("next_ride_id").agg(*named(ride_id="min(ride_id)"))
-        links.append(won)
-        free.withdraw(bids.select("next_ride_id"))
-
-        if parts < free.most_parts:
-            unmatched = arrivals.join(won, "ride_id", "left_anti")
-            arrivals, left = stage_and_measure(unmatched, arrivals="count(*)")
-            if left["arrivals"] > _WIDENING * placed["bids"]:
-                arrivals = _with_prospects(arrivals, free, axes, can_follow)
-        elif placed["bids"]:
-            arrivals = bids.drop("next_ride_id").join(won, "ride_id", "left_anti")
-        else:
-            return stage(reduce(DataFrame.union, links))
+        contents = self._offered(boxed.select(F.col("box").alias(BLOCK), *_EVENT), *_EVENT)
+        followed = contents.meet_all(opening).where(self._can_follow).select(*asking.columns)
+        return join_counted(arrivals, followed.distinct(), _EVENT, ["ride_id"])
+
+    def maximal_links(self, arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+        """Links from ``ride_id`` to ``next_ride_id``, one to one, to which no link can be added.
+
+        Crowds are first paired off by rank. Then, in each pass, every free arrival bids for one free
+        departure that can follow it, picked by a hash, and every departure takes one of its bidders.
+        In a crowded block an arrival sees only a sample. If many find nothing there, only those
+        with any prospects at all go on.
+        """
+        links, free = [], with_blocks(departures, self._axes)
+        offered = self._offered(free, "ride_id")
+
+        def take(won: DataFrame) -> DataFrame:
+            links.append(won)
+            return free.join(won.selectExpr("next_ride_id AS ride_id"), "ride_id", "left_anti")
+
+        if offered.most_parts > 1:
+            free = stage(take(self._by_rank(arrivals, departures)))
+            arrivals = stage(arrivals.join(links[0], "ride_id", "left_anti"))
+            offered = self._offered(free, "ride_id")
+        for number in count():
+            parts = min(_WIDENING**number, offered.most_parts)
+            first_part = F.xxhash64("ride_id", F.lit(number))
+            options = offered.meet_some(self._seeking(arrivals), parts, first_part)
+            choice = f"min_by(next_ride_id, xxhash64(ride_id, next_ride_id, {number}))"
+            bids = options.where(self._can_follow).groupBy("ride_id", *_EVENT)
+            bids = stage(bids.agg(*named(next_ride_id=choice)))
+            won, contest = stage_and_measure(
+                bids.groupBy("next_ride_id").agg(*named(ride_id="min(ride_id)", bidders="count(*)")),
+                losers="sum(bidders - 1)",
+            )
+            free = take(won.select("ride_id", "next_ride_id"))
+            losers = bids.drop("next_ride_id").join(won, "ride_id", "left_anti")
+            if parts < offered.most_parts:
+                free = stage(free)
+                silent, left = stage_and_measure(
+                    arrivals.join(bids, "ride_id", "left_anti"), arrivals="count(*)"
+                )
+                if left["arrivals"] > self._part_rows:
+                    silent = stage(self._with_prospects(silent, free))
+                arrivals = losers.unionByName(silent)
+            elif contest["losers"]:
+                sought = self._seeking(losers).select(BLOCK).distinct()
+                arrivals, free = losers, stage(free.join(sought, BLOCK, "left_semi"))
+            else:
+                return reduce(DataFrame.union, links)
+            offered = self._offered(free, "ride_id")
 
 
 def chain_trips(
@@ -88,9 +146,8 @@ def chain_trips(
     def events(time: str, end: str) -> DataFrame:
         return rides.select("ride_id", *named(at_ms=time), *in_space(point(end), "at", rules))
 
-    links = _maximal_links(
-        events("end_ms", "to"), events("start_ms", "from"), reach_km, max_wait_ms, part_rows
-    )
+    matching = _Matching(reach_km, max_wait_ms, part_rows)
+    links = matching.maximal_links(events("end_ms", "to"), events("start_ms", "from"))
     predecessors = links.selectExpr("next_ride_id AS node", "ride_id AS previous")
     nodes = rides.selectExpr("ride_id AS node").join(predecessors, "node", "left")
     places = chain_heads(nodes).selectExpr(

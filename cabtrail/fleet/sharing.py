@@ -1,69 +1,166 @@
 """Finding the trips that could have shared a taxi.
 
-Trips meet on a grid over start time, origin and destination at once. Each meeting is counted where
-it happens, so no pair is ever stored or shuffled. Trips with the very same start time and ends make
-one *journey* and are met as one row, however many of them there are.
+Trips meet on a grid over start time, origin and destination at once, and each meeting is counted
+where it happens, so no pair is ever stored or shuffled. Where many trips run between the same two
+spots they form a *bundle*, which is met as one box. If all of a box is within reach of a trip, its
+partners there follow from running counts over time. Only a box on the rim is opened.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.clock import MINUTE_MS
 from cabtrail.functions.geo import point
-from cabtrail.operators.nearby import closer_than, ground_axes, in_space
+from cabtrail.operators.nearby import (
+    box_around,
+    closer_than,
+    ground_axes,
+    in_space,
+    reaches_box,
+    spans_box,
+)
 from cabtrail.plans.frames import named, prefixed
-from cabtrail.plans.joins import Axis, Candidates, with_blocks
-from cabtrail.plans.scratch import stage
+from cabtrail.plans.joins import BLOCK, USES, Axis, Candidates, join_counted, with_blocks
+from cabtrail.plans.ordered import OrderedGroups, last_before, sum_before
+from cabtrail.plans.scratch import stage, stage_and_measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 
+_ENDS = ("from", "to")
+_PLACES = [f"{end}_{way}" for end in _ENDS for way in ("north", "east")]
+# The widths of the cells that can make a bundle, as shares of the reach. The last holds one spot.
+_BUNDLE_WIDTHS = (1 / 2, 1 / 4, 1 / 8, 1 / 16, 1e-9)
 
-def _close_journeys(
-    rides: DataFrame,
-    journeys: DataFrame,
-    reach_km: float,
-    max_gap_ms: int,
-    part_rows: int,
-    same: Sequence[str] = (),
-) -> DataFrame:
-    """Each ride beside the journeys that are close to it in time and at both ends."""
-    departure = [Axis("start_ms", max_gap_ms, max_gap_ms), *ground_axes("from", reach_km)]
-    arrival = ground_axes("to", reach_km)
-    on_grid = partial(with_blocks, axes=departure + arrival, same=same)
-    others = prefixed(on_grid(journeys, search=arrival), "other")
-    return (
-        Candidates(others, ["other_ride_id"], part_rows)
-        .meet_all(on_grid(rides, search=departure))
-        .withColumn("gap_ms", F.expr("abs(start_ms - other_start_ms)"))
-        .where(f"gap_ms <= {max_gap_ms}")
-        .where(closer_than("from", "other_from", reach_km))
-        .where(closer_than("to", "other_to", reach_km))
-    )
 
+@dataclass(frozen=True)
+class _Search:
+    """Each method gives offers: a ride's count of ``trips``, and a ``partner_id`` at ``gap_ms``."""
 
-def _count_partners(close: DataFrame) -> DataFrame:
-    """Per ride, the trips of all close journeys, less its own taxi's where that leads."""
-    offers = close.selectExpr(
-        "ride_id",
-        "gap_ms",
-        "if(taxi_id = other_taxi_id, other_followers, other_trips) AS trips",
-        "if(taxi_id = other_taxi_id, other_follower_id, other_ride_id) AS partner_id",
-    )
-    # Ranking by one number instead of a struct keeps this a hash aggregate, which sorts nothing.
-    preference = f"CAST(gap_ms AS decimal(12)) * {2**64} + partner_id"
-    return (
-        offers.where("trips > 0")
-        .groupBy("ride_id")
-        .agg(
-            *named(
-                partners="sum(trips)",
-                best_ride_id=f"min_by(partner_id, {preference})",
-                start_gap_ms="min(gap_ms)",
+    reach_km: float
+    max_gap_ms: int
+    part_rows: int
+
+    def _on_grid(self, rides: DataFrame, others: DataFrame, size_km: float = 0) -> DataFrame:
+        """Each ride beside the rows nearby. A row may be the low corner of a cell of that size."""
+        size_ms = self._slot_ms if size_km else 0
+        departure, arrival = (
+            [axis._replace(below=axis.below + size_km) for axis in ground_axes(end, self.reach_km)]
+            for end in _ENDS
+        )
+        departure.append(Axis("start_ms", self.max_gap_ms + size_ms, self.max_gap_ms))
+        axes = departure + arrival
+        placed = prefixed(with_blocks(others, axes, search=arrival), "other")
+        candidates = Candidates(placed, ["other_ride_id"], self.part_rows)
+        return candidates.meet_all(with_blocks(rides, axes, search=departure))
+
+    @property
+    def _slot_ms(self) -> int:
+        return 2 * self.max_gap_ms
+
+    def _compared(self, pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.withColumn("gap_ms", F.expr("abs(start_ms - other_start_ms)"))
+            .where(f"gap_ms <= {self.max_gap_ms} AND taxi_id != other_taxi_id")
+            .where(closer_than("from", "other_from", self.reach_km))
+            .where(closer_than("to", "other_to", self.reach_km))
+            .selectExpr("ride_id", "1L AS trips", "other_ride_id AS partner_id", "gap_ms")
+        )
+
+    def one_by_one(self, rides: DataFrame, others: DataFrame) -> DataFrame:
+        return self._compared(self._on_grid(rides, others))
+
+    def bundles(self, rides: DataFrame, least: int) -> DataFrame | None:
+        """The ``bundle`` of each ride in a crowd: the finest cell that holds enough of that crowd.
+
+        Enough is the crowd's square root, which balances the number of boxes against their size.
+        """
+
+        def cell(width: float) -> Column:
+            places = (F.floor(F.col(name) / (width * self.reach_km)) for name in _PLACES)
+            return F.xxhash64(F.lit(width), F.floor(F.col("start_ms") / self._slot_ms), *places)
+
+        cells = F.array(*map(cell, _BUNDLE_WIDTHS))
+        placed = rides.select("ride_id", *named(cells=cells, crowd=cells[0]))
+        crowds = placed.groupBy("crowd").agg(F.count("*").alias(USES)).where(F.col(USES) >= least)
+        crowds, found = stage_and_measure(crowds, crowds="count(*)")
+        if not found["crowds"]:
+            return None
+        crowds = crowds.withColumn("enough", F.greatest(F.sqrt(USES), F.lit(least)))
+        options = stage(
+            join_counted(placed, crowds, ["crowd"], ["ride_id"]).select(
+                "ride_id", "enough", F.posexplode("cells").alias("fineness", "bundle")
             )
         )
-    )
+        sizes = options.groupBy("bundle", "enough").agg(F.count("*").alias(USES))
+        large = sizes.where(F.col(USES) >= F.col("enough")).drop("enough")
+        chosen = join_counted(options, large, ["bundle"], ["ride_id"]).groupBy("ride_id")
+        return chosen.agg(*named(bundle="max_by(bundle, fineness)"))
+
+    def by_bundle(self, rides: DataFrame, members: DataFrame) -> DataFrame:
+        corners = [F.min(name).alias(name) for name in ("ride_id", "start_ms", *_PLACES)]
+        boxes = members.groupBy("bundle").agg(
+            *corners, *named(last_ms="max(start_ms)"), *box_around("from"), *box_around("to")
+        )
+        reaches, spans = (
+            test("from", "other_from", self.reach_km) & test("to", "other_to", self.reach_km)
+            for test in (reaches_box, spans_box)
+        )
+        met = stage(
+            self._on_grid(rides, stage(boxes), _BUNDLE_WIDTHS[0] * self.reach_km)
+            .where(f"greatest(other_start_ms - start_ms, start_ms - other_last_ms) <= {self.max_gap_ms}")
+            .where(reaches)
+            .select(*rides.columns, *named(bundle="other_bundle", is_whole=spans))
+        )
+        inside = prefixed(members.withColumnRenamed("bundle", BLOCK), "other")
+        on_rim = met.where("NOT is_whole").withColumnRenamed("bundle", BLOCK)
+        opened = Candidates(inside, ["other_ride_id"], self.part_rows).meet_all(on_rim)
+        return self._compared(opened).union(self._swept(met.where("is_whole"), members))
+
+    def _swept(self, rides: DataFrame, members: DataFrame) -> DataFrame:
+        """Offers from bundles wholly within reach, by sorting each ride's probes among the members.
+
+        Probes with a ``sign`` count the members up to either end of the ride's time span, once among
+        all and once among its ``own`` taxi's. The others look for the nearest member either ``way``.
+        """
+        late, early = self.max_gap_ms, -self.max_gap_ms - 1
+        probes = [(1, False, late, 1), (1, False, early, -1), (1, True, late, -1), (1, True, early, 1)]
+        probes += [(1, False, 0, 0), (-1, False, 0, 0)]
+        lanes = [(1, False, 0, 0), (1, True, 0, 0), (-1, False, 0, 0)]
+
+        def events(rows: DataFrame, kinds: list[tuple], is_probe: bool) -> DataFrame:
+            listed = ", ".join(str(value) for kind in kinds for value in kind)
+            each = rows.selectExpr("*", f"stack({len(kinds)}, {listed}) AS (way, own, shift, sign)")
+            lane = named(
+                within="if(own, taxi_id, NULL)",
+                at_ms="way * start_ms + shift",
+                is_probe=F.lit(is_probe),
+                lowest_last="~ride_id",
+            )
+            return each.select("bundle", "way", "sign", "ride_id", "taxi_id", *lane)
+
+        ordered = OrderedGroups.of(
+            events(members, lanes, False).union(events(rides, probes, True)),
+            ["bundle", "way", "within"],
+            ["at_ms", "is_probe", "lowest_last"],
+        )
+        passed = ordered.scan(
+            seen=sum_before("int(NOT is_probe)"),
+            last=last_before("if(is_probe, NULL, struct(at_ms, ride_id, taxi_id))"),
+        )
+        # Where the last member is of the ride's own taxi, the one before that taxi's run is nearest.
+        passed = ordered.derive(passed).scan(
+            before_run=last_before("if(NOT is_probe AND last.taxi_id != taxi_id, last, NULL)")
+        )
+        nearest = "if(last.taxi_id = taxi_id, before_run, last)"
+        in_time = f"sign = 0 AND at_ms - {nearest}.at_ms <= {self.max_gap_ms}"
+        return passed.where("is_probe").selectExpr(
+            "ride_id",
+            "sign * seen AS trips",
+            f"if({in_time}, {nearest}.ride_id, NULL) AS partner_id",
+            f"if({in_time}, at_ms - {nearest}.at_ms, NULL) AS gap_ms",
+        )
 
 
 def shareable_trips(
@@ -71,37 +168,31 @@ def shareable_trips(
     reach_km: float = 0.5,
     max_gap_ms: int = 10 * MINUTE_MS,
     part_rows: int = 512,
+    bundle_rows: int = 64,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The clean trips for which another taxi's trip began and ended nearby at about the same time.
 
-    Each comes with the number of such ``partners`` and the one that started closest in time.
+    Each comes with the exact number of such ``partners`` and the one that started closest in time.
+    At least ``bundle_rows`` trips make a bundle, which changes the work but never the result.
     """
-    close = partial(_close_journeys, reach_km=reach_km, max_gap_ms=max_gap_ms, part_rows=part_rows)
+    search = _Search(reach_km, max_gap_ms, part_rows)
     ends = [*in_space(point("from"), "from", rules), *in_space(point("to"), "to", rules)]
     rides = stage(trips.select("ride_id", "taxi_id", "start_ms", *ends))
-    journey = rides.columns[2:]
-
-    # The taxi with a journey's lowest ride id leads it. Any other taxis that made it follow.
-    journeys = rides.groupBy(*journey).agg(
-        *named(ride_id="min(ride_id)", taxi_id="min_by(taxi_id, ride_id)", trips="count(*)"),
-        F.expr("min(taxi_id) != max(taxi_id) AS is_followed"),
-    )
-    journeys = stage(journeys)
-    leaders = journeys.where("is_followed").selectExpr(*journey, "taxi_id AS leader")
-    followers = stage(
-        rides.join(leaders, journey)
-        .where("taxi_id != leader")
-        .groupBy(*journey, "taxi_id")
-        .agg(*named(ride_id="min(ride_id)", trips="count(*)"))
-    )
-    following = followers.groupBy(*journey).agg(
-        *named(followers="sum(trips)", follower_id="min(ride_id)")
+    bundles = search.bundles(rides, bundle_rows)
+    if bundles is None:
+        offers = [search.one_by_one(rides, rides)]
+    else:
+        sorted_out = stage(rides.join(bundles, "ride_id", "left"))
+        offers = [
+            search.one_by_one(rides, sorted_out.where("bundle IS NULL")),
+            search.by_bundle(rides, sorted_out.where("bundle IS NOT NULL")),
+        ]
+    # Ranking by one number instead of a struct keeps this a hash aggregate, which sorts nothing.
+    preference = f"CAST(gap_ms AS decimal(12)) * {2**64} + partner_id"
+    totals = named(
+        partners="sum(trips)",
+        best_ride_id=f"min_by(partner_id, {preference})",
+        start_gap_ms="min(gap_ms)",
     )
-    counted = _count_partners(close(rides, journeys.join(following, journey, "left")))
-    if followers.isEmpty():
-        return counted
-
-    own = close(rides, followers, same=["taxi_id"]).groupBy("ride_id")
-    corrected = counted.join(own.agg(*named(own="sum(other_trips)")), "ride_id", "left")
-    return corrected.withColumn("partners", F.expr("partners - nvl(own, 0)")).drop("own")
+    return reduce(DataFrame.union, offers).groupBy("ride_id").agg(*totals).where("partners > 0")

@@ -31,3 +31,29 @@ def closer_than(a: str, b: str, km: float) -> Column:
     """Whether two positions placed by :func:`in_space` are strictly under ``km`` apart."""
     gaps = (f"({a}_{way} - {b}_{way})" for way in _DIRECTIONS)
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) < chord_km(km) ** 2
+
+
+def box_around(name: str) -> list[Column]:
+    """Aggregates for the smallest box in space that holds the positions ``name``."""
+    return [
+        extreme(f"{name}_{way}").alias(f"{name}_{way}_{side}")
+        for way in _DIRECTIONS
+        for side, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def _squared_gap(gap: str, position: str, box: str) -> Column:
+    gaps = (gap.format(at=f"{position}_{way}", box=f"{box}_{way}") for way in _DIRECTIONS)
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+
+def reaches_box(position: str, box: str, km: float) -> Column:
+    """Whether any part of a box from :func:`box_around` is strictly under ``km`` from a position."""
+    nearest = "greatest({box}_low - {at}, {at} - {box}_high, 0)"
+    return _squared_gap(nearest, position, box) < chord_km(km) ** 2
+
+
+def spans_box(position: str, box: str, km: float) -> Column:
+    """Whether all of such a box is strictly under ``km`` from a position."""
+    farthest = "greatest({at} - {box}_low, {box}_high - {at})"
+    return _squared_gap(farthest, position, box) < chord_km(km) ** 2

@@ -119,7 +119,6 @@ class Candidates:
         crowded, found = stage_and_measure(
             sizes.where("_parts > 1"), rows="count(*)", most=F.max("_parts")
         )
-        self._part_rows = part_rows
         self.most_parts = found["most"] or 1
         self._crowded = _broadcast_if_small(crowded, found["rows"])
         part = F.pmod(F.xxhash64(*identity), F.col("_parts"))
@@ -131,16 +130,6 @@ class Candidates:
         joined = df.join(self._crowded, BLOCK, "left")
         return joined.withColumn("_parts", F.coalesce("_parts", F.lit(1)))
 
-    def distinct(self, columns: Sequence[str]) -> "Candidates":
-        """The distinct values of some columns, as candidates in their own right."""
-        return Candidates(
-            stage(self.rows.select(BLOCK, *columns).distinct()), columns, self._part_rows
-        )
-
-    def withdraw(self, taken: DataFrame) -> None:
-        """Take the candidates that match a row of ``taken`` out of later searches."""
-        self.rows = self.rows.join(taken, taken.columns, "left_anti")
-
     def meet_all(self, seekers: DataFrame) -> DataFrame:
         """Each seeker beside all candidates of its block, to filter and aggregate on the spot."""
         return self.meet_some(seekers, self.most_parts, F.lit(0))

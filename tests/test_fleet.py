@@ -13,6 +13,7 @@ from cabtrail.fleet.shared_ids import split_tracks
 from cabtrail.operators.curation import clean_tracks
 from cabtrail.operators.readings import kept_readings
 from cabtrail.plans.frames import small_table
+from cabtrail.plans.joins import Candidates
 from cabtrail.schemas import GEOFENCES
 from tests.brute_force import km
 from tests.compare import assert_rows
@@ -181,9 +182,11 @@ def crowded_trips():
     return random_trips(300, 1.5, HOUR) + crowd + polar
 
 
-@pytest.mark.parametrize("part_rows", [8, 1000], ids=["in parts", "at once"])
-def test_shareable_trips(spark, part_rows):
-    trips, expected = crowded_trips(), []
+@pytest.mark.parametrize(
+    "part_rows, bundle_rows", [(8, 3), (8, 1000), (1000, 64)], ids=["bundled", "in parts", "at once"]
+)
+def test_shareable_trips(spark, part_rows, bundle_rows):
+    trips, expected = crowded_trips() + random_trips(400, 0.6, HOUR, seed=1), []
     for ride, (taxi, start, _, ends) in enumerate(trips, start=1):
         partners = [
             (abs(other[1] - start), number)
@@ -194,7 +197,38 @@ def test_shareable_trips(spark, part_rows):
         ]
         if partners:
             expected.append((ride, len(partners), *min(partners)[::-1]))
-    assert_rows(sharing.shareable_trips(trips_frame(spark, trips), part_rows=part_rows), expected)
+    clean = trips_frame(spark, trips)
+    assert_rows(sharing.shareable_trips(clean, part_rows=part_rows, bundle_rows=bundle_rows), expected)
+
+
+@pytest.mark.parametrize("analysis", [sharing.shareable_trips, chain_trips])
+def test_comparisons_grow_far_slower_than_the_square_of_density(spark, monkeypatch, analysis):
+    """Within a quarter of an hour, trips run between scattered spots that lie 0.6 km apart."""
+    meet, comparisons = Candidates.meet_some, []
+
+    def counted(*arguments):
+        comparisons[-1] += meet(*arguments).count()
+        return meet(*arguments)
+
+    def scattered(salt, spots):
+        noise = f"(pmod(xxhash64(id, {salt}), 1000) + pmod(xxhash64({salt}, id), 1000)) / 1e4"
+        return f"(pmod(xxhash64(id, -{salt}), {spots}) * 0.6 + {noise})"
+
+    monkeypatch.setattr(Candidates, "meet_some", counted)
+    for size in (5_000, 20_000):
+        trips = spark.range(size).selectExpr(
+            "id AS ride_id",
+            "id % 999 AS taxi_id",
+            f"pmod(xxhash64(id), {15 * MINUTE}) AS start_ms",
+            f"start_ms + {2 * MINUTE} AS end_ms",
+            f"{TOWN[0]} + {scattered(1, 2)} / 111 AS from_lat",
+            f"{TOWN[1]} + {scattered(2, 1)} / 88 AS from_lon",
+            f"{TOWN[0]} + {scattered(3, 1)} / 111 AS to_lat",
+            f"{TOWN[1]} + {scattered(4, 2)} / 88 AS to_lon",
+        )
+        comparisons.append(0)
+        analysis(trips)
+    assert comparisons[1] < 10 * comparisons[0], comparisons
 
 
 def test_a_huge_crowd_of_equal_trips_is_not_compared_pair_by_pair(spark):
