@@ -1,7 +1,7 @@
 """Chat formatting by prefix-target expansion: one training example for every assistant turn.
 
 A turn is written ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break.
-Control strings inside roles and texts are escaped as character references, so that no message can
+Control strings inside roles and texts are escaped as HTML entities, so that no message can
 forge a turn or end a sequence, and the turns can be read back exactly.
 """
 
@@ -14,7 +14,7 @@ from cabtrail.session import shuffle_width
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
-# A character, its reference, and what must follow for it to be escaped. Besides this template's
+# A character, its entity, and what must follow for it to be escaped. Besides this template's
 # markers, the rules cover <s>, </s>, <<SYS>> and [INST], which common tokenizers treat as special.
 _ESCAPES = (
     ("&", "&amp;", "amp;|lt;|#91;|#10;"),
@@ -25,17 +25,17 @@ _ESCAPED_LINE_BREAK = "&#10;"
 
 
 def escape(text: Column) -> Column:
-    """Defuse control strings. Text without any, and without such references, stays as it is."""
-    for character, reference, before in _ESCAPES:
-        text = F.regexp_replace(text, rf"\{character}(?={before})", reference)
+    """Defuse control strings. Text without any, and without such entities, stays as it is."""
+    for character, entity, before in _ESCAPES:
+        text = F.regexp_replace(text, rf"\{character}(?={before})", entity)
     return text
 
 
 def unescape(text: Column) -> Column:
     """The inverse of :func:`escape`."""
     text = F.replace(text, F.lit(_ESCAPED_LINE_BREAK), F.lit("\n"))
-    for character, reference, _ in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(reference), F.lit(character))
+    for character, entity, _ in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(entity), F.lit(character))
     return text
 
 

@@ -13,6 +13,8 @@ from cabtrail.llm.components import connected_components
 from cabtrail.plans.joins import join_lookup
 from cabtrail.plans.scratch import stage
 
+# The most labels that a domain name can have.
+_LABELS = 127
 # Query parameters that say where a visitor came from, not which page is meant.
 _TRACKING_PARAMETER = r"^(?:utm_\w+|ref|fbclid|gclid|msclkid)(?:=|$)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
@@ -40,14 +42,15 @@ def address_of(url: Column) -> Column:
 
     def descend(segments: Column, segment: Column) -> Column:
         parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-        return (
-            F.when(segment == "..", parent)
-            .when(segment.isin("", "."), segments)
-            .otherwise(F.array_append(segments, segment))
-        )
+        return F.when(segment == "..", parent).otherwise(F.array_append(segments, segment))
+
+    def without_detours(segments: Column) -> Column:
+        resolved = F.aggregate(segments, F.array().cast("array<string>"), descend)
+        return F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
 
     host = F.regexp_replace(host_of(url), r"^www\.|:(?:80|443)$", "")
-    segments = F.aggregate(F.split(path_of(url), "/"), F.array().cast("array<string>"), descend)
+    steps = F.filter(F.split(path_of(url), "/"), lambda segment: ~segment.isin("", "."))
+    segments = let(steps, without_detours)
     parameters = F.filter(
         F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"),
         lambda parameter: ~parameter.rlike(_TRACKING_PARAMETER),
@@ -87,8 +90,13 @@ def _node(url: Column) -> Column:
     return let(address_of(url), lambda address: F.when(address.isNotNull(), F.xxhash64(address)))
 
 
-def _domains(labels: Column) -> Column:
-    return F.transform(labels, lambda _, at: F.concat_ws(".", F.slice(labels, at + 1, F.size(labels))))
+def _domains(host: Column) -> Column:
+    """A host and all the domains above it."""
+
+    def suffixes(labels: Column) -> Column:
+        return F.transform(labels, lambda _, at: F.concat_ws(".", F.slice(labels, at + 1, _LABELS)))
+
+    return let(F.split(F.substring_index(host, ".", -_LABELS), r"\."), suffixes)
 
 
 def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -102,7 +110,7 @@ def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .alias("allows"),
     )
     url = F.col("url")
-    asking = urls.withColumn("domain", F.explode(let(F.split(host_of(url), r"\."), _domains)))
+    asking = urls.withColumn("domain", F.explode(_domains(host_of(url))))
     rule = F.concat("domain", "path")
     fitting = F.when(
         path_of(url).startswith(F.col("path")), F.struct(F.length(rule), "allows", rule.alias("rule"))
@@ -146,9 +154,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     decided = decided.where("rule IS NOT NULL OR alias IS NOT NULL").drop("node", "component")
 
     url = F.col("url")
-    rows = enclosed(pages, or_empty("url"), F.spark_partition_id().alias("origin"))
+    rows = enclosed(pages, or_empty("url"), F.xxhash64("html").alias("content"))
     return restored(
-        join_lookup(rows, decided, ["url"], ["origin"]),
+        join_lookup(rows, decided, ["url"], ["content"]),
         host=host_of(url),
         path=path_of(url),
         rule=F.col("rule"),

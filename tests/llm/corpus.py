@@ -9,7 +9,7 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their working columns and their results.
 CLASHING = (
     "row doc_key text_hash lines words kept node first spans leaks hits score kind value mention"
-    " replacements role block topic start shard host verdict component origin count"
+    " replacements role block topic start shard host verdict component content count"
 ).split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeioué"]

@@ -56,6 +56,9 @@ def test_the_longest_fitting_rule_decides_and_odd_urls_are_allowed(spark):
         "http://x.bad.example#/": ("x.bad.example", "", "bad.example", "block"),
         "http://tie.example/": ("tie.example", "/", "tie.example/", "allow"),
         "http://a.org/": ("a.org", "/", None, "allow"),
+        f"http://{'a.' * 50_000}net{'/b' * 50_000}": (
+            f"{'a.' * 50_000}net", "/b" * 50_000, "net/", "block"
+        ),
         "example.net/de/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
