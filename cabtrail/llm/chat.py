@@ -62,7 +62,7 @@ def _written(turn: Column) -> Column:
 
 
 def _in_even_portions(conversations: DataFrame, size: int) -> DataFrame:
-    """Deal the targets of a long conversation over many tasks, as its examples are many and long."""
+    """Deal a long conversation's targets over many tasks, as its examples are many and long."""
     count = F.size("targets")
     firsts = F.explode(F.sequence(F.lit(1), count, F.lit(size)))
     portions = (
@@ -88,10 +88,10 @@ def expand_conversations(
     and with ``train_end_marker`` the marker that closes it. With ``keep_unanswered``, a
     conversation that does not end in a reply gets a last example with nothing trainable.
 
-    A null role or text is empty. Turns are ordered by ``turn`` with nulls last, and ties by role and
-    text. A repeated row is a turn of its own. Rows with a null ``conv_id`` form one conversation.
-    Nothing is truncated, so a conversation must fit in one row, as its last example has to. Other
-    columns are ignored, and no rows give no rows.
+    A null role or text is empty. Turns are ordered by ``turn`` with nulls last, and ties by role
+    and text. A repeated row is a turn of its own. Rows with a null ``conv_id`` form one
+    conversation. Nothing is truncated, so a conversation must fit in one row, as its last example
+    has to. Other columns are ignored, and no rows give no rows.
     """
     row = F.struct(F.isnull("turn").alias("unnumbered"), "turn", or_empty("role"), or_empty("text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
@@ -131,7 +131,9 @@ def read_back(examples: DataFrame) -> DataFrame:
     def digest(turns: Column) -> Column:
         lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
         transcript = F.sha2(F.concat_ws("", lines), 256)
-        return F.struct(F.size(turns).cast("long").alias("n_turns"), transcript.alias("turns_sha256"))
+        return F.struct(
+            F.size(turns).cast("long").alias("n_turns"), transcript.alias("turns_sha256")
+        )
 
     each = examples.select(
         "conv_id",

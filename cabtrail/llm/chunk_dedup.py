@@ -47,7 +47,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray:
-    """Where chunks begin in UTF-8 texts that lie end to end. They average about ``2 * radius`` bytes.
+    """Where chunks of about ``2 * radius`` bytes begin in UTF-8 texts that lie end to end.
 
     The start of a word beats any place within a word, and no cut falls inside a character. Unlike
     a test of the hash's bits, a local minimum gives no tiny chunks and few long ones.
@@ -133,15 +133,17 @@ def remove_repeated_passages(
 
     Null and empty texts come back as they are, and texts of any length are chunked whole. A null id
     ranks last. Rows with equal ids are tied and take nothing from each other, so repeated rows each
-    get the same result. No row is dropped, even if its text ends up empty, and no rows give no rows.
-    Other columns pass through, except that results replace columns of their names.
+    get the same result. No row is dropped, even if its text ends up empty, and no rows give no
+    rows. Other columns pass through, except that results replace columns of their names.
     """
     texts = docs.select(*identity(), or_empty("text"))
     # Chunking twice is cheaper than storing a table nearly as large as the corpus.
     chunks = texts.mapInArrow(shipped(partial(_chunks, radius)), _CHUNK_SCHEMA)
     counts = chunks.groupBy("digest").agg(F.min("doc_key").alias("owner"), F.count("*").alias(USES))
     with releasing_shuffles(docs.sparkSession):
-        repeated = join_counted(chunks, counts.where(F.col(USES) > 1), ["digest"], ["doc_key", "start"])
+        repeated = join_counted(
+            chunks, counts.where(F.col(USES) > 1), ["digest"], ["doc_key", "start"]
+        )
         later = F.col("echo") | (F.col("doc_key") > F.col("owner"))
         found = repeated.groupBy(*IDENTITY).agg(
             _passages(later, min_passage_bytes).alias("spans"),

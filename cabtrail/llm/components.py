@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtrail.plans.frames import named
 from cabtrail.plans.joins import join_lookup
 from cabtrail.plans.scratch import stage_and_measure
 from cabtrail.plans.workers import shipped
@@ -47,8 +48,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ``edges`` has two integer columns. Nodes that are the lowest of their component get no row.
     Loops, repeated edges and edges with a null end change nothing.
 
-    Each pass deals the edges into parts of bounded size, turns every part into stars, and then moves
-    each edge from its target to that target's own lowest target. These are the small-star and
+    Each pass deals the edges into parts of bounded size, turns every part into stars, and then
+    moves each edge from its target to that target's own lowest target. These are the small-star and
     large-star steps of Kiveris et al. (SoCC 2014), and the passes are logarithmic in number. A hub
     is never gathered: the first pass deals by edge, and leaves it one outgoing edge per part.
     """
@@ -63,16 +64,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges, count = _contracted(edges, dealt_by, parts)
         if parts == 1:
             break
-        lowest, forks = stage_and_measure(
-            edges.groupBy("node").agg(F.min("component").alias("to"), F.max("component").alias("or")),
-            count=F.count_if(F.col("to") != F.col("or")),
-        )
-        onward = lowest.select(F.col("node").alias("component"), "to")
+        targets = edges.groupBy("node").agg(*named(low="min(component)", high="max(component)"))
+        lowest, forks = stage_and_measure(targets, count="count_if(low < high)")
+        onward = lowest.select(F.col("node").alias("component"), "low")
         moved, moves = stage_and_measure(
-            join_lookup(edges, onward, ["component"], ["node"]), count=F.count("to")
+            join_lookup(edges, onward, ["component"], ["node"]), count=F.count("low")
         )
         if not forks["count"] and not moves["count"]:
-            return lowest.select("node", F.col("to").alias("component"))
-        edges = moved.select("node", F.coalesce("to", "component").alias("component"))
+            return lowest.select("node", F.col("low").alias("component"))
+        edges = moved.select("node", F.coalesce("low", "component").alias("component"))
         dealt_by = F.xxhash64("node")
     return edges

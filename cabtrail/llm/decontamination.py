@@ -176,7 +176,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """
     leaks = F.sort_array(F.collect_set(F.struct(*_MATCH_FIELDS))).alias("leaks")
     found = _matches(docs, benchmark, rules).groupBy(*IDENTITY).agg(leaks)
-    joined = enclosed(docs, *identity()).join(lookup_table(found, F.size("leaks")), IDENTITY, "left")
+    joined = enclosed(docs, *identity()).join(
+        lookup_table(found, F.size("leaks")), IDENTITY, "left"
+    )
     return restored(
         joined, contaminated=F.isnotnull("leaks"), leaks=F.coalesce("leaks", F.array())
     )

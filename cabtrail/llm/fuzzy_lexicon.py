@@ -25,7 +25,7 @@ class FuzzyLexicon:
         self._budgets = budgets
         self._children: list[dict[str, int]] = [{}]
         self._term_at: dict[int, str] = {}
-        # For each node the largest budget of a term below it, beyond which it is not worth reaching.
+        # For each node the largest budget of a term below it. More edits lead to no match.
         self._reach = [max(budgets.values(), default=0)]
         for term, budget in budgets.items():
             node = 0
@@ -43,7 +43,7 @@ class FuzzyLexicon:
         self._start = self._state([(0, 0)])
 
     def _state(self, reached: list[tuple[int, int]]) -> _State:
-        """The state of these nodes and of those further down that skipping a term's letters reaches."""
+        """The state of these nodes, and of those below that skipping a term's letters reaches."""
         fewest: dict[int, int] = {}
         while reached:
             node, edits = reached.pop()

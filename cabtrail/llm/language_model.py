@@ -31,7 +31,8 @@ from cabtrail.plans.workers import shipped
 _SCORED, _RETAINED, _DELETED = range(3)
 _END_HASH = np.uint64(1)
 _BLOCK_SCHEMA = (
-    "role long, n_tokens long, doc_ids array<long>, lengths binary, vocabulary binary, tokens binary"
+    "role long, n_tokens long, doc_ids array<long>,"
+    " lengths binary, vocabulary binary, tokens binary"
 )
 _SCORE_SCHEMA = (
     "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
@@ -129,7 +130,9 @@ class _CountedBlock:
 def _held_out_events(order: int, training: _Training, row: pa.Table, answers: pa.Table) -> pa.Table:
     """Tally a deleted block's tokens by ``event``: a bucket, then one byte for each estimate."""
     block = _CountedBlock(row, answers, order, without_deleted=True)
-    events, estimates = block.estimates(training.tokens - training.deleted_tokens, training.vocabulary)
+    events, estimates = block.estimates(
+        training.tokens - training.deleted_tokens, training.vocabulary
+    )
     largest = reduce(np.maximum, estimates)
     for estimate in estimates:
         with np.errstate(divide="ignore"):
@@ -180,7 +183,8 @@ def _score_block(
     block = _CountedBlock(row, answers, weights.shape[1] - 1, without_deleted=False)
     buckets, estimates = block.estimates(training.tokens, training.vocabulary)
     mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
-    smoothed = (block.counts[0] + np.float64(0.5)) / (training.tokens + (training.vocabulary + 1) / 2)
+    smoothed_total = training.tokens + (training.vocabulary + 1) / 2
+    smoothed = (block.counts[0] + np.float64(0.5)) / smoothed_total
     return pa.table(
         {
             "doc_id": pa.array(block.row["doc_ids"], pa.int64()),
@@ -206,13 +210,13 @@ def _vocabulary_size(blocks: DataFrame) -> int:
 class InterpolatedModel:
     """A model of the documents for which ``train`` is true, ready to score all of the documents.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. Words
-    and n-grams are identified by 64-bit hashes. All unseen words share one class.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and then one end.
+    Words and n-grams are identified by 64-bit hashes. All unseen words share one class.
 
-    A null or empty text is a lone end token, and texts of any length are read whole. A null ``train``
-    is false. Repeated rows are counted and scored each time, and copies of a text are deleted or
-    retained together. Ids may be null. Without training text every token has probability 1. Other
-    columns are ignored, and no rows give no rows.
+    A null or empty text is a lone end token, and texts of any length are read whole. A null
+    ``train`` is false. Repeated rows are counted and scored each time, and copies of a text are
+    deleted or retained together. Ids may be null. Without training text every token has probability
+    1. Other columns are ignored, and no rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, train: Column, shape: ModelShape = ModelShape()):
@@ -257,20 +261,22 @@ class InterpolatedModel:
         both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         events = both.applyInArrow(shipped(tally), "event long, count long")
         events = events.groupBy("event").agg(F.sum("count").alias("count"))
-        buckets = events.withColumn("bucket", F.shiftright("event", 8 * (order + 1))).groupBy("bucket")
-        fitted = buckets.applyInArrow(shipped(fit), "bucket long, weights array<double>")
+        buckets = events.withColumn("bucket", F.shiftright("event", 8 * (order + 1)))
+        fitted = buckets.groupBy("bucket").applyInArrow(
+            shipped(fit), "bucket long, weights array<double>"
+        )
         return _weight_table(order, dict(map(tuple, fitted.collect())))
 
     def mixture(self, n: int, context_count: int = 1) -> list[float]:
-        """The weights, from uniform upwards, where the longest seen context has ``n - 1`` tokens."""
+        """The weights, uniform first, where the longest seen context has ``n - 1`` tokens."""
         return self._weights[n * _OCTAVES + context_count.bit_length() - 1, : n + 1].tolist()
 
     def scores(self) -> DataFrame:
         """One row per document, with ``score``, the log10 of its probability under the model.
 
-        ``trained`` tells whether it was learned from. ``n_known`` of its ``n_tokens`` occur among the
-        ``train_tokens``. ``base_score`` is a yardstick: the same logarithm under a unigram model that
-        adds one half to every count.
+        ``trained`` tells whether it was learned from. ``n_known`` of its ``n_tokens`` occur among
+        the ``train_tokens``. ``base_score`` is a yardstick: the same logarithm under a unigram
+        model that adds one half to every count.
         """
         weights, training = self._weights, self._training
 

@@ -43,7 +43,8 @@ class Similarity:
 
     They are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of
     at least ``percent``. A pair right at that threshold is overlooked with a probability of at most
-    ``miss_rate``. Each side of a tile holds about ``tile_shingles``, which never affects the result.
+    ``miss_rate``. Each side of a tile holds about ``tile_shingles``, which never affects the
+    result.
     """
 
     shingle_words: int = 5
@@ -74,7 +75,9 @@ def _sketch(
         )
 
 
-def _full_sets(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         sets = [shingles.tobytes() for shingles in _sets_of(batch, similarity)]
         yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, pa.binary())})
@@ -183,7 +186,7 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's sketch, with the ``first`` document and the size of its group unless it is alone."""
+    """Each row's sketch, with its group's ``first`` document and size unless it is alone."""
     spark = docs.sparkSession
     rows = rows_per_band(similarity.coordinates, similarity.percent / 100, similarity.miss_rate)
     bands = similarity.coordinates // rows
@@ -193,7 +196,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketch = shipped(partial(_sketch, minhash, similarity))
         sketches = stage(texts.mapInArrow(sketch, _SKETCH_SCHEMA))
         first = F.min(F.struct(*IDENTITY, "doc_id", "n_shingles", "buckets")).alias("first")
-        copies = sketches.where("n_shingles > 0").groupBy("node").agg(first, F.count("*").alias(USES))
+        copies = sketches.where("n_shingles > 0").groupBy("node").agg(
+            first, F.count("*").alias(USES)
+        )
         nodes = stage(copies.select("node", "first.*", USES))
         placed = nodes.drop("buckets").join(_components(texts, nodes, similarity), "node", "left")
         placed = placed.withColumn("component", F.coalesce("component", "node"))

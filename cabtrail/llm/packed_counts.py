@@ -1,9 +1,9 @@
 """Corpus-wide totals for the count tables of many blocks of text.
 
 A corpus has about as many distinct n-grams as tokens, so a join with one row for each would shuffle
-many times its size. Here a row carries a whole sorted range of one block's keys, compressed. Rows of
-the same range meet in a group, which adds up their counts and answers each with the totals of its
-keys, in the same order. A frequent key costs one entry per block, so no range is hot.
+many times its size. Here a row carries a whole sorted range of one block's keys, compressed. Rows
+of the same range meet in a group, which adds up their counts and answers each with the totals of
+its keys, in the same order. A frequent key costs one entry per block, so no range is hot.
 
 No group takes more than ``fan_in`` rows. If there are more blocks, groups first merge their rows
 into new tables, whose totals are found in the same way one level up.
@@ -73,7 +73,9 @@ def _split(
             edges = [0, *(np.flatnonzero(np.diff(prefixes)) + 1), len(keys)]
             yield pa.RecordBatch.from_pylist(
                 [
-                    _table_row(int(prefixes[low]), row["block"], keys[low:high], counts[:, low:high])
+                    _table_row(
+                        int(prefixes[low]), row["block"], keys[low:high], counts[:, low:high]
+                    )
                     for low, high in pairwise(edges)
                 ]
             )

@@ -63,13 +63,14 @@ def _token_ids(cells: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarr
 
 
 def _parts(
-    encoder: PerWorker, plan: PackingPlan, batches: Iterable[pa.RecordBatch]
+    per_worker: PerWorker, plan: PackingPlan, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rank = np.random.RandomState(0).permutation(encoder.get().id_count).astype(encoder.get().id_type)
+    encoder = per_worker.get()
+    rank = np.random.RandomState(0).permutation(encoder.id_count).astype(encoder.id_type)
     # Every document ends in this id, so it must not be the topic of all.
     rank[plan.end_id] = len(rank) - 1
     for batch in text_batches(batches, _TOKENIZER_BATCH_BYTES):
-        ids, offsets = encoder.get().encode(batch["text"])
+        ids, offsets = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], plan.end_id), np.diff(offsets) + 1
         part_counts = -(-doc_tokens // plan.sequence_tokens)
         doc = np.repeat(np.arange(len(batch)), part_counts)
@@ -129,7 +130,9 @@ def _fill_sequences(
 
 
 def _pack_shard(corpus: _Corpus, plan: PackingPlan, parts: pa.Table) -> pa.Table:
-    parts = parts.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
+    parts = parts.sort_by(
+        [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
+    )
     ids, offsets = _token_ids(parts["ids"], corpus.id_type)
     index = Bm25Index(ids, offsets, corpus.idf, corpus.mean_length)
     part, places, lengths, scores = map(np.array, zip(*_fill_sequences(ids, offsets, index, plan)))
@@ -155,14 +158,16 @@ def pack_with_neighbours(
 ) -> DataFrame:
     """One row per piece of a document, with the place where it lies in a sequence.
 
-    A document is its token ids followed by ``end_id``, which makes ``doc_tokens`` in all. A piece is
-    ``length`` of them from ``start``, held in ``token_ids`` as little-endian 32-bit integers, and
-    lies at ``offset`` in sequence ``sequence_id``. Every id is in exactly one piece, and sequences
-    have no gaps. ``score`` is the piece's BM25 score for its sequence's seed, and null for the seed.
+    A document is its token ids followed by ``end_id``, which makes ``doc_tokens`` in all. A piece
+    is ``length`` of them from ``start``, held in ``token_ids`` as little-endian 32-bit integers,
+    and lies at ``offset`` in sequence ``sequence_id``. Every id is in exactly one piece, and
+    sequences have no gaps. ``score`` is the piece's BM25 score for its sequence's seed, and null
+    for the seed.
 
-    A null or empty text is just the end id, and a long one fills as many sequences as it needs. Tied
-    scores go to the lower ``doc_id``, and the result does not depend on partitioning. A repeated row
-    is packed again, and a null id stays null. Other columns are ignored, and no rows give no rows.
+    A null or empty text is just the end id, and a long one fills as many sequences as it needs.
+    Tied scores go to the lower ``doc_id``, and the result does not depend on partitioning. A
+    repeated row is packed again, and a null id stays null. Other columns are ignored, and no rows
+    give no rows.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

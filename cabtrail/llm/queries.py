@@ -63,7 +63,8 @@ def fuzzy_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the benchmark items that it holds exactly or with a few edits."""
-    return find_leaks(_texts(spark, data_dir), load_table(spark, data_dir, "benchmark")).drop("text")
+    benchmark = load_table(spark, data_dir, "benchmark")
+    return find_leaks(_texts(spark, data_dir), benchmark).drop("text")
 
 
 def interpolated_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

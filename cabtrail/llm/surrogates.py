@@ -211,8 +211,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     test guesses of the originals. The scratch folder holds the originals and must be guarded too.
 
     Null and empty texts, and texts without mentions, come back as they are. Texts of any length are
-    searched whole. Ids may be null or repeat, repeated rows each get the same result, and no rows give
-    no rows. Other columns pass through, except that results replace columns of their names.
+    searched whole. Ids may be null or repeat, repeated rows each get the same result, and no rows
+    give no rows. Other columns pass through, except that results replace columns of their names.
     """
     mentions = stage(_mentions(docs))
     entities = stage(mentions.groupBy("kind", "value").agg(F.count("*").alias(USES)))

@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from cabtrail.llm.abuse_scan import AbuseScanner, words_of
 from cabtrail.llm.columns import enclosed, or_empty, restored
 from cabtrail.llm.words import ngram_hashes, split_words, text_batches
+from cabtrail.plans.frames import named
 from cabtrail.plans.joins import lookup_table
 from cabtrail.plans.scratch import releasing_shuffles, stage, stage_and_measure
 from cabtrail.plans.workers import PerWorker, shipped
@@ -75,10 +76,10 @@ def _scanner(df: DataFrame, model: ToxicityModel) -> PerWorker:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add to each document its ``hits``, their summed weight ``evidence``, and a ``score`` of 0 to 1.
+    """Add each document's ``hits``, their summed weight ``evidence``, and a ``score`` of 0 to 1.
 
-    Only the ``text`` is read. A hit inside a quotation, or near a word such as "said", weighs little,
-    and one near a word such as "you" weighs more.
+    Only the ``text`` is read. A hit inside a quotation, or near a word such as "said", weighs
+    little, and one near a word such as "you" weighs more.
 
     A null or empty text has no hits and the lowest score. Texts of any length are scanned whole. A
     word as near to one term as to another spells the first in text order. Each row is scored alone,
@@ -131,7 +132,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _belief(prior_odds: Column | float, toxic_rate: float) -> Column:
-    """The probability that a word is abusive, given the ``toxic`` and ``clean`` texts that use it."""
+    """How likely a word is abusive, given the ``toxic`` and ``clean`` texts that use it."""
     purity = toxic_rate + _PURITY * (1 - toxic_rate)
     log_odds = (
         F.log(F.lit(prior_odds))
@@ -168,7 +169,7 @@ def _learn_misspellings(
     ordinary = (F.col("clean") >= _MIN_INNOCENT_DOCS) & (_belief(_MISSPELLING_ODDS, rate) < 0.5)
     innocent = near.where(ordinary).orderBy(F.desc("clean"), "word").select("word").take(limit)
     rare = near.where(~ordinary).groupBy("term")
-    rare = rare.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    rare = rare.agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
     trust = dict.fromkeys(weights, _MISSPELLING_ODDS / (1 + _MISSPELLING_ODDS))
     trust.update(map(tuple, rare.select("term", _belief(_MISSPELLING_ODDS, rate)).collect()))
     return ToxicityModel(
@@ -187,7 +188,8 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
     def loss(curve: np.ndarray) -> float:
         log_odds = features @ curve
-        return counts @ (np.logaddexp(0, log_odds) - toxic * log_odds) + sum((curve - prior) ** 2) / 2
+        surprise = counts @ (np.logaddexp(0, log_odds) - toxic * log_odds)
+        return surprise + sum((curve - prior) ** 2) / 2
 
     curve = prior
     for _ in range(50):
@@ -205,8 +207,8 @@ def learn_toxicity(
     """Learn a model from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
     The model keeps its ``max_terms`` surest terms and its ``max_innocent`` commonest lookalikes,
-    which bounds what is broadcast. Labels with a null are ignored, and of conflicting ones the toxic
-    one counts. Repeated documents count once. Without any labels the starter terms remain.
+    which bounds what is broadcast. Labels with a null are ignored, and of conflicting ones the
+    toxic one counts. Repeated documents count once. Without any labels the starter terms remain.
     """
     with releasing_shuffles(docs.sparkSession):
         examples, seen = stage_and_measure(
@@ -214,7 +216,7 @@ def learn_toxicity(
         )
         counts = examples.mapInArrow(shipped(_count_words), "word string, toxic long, clean long")
         counts, vocabulary = stage_and_measure(
-            counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+            counts.groupBy("word").agg(*named(toxic="sum(toxic)", clean="sum(clean)")),
             words="count(*)",
         )
     rate = (seen["toxic"] + 1) / (seen["all"] + 2)

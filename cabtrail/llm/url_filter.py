@@ -19,7 +19,9 @@ _LABELS = 127
 _TRACKING_PARAMETER = r"^(?:utm_\w+|ref|fbclid|gclid|msclkid)(?:=|$)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
-_CANONICAL_TARGET = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?([^"'\s]+)"""
+_CANONICAL_TARGET = (
+    r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?([^"'\s]+)"""
+)
 _REFRESH_TARGET = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh).*?url\s*=\s*["']?([^"'\s]+)"""
 
 
@@ -112,9 +114,8 @@ def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     url = F.col("url")
     asking = urls.withColumn("domain", F.explode(_domains(host_of(url))))
     rule = F.concat("domain", "path")
-    fitting = F.when(
-        path_of(url).startswith(F.col("path")), F.struct(F.length(rule), "allows", rule.alias("rule"))
-    )
+    fits = path_of(url).startswith(F.col("path"))
+    fitting = F.when(fits, F.struct(F.length(rule), "allows", rule.alias("rule")))
     offered = join_lookup(asking, usable.distinct(), ["domain"], ["url"])
     best = offered.groupBy("url").agg(F.max(fitting).alias("best"))
     return best.select("url", "best.rule", "best.allows")
@@ -124,18 +125,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     """Add to each page its ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias``.
 
     ``pages`` has a ``url`` and its ``html``. ``redirects`` may list more pairs of ``source`` and
-    ``target`` URLs, such as a crawler's log. ``rules`` has a ``host``, a ``path`` and a ``verdict``,
-    ``allow`` or ``block``. A rule fits its host and all subdomains, wherever the path starts with
-    the rule's. The longest one decides, and of equally long ones an allowing rule.
+    ``target`` URLs, such as a crawler's log. ``rules`` has a ``host``, a ``path`` and a
+    ``verdict``, ``allow`` or ``block``. A rule fits its host and all subdomains, wherever the path
+    starts with the rule's. The longest one decides, and of equally long ones an allowing rule.
 
     A page that no rule fits is blocked if a rule blocks any of its aliases, crawled or not; the
     first of them in text order is its ``blocked_alias``. Otherwise it is allowed.
 
     A URL that is null or lacks ``://`` has an empty host and path, has no alias and is allowed.
-    Null HTML declares nothing, and HTML of any length is read whole. Links with a null end, and rules
-    without a host or verdict, are ignored; a null path fits every path. Cycles and repeated rows are
-    harmless, and no pages give no rows. Other columns pass through, except that results replace
-    columns of their names.
+    Null HTML declares nothing, and HTML of any length is read whole. Links with a null end, and
+    rules without a host or verdict, are ignored; a null path fits every path. Cycles and repeated
+    rows are harmless, and no pages give no rows. Other columns pass through, except that results
+    replace columns of their names.
     """
     links = declared_aliases(pages)
     if redirects is not None:

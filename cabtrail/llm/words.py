@@ -16,7 +16,7 @@ _MIXER = 0x9E3779B97F4A7C15
 def text_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the non-null ``text`` of each exceeds ``max_bytes`` by one row at most."""
+    """Cut batches so that each one's non-null ``text`` exceeds ``max_bytes`` by one row at most."""
     for batch in batches:
         part = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // max_bytes
         _, starts, sizes = np.unique(part, return_index=True, return_counts=True)

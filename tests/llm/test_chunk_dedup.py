@@ -27,7 +27,9 @@ def deduplicated(texts):
             (repeated, b"".join(chunk for _, chunk in run))
             for repeated, run in groupby(flagged, key=lambda pair: pair[0])
         ]
-        result[doc_id] = b"".join(run for again, run in runs if not again or len(run) < 128).decode()
+        result[doc_id] = b"".join(
+            run for again, run in runs if not again or len(run) < 128
+        ).decode()
     return result
 
 
@@ -64,7 +66,9 @@ def test_a_passage_is_cut_from_later_documents_wherever_it_stands(spark, no_broa
 
 def test_odd_rows(spark):
     text, long = prose(100, 1), prose(100_000, 2)
-    rows = [(1, None), (2, ""), (3, text), (3, text), (4, text), (None, text), (5, f"{long} {long}")]
+    rows = [
+        (1, None), (2, ""), (3, text), (3, text), (4, text), (None, text), (5, f"{long} {long}")
+    ]
     result = remove_repeated_passages(with_clashes(documents(spark, rows)))
     assert_clashes_survive(result)
     *others, halved, unnamed = sorted((row[:2] for row in result.collect()), key=str)

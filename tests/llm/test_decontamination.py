@@ -46,7 +46,9 @@ def test_every_match_within_the_budget_is_found_and_no_other(spark, no_broadcast
     )
     matches = 0
     for doc_id, row in by_id(found).items():
-        closest = [(n, *table_distance(item, texts[doc_id]), len(item)) for n, item in enumerate(items)]
+        closest = [
+            (n, *table_distance(item, texts[doc_id]), len(item)) for n, item in enumerate(items)
+        ]
         expected = [(n, edits, size, end) for n, edits, end, size in closest if edits <= size // 5]
         assert list(map(tuple, row.leaks)) == expected and row.contaminated == bool(expected)
         matches += len(expected)
@@ -57,7 +59,9 @@ def test_layout_is_free_and_the_budget_is_sharp(spark):
     item = invented_words(20, 1)
 
     def edited(count):
-        return " ".join("x" if at % 4 == 1 and at < 4 * count else word for at, word in enumerate(item))
+        return " ".join(
+            "x" if at % 4 == 1 and at < 4 * count else word for at, word in enumerate(item)
+        )
 
     texts = [",\n".join(item).upper(), edited(4), edited(5), " ".join(item[:15]), "前文今日は天気が良い後文"]
     items = benchmark(spark, [" ".join(item), "今日は天気が良い"])

@@ -49,7 +49,9 @@ def markov_texts(count):
     for _ in range(count):
         words = [rng.randrange(12), rng.randrange(12)]
         for _ in range(rng.randrange(60)):
-            words.append(sum(words[-2:]) % 12 if rng.random() < 0.8 else int(rng.paretovariate(0.5)))
+            words.append(
+                sum(words[-2:]) % 12 if rng.random() < 0.8 else int(rng.paretovariate(0.5))
+            )
         yield " ".join(f"W{word}" for word in words)
 
 
@@ -80,7 +82,8 @@ def test_weights_and_scores_equal_plain_counting(spark, shape):
     assert sum(row.score for row in unseen) > 0.7 * sum(row.base_score for row in unseen)
 
     deleted = [text for text in training if zlib.crc32((text or "").encode()) % 10 == 0]
-    retained, buckets = PlainCounts(text for text in training if text not in deleted), defaultdict(list)
+    retained = PlainCounts(text for text in training if text not in deleted)
+    buckets = defaultdict(list)
     for gram in (gram for text in deleted for gram in trigrams(text)):
         own, context = retained.estimates(gram, whole.vocabulary)
         buckets[len(own) - 1, 1 << context.bit_length() - 1].append(own)
@@ -95,7 +98,9 @@ def test_odd_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, prose(200_000, 1))]
     scores = InterpolatedModel(with_clashes(documents(spark, rows)), F.expr("doc_id > 0")).scores()
     got = sorted(scores.collect(), key=lambda row: str(row.doc_id))
-    assert [row[:3] for row in got] == [(1, True, 3), (1, True, 3), (2, True, 200_001), (None, False, 3)]
+    assert [row[:3] for row in got] == [
+        (1, True, 3), (1, True, 3), (2, True, 200_001), (None, False, 3)
+    ]
     assert got[0].score == got[1].score == got[3].score < 0 and got[0].train_tokens == 200_007
 
 

@@ -65,10 +65,14 @@ def test_each_line_breaks_the_expected_rule(spark):
 
 def test_a_document_goes_only_if_it_loses_too_much(spark):
     body = " ".join(f"w{number:03d}." for number in range(60))
-    texts = [f"Home | Shop\n{body}\n\nAll rights reserved.", *(f"{body}\n{'x' * n}" for n in (200, 201))]
+    texts = [
+        f"Home | Shop\n{body}\n\nAll rights reserved.", *(f"{body}\n{'x' * n}" for n in (200, 201))
+    ]
     rows = by_id(assess_quality(documents(spark, texts)))
     assert rows[0].clean_text == f"{body}\n"
-    assert (rows[0].navigation_lines, rows[0].boilerplate_lines, rows[0].punctuation_lines) == (1, 1, 0)
+    assert (rows[0].navigation_lines, rows[0].boilerplate_lines, rows[0].punctuation_lines) == (
+        1, 1, 0
+    )
     assert rows[1].removed_share == QualityRules().max_removed_share
     assert [rows[doc_id].kept for doc_id in range(3)] == [True, True, False]
     kept = keep_quality(documents(spark, texts))
@@ -85,13 +89,17 @@ def test_measures_of_odd_texts_equal_a_plain_count(spark):
     assert_measures(assess_quality(documents(spark, texts)), dict(enumerate(texts)))
 
 
-def test_the_query_measures_all_stored_documents_and_follows_their_labels(spark, data_dir, stored_texts):
+def test_the_query_measures_all_stored_documents_and_follows_their_labels(
+    spark, data_dir, stored_texts
+):
     result = queries.line_first_cleaning(spark, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
     assert_measures(result, stored_texts)
     labelled = result.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
-    shares = labelled.where("n_words >= 50").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = labelled.where("n_words >= 50").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int"))
+    )
     shares = dict(map(tuple, shares.collect()))
     assert shares[1] > 0.99 and shares[0] < 0.05
 

@@ -43,7 +43,9 @@ def test_loose_crowds_and_chains_are_grouped_exactly_across_small_tiles(spark, n
 
     def mutated(words, edits):
         places = rng.sample(range(len(words)), edits)
-        return [f"edit{rng.randrange(2)}" if at in places else word for at, word in enumerate(words)]
+        return [
+            f"edit{rng.randrange(2)}" if at in places else word for at, word in enumerate(words)
+        ]
 
     texts = [mutated(invented_words(60, 1), rng.randint(1, 3)) for _ in range(250)]
     drifting = invented_words(80, 2)
@@ -53,7 +55,9 @@ def test_loose_crowds_and_chains_are_grouped_exactly_across_small_tiles(spark, n
     rng.shuffle(texts)
     texts = dict(enumerate(map(" ".join, texts)))
     similarity = Similarity(shingle_words=3, percent=85, tile_shingles=15_000)
-    rows = assert_groups(near_duplicate_groups(documents(spark, texts.items()), similarity), texts, 3, 85)
+    rows = assert_groups(
+        near_duplicate_groups(documents(spark, texts.items()), similarity), texts, 3, 85
+    )
     assert len({row.component_id for row in rows.values() if row.group_size > 1}) > 5
 
 
@@ -64,13 +68,25 @@ def test_short_empty_and_long_texts_and_the_threshold_itself(spark):
     texts += [" ".join(part) for part in (words, words[:19], others, others[:18])]
     texts = dict(enumerate([*texts, long, f"{long} More."]))
     similarity = Similarity(shingle_words=3, percent=85)
-    rows = assert_groups(near_duplicate_groups(documents(spark, texts.items()), similarity), texts, 3, 85)
+    rows = assert_groups(
+        near_duplicate_groups(documents(spark, texts.items()), similarity), texts, 3, 85
+    )
     assert [n for n, row in sorted(rows.items()) if not row.kept] == [5, 7, 12, 16]
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = (prose(60, seed) for seed in range(3))
-    rows = [(None, a), (5, a), (5, a), (7, f"{a} More."), (7, b), (None, c), (None, c), (8, None), (9, None)]
+    rows = [
+        (None, a),
+        (5, a),
+        (5, a),
+        (7, f"{a} More."),
+        (7, b),
+        (None, c),
+        (None, c),
+        (8, None),
+        (9, None),
+    ]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -36,11 +36,20 @@ def sequence_lengths(pieces):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     path = Path(packing_tokenizer()).with_name(name)
-    texts = ["", " \n", "It's  12:30,\tisn't it?", "a<|endoftext|> b", "x\xa0y\x1cz İ ΟΔΟΣ 😀", prose(500, 1)]
+    texts = [
+        "",
+        " \n",
+        "It's  12:30,\tisn't it?",
+        "a<|endoftext|> b",
+        "x\xa0y\x1cz İ ΟΔΟΣ 😀",
+        prose(500, 1),
+    ]
     encoder = TextEncoder(path.read_text(encoding="utf-8"))
     for batch in (texts, texts[::-1], [""]):
         ids, offsets = encoder.encode(pa.array(batch))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == token_ids(batch, str(path))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == token_ids(
+            batch, str(path)
+        )
 
 
 def test_index_scores_equal_the_bm25_formula():
@@ -97,7 +106,9 @@ def test_odd_rows_come_back_whole_from_even_shards_whatever_the_partitioning(spa
 
 def test_repeated_rows_are_packed_again_and_no_rows_give_none(spark):
     pieces = pack_with_neighbours(documents(spark, [(1, "a b")] * 2), packing_tokenizer()).collect()
-    assert [(piece.doc_id, piece.offset, piece.length) for piece in pieces] == [(1, 0, 3), (1, 3, 3)]
+    assert [(piece.doc_id, piece.offset, piece.length) for piece in pieces] == [
+        (1, 0, 3), (1, 3, 3)
+    ]
     assert pack_with_neighbours(documents(spark, []), packing_tokenizer()).collect() == []
 
 
@@ -108,7 +119,9 @@ def test_the_query_packs_every_stored_token_once(spark, data_dir, stored_texts):
         own = ids[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (reached[piece.doc_id], len(own))
         reached[piece.doc_id] += piece.length
-        assert piece.ids_crc32 == zlib.crc32(np.array(own[piece.start : reached[piece.doc_id]], "<u4"))
+        assert piece.ids_crc32 == zlib.crc32(
+            np.array(own[piece.start : reached[piece.doc_id]], "<u4")
+        )
     assert reached == {n: len(own) for n, own in ids.items()}
     lengths = sequence_lengths(pieces)
     assert max(lengths) == 4096 and sum(lengths) > 0.99 * 4096 * len(lengths)

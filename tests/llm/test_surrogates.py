@@ -80,7 +80,9 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert greek.split()[0] in GIVEN_NAMES["Greek", "male"] and greek.endswith("ης")
 
 
-def test_crowded_formats_still_give_distinct_surrogates_that_are_no_real_value(spark, no_broadcasts):
+def test_crowded_formats_still_give_distinct_surrogates_that_are_no_real_value(
+    spark, no_broadcasts
+):
     real = [".".join(f"{number:04d}") for number in range(0, 10_000, 4)]
     new = rewritten(spark, real + real[:1] * 300)
     assert len(set(new)) == len(real) and not set(new) & set(real)
@@ -89,7 +91,8 @@ def test_crowded_formats_still_give_distinct_surrogates_that_are_no_real_value(s
 
 
 def test_other_text_and_odd_rows_are_left_alone(spark):
-    harmless = "In 2023-10-16 at 12:30, version 1.2.3.4.5 cost 1,299.00. The token: something. Mary left."
+    harmless = "In 2023-10-16 at 12:30, version 1.2.3.4.5 cost 1,299.00."
+    harmless += " The token: something. Mary left."
     long, address = prose(100_000, 1), "a@example.com"
     rows = [(1, None), (2, ""), (3, harmless), (4, address), (4, address), (5, f"{long} {address}")]
     result = replace_personal_data(with_clashes(documents(spark, [*rows, (None, address)])), KEY)
@@ -102,9 +105,13 @@ def test_other_text_and_odd_rows_are_left_alone(spark):
 
 
 def test_the_query_leaves_no_stored_value_and_touches_nothing_else(spark, data_dir, stored_texts):
-    private = re.compile(r"[\w.]+@[\w.]+\w|\d+\.\d+\.\d+\.\d+|\d{3}\) \d{3}-\d{4}|[0-9a-fA-F]{16,}|AKIA\w+")
+    private = re.compile(
+        r"[\w.]+@[\w.]+\w|\d+\.\d+\.\d+\.\d+|\d{3}\) \d{3}-\d{4}|[0-9a-fA-F]{16,}|AKIA\w+"
+    )
     rows = by_id(queries.personal_data_surrogates(spark, data_dir))
     real = {value for text in stored_texts.values() for value in private.findall(text)}
     left = {value for row in rows.values() for value in private.findall(row.text)}
     assert len(real) > 20 and len(left) == len(real) and not real & left
-    assert all(private.sub("", rows[n].text) == private.sub("", text) for n, text in stored_texts.items())
+    assert all(
+        private.sub("", rows[n].text) == private.sub("", text) for n, text in stored_texts.items()
+    )

@@ -1,4 +1,4 @@
-"""The fuzzy lexicon, the context rules and the learned model. The insults are made up for the tests."""
+"""The fuzzy lexicon, the context rules and the learned model. The insults are made up."""
 
 import random
 
@@ -41,8 +41,12 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds(budgets, words
 
 
 def test_disguised_abuse_is_caught_and_quotation_is_not(spark):
-    abuse = ["What an idiot.", "you idiiot", "You 1d10t!", "such an imb*cile", "MOOOOORON", "an imbecil"]
-    mention = ['He wrote "what an idiot" there.', "> you moron\nPlease stop.", "The word idiot is Greek."]
+    abuse = [
+        "What an idiot.", "you idiiot", "You 1d10t!", "such an imb*cile", "MOOOOORON", "an imbecil"
+    ]
+    mention = [
+        'He wrote "what an idiot" there.', "> you moron\nPlease stop.", "The word idiot is Greek."
+    ]
     found = scores(spark, [*abuse, *mention, "A fine day."])
     assert all(score > 0.5 for score in found[: len(abuse)])
     assert all(found[-1] < score < 0.5 for score in found[len(abuse) : -1])

@@ -48,7 +48,9 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_task):
 
 def test_the_longest_fitting_rule_decides_and_odd_urls_are_allowed(spark):
     expected = {
-        "HTTP://WWW.Example.NET/en/a?x=/y#z": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "HTTP://WWW.Example.NET/en/a?x=/y#z": (
+            "www.example.net", "/en/a", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/a": ("example.net", "/EN/a", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://a.planet/": ("a.planet", "/", None, "allow"),
@@ -81,7 +83,9 @@ def test_a_block_reaches_all_aliases_but_those_explicitly_allowed(spark, no_broa
         ("https://e.com/8", f"<!-- {canonical('https://a.com/1')} -->"),
     ]
     log = [("https://b.com/3", "https://bad.example/"), ("https://c.com/4", "https://b.com/3")]
-    redirects = small_table(spark, [*log, (None, "https://d.com/6")], "source string, target string")
+    redirects = small_table(
+        spark, [*log, (None, "https://d.com/6")], "source string, target string"
+    )
     rows = by_id(judge_urls(pages(spark, crawled), rules(spark), redirects), "url")
     assert [(rows[url].verdict, rows[url].blocked_alias) for url, _ in crawled] == [
         *[("block", "https://bad.example/")] * 3,
@@ -100,11 +104,15 @@ def test_relative_links_are_resolved_against_their_page(spark):
         '<link rel="stylesheet" href="/style.css">': None,
         f"<script>write('{canonical('/x')}')</script>": None,
     }
-    links = declared_aliases(pages(spark, [("https://a.com/one/two/page?q", html) for html in expected]))
+    links = declared_aliases(
+        pages(spark, [("https://a.com/one/two/page?q", html) for html in expected])
+    )
     addresses = [row[0] for row in links.select(address_of(links.target)).collect()]
     assert sorted(addresses) == sorted(filter(None, expected.values()))
 
 
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages(spark, []), rules(spark)).collect() == []
-    assert judge_urls(pages(spark, [("http://a.net/", "")]), rules(spark, [])).first().verdict == "allow"
+    assert judge_urls(
+        pages(spark, [("http://a.net/", "")]), rules(spark, [])
+    ).first().verdict == "allow"
