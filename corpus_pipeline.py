@@ -50,7 +50,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates. Every row and column stays, and a null text stays null."""
+    """Replace personal data by surrogates. All rows and columns stay, and null stays null."""
     return _rewritten(replace_personal_data(docs, surrogate_key(spark)), docs)
 
 
