@@ -39,7 +39,7 @@ class _Matching:
         return Candidates(prefixed(rows, "next"), names, self._part_rows)
 
     def _by_rank(self, arrivals: DataFrame, departures: DataFrame) -> DataFrame:
-        """Link the n-th arrival of a small cell and time slot to the n-th departure of the next slot.
+        """Link the n-th arrival of a small cell and time slot to the next slot's n-th departure.
 
         Any two of those fit, so a crowd is paired off by sorting, without a search.
         """
@@ -50,19 +50,23 @@ class _Matching:
             cells = OrderedGroups.of(events.withColumn("_cell", cell), ["_cell"], ["ride_id"])
             return cells.scan(_rank=sum_before("1")).drop(SLICE)
 
-        pairs = ranked(arrivals, 1).join(prefixed(ranked(departures, 0), "next"), ["_cell", "_rank"])
+        leaving = prefixed(ranked(departures, 0), "next")
+        pairs = ranked(arrivals, 1).join(leaving, ["_cell", "_rank"])
         return stage(pairs.where(self._can_follow).select("ride_id", "next_ride_id"))
 
     def _with_prospects(self, arrivals: DataFrame, free: DataFrame) -> DataFrame:
         """The arrivals that some free departure can follow. Equal events are checked once.
 
-        The ``n`` departures of a block are sorted into about ``n ** 0.6`` boxes, and an arrival opens
-        only those that it reaches. For one without prospects, that is hardly any.
+        The ``n`` departures of a block are sorted into about ``n ** 0.6`` boxes, and an arrival
+        opens only those that it reaches. For one without prospects, that is hardly any.
         """
         events = stage(free.select(BLOCK, *_EVENT).distinct())
         sizes = events.groupBy(BLOCK).agg(F.count("*").alias(USES))
-        sized = join_counted(events, sizes.withColumn("cuts", F.ceil(F.pow(USES, 0.2))), [BLOCK], _EVENT)
-        places = (F.floor(F.col(name) * F.col("cuts") / (low + high)) for name, low, high in self._axes)
+        cuts = sizes.withColumn("cuts", F.ceil(F.pow(USES, 0.2)))
+        sized = join_counted(events, cuts, [BLOCK], _EVENT)
+        places = (
+            F.floor(F.col(name) * F.col("cuts") / (low + high)) for name, low, high in self._axes
+        )
         boxed = stage(sized.select(BLOCK, *_EVENT, F.xxhash64(BLOCK, *places).alias("box")))
         times = named(first_ms="min(at_ms)", last_ms="max(at_ms)")
         boxes = stage(boxed.groupBy(BLOCK, "box").agg(*times, *box_around("at")))
@@ -82,10 +86,10 @@ class _Matching:
     def maximal_links(self, arrivals: DataFrame, departures: DataFrame) -> DataFrame:
         """Links from ``ride_id`` to ``next_ride_id``, one to one, to which no link can be added.
 
-        Crowds are first paired off by rank. Then, in each pass, every free arrival bids for one free
-        departure that can follow it, picked by a hash, and every departure takes one of its bidders.
-        In a crowded block an arrival sees only a sample. If many find nothing there, only those
-        with any prospects at all go on.
+        Crowds are first paired off by rank. Then, in each pass, every free arrival bids for one
+        free departure that can follow it, picked by a hash, and every departure takes one of its
+        bidders. In a crowded block an arrival sees only a sample. If many find nothing there, only
+        those with any prospects at all go on.
         """
         links, free = [], with_blocks(departures, self._axes)
         offered = self._offered(free, "ride_id")
@@ -106,7 +110,9 @@ class _Matching:
             bids = options.where(self._can_follow).groupBy("ride_id", *_EVENT)
             bids = stage(bids.agg(*named(next_ride_id=choice)))
             won, contest = stage_and_measure(
-                bids.groupBy("next_ride_id").agg(*named(ride_id="min(ride_id)", bidders="count(*)")),
+                bids.groupBy("next_ride_id").agg(
+                    *named(ride_id="min(ride_id)", bidders="count(*)")
+                ),
                 losers="sum(bidders - 1)",
             )
             free = take(won.select("ride_id", "next_ride_id"))

@@ -107,10 +107,10 @@ class _Search:
             test("from", "other_from", self.reach_km) & test("to", "other_to", self.reach_km)
             for test in (reaches_box, spans_box)
         )
+        gap_ms = F.expr("greatest(other_start_ms - start_ms, start_ms - other_last_ms)")
         met = stage(
             self._on_grid(rides, stage(boxes), _BUNDLE_WIDTHS[0] * self.reach_km)
-            .where(f"greatest(other_start_ms - start_ms, start_ms - other_last_ms) <= {self.max_gap_ms}")
-            .where(reaches)
+            .where(reaches & (gap_ms <= self.max_gap_ms))
             .select(*rides.columns, *named(bundle="other_bundle", is_whole=spans))
         )
         inside = prefixed(members.withColumnRenamed("bundle", BLOCK), "other")
@@ -121,11 +121,13 @@ class _Search:
     def _swept(self, rides: DataFrame, members: DataFrame) -> DataFrame:
         """Offers from bundles wholly within reach, by sorting each ride's probes among the members.
 
-        Probes with a ``sign`` count the members up to either end of the ride's time span, once among
-        all and once among its ``own`` taxi's. The others look for the nearest member either ``way``.
+        Probes with a ``sign`` count the members up to either end of the ride's time span, once
+        among all and once among its ``own`` taxi's. The others look for the nearest member either
+        ``way``.
         """
         late, early = self.max_gap_ms, -self.max_gap_ms - 1
-        probes = [(1, False, late, 1), (1, False, early, -1), (1, True, late, -1), (1, True, early, 1)]
+        probes = [(1, False, late, 1), (1, False, early, -1)]
+        probes += [(1, True, late, -1), (1, True, early, 1)]
         probes += [(1, False, 0, 0), (-1, False, 0, 0)]
         lanes = [(1, False, 0, 0), (1, True, 0, 0), (-1, False, 0, 0)]
 
@@ -149,7 +151,7 @@ class _Search:
             seen=sum_before("int(NOT is_probe)"),
             last=last_before("if(is_probe, NULL, struct(at_ms, ride_id, taxi_id))"),
         )
-        # Where the last member is of the ride's own taxi, the one before that taxi's run is nearest.
+        # If the last member is of the ride's own taxi, the one before that taxi's run is nearest.
         passed = ordered.derive(passed).scan(
             before_run=last_before("if(NOT is_probe AND last.taxi_id != taxi_id, last, NULL)")
         )

@@ -21,7 +21,7 @@ from cabtrail.sources.commits import AppendTable, KeyedTable
 _KEYS = ["taxi_id", "trip_id"]
 _TAXI_BUCKETS = 4
 _BUCKET = f"pmod(xxhash64(taxi_id), {_TAXI_BUCKETS})"
-# A mark is a finished trip's drop-off and number. No trip is open there, so a rebuild can start at it.
+# A mark is a finished trip's drop-off and number. No trip is open there, so a rebuild can start.
 _TAXIS = (
     f"{TAXI_STATE}, last_ms bigint, marks array<struct<closed_by:struct<start_ms:bigint,"
     "end_ms:bigint,start_occupied:boolean,end_occupied:boolean,start_lat:double,start_lon:double,"
@@ -89,7 +89,9 @@ class TripStore:
             return delivered
         reached = " OR ".join(f"(bucket = {bucket} AND day >= {day})" for bucket, day in reach)
         stored = self._segments.read(self._taxis.labels()).where(reached)
-        own = join_lookup(stored, late.select("taxi_id", "since"), ["taxi_id"], ["start_ms"], "inner")
+        own = join_lookup(
+            stored, late.select("taxi_id", "since"), ["taxi_id"], ["start_ms"], "inner"
+        )
         tails = own.where(f"since IS NULL OR struct({', '.join(TIMELINE_ORDER)}) > since")
         return checkpoint(delivered.union(tails.select(*SEGMENT_COLUMNS)))
 
@@ -123,7 +125,9 @@ def _taxis_after(attempts: DataFrame, starts: DataFrame) -> DataFrame:
     day = f"floor(mark.closed_by.start_ms / {DAY_MS})"
     marks = (
         fresh.union(starts.selectExpr("taxi_id", "explode(marks)"))
-        .selectExpr("*", f"stack(2, {day}, NULL, NULL, mark.trip_id % {_RECENT_MARKS}) AS (day, turn)")
+        .selectExpr(
+            "*", f"stack(2, {day}, NULL, NULL, mark.trip_id % {_RECENT_MARKS}) AS (day, turn)"
+        )
         .groupBy("taxi_id", "day", "turn")
         .agg(*named(mark="max(mark)"))
         .groupBy("taxi_id")

@@ -129,7 +129,11 @@ def rank_anomalies(traits: DataFrame, path: str, review_from: float = 5.0) -> Da
         "ride_id",
         "taxi_id",
         "fare",
-        *named(score=F.lit(IMPOSSIBLE_SCORE), trait="reason", is_gps=~F.col("reason").isin(*_METER_FLAWS)),
+        *named(
+            score=F.lit(IMPOSSIBLE_SCORE),
+            trait="reason",
+            is_gps=~F.col("reason").isin(*_METER_FLAWS),
+        ),
     )
     queue = scored.union(impossible).withColumn("calm", -F.col("score"))
     ordered = OrderedGroups.of(checkpoint(queue), [], ["calm", "ride_id"])

@@ -38,7 +38,7 @@ _AREAS_PER_DEGREE, _MIN_ROAD_STEPS = 100, 20
 _BEARING_STEP = 5
 # What a kilometre costs off the roads, and against the only direction in which it was seen driven.
 _OFF_ROAD_COST, _WRONG_WAY_COST = 2.0, 1.1
-# How much a trace off the roads counts, and how strongly a node is drawn to the middle of its traces.
+# How much a trace off the roads counts, and how strongly a node is drawn to its traces' middle.
 _OFF_ROAD_WEIGHT, _PULL = 0.01, 0.01
 
 
@@ -68,7 +68,7 @@ def _traces(tracks: DataFrame, min_share: float) -> DataFrame:
 
 
 def _positions(traces: DataFrame) -> DataFrame:
-    """Place each cell's node closest to the lines of its traces, which in a junction is the crossing."""
+    """Place each cell's node closest to the lines of its traces, and so on any crossing."""
     weight = F.col("moves") * F.when(F.col("is_road"), 1.0).otherwise(_OFF_ROAD_WEIGHT)
     y, x = F.col("lat") * FLAT_KM_PER_LAT, F.col("lon") * FLAT_KM_PER_LON
     across_y, across_x = F.sin(F.radians("bearing")), -F.cos(F.radians("bearing"))
@@ -93,8 +93,9 @@ def _positions(traces: DataFrame) -> DataFrame:
 def infer_roads(tracks: DataFrame, min_share: float = 0.1) -> DataFrame:
     """The directed links from a ``source`` to a ``target`` cell that clean tracks have driven.
 
-    Each has the positions of both nodes, its ``km``, its ``moves`` and whether it ``is_road``. A road's
-    bearing needs ``min_share`` of the driving nearby, so noise does not turn into roads as data grows.
+    Each has the positions of both nodes, its ``km``, its ``moves`` and whether it ``is_road``. A
+    road's bearing needs ``min_share`` of the driving nearby, so noise does not turn into roads as
+    data grows.
     """
     traces = stage(_traces(tracks, min_share))
     nodes = stage(_positions(traces))
@@ -111,7 +112,7 @@ def _on_ground(position: Point, prefix: str, rules: Rules) -> list[Column]:
 
 
 def _surroundings(roads: DataFrame) -> DataFrame:
-    """Each ``node`` with its position, once for its own ``cell`` and for each of the eight around."""
+    """Each ``node`` with its position, for its own ``cell`` and for each of the eight around."""
     ends = "source, source_lat, source_lon, target, target_lat, target_lon"
     nodes = roads.selectExpr(f"stack(2, {ends}) AS (node, lat, lon)").distinct()
     around = nodes.select("*", *node_cell("node"))
@@ -153,9 +154,9 @@ def _drivable(roads: DataFrame, surroundings: DataFrame, rules: Rules) -> DataFr
 def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each clean trip's length and fare along ``roads``, beside those of its straight legs.
 
-    Each distinct pair of cells in which legs start and end is routed once, with any number of turns.
-    A leg is *matched* if there is a route, and then grows by what the route adds to the straight line
-    between its own ends. Other legs keep their straight length.
+    Each distinct pair of cells in which legs start and end is routed once, with any number of
+    turns. A leg is *matched* if there is a route, and then grows by what the route adds to the
+    straight line between its own ends. Other legs keep their straight length.
     """
     stop, following, cells = F.col("stop"), F.col("next"), ["from_cell", "to_cell"]
     legs = stage(
@@ -163,7 +164,9 @@ def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RU
         .where(following.isNotNull())
         .select(
             "ride_id",
-            *named(from_cell=_node(stop), to_cell=_node(following), km=distance_km(stop, following)),
+            *named(
+                from_cell=_node(stop), to_cell=_node(following), km=distance_km(stop, following)
+            ),
         )
     )
     surroundings = stage(_surroundings(roads))

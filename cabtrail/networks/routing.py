@@ -86,16 +86,18 @@ def _routed_within(pairs: DataFrame, links: DataFrame, reach: float) -> DataFram
 
     # The work in a group is far greater than its bytes suggest, so its tasks must not be merged.
     width, group = shuffle_width(pairs.sparkSession), [*_TILE, "part"]
-    left, right = (df.drop("parts").repartition(width, *group).groupBy(*group) for df in (dealt, nearby))
+    left, right = (
+        df.drop("parts").repartition(width, *group).groupBy(*group) for df in (dealt, nearby)
+    )
     return left.cogroup(right).applyInArrow(shipped(route), f"{_PAIR}, km double, is_open boolean")
 
 
 def route_lengths(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """The ``km`` of the cheapest route from each ``origin`` to its ``goal``, where there is one.
 
-    ``pairs`` and ``links`` are stored tables. A link has a ``source``, a ``target``, its ``km`` and a
-    ``cost`` that is no less. Both tables place their first node at ``north`` and ``east`` in km, and
-    their second at the same columns prefixed by ``goal_`` or ``target_``.
+    ``pairs`` and ``links`` are stored tables. A link has a ``source``, a ``target``, its ``km`` and
+    a ``cost`` that is no less. Both tables place their first node at ``north`` and ``east`` in km,
+    and their second at the same columns prefixed by ``goal_`` or ``target_``.
     """
     found = []
     for widenings in count():

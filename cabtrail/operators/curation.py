@@ -131,7 +131,7 @@ def faulty_trips(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def distinct_faulty_trips(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each faulty trip once, under its lowest ``ride_id``, with its ``reason`` and billed ``fare``."""
+    """Each faulty trip once, under its lowest ``ride_id``, with its ``reason`` and ``fare``."""
     fare = fare_for(path_km(without_nulls(F.col("stops"))), rules)
     # The digests pass over nulls, so they are taken of a spelling in which those show.
     faulty = faulty_trips(archive, rules).withColumns({"fare": fare, "stops": F.to_json("stops")})

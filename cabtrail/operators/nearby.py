@@ -48,7 +48,7 @@ def _squared_gap(gap: str, position: str, box: str) -> Column:
 
 
 def reaches_box(position: str, box: str, km: float) -> Column:
-    """Whether any part of a box from :func:`box_around` is strictly under ``km`` from a position."""
+    """Whether any part of a :func:`box_around` is strictly under ``km`` from a position."""
     nearest = "greatest({box}_low - {at}, {at} - {box}_high, 0)"
     return _squared_gap(nearest, position, box) < chord_km(km) ** 2
 

@@ -133,8 +133,8 @@ def timelines_by_size(
 ) -> list[OrderedGroups]:
     """The plain timelines of the ordinary taxis, and the sliced ones of the large ids, if any.
 
-    Only the large ids are stored, sampled and cut. ``rows`` may be raw input whose ``taxi`` is cheap
-    to read: ``to_segments`` is applied after the split, so that each row is parsed once.
+    Only the large ids are stored, sampled and cut. ``rows`` may be raw input whose ``taxi`` is
+    cheap to read: ``to_segments`` is applied after the split, so that each row is parsed once.
     """
     is_large = in_large_group(rows, F.col("taxi_id") if taxi is None else taxi)
     ordinary = to_segments(rows if is_large is None else rows.where(~is_large))

@@ -59,7 +59,11 @@ def join_lookup(
 
 
 def join_counted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join by shuffle to a table whose ``USES`` column tells how many ``rows`` have each key.
 

@@ -71,8 +71,8 @@ class KeyedTable:
 
     A commit stores only the changed rows and leaves all earlier files untouched. Every
     ``snapshot_every`` commits a new *generation* begins, in a folder of its own and with a full
-    snapshot, which bounds what is listed and merged. A table that ``grows`` with every commit takes a
-    snapshot only when its generations have doubled, so that each row is rewritten about once.
+    snapshot, which bounds what is listed and merged. A table that ``grows`` with every commit takes
+    a snapshot only when its generations have doubled, so that each row is rewritten about once.
     """
 
     def __init__(

@@ -127,7 +127,8 @@ class WatermarkedJob(SegmentFeedJob):
         missed = now_ms - F.col("segment")[self.time_ms] > self.rules.allowed_delay_ms
         with cached(rows):
             latest_ms = F.greatest(F.max("received_ms"), earlier_ms)
-            clock_ms, results, late = rows.agg(latest_ms, F.count("result"), F.count_if(missed)).first()
+            totals = rows.agg(latest_ms, F.count("result"), F.count_if(missed))
+            clock_ms, results, late = totals.first()
             if late:
                 self._late().append(batch, rows.where(missed).select("segment.*"))
             if results:

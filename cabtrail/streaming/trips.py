@@ -87,7 +87,9 @@ class LiveTrips(SegmentFeedJob):
         with cached(segments):
             held = self._hold(segments, batch, before)
         settled = [folder for folder in held.folders if folder[1] < held.first]
-        after = held._replace(folders=[folder for folder in held.folders if folder[1] >= held.first])
+        after = held._replace(
+            folders=[folder for folder in held.folders if folder[1] >= held.first]
+        )
         self._folder(batch).write_note(after._asdict())
         if settled:
             self._build_trips(self._read(settled), batch)

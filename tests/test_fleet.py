@@ -183,7 +183,9 @@ def crowded_trips():
 
 
 @pytest.mark.parametrize(
-    "part_rows, bundle_rows", [(8, 3), (8, 1000), (1000, 64)], ids=["bundled", "in parts", "at once"]
+    "part_rows, bundle_rows",
+    [(8, 3), (8, 1000), (1000, 64)],
+    ids=["bundled", "in parts", "at once"],
 )
 def test_shareable_trips(spark, part_rows, bundle_rows):
     trips, expected = crowded_trips() + random_trips(400, 0.6, HOUR, seed=1), []
@@ -198,7 +200,9 @@ def test_shareable_trips(spark, part_rows, bundle_rows):
         if partners:
             expected.append((ride, len(partners), *min(partners)[::-1]))
     clean = trips_frame(spark, trips)
-    assert_rows(sharing.shareable_trips(clean, part_rows=part_rows, bundle_rows=bundle_rows), expected)
+    assert_rows(
+        sharing.shareable_trips(clean, part_rows=part_rows, bundle_rows=bundle_rows), expected
+    )
 
 
 @pytest.mark.parametrize("analysis", [sharing.shareable_trips, chain_trips])

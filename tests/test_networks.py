@@ -128,7 +128,9 @@ def test_legs_take_any_turns_and_curves_but_no_road_that_is_not_there(spark):
     rows = [segment("EE", 0, taxi, a, b, 3 * MINUTE) for taxi, (a, b) in enumerate(moves * 3)]
     roads = infer_roads(clean_tracks(feed_frame(spark, rows)))
 
-    legs = [[road[0], road[-1]] for road in (hairpin, curve, highway)] + [[hairpin[0], lone_road[0]]]
+    legs = [[road[0], road[-1]] for road in (hairpin, curve, highway)] + [
+        [hairpin[0], lone_road[0]]
+    ]
     measured = sorted(road_distances(trips_along(spark, legs), roads).collect())
     assert [row.road_km for row in measured] == pytest.approx([2.4, 5, 6, 20], abs=0.05)
     assert [row.matched_legs for row in measured] == [1, 1, 1, 0]

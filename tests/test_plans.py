@@ -155,7 +155,9 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark):
 
 def test_salted_joins_spread_a_hot_key_and_lose_nothing(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS k")
-    table = rows.where("k < 4000").groupBy("k").agg(F.count("*").alias(USES), F.max("id").alias("v"))
+    table = rows.where("k < 4000").groupBy("k").agg(
+        F.count("*").alias(USES), F.max("id").alias("v")
+    )
     settings = {
         MAX_BROADCAST_ROWS_SETTING: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -128,7 +128,9 @@ def test_a_small_batch_writes_only_its_own_rows_and_the_taxis_it_changes(spark,
         return spark.read.parquet(*map(str, files)).select("taxi_id")
 
     stream = landing(LiveTrips, watch_segments)
-    backlog = [segment(kind, at, taxi) for taxi in range(200) for kind, at in (("EM", 0), ("MM", 200))]
+    backlog = [
+        segment(kind, at, taxi) for taxi in range(200) for kind, at in (("EM", 0), ("MM", 200))
+    ]
     stream.segments([*backlog, segment("ME", 85, taxi=7)])
     earlier = set(tmp_path.rglob("*.parquet"))
     assert stream.segments([segment("MM", 215, taxi=9)]).count() == 1

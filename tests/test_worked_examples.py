@@ -64,7 +64,9 @@ def test_a_line_counts_under_the_first_cleaning_rule_it_breaks(spark):
     # Made-up segment text, damaged on purpose.
     good = "7,'2010-03-01 10:00:00',37.5,-122.5,'E','2010-03-01 10:59:59',37.6,-122.6,'M'"
     an_hour, on_the_border = good.replace("10:59:59", "11:00:00"), good.replace("37.5", "30")
-    lines = [good, good, f"x{good}", "", an_hour, on_the_border, on_the_border.replace("'M'", "'E'")]
+    lines = [
+        good, good, f"x{good}", "", an_hour, on_the_border, on_the_border.replace("'M'", "'E'")
+    ]
     rows = [("a", line) for line in lines] + [("A", an_hour.replace("37.6", "NaN"))]
     funnel = feed.cleaning_funnel(small_table(spark, rows, "file_name string, line string"))
     assert_rows(funnel, [("a", 7, 1, 1, 1, 1, 3, 1), ("A", 1, 0, 0, 1, 0, 0, 0)])
@@ -146,11 +148,15 @@ def test_a_trip_counts_once_for_every_fence_that_holds_a_stop(spark):
     trips = trips_frame(spark, [trip(5, 5.5, 7), trip(0, 4.01), trip(3.99, 6.01)])
     expected = [(fence, MONDAY, "near", 2, 1, fare(2, 4.01)) for fence in (1, 2)]
     expected += [(3, MONDAY, None, 3, 3, fare(2, 4.01, 2.02))]
-    assert_rows(revenue.geofence_daily_revenue(trips, small_table(spark, fences, GEOFENCES)), expected)
+    assert_rows(
+        revenue.geofence_daily_revenue(trips, small_table(spark, fences, GEOFENCES)), expected
+    )
 
 
 def test_routes_have_a_direction_and_an_exact_median(spark):
-    trips = [trip(0, 5, minutes=minutes) for minutes in (1, 2, 5, 60)] + [trip(5, 0), trip(5, 10, 5)]
+    trips = [trip(0, 5, minutes=minutes) for minutes in (1, 2, 5, 60)] + [
+        trip(5, 0), trip(5, 10, 5)
+    ]
     expected = [
         (ROW_0, COLUMN, ROW_5, COLUMN, 4, 4, fare(5, 5, 5, 5), 210.0),
         (ROW_5, COLUMN, ROW_0, COLUMN, 1, 1, fare(5), 600.0),
@@ -163,7 +169,9 @@ def test_each_radius_counts_the_trips_strictly_inside_and_empty_days_show(spark)
     trips = [trip(2.499, 0.499), trip(0.501, 1.501), trip(1.001, 2), trip(9, 10, start=MIDNIGHT)]
     expected = [(500, MONDAY, 1, fare(2)), (1000, MONDAY, 2, fare(2, 1))]
     expected += [(500, TUESDAY, 0, 0.0), (1000, TUESDAY, 0, 0.0)]
-    assert_rows(what_if.airport_radius_sweep(archive_frame(spark, trips * 2), [500, 1000]), expected)
+    assert_rows(
+        what_if.airport_radius_sweep(archive_frame(spark, trips * 2), [500, 1000]), expected
+    )
 
 
 def test_each_speed_limit_rejects_the_trips_with_a_faster_middle_segment(spark):
@@ -211,13 +219,17 @@ def test_a_segment_counts_wholly_by_the_status_and_date_of_its_start(spark):
 
 def test_cell_speeds_come_from_occupied_taxis_even_when_they_stand(spark):
     rows = [move("MM", 0, 5, 5, minutes=3), move("MM", 5, 5, 5.5), move("MM", 6, 5, 6, taxi=2)]
-    rows += [move("MM", 59.99, 5, 8), move("MM", 60, 5, 7), move("ME", 7, 5, 6), move("MM", 8, 5, 9)]
+    rows += [
+        move("MM", 59.99, 5, 8), move("MM", 60, 5, 7), move("ME", 7, 5, 6), move("MM", 8, 5, 9)
+    ]
     expected = [(ROW_5, COLUMN, 12, 4, 2, 45.0, 45.0), (ROW_5, COLUMN, 13, 1, 1, 120.0, 120.0)]
     assert_rows(cell_speed_map(tracks(spark, rows)), expected)
 
 
 def test_travel_times_take_one_way_links_of_two_moves_at_their_lower_median(spark):
-    minutes = {(0, 5): [4, 9], (5, 10): [3, 5, 30], (0, 10): [10, 10], (10, 15): [5], (20, 10): [9, 9]}
+    minutes = {
+        (0, 5): [4, 9], (5, 10): [3, 5, 30], (0, 10): [10, 10], (10, 15): [5], (20, 10): [9, 9]
+    }
     moves = [(*ends, one) for ends, durations in minutes.items() for one in durations]
     rows = [move("EE", 0, a, b, taxi, length) for taxi, (a, b, length) in enumerate(moves)]
     expected = [(ROW_0, COLUMN, 0), (ROW_5, COLUMN, 4 * MINUTE), (ROW_10, COLUMN, 9 * MINUTE)]
