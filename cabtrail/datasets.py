@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtrail.operators.curation import clean_tracks, clean_trips, clean_trips_with_stops
 from cabtrail.operators.fares import from_archive, keep_airport_trips
 from cabtrail.operators.readings import kept_readings
-from cabtrail.operators.segments import from_feed, keep_valid
+from cabtrail.operators.segments import from_feed, keep_in_region, keep_occupied, keep_short
 from cabtrail.plans.scratch import scratch_path
 from cabtrail.schemas import SEGMENT_COLUMNS
 from cabtrail.sources.lines import restore_files
@@ -19,7 +19,9 @@ def segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments that trips are built from."""
-    return keep_valid(segments(spark, data_dir))
+    # Ahead of the defaults for nulls, which fail them either way, these two filters reach the scan.
+    feed = keep_in_region(keep_occupied(load_table(spark, data_dir, "gps_segments")))
+    return keep_short(from_feed(feed)).select(*SEGMENT_COLUMNS)
 
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,3 +219,7 @@ def test_the_top_earners_are_limited_before_their_shuffle(spark, data_dir):
 def test_reports_do_not_shuffle_paths(spark, data_dir):
     plan = plan_of(datasets.trips(spark, data_dir).groupBy("ride_date").sum("fare"))
     assert "stops" not in plan[: plan.rindex("Exchange")]
+
+
+def test_the_filters_on_segments_reach_the_scan(spark, data_dir):
+    assert "PushedFilters: []" not in plan_of(datasets.valid_segments(spark, data_dir))
