@@ -3,6 +3,7 @@
 Everything here is a built-in expression over one row, so there is no shuffle and no Python.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,29 +71,45 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     )
 
 
+def _with_equal_key(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another has too. Sorting puts those side by side."""
+
+    def chosen(ordered: Column) -> Column:
+        def is_repeated(value: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return key(value).isin(before, after)
+
+        return F.filter(ordered, is_repeated)
+
+    return let(F.sort_array(values), chosen)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side, which avoids comparing all."""
+    """Windows are sorted as numbers, a hash above a position. Only ties are compared as text."""
 
-    def window(at: Column) -> Column:
-        return F.struct(
-            F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at")
-        )
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def covered(windows: Column) -> Column:
-        def repeated(one: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return (one["words"] == before) | (one["words"] == after)
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at)
 
-        starts = F.filter(windows, repeated)["at"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_equal_key(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_equal_key(F.transform(suspects, spelled), lambda one: one["words"])
+    places = F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(places))).otherwise(0)
 
 
 def _word_counts(words: Column) -> Column:
-    return F.struct(F.size(words).alias("all"), _words_in_repeated_windows(words).alias("repeated"))
+    return F.struct(
+        F.size(words).alias("all"),
+        F.length(F.concat_ws("", words)).alias("chars"),
+        _words_in_repeated_windows(words).alias("repeated"),
+    )
 
 
 def _repeats(values: Column) -> Column:
@@ -122,7 +139,7 @@ def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .withColumns(
             {
                 "n_words": F.col("words.all").cast("long"),
-                "word_chars": _length_without(text, r"\s+"),
+                "word_chars": F.col("words.chars").cast("long"),
                 "n_symbols": F.length(text) - _length_without(text, "[#*$%&|<>]+"),
                 "n_dup_lines": let(worded, _repeats).cast("long"),
                 "n_repeat_words": F.col("words.repeated").cast("long"),

@@ -26,7 +26,7 @@ from cabtrail.llm.columns import IDENTITY, ROW, enclosed, identity, or_empty, re
 from cabtrail.llm.components import connected_components
 from cabtrail.llm.minhash import CirculantMinHash, rows_per_band, shingle_sets
 from cabtrail.llm.words import offsets_of, text_batches
-from cabtrail.plans.joins import USES, join_counted, lookup_table
+from cabtrail.plans.joins import USES, join_counted, join_lookup, lookup_table
 from cabtrail.plans.scratch import releasing_shuffles, stage, stage_and_measure
 from cabtrail.plans.workers import PerWorker, shipped
 
@@ -128,13 +128,11 @@ def _verified(sides: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     rows, columns = (
         F.ceil(F.sum(F.when(side, weight)) / similarity.tile_shingles) for side in (seeks, ~seeks)
     )
-    grids = sides.groupBy("pivot").agg(
-        rows.alias("rows"), columns.alias("columns"), F.count("*").alias(USES)
-    )
+    grids = sides.groupBy("pivot").agg(rows.alias("rows"), columns.alias("columns"))
     own = F.pmod(F.xxhash64("node"), F.when(seeks, F.col("rows")).otherwise(F.col("columns")))
     facing = F.when(seeks, F.col("columns")).otherwise(F.col("rows"))
     places = (
-        join_counted(sides, grids, ["pivot"], ["node"])
+        join_lookup(sides, grids, ["pivot"], ["node"], "inner")
         .withColumn("facing", F.explode(F.sequence(F.lit(0), facing - 1)))
         .withColumn("tile", F.when(seeks, F.array(own, "facing")).otherwise(F.array("facing", own)))
         .select("pivot", "tile", "seeks", "node")
@@ -148,26 +146,27 @@ def _verified(sides: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
-    """Each node beside the distinct pivots of its buckets."""
+    """The nodes that share a bucket, each with the distinct pivots of its buckets."""
     members = nodes.select("node", "doc_key", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min_by("node", "doc_key").alias("pivot"), F.count("*").alias(USES)
     )
     shared = buckets.where(F.col(USES) > 1)
     led = join_counted(members.drop("doc_key"), shared, ["bucket"], ["node"])
-    return led.select("pivot", "node").distinct().join(nodes.select("node", "n_shingles"), "node")
+    pivots = led.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
+    return pivots.join(nodes.select("node", "n_shingles", *IDENTITY), "node")
 
 
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     followers = stage(_followers(nodes))
-    wanted = nodes.join(followers, "node", "left_semi").select(*IDENTITY, "node")
     sets = stage(
-        texts.join(lookup_table(wanted), IDENTITY)
+        texts.join(lookup_table(followers.select(*IDENTITY, "node")), IDENTITY)
         .select("node", "text")
         .dropDuplicates(["node"])
         .mapInArrow(shipped(partial(_full_sets, similarity)), "node long, shingles binary")
     )
-    stars = followers.withColumn("seeks", F.col("node") == F.col("pivot"))
+    stars = followers.select("node", "n_shingles", F.explode("pivots").alias("pivot"))
+    stars = stars.withColumn("seeks", F.col("node") == F.col("pivot"))
     components = connected_components(_verified(stars, sets, similarity))
 
     placed = stars.join(components, "node", "left")
@@ -175,9 +174,9 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     homes = placed.groupBy("pivot").agg(
         F.max(F.when(F.col("seeks"), F.col("component"))).alias("home"),
         (F.min("component") == F.max("component")).alias("settled"),
-        F.count("*").alias(USES),
     )
-    rest = join_counted(placed.where("NOT seeks"), homes.where("NOT settled"), ["pivot"], ["node"])
+    unsettled = homes.where("NOT settled")
+    rest = join_lookup(placed.where("NOT seeks"), unsettled, ["pivot"], ["node"], "inner")
     rest, measures = stage_and_measure(rest, rows="count(*)")
     if not measures["rows"]:
         return components
@@ -196,25 +195,18 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketch = shipped(partial(_sketch, minhash, similarity))
         sketches = stage(texts.mapInArrow(sketch, _SKETCH_SCHEMA))
         first = F.min(F.struct(*IDENTITY, "doc_id", "n_shingles", "buckets")).alias("first")
-        copies = sketches.where("n_shingles > 0").groupBy("node").agg(
-            first, F.count("*").alias(USES)
-        )
-        nodes = stage(copies.select("node", "first.*", USES))
-        placed = nodes.drop("buckets").join(_components(texts, nodes, similarity), "node", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "node"))
-        groups = placed.groupBy("component").agg(
-            F.min(F.struct(*IDENTITY, "doc_id")).alias("first"),
-            F.count("*").alias(USES),
-            F.sum(USES).alias("group_size"),
-        )
-        members = join_counted(
-            placed.select("component", "node", F.col(USES).alias("copies")),
-            groups.where("group_size > 1"),
-            ["component"],
-            ["node"],
+        copies = sketches.where("n_shingles > 0").groupBy("node")
+        copies = copies.agg(first, F.count("*").alias("copies"))
+        nodes = stage(copies.select("node", "first.*", "copies"))
+        components = _components(texts, nodes, similarity)
+        component = F.coalesce("component", "node").alias("component")
+        groups = nodes.join(components, "node", "left").groupBy(component)
+        groups = groups.agg(
+            F.min(F.struct(*IDENTITY, "doc_id")).alias("first"), F.sum("copies").alias("group_size")
         )
-        members = members.select("node", "first", "group_size", F.col("copies").alias(USES))
-        return join_counted(sketches.drop("buckets"), members, ["node"], IDENTITY, "left")
+        placed = join_lookup(sketches.drop("buckets"), components, ["node"], IDENTITY)
+        placed = placed.withColumn("component", component)
+        return join_lookup(placed, groups.where("group_size > 1"), ["component"], IDENTITY)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
