@@ -2,16 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cabtrail.plans.frames import named
 from cabtrail.session import overriding
+from cabtrail.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that the running chain of steps has staged, oldest first.
+_chain_tables: ContextVar[list[Folder]] = ContextVar("chain_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -47,9 +52,10 @@ def stage(df: DataFrame) -> DataFrame:
     Loops cut their lineage this way. Unlike a checkpoint, a written table tells the optimizer its
     true size instead of an estimate that compounds with every join.
     """
-    path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = Folder(df.sparkSession, scratch_path(df.sparkSession, "stage"))
+    table.write_once(df.write.parquet)
+    _chain_tables.get([]).append(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table.path)
 
 
 def stage_and_measure(df: DataFrame, **measures: Column | str) -> tuple[DataFrame, dict]:
@@ -68,6 +74,25 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def stage_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last stored result.
+
+    Once a result is stored, all tables that this call staged before it are deleted. A chain thus
+    needs disk for one step at a time, and leaves only its result. Its input is never touched.
+    """
+    tables: list[Folder] = []
+    outer_chain = _chain_tables.set(tables)
+    try:
+        with releasing_shuffles(df.sparkSession):
+            for step in steps:
+                df = stage(step(df))
+                while len(tables) > 1:
+                    tables.pop(0).discard_own()
+    finally:
+        _chain_tables.reset(outer_chain)
+    return df
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a job. A lost partition is recomputed."""
