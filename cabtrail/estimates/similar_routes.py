@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cabtrail.functions.geo import cell
 from cabtrail.plans.cell_graphs import node_id
 from cabtrail.plans.frames import named, prefixed
-from cabtrail.plans.joins import BLOCK, Candidates
+from cabtrail.plans.joins import BLOCK, USES, Candidates, join_counted
 from cabtrail.plans.scratch import stage
 
 # A pair at similarity 0.7 shares a band with probability 0.988, and one at 0.8 with 0.9998.
@@ -76,17 +76,16 @@ def similar_routes(trips: DataFrame, threshold: float = 0.7, part_rows: int = 64
     )
     routes = stage(
         rides.groupBy("footprint")
-        .agg(*named(ride_id="min(ride_id)", last_ride_id="max(ride_id)"))
+        .agg(*named(ride_id="min(ride_id)", last_ride_id="max(ride_id)"), F.count("*").alias(USES))
         .withColumn("bands", F.expr(_band_keys()))
     )
     near = _near_matches(routes, threshold, part_rows)
     matched = routes.join(near, "ride_id", "left").selectExpr(
-        "footprint", "ride_id AS first_ride_id", "last_ride_id", "match"
+        "footprint", "ride_id AS first_ride_id", "last_ride_id", "match", USES
     )
     has_twin = "first_ride_id != last_ride_id"
     twin = "if(ride_id = first_ride_id, last_ride_id, first_ride_id)"
-    # One row per footprint on the right lets adaptive execution split a much-travelled route.
-    return rides.join(matched, "footprint").select(
+    return join_counted(rides, matched, ["footprint"], ["ride_id"]).select(
         "ride_id",
         *named(
             cells="size(footprint)",

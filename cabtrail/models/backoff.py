@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.plans.frames import named
+from cabtrail.plans.joins import join_stored
 from cabtrail.sources.tables import write_table
 
 
@@ -40,12 +41,13 @@ class BackoffMeans:
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the mean for each row's groups as column ``name``; null without training rows."""
         model = rows.sparkSession.read.parquet(path)
+        sizes = dict(map(tuple, model.groupBy("depth").count().collect()))
         keyed = rows.withColumns(dict(self.levels))
         scored = keyed.withColumn(name, overall_mean(rows.sparkSession, path))
         shrunk = f"(nvl(total, 0) + {self.strength}D * {name}) / (nvl(size, 0) + {self.strength}D)"
         for depth in range(1, len(self.levels) + 1):
             keys = list(self.levels)[:depth]
             groups = model.where(f"depth = {depth}").select(*keys, "total", "size")
-            scored = scored.join(groups, keys, "left").withColumn(name, F.expr(shrunk))
-            scored = scored.drop("total", "size")
+            scored = join_stored(scored, groups, sizes.get(depth, 0), keys, rows.columns)
+            scored = scored.withColumn(name, F.expr(shrunk)).drop("total", "size")
         return scored.select(*rows.columns, name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import EARTH_RADIUS_KM, Point, is_within, point, space_km
 from cabtrail.plans.frames import named
-from cabtrail.plans.joins import lookup_table
+from cabtrail.plans.joins import join_lookup
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import GEOFENCES, require_columns
 
@@ -58,8 +58,9 @@ def match_fences(
     grids = sorted(row.grid_km for row in index.select("grid_km").distinct().collect())
     north, east, _ = space_km(position, rules)
     placed = (
-        rows.select("*", *named(grid_north=north, grid_east=east))
+        rows.select("*", *named(grid_north=north, grid_east=east, _spot=F.xxhash64(*position)))
         .withColumn("grid_km", F.explode(F.lit(grids or [0.5])))
         .withColumns({axis: F.floor(F.col(axis) / F.col("grid_km")) for axis in _GRID[1:]})
     )
-    return placed.join(lookup_table(index), _GRID).where(inside_fence(position)).drop(*_GRID)
+    near = join_lookup(placed, index, _GRID, ["_spot"], "inner")
+    return near.where(inside_fence(position)).drop(*_GRID, "_spot")

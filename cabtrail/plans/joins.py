@@ -17,6 +17,7 @@ _MAX_BROADCAST_ROWS = 500_000
 # The column of a counted table that says how many rows of the other side have each key.
 USES = "_uses"
 _SALT = "_salt"
+_STREAM_SALTS = 8
 _SHARES_PER_PARTITION = 8
 _MIN_SHARE_ROWS = 100
 
@@ -47,15 +48,31 @@ def join_lookup(
     """Join a table of narrow rows to ``rows``, in which any key may be hot.
 
     The table is broadcast if its counted size allows. Otherwise ``rows`` are salted by their
-    ``spread`` columns, and each row of the table is copied to the salts that ask for it.
+    ``spread`` columns, and each row of the table is copied to the salts that ask for it. A stream
+    cannot tell in advance what it will ask for, so it has a few salts that all get the whole table.
     """
     stored, measures = stage_and_measure(table, rows="count(*)")
-    if _fits_broadcast(stored, measures["rows"]):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    salts = F.lit(shuffle_width(rows.sparkSession))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread), salts))
-    asked_for = salted.select(*keys, _SALT).distinct().join(stored, list(keys))
-    return salted.join(asked_for, [*keys, _SALT], how).drop(_SALT)
+    return join_stored(rows, stored, measures["rows"], keys, spread, how)
+
+
+def join_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    table_rows: int,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """As :func:`join_lookup`, for a table that has been stored and counted already."""
+    if _fits_broadcast(table, table_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salts = _STREAM_SALTS if rows.isStreaming else shuffle_width(rows.sparkSession)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    if rows.isStreaming:
+        copies = table.withColumn(_SALT, F.explode(F.lit(list(range(salts)))))
+    else:
+        copies = salted.select(*keys, _SALT).distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_counted(
