@@ -3,10 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage is written as Parquet
-and read back by the next, so a lost executor never makes an earlier stage run again.
+and read back by the next, so a lost executor never makes an earlier stage run again. A stage's
+tables are deleted once the next is written, so a finished run leaves no copy of the raw texts.
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from cabtrail.llm.near_duplicates import drop_near_duplicates
 from cabtrail.llm.packing import pack_with_neighbours
 from cabtrail.llm.settings import packing_tokenizer, surrogate_key
 from cabtrail.llm.surrogates import replace_personal_data
-from cabtrail.plans.scratch import releasing_shuffles, stage
+from cabtrail.plans.scratch import stage_in_turn
 from cabtrail.session import build_session
 from cabtrail.sources.tables import load_table
 
@@ -71,11 +73,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the pieces of the packed sequences."""
-    docs = load_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, step in STAGES:
-            docs = stage(step(spark, docs, sf_dir))
-    return docs
+    steps = [partial(step, spark, sf_dir=sf_dir) for _, step in STAGES]
+    return stage_in_turn(load_table(spark, sf_dir, "documents"), steps)
 
 
 if __name__ == "__main__":
