@@ -21,7 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.llm.columns import or_empty
-from cabtrail.llm.packed_counts import corpus_totals, joined_totals, pack, unpack
+from cabtrail.llm.packed_counts import (
+    corpus_totals,
+    distinct_with_places,
+    joined_totals,
+    pack,
+    unpack,
+)
 from cabtrail.llm.words import ngram_hashes, offsets_of, preceding, split_words, text_batches
 from cabtrail.plans.joins import lookup_table
 from cabtrail.plans.scratch import releasing_shuffles, stage
@@ -99,16 +105,24 @@ def _count_table(n: int, block: dict) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.outer([block["role"] != _SCORED, block["role"] == _DELETED], counts)
 
 
+def _places_in_tables(block: dict, order: int) -> Iterator[np.ndarray]:
+    """For each order from 1, where the n-gram that ends at each token lies in its count table."""
+    _, of_word = distinct_with_places(np.frombuffer(block["vocabulary"], np.uint64))
+    yield of_word[unpack(block["tokens"])]
+    hashes, offsets = _token_hashes(block)
+    for n in range(2, order + 1):
+        yield distinct_with_places(ngram_hashes(hashes, offsets, n))[1]
+
+
 class _CountedBlock:
     """A block, with the training count of the n-gram of each order that ends at each token."""
 
     def __init__(self, row: pa.Table, answers: pa.Table, order: int, without_deleted: bool):
         [self.row] = row.to_pylist()
-        hashes, self.offsets = _token_hashes(self.row)
+        self.offsets = offsets_of(unpack(self.row["lengths"]))
         self.counts = []
-        for n in range(1, order + 1):
+        for n, places in enumerate(_places_in_tables(self.row, order), 1):
             whole, deleted = joined_totals(answers.filter(pc.field("n") == n), 2)
-            places = np.unique(ngram_hashes(hashes, self.offsets, n), return_inverse=True)[1]
             self.counts.append((whole - deleted if without_deleted else whole)[places])
 
     def estimates(self, tokens: int, vocabulary: int) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -34,7 +34,7 @@ _ANSWER_SCHEMA = "prefix long, block long, totals binary"
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal significance are stored together."""
     narrow = values.astype(np.min_scalar_type(values.max(initial=0))).ravel()
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.copy()
     compressor = zstandard.ZstdCompressor(level=1).compressobj(narrow.nbytes)
     # A block for each plane gives each plane an entropy code of its own.
     blocks = [
@@ -50,6 +50,29 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view(f"u{packed[0]}").ravel()
 
 
+def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit keys in order, and the place among them of each given key.
+
+    Sorting numbers is several times faster than sorting indexes, so each key carries its index in
+    its lowest bits. The rare keys that differ in those bits alone are put in order afterwards.
+    """
+    index_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~index_bits
+    tagged |= np.arange(len(keys), dtype=np.uint32)
+    tagged.sort()
+    tagged &= index_bits
+    order = tagged.view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered.sort(kind="stable")
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], places
+
+
 def _table_row(prefix: int, block: int, keys: np.ndarray, counts: np.ndarray) -> dict:
     gaps = keys[:1].tobytes() + pack(np.diff(keys))
     return {"prefix": prefix, "block": block, "keys": gaps, "counts": pack(counts)}
@@ -84,7 +107,7 @@ def _split(
 def _merge(ranges: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of all rows, their summed counts, and the places of each row's keys."""
     keys, counts = zip(*map(_read_table_row, ranges.select(["keys", "counts"]).to_pylist()))
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, places = distinct_with_places(np.concatenate(keys))
     sums = [np.bincount(places, measure) for measure in np.concatenate(counts, axis=1)]
     row_starts = offsets_of([len(own) for own in keys])[1:-1]
     return distinct, np.array(sums, np.int64), np.split(places, row_starts)

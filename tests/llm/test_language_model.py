@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.llm import queries
 from cabtrail.llm.language_model import InterpolatedModel, ModelShape, fit_mixture
-from cabtrail.llm.packed_counts import pack, unpack
+from cabtrail.llm.packed_counts import distinct_with_places, pack, unpack
 from tests.llm.corpus import by_id, documents, lower_words, prose, with_clashes
 
 START, END = " start", " end"
@@ -60,6 +60,12 @@ def test_packed_integers_survive_a_round_trip(values):
     assert unpack(pack(np.array(values, np.uint64))).tolist() == values
 
 
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 20)))
+def test_keys_find_their_places_even_if_only_their_lowest_bits_differ(keys):
+    distinct, places = distinct_with_places(np.array(keys, np.uint64))
+    assert distinct.tolist() == sorted(set(keys)) and distinct[places].tolist() == keys
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     components = np.array([[0.7, 0.1, 0.1], [0.2, 0.8, 0.1], [0.1, 0.1, 0.8]])
     weights = np.array([0.2, 0.3, 0.5])
