@@ -3,17 +3,18 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.operators.fares import priced_airport_trips
 from cabtrail.plans.frames import named, small_table
 from cabtrail.rules import DEFAULT_RULES, Rules
-from cabtrail.sources.commits import AppendTable, KeyedTable
+from cabtrail.sources.commits import KeyedTable
 from cabtrail.sources.lines import read_lines
 from cabtrail.sources.trip_text import parse_trips
 
 _DAILY = "ride_date date, airport_trips bigint, files bigint, revenue double"
+_FILES = "path string, label string"
 
 
 def add_to_dates(table: KeyedTable, label: object, increments: DataFrame) -> bool:
@@ -34,13 +35,16 @@ class RevenueStore:
 
     The files of a load are recorded first, but count only once the revenue commit with the same
     label exists. A stop between the two leaves them unloaded, and the next offer picks them up.
+    A load opens the last ``snapshot_every`` commits at most, however many came before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, snapshot_every: int = 16
+    ):
         self._spark = spark
         self._rules = rules
-        self._files = AppendTable(spark, f"{path}/files", "path string")
-        self._revenue = KeyedTable(spark, f"{path}/revenue", _DAILY, ["ride_date"])
+        self._files = KeyedTable(spark, f"{path}/files", _FILES, ["path"], snapshot_every)
+        self._revenue = KeyedTable(spark, f"{path}/revenue", _DAILY, ["ride_date"], snapshot_every)
 
     def revenue(self) -> DataFrame:
         """Per date, the airport trips, the number of files that hold them and their fares."""
@@ -48,7 +52,16 @@ class RevenueStore:
 
     def loaded_files(self) -> DataFrame:
         """The full ``path`` of every file that the revenue counts."""
-        return self._files.read(self._revenue.labels())
+        return self._files.read().where(~self._abandoned()).select("path")
+
+    def _abandoned(self) -> Column:
+        """Marks the files of a load that stopped half-way. The next load strikes them off."""
+        latest = self._files.last_label()
+        if latest is None and self._revenue.last_label() is not None:
+            raise RuntimeError("the revenue has no record of its files, so they could count twice")
+        if latest is None or self._revenue.has(latest):
+            return F.lit(False)
+        return F.col("label") == latest
 
     def load(self, folder: str, files_per_commit: int = 50_000) -> int:
         """Add the trip files under ``folder`` that are not loaded yet, and return their number."""
@@ -77,6 +90,7 @@ class RevenueStore:
             )
         )
         label = uuid.uuid4().hex
-        record = small_table(self._spark, [[path] for path in paths], "path string")
-        self._files.append(label, record.coalesce(1))
+        record = small_table(self._spark, [(path, label) for path in paths], _FILES)
+        abandoned = self._files.read().where(self._abandoned()).select("path")
+        self._files.commit(label, record.join(abandoned, "path", "full"), deleted=F.isnull("label"))
         add_to_dates(self._revenue, label, increments)

@@ -323,6 +323,31 @@ def test_trip_files_count_once_even_across_a_stop(spark, tmp_path, monkeypatch):
     )
 
 
+def test_the_record_of_files_stays_short_and_forgets_abandoned_loads(spark, tmp_path, monkeypatch):
+    store = RevenueStore(spark, str(tmp_path / "store"), snapshot_every=2)
+
+    def offer(name):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "day.trips").write_text(TRIP_LINES[1])
+        return store.load(str(tmp_path / name))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("cabtrail.jobs.revenue_store.add_to_dates", fail)
+        offer("a")
+    assert store.loaded_files().count() == 0
+    assert [offer(name) for name in "baab"] == [1, 1, 0, 0]
+    assert_rows(store.revenue(), [(REVENUE[1][0], 2, 2, 2 * REVENUE[1][1])])
+    assert len({file.rpartition("/")[0] for file in store.loaded_files().inputFiles()}) == 1
+
+
+def test_revenue_without_a_record_of_its_files_takes_no_load(spark, tmp_path):
+    commit = tmp_path / "store" / "revenue" / "0" / "0000000000-changes-a"
+    commit.mkdir(parents=True)
+    (commit / "_SUCCESS").touch()
+    with pytest.raises(RuntimeError, match="count twice"):
+        RevenueStore(spark, str(tmp_path / "store")).load(str(tmp_path))
+
+
 def test_restatement_adds_replaces_and_removes_only_changed_dates(spark, tmp_path):
     def at(day, kind, minute, **more):
         return segment(kind, day * DAY // MINUTE + minute, start=AIRPORT, **more)
