@@ -57,8 +57,9 @@ def match_fences(
     # There are at most six grids, since the coarsest square is wider than the earth.
     grids = sorted(row.grid_km for row in index.select("grid_km").distinct().collect())
     north, east, _ = space_km(position, rules)
+    spot = F.xxhash64(position.lat, position.lon)
     placed = (
-        rows.select("*", *named(grid_north=north, grid_east=east, _spot=F.xxhash64(*position)))
+        rows.select("*", *named(grid_north=north, grid_east=east, _spot=spot))
         .withColumn("grid_km", F.explode(F.lit(grids or [0.5])))
         .withColumns({axis: F.floor(F.col(axis) / F.col("grid_km")) for axis in _GRID[1:]})
     )
