@@ -1,6 +1,6 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over the bytes of a text, and a chunk begins wherever it is lower than anywhere
+A gear hash rolls over the bytes of a text, and a chunk begins wherever nothing lower lies
 nearby. Such a cut depends only on the few dozen bytes around it, so a passage is cut alike wherever
 it stands, and an insertion disturbs only the chunks next to it. Chunks are then compared by digest
 across the corpus. Only digests and positions are shuffled to find the repeats.
@@ -50,18 +50,21 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     """Where chunks of about ``2 * radius`` bytes begin in UTF-8 texts that lie end to end.
 
     The start of a word beats any place within a word, and no cut falls inside a character. Unlike
-    a test of the hash's bits, a local minimum gives no tiny chunks and few long ones.
+    a test of the hash's bits, a local minimum gives few tiny chunks and few long ones. Tied minima
+    all cut, so text that repeats itself within ``radius`` bytes gets a chunk for every period.
     """
     text_starts = offsets[:-1][np.diff(offsets) > 0]
     if len(data) <= _WINDOW + 2 * radius:
         return text_starts
     rank = np.full(len(data), 0xFFFF, np.uint16)
     rank[1:] = gear_hashes(data[:-1]) >> 1 | (data[:-1] > ord(" ")).astype(np.uint16) << 15
-    rank[data & 0xC0 == 0x80] = 0xFFFF
+    within_character = data & 0xC0 == 0x80
+    rank[within_character] = 0xFFFF
     lowest, middle = _sliding_minimum(rank, radius), rank[radius:-radius]
     cuts = radius + np.flatnonzero(
-        (middle < lowest[: -radius - 1]) & (middle <= lowest[radius + 1 :])
+        (middle <= lowest[: -radius - 1]) & (middle <= lowest[radius + 1 :])
     )
+    cuts = cuts[~within_character[cuts]]
     # Near its text's ends, a cut would depend on the neighbouring text.
     text = np.searchsorted(offsets, cuts, "right") - 1
     inside = (cuts - offsets[text] >= _WINDOW + radius) & (offsets[text + 1] - cuts > radius)
@@ -69,7 +72,10 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
 
 
 def _chunks(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk. An ``echo`` repeats an earlier chunk of its own text."""
+    """One row per chunk. An ``echo`` repeats an earlier chunk of its own text.
+
+    Adjacent echoes of one chunk share a row, so a short period does not multiply the rows.
+    """
     for batch in text_batches(batches, _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
         starts = chunk_starts(data, offsets, radius)
@@ -81,12 +87,15 @@ def _chunks(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         )
         echo = np.ones(len(starts), bool)
         echo[np.unique(chained(text.astype(np.uint64), digests), return_index=True)[1]] = False
+        opens = np.ones(len(starts), bool)
+        opens[1:] = ~(echo[1:] & echo[:-1] & (digests[1:] == digests[:-1]))
+        starts, text, digests, echo = starts[opens], text[opens], digests[opens], echo[opens]
         yield pa.record_batch(
             {
                 **{name: batch[name].take(text) for name in IDENTITY},
                 "digest": digests.view(np.int64),
                 "start": (starts - offsets[text]).astype(np.int32),
-                "size": np.diff(bounds).astype(np.int32),
+                "size": np.diff(starts, append=len(data)).astype(np.int32),
                 "echo": echo,
             }
         )

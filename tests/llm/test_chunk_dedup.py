@@ -1,9 +1,11 @@
 """Content-defined chunks, and the passages that their digests reveal."""
 
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from cabtrail.llm import queries
 from cabtrail.llm.chunk_dedup import chunk_starts, gear_hashes, remove_repeated_passages
@@ -33,6 +35,18 @@ def deduplicated(texts):
     return result
 
 
+def shared_windows(texts, words=51):
+    """By id, the byte spans of so many words that also stand under a lower id."""
+    owners, shared = {}, {}
+    for doc_id in sorted(texts):
+        data = texts[doc_id].encode()
+        spans = [word.span() for word in re.finditer(rb"\S+", data)]
+        for (start, _), (_, end) in zip(spans, spans[words - 1 :]):
+            if owners.setdefault(data[start:end], doc_id) < doc_id:
+                shared.setdefault(doc_id, []).append((start, end))
+    return shared
+
+
 def test_the_gear_hash_equals_its_recurrence():
     data = np.frombuffer(prose(100, 1).encode(), np.uint8)
     rolling, expected = 0, []
@@ -64,6 +78,31 @@ def test_a_passage_is_cut_from_later_documents_wherever_it_stands(spark, no_broa
     assert (data[:start] + data[end:]).decode() == rows[9].text
 
 
+def test_a_run_with_a_short_period_is_cut_whatever_its_length_and_surroundings(spark):
+    periods = ["ho ", "red fox ", "over the bridge ", "=", "山川"]
+    runs = [period * (size // len(period)) for period in periods for size in (900, 700)]
+    texts = {n: f"{prose(20, n)} {run} {prose(20, 100 + n)}" for n, run in enumerate(runs)}
+    rows = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    assert {n: row.text for n, row in rows.items()} == deduplicated(texts)
+    for n in range(1, len(runs), 2):
+        assert rows[n].removed_bytes > len(runs[n].encode()) - 100
+        assert rows[n].text.startswith(prose(20, n)) and rows[n].text.endswith(prose(20, 100 + n))
+        assert periods[n // 2] in rows[n - 1].text
+
+
+def test_the_query_cuts_every_document_that_shares_51_words(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    stored = pq.read_table(f"{tables}/documents.parquet").to_pydict()
+    shared = shared_windows(dict(zip(stored["doc_id"], stored["text"])))
+    rows = by_id(queries.chunk_deduplication(spark, tables).drop("text"))
+
+    def is_cut(doc_id, start, end):
+        return any(cut.start < end and start < cut.end for cut in rows[doc_id].removed_spans)
+
+    missed = [n for n, spans in shared.items() if not any(is_cut(n, *span) for span in spans)]
+    assert shared and missed == []
+
+
 def test_odd_rows(spark):
     text, long = prose(100, 1), prose(100_000, 2)
     rows = [
