@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from cabtrail.llm.abuse_scan import AbuseScanner, words_of
 from cabtrail.llm.columns import enclosed, or_empty, restored
-from cabtrail.llm.words import ngram_hashes, split_words, text_batches
+from cabtrail.llm.minhash import CirculantMinHash, shingle_sets
+from cabtrail.llm.words import text_batches
 from cabtrail.plans.frames import named
 from cabtrail.plans.joins import lookup_table
 from cabtrail.plans.scratch import releasing_shuffles, stage, stage_and_measure
@@ -53,6 +53,8 @@ _MIN_WEIGHT = 0.1
 _MAX_TERM_CHARS = 40
 _MIN_INNOCENT_DOCS = 3
 _CURVE_STEPS = 100
+# Texts share a family as often as their Jaccard similarity to the power of the coordinates.
+_SHINGLE_WORDS, _FAMILY_COORDINATES = 5, 12
 
 
 @dataclass(frozen=True)
@@ -98,16 +100,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     return restored(scanned, "hits", "evidence", score=score)
 
 
-def _with_family(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the MinHash of each text's five-word shingles, which most of its near copies share."""
+def _with_family(minhash: PerWorker, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add one band of each text's MinHash signature, which takes a near copy to share."""
     for batch in text_batches(batches):
-        words = split_words(batch["text"])
-        shingles = ngram_hashes(words.vocabulary_hashes()[words.ids], words.offsets, 5)
-        lowest = [
-            shingles[start:end].view(np.int64).min(initial=2**63 - 1)
-            for start, end in pairwise(words.offsets)
-        ]
-        yield batch.append_column("family", pa.array(lowest, pa.int64()))
+        bands = minhash.get().buckets(list(shingle_sets(batch["text"], _SHINGLE_WORDS)))
+        yield batch.append_column("family", pa.array(bands[:, 0]))
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -115,8 +112,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     labelled = docs.select("doc_id", or_empty("text")).join(lookup_table(verdicts), "doc_id")
+    minhash = PerWorker(docs.sparkSession, CirculantMinHash, 1, _FAMILY_COORDINATES, 0)
     families = labelled.select("toxic", "text").mapInArrow(
-        shipped(_with_family), "toxic boolean, text string, family long"
+        shipped(partial(_with_family, minhash)), "toxic boolean, text string, family long"
     )
     return families.groupBy("family", "toxic").agg(F.min("text").alias("text")).drop("family")
 

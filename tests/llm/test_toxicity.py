@@ -28,6 +28,12 @@ def scores(spark, texts, *model):
     return [rows[n].score for n in range(len(texts))]
 
 
+def learned(spark, toxic, clean, **bounds):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    docs = documents(spark, [*toxic, *clean])
+    return learn_toxicity(docs, small_table(spark, labels, LABELS), **bounds)
+
+
 @given(
     st.dictionaries(st.text("abc", min_size=1, max_size=7), st.integers(0, 2), max_size=12),
     st.lists(st.text("abcd", max_size=8), max_size=20),
@@ -74,6 +80,19 @@ def test_terms_and_their_innocent_neighbours_are_learned_but_not_from_copies(spa
     assert [score > 0.5 for score in found] == [True, True, False, False]
 
 
+def test_texts_that_only_share_a_passage_are_separate_witnesses(spark):
+    # Each made-up insult is in six texts, which have a third of their shingles in common.
+    insults = [f"grobnik{letter * 3}" for letter in "abcdefghijklmnopqrst"]
+    texts = [
+        f"{prose(60, n)} {prose(60, 1000 + 10 * n + copy)} {insult}"
+        for n, insult in enumerate(insults)
+        for copy in range(6)
+    ]
+    model = learned(spark, texts, [prose(20, 5000 + n) for n in range(400)])
+    weights = {model.terms.get(insult, (0,))[0] for insult in insults}
+    assert len(weights) == 1 and min(weights) > 0.9
+
+
 def test_odd_rows_and_no_labels(spark):
     model = learn_toxicity(documents(spark, []), small_table(spark, [], LABELS))
     rows = [(1, None), (2, ""), (3, "idiot"), (3, "idiot"), (None, f"{prose(150_000, 1)} idiot")]
