@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -140,21 +140,26 @@ def _belief(prior_odds: Column | float, toxic_rate: float) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _learn_terms(counts: DataFrame, words: int, rate: float, limit: int) -> dict[str, float]:
+def _all_rows(df: DataFrame, limit: int | None, limit_name: str) -> list[Row]:
+    """Every row. They are counted first if there is a ``limit``, and more than it are an error."""
+    if limit is not None and (count := df.count()) > limit:
+        raise ValueError(f"the model needs {count} entries, but {limit_name} is {limit}")
+    return df.collect()
+
+
+def _learn_terms(counts: DataFrame, words: int, rate: float, limit: int | None) -> dict[str, float]:
     starter = F.col("word").isin(*STARTER_TERMS)
     odds = F.when(starter, _STARTER_ODDS).otherwise(min(_EXPECTED_TERMS / max(words, 1), 0.01))
     weighed = counts.withColumn("weight", _belief(odds, rate))
     plausible = (F.col("weight") >= _MIN_WEIGHT) & (F.length("word") <= _MAX_TERM_CHARS)
-    ranked = weighed.where(starter | plausible).orderBy(
-        starter.desc(), F.desc("weight"), F.desc("toxic"), "word"
-    )
+    chosen = weighed.where(starter | plausible).select("word", "weight")
     weights = dict.fromkeys(STARTER_TERMS, _STARTER_ODDS / (1 + _STARTER_ODDS))
-    weights.update(map(tuple, ranked.select("word", "weight").take(limit)))
+    weights.update(map(tuple, sorted(_all_rows(chosen, limit, "max_terms"))))
     return {term: weight for term, weight in weights.items() if weight >= _MIN_WEIGHT}
 
 
 def _learn_misspellings(
-    counts: DataFrame, weights: Mapping[str, float], rate: float, limit: int
+    counts: DataFrame, weights: Mapping[str, float], rate: float, limit: int | None
 ) -> ToxicityModel:
     scanner = _scanner(counts, ToxicityModel(dict.fromkeys(weights, (1.0, 1.0))))
 
@@ -165,7 +170,7 @@ def _learn_misspellings(
     term = F.arrow_udf(shipped(term_of), "string").asNondeterministic()("word")
     near = stage(counts.withColumn("term", term).where("term <> word"))
     ordinary = (F.col("clean") >= _MIN_INNOCENT_DOCS) & (_belief(_MISSPELLING_ODDS, rate) < 0.5)
-    innocent = near.where(ordinary).orderBy(F.desc("clean"), "word").select("word").take(limit)
+    innocent = _all_rows(near.where(ordinary).select("word"), limit, "max_innocent")
     rare = near.where(~ordinary).groupBy("term")
     rare = rare.agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
     trust = dict.fromkeys(weights, _MISSPELLING_ODDS / (1 + _MISSPELLING_ODDS))
@@ -200,13 +205,18 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_terms: int = 5_000, max_innocent: int = 100_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_terms: int | None = None,
+    max_innocent: int | None = None,
 ) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
-    The model keeps its ``max_terms`` surest terms and its ``max_innocent`` commonest lookalikes,
-    which bounds what is broadcast. Labels with a null are ignored, and of conflicting ones the
-    toxic one counts. Repeated documents count once. Without any labels the starter terms remain.
+    The model keeps every term and every innocent lookalike, and is broadcast whole. To guard
+    memory, give ``max_terms`` or ``max_innocent``: learning more than that raises ``ValueError``.
+
+    Labels with a null are ignored, and of conflicting ones the toxic one counts. Repeated documents
+    count once, and near copies may. Without any labels the starter terms remain.
     """
     with releasing_shuffles(docs.sparkSession):
         examples, seen = stage_and_measure(

@@ -1,7 +1,10 @@
 """The fuzzy lexicon, the context rules and the learned model. The insults are made up."""
 
 import random
+from itertools import combinations, product
+from string import ascii_lowercase
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -34,6 +37,10 @@ def learned(spark, toxic, clean, **bounds):
     return learn_toxicity(docs, small_table(spark, labels, LABELS), **bounds)
 
 
+def shuffled_texts(words, count):
+    return [" ".join(random.Random(n).sample(sorted(words), len(words))) for n in range(count)]
+
+
 @given(
     st.dictionaries(st.text("abc", min_size=1, max_size=7), st.integers(0, 2), max_size=12),
     st.lists(st.text("abcd", max_size=8), max_size=20),
@@ -93,6 +100,33 @@ def test_texts_that_only_share_a_passage_are_separate_witnesses(spark):
     assert len(weights) == 1 and min(weights) > 0.9
 
 
+def test_a_large_lexicon_is_kept_whole(spark):
+    insults = {"".join(letters) for letters in product("bcdfghjkl", repeat=4)}
+    model = learned(spark, shuffled_texts(insults, 5), [prose(10, n) for n in range(50)])
+    assert len(insults) > 5_000 and model.terms.keys() == {*insults, *STARTER_TERMS}
+
+
+def test_all_innocent_lookalikes_are_kept(spark):
+    # A made-up insult, and every way to replace two of its letters.
+    insult = "grobnikastrumpelwatz"
+    lookalikes = {
+        f"{insult[:one]}{first}{insult[one + 1 : other]}{second}{insult[other + 1 :]}"
+        for one, other in combinations(range(len(insult)), 2)
+        for first, second in product(ascii_lowercase, repeat=2)
+    } - {insult}
+    clean = shuffled_texts(lookalikes, 3) + [prose(10, n) for n in range(50)]
+    model = learned(spark, [f"{prose(10, n)} {insult}" for n in range(8)], clean)
+    assert len(model.innocent & lookalikes) == len(lookalikes) > 100_000
+
+
+@pytest.mark.parametrize("bound", ["max_terms", "max_innocent"])
+def test_a_model_beyond_a_given_bound_is_refused(spark, bound):
+    toxic = [f"{prose(10, n)} grobnik snarvel" for n in range(8)]
+    clean = [f"grobnak snarval {prose(10, n)}" for n in range(50)]
+    with pytest.raises(ValueError, match=bound):
+        learned(spark, toxic, clean, **{bound: 1})
+
+
 def test_odd_rows_and_no_labels(spark):
     model = learn_toxicity(documents(spark, []), small_table(spark, [], LABELS))
     rows = [(1, None), (2, ""), (3, "idiot"), (3, "idiot"), (None, f"{prose(150_000, 1)} idiot")]
