@@ -4,8 +4,11 @@
 2. One pass counts, for the whole corpus, the parts that hold each token and the size of each topic.
    A part's *topic* is the MinHash of its tokens, which parts share as often as they share tokens.
 3. Topics are laid end to end and cut into shards of even size, so a hot topic fills many shards.
+   Within a topic, parts are placed by further MinHash coordinates, which keeps like ones together.
 4. Each shard is indexed for BM25. A seed's best unused neighbours fill its sequence, and the one
    that overflows is cut and seeds the next. Only a shard's last sequence needs any padding.
+
+The search is local to a shard, so a seed misses any better neighbour that lies in another.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.llm.bm25 import Bm25Index, inverse_frequencies, postings
@@ -26,13 +29,18 @@ from cabtrail.llm.words import binary_column, flat_bytes, offsets_of, spread_out
 from cabtrail.plans.scratch import stage
 from cabtrail.plans.workers import PerWorker, shipped
 
-_PART_SCHEMA = "doc_id long, doc_tokens long, start long, topic long, ids binary"
+_BANDS = ("band_1", "band_2", "band_3")
+_PART_SCHEMA = "doc_id long, doc_tokens long, start long, length long, topic long, ids binary"
+_PART_SCHEMA += "".join(f", {band} long" for band in _BANDS)
 _PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " score double, token_ids binary"
 )
 _SEQUENCE_BITS = 24
 _TOKENIZER_BATCH_BYTES = 16 << 20
+_CELLS_PER_SHARD = 32
+# A cell of up to this share of a shard is never divided between shards.
+_WHOLE_CELL_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -66,9 +74,11 @@ def _parts(
     per_worker: PerWorker, plan: PackingPlan, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = per_worker.get()
-    rank = np.random.RandomState(0).permutation(encoder.id_count).astype(encoder.id_type)
+    random, id_count = np.random.RandomState(0), encoder.id_count
+    orders = [random.permutation(id_count) for _ in range(1 + 2 * len(_BANDS))]
+    ranks = np.array(orders, encoder.id_type)
     # Every document ends in this id, so it must not be the topic of all.
-    rank[plan.end_id] = len(rank) - 1
+    ranks[:, plan.end_id] = id_count - 1
     for batch in text_batches(batches, _TOKENIZER_BATCH_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], plan.end_id), np.diff(offsets) + 1
@@ -76,13 +86,18 @@ def _parts(
         doc = np.repeat(np.arange(len(batch)), part_counts)
         starts = spread_out(np.zeros_like(part_counts), part_counts) * plan.sequence_tokens
         bounds = np.append(offsets_of(doc_tokens)[doc] + starts, len(ids))
+        indexes = ids.astype(np.intp)
+        lowest = [np.minimum.reduceat(rank.take(indexes), bounds[:-1]) for rank in ranks]
+        signature = np.array(lowest, np.int64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(doc),
                 "doc_tokens": doc_tokens[doc],
                 "start": starts,
-                "topic": np.minimum.reduceat(rank[ids], bounds[:-1]).astype(np.int64),
+                "length": np.diff(bounds),
+                "topic": signature[0],
                 "ids": binary_column(ids, bounds),
+                **dict(zip(_BANDS, signature[1::2] * id_count + signature[2::2])),
             }
         )
 
@@ -103,6 +118,38 @@ def _tally(
     yield pa.record_batch(tally).filter(holders + parts > 0)
 
 
+def _with_layout(parts: DataFrame, cells: np.ndarray, tokens: np.ndarray) -> DataFrame:
+    """Lay cells end to end, and add the ``first`` place and the ``size`` of each part's cell."""
+    layout = pa.table({"cell": cells, "first": offsets_of(tokens)[:-1], "size": tokens})
+    layout = F.broadcast(parts.sparkSession.createDataFrame(layout))
+    return parts.drop("first", "size").join(layout, "cell")
+
+
+def _sharded(
+    parts: DataFrame, topics: np.ndarray, topic_tokens: np.ndarray, shard_tokens: int
+) -> DataFrame:
+    """Deal parts into even shards, so that those with like signatures stay together.
+
+    Topics are the first *cells*. Each band in turn scatters the parts of a cell over its range,
+    which is then cut into smaller cells and measured anew. Copies agree in every band, so they
+    are parted only where their cell is too large for the shards to stay even.
+    """
+
+    def place(*columns: str) -> Column:
+        return F.col("first") + F.pmod(F.xxhash64(*columns), F.col("size"))
+
+    cell_tokens = max(shard_tokens // _CELLS_PER_SHARD, 1)
+    parts = _with_layout(parts.withColumnRenamed("topic", "cell"), topics, topic_tokens)
+    for band in _BANDS:
+        parts = parts.withColumn("cell", F.floor(place(band) / cell_tokens))
+        sizes = parts.groupBy("cell").sum("length").toArrow().sort_by("cell")
+        parts = _with_layout(parts, *(column.to_numpy() for column in sizes.columns))
+    crowded = F.col("size") > _WHOLE_CELL_SHARE * shard_tokens
+    final = F.when(crowded, place("doc_id", "start", "ids")).otherwise(F.col("first"))
+    shard = F.floor(final / shard_tokens).alias("shard")
+    return parts.select(shard, "doc_id", "doc_tokens", "start", "ids")
+
+
 def _fill_sequences(
     ids: np.ndarray, offsets: np.ndarray, index: Bm25Index, plan: PackingPlan
 ) -> Iterator[tuple[int, int, int, float]]:
@@ -190,11 +237,7 @@ def pack_with_neighbours(
         local.id_type, inverse_frequencies(holders, part_count), topic_tokens.sum() / part_count
     )
 
-    layout = pa.table({"topic": keys, "first": offsets_of(topic_tokens)[:-1], "size": topic_tokens})
-    place = F.col("first") + F.pmod(F.xxhash64("doc_id", "start", "ids"), F.col("size"))
-    sharded = parts.join(F.broadcast(spark.createDataFrame(layout)), "topic").select(
-        F.floor(place / plan.shard_tokens).alias("shard"), "doc_id", "doc_tokens", "start", "ids"
-    )
+    sharded = _sharded(parts, keys, topic_tokens, plan.shard_tokens)
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(corpus, plan, shard)

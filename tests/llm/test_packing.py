@@ -81,6 +81,15 @@ def test_documents_on_one_subject_share_sequences(spark):
     assert len(sequences) >= 8 and sum(len(found) > 1 for found in sequences.values()) <= 2
 
 
+def test_copies_share_a_shard_when_their_topic_fills_several(spark):
+    texts = [prose(20, n) for n in range(400)]
+    plan = PackingPlan(sequence_tokens=256, shard_tokens=8_000)
+    pieces = pack_with_neighbours(documents(spark, texts * 2), packing_tokenizer(), plan).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 24 for piece in pieces}
+    assert len(set(shards.values())) > 4
+    assert [n for n in range(400) if shards[n] != shards[400 + n]] == []
+
+
 def test_odd_rows_come_back_whole_from_even_shards_whatever_the_partitioning(spark):
     rows = [(0, None), (1, ""), (None, prose(30, 1)), (2, prose(20_000, 2))]
     rows += [(n, prose(40, 3)) for n in range(3, 400)]
