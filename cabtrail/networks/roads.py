@@ -25,7 +25,7 @@ from cabtrail.networks.routing import route_lengths
 from cabtrail.operators.fares import fare_for
 from cabtrail.plans.cell_graphs import node_cell, node_id
 from cabtrail.plans.frames import named, prefixed
-from cabtrail.plans.joins import join_lookup
+from cabtrail.plans.joins import USES, join_counted, lookup_table
 from cabtrail.plans.scratch import stage
 from cabtrail.rules import DEFAULT_RULES, Rules
 
@@ -171,23 +171,25 @@ def road_distances(trips: DataFrame, roads: DataFrame, rules: Rules = DEFAULT_RU
     )
     surroundings = stage(_surroundings(roads))
     nearest = surroundings.groupBy("cell").agg(*named(nearest="min(struct(apart, node, lat, lon))"))
-    entrances = nearest.select("cell", "nearest.node", "nearest.lat", "nearest.lon")
+    entrances = lookup_table(nearest.select("cell", "nearest.node", "nearest.lat", "nearest.lon"))
+    places = _on_ground(point("from"), "", rules) + _on_ground(point("to"), "goal_", rules)
+    direct_km = distance_km(point("from"), point("to"))
     ends = stage(
-        legs.select(*cells)
-        .distinct()
-        .join(prefixed(entrances, "from"), "from_cell")
-        .join(prefixed(entrances, "to"), "to_cell")
-        .withColumnsRenamed({"from_node": "origin", "to_node": "goal"})
+        legs.groupBy(*cells)
+        .agg(F.count("*").alias(USES))
+        .join(prefixed(entrances, "from"), "from_cell", "left")
+        .join(prefixed(entrances, "to"), "to_cell", "left")
+        .select(*cells, USES, *named(origin="from_node", goal="to_node", direct=direct_km), *places)
     )
-    places = _on_ground(point("from"), "", rules) + _on_ground(point("to"), "goal_", rules)
-    routes = route_lengths(
-        stage(ends.select("origin", "goal", *places).distinct()),
-        stage(_drivable(roads, surroundings, rules)),
+    on_network = F.expr("origin IS NOT NULL AND goal IS NOT NULL")
+    links = _drivable(roads, surroundings, rules)
+    routes = route_lengths(ends.where(on_network), links, keep_unrouted=True)
+    # Pairs without a route stay in the table, since they too may be shared by very many legs.
+    extras = routes.unionByName(ends.where(~on_network), allowMissingColumns=True).select(
+        *cells, USES, *named(extra_km="if(km < direct, 0D, km - direct)")
     )
-    extra_km = F.greatest(F.col("km") - distance_km(point("from"), point("to")), F.lit(0.0))
-    extras = ends.join(routes, ["origin", "goal"]).select(*cells, extra_km.alias("extra_km"))
     totals = (
-        join_lookup(legs, extras, cells, ["ride_id"])
+        join_counted(legs, extras, cells, ["ride_id"], "left")
         .groupBy("ride_id")
         .agg(
             *named(

@@ -6,104 +6,224 @@ the links of that tile and of the eight around it. The few pairs that need a lon
 with a wider reach, until their route is found or every road from their origin has been tried.
 """
 
-import heapq
-import math
-from collections import defaultdict
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.plans.frames import named
 from cabtrail.plans.joins import lookup_table
-from cabtrail.plans.scratch import stage_and_measure
+from cabtrail.plans.scratch import stage, stage_and_measure
 from cabtrail.plans.workers import shipped
 from cabtrail.session import shuffle_width
 
 _FIRST_REACH_KM, _WIDENING = 2.0, 4
-_PAIRS_PER_GROUP = 20_000
+# Each origin takes one search, so origins bound a group's time, and pairs its memory.
+_ORIGINS_PER_GROUP, _PAIRS_PER_GROUP = 1000, 200_000
+# Fewer searches than these are not worth another copy of a tile's links.
+_MIN_ORIGINS_PER_GROUP = 50
+# Searches run side by side, as many as have room for a label at every node.
+_LABELS_AT_ONCE, _SEARCHES_AT_ONCE = 6_000_000, 64
+# How much longer a detour the searches accept with each step, as a share of a usual link's cost.
+_PACE = 0.45
 _TILE = ["tile_north", "tile_east"]
-_PAIR = "origin bigint, goal bigint, north double, east double, goal_north double, goal_east double"
+
+
+def _components(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """For each node, the lowest node that links join it to, whichever way they point."""
+    lowest = np.arange(size, dtype=source.dtype)
+    while len(source):
+        np.minimum.at(lowest, np.maximum(source, target), np.minimum(source, target))
+        while not np.array_equal(lower := lowest[lowest], lowest):
+            lowest = lower
+        source, target = lowest[source], lowest[target]
+        apart = source != target
+        source, target = source[apart], target[apart]
+    return lowest
 
 
 class _Streets:
-    """The links around one tile, by the node that they leave."""
-
-    def __init__(self, links: pa.Table):
-        links = links.sort_by([("source", "ascending"), ("target", "ascending")])
-        sources, starts, sizes = np.unique(links["source"], return_index=True, return_counts=True)
-        self._leaving = dict(zip(sources.tolist(), map(slice, starts, starts + sizes)))
-        columns = ["target", "cost", "km", "target_north", "target_east"]
-        self._links = list(zip(*(links[name].to_numpy().tolist() for name in columns)))
-
-    def search(self, origin: int, goals: dict, reach: float) -> tuple[dict[int, float], bool]:
-        """The lengths of the routes found by A*, and whether any road leads on beyond the reach."""
-        (south, north), (west, east) = ((min(axis), max(axis)) for axis in zip(*goals.values()))
-        found, cheapest, frontier = {}, {origin: 0.0}, [(0.0, 0.0, 0.0, origin)]
-        while frontier and frontier[0][0] <= reach and len(found) < len(goals):
-            _, cost, km, node = heapq.heappop(frontier)
-            if cost > cheapest[node]:
-                continue
-            if node in goals:
-                found[node] = km
-            for target, step_cost, step_km, y, x in self._links[self._leaving.get(node, slice(0))]:
-                if (total := cost + step_cost) < cheapest.get(target, math.inf):
-                    cheapest[target] = total
-                    left = math.hypot(max(south - y, y - north, 0), max(west - x, x - east, 0))
-                    heapq.heappush(frontier, (total + left, total, km + step_km, target))
-        return found, bool(frontier)
-
-
-def _route_group(reach: float, pairs: pa.Table, links: pa.Table) -> pa.Table:
-    streets, goals = _Streets(links), defaultdict(dict)
-    asked = pairs.select(["origin", "goal", "goal_north", "goal_east"]).to_pydict().values()
-    asked = list(zip(*asked))
-    for origin, goal, *place in asked:
-        goals[origin][goal] = place
-    searches = {origin: streets.search(origin, own, reach) for origin, own in goals.items()}
-    km = [searches[origin][0].get(goal) for origin, goal, *_ in asked]
-    is_open = [length is None and searches[pair[0]][1] for pair, length in zip(asked, km)]
-    answered = pairs.drop_columns([*_TILE, "part"]).append_column("km", pa.array(km, pa.float64()))
-    return answered.append_column("is_open", pa.array(is_open, pa.bool_()))
-
-
-def _routed_within(pairs: DataFrame, links: DataFrame, reach: float) -> DataFrame:
+    """The nodes around one tile, numbered in order. One last number stands for all others."""
+
+    def __init__(self, nodes: pa.Table):
+        nodes = nodes.sort_by("node")
+        self._ids = nodes["node"].to_numpy()
+        self._size = len(nodes) + 1
+        self._places = [np.append(nodes[axis].to_numpy(), np.inf) for axis in ("north", "east")]
+        self._degree = np.append(pc.list_value_length(nodes["links"]).to_numpy(), 0)
+        self._end = self._degree.cumsum()
+        links = pc.list_flatten(nodes["links"])
+        target, self._cost, self._km = (
+            pc.struct_field(links, name).to_numpy() for name in ("target", "cost", "km")
+        )
+        self._target = self.number(target)
+        source = np.arange(self._size, dtype=np.int32).repeat(self._degree)
+        self.component = _components(self._size, source, self._target.astype(np.int32))
+        self._pace = _PACE * np.median(self._cost) if len(links) else 0.0
+        self._at_once = int(np.clip(_LABELS_AT_ONCE // self._size, 1, _SEARCHES_AT_ONCE))
+
+    def number(self, ids: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._ids, ids)
+        at[np.append(self._ids, 0)[at] != ids] = len(self._ids)
+        return at
+
+    def lengths(self, origin: np.ndarray, goal: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """The km of each pair's cheapest route, or NaN if that costs more than its ``limit``.
+
+        Pairs come sorted by origin, and those of one origin have the same limit.
+        """
+        _, first, search = np.unique(origin, return_index=True, return_inverse=True)
+        labels = min(len(first), self._at_once) * self._size
+        cheapest, km, found = np.full(labels, np.inf), np.zeros(labels), np.empty(len(origin))
+        cuts = [*first[:: self._at_once], len(origin)]
+        for some in map(slice, cuts, cuts[1:]):
+            own = search[some] - search[some.start]
+            touched = self._search(own, origin[some], goal[some], limit[some], cheapest, km)
+            at = own * self._size + goal[some]
+            found[some] = np.where(cheapest[at] < limit[some], km[at], np.nan)
+            for reached in touched:
+                cheapest[reached] = np.inf
+        return found
+
+    def _search(self, own, origin, goal, limit, cheapest, km) -> list[np.ndarray]:
+        """Run one A* search per origin towards the box around its goals, all in step.
+
+        ``cheapest`` and ``km`` hold a label per search and node. Returns the labels that were set.
+        A node is left again whenever its label falls, so the pace affects only the time taken.
+        """
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        boxes = [
+            (axis, np.minimum.reduceat(axis[goal], first), np.maximum.reduceat(axis[goal], first))
+            for axis in self._places
+        ]
+
+        def left(search, node):
+            squares = 0.0
+            for axis, low, high in boxes:
+                at = axis[node]
+                squares += (at - np.minimum(np.maximum(at, low[search]), high[search])) ** 2
+            return np.sqrt(squares)
+
+        wanted, limit, search = own * self._size + goal, limit[first], own[first]
+        direct = left(search, origin[first])
+        label = search * self._size + origin[first]
+        cost, detour, accepted, touched = np.zeros(len(label)), np.zeros(len(label)), 0.0, [label]
+        cheapest[label] = km[label] = 0.0
+        while len(label):
+            accepted = max(accepted + self._pace, detour.min())
+            due, waiting = np.flatnonzero(detour <= accepted), np.flatnonzero(detour > accepted)
+            worst = np.minimum(np.maximum.reduceat(cheapest[wanted], first), limit) - direct
+            at = label[due]
+            at = at[(cost[due] == cheapest[at]) & (detour[due] <= worst[at // self._size])]
+            reached, total = self._leave(at, cheapest, km)
+            search = reached // self._size
+            further = total + left(search, reached - search * self._size) - direct[search]
+            label, cost, detour = (
+                np.concatenate([old[waiting], new])
+                for old, new in ((label, reached), (cost, total), (detour, further))
+            )
+            touched.append(reached)
+        return touched
+
+    def _leave(self, label, cheapest, km) -> tuple[np.ndarray, np.ndarray]:
+        """Follow all links from some labels. Returns each label that this lowers, and its cost."""
+        node = label % self._size
+        degree = self._degree[node]
+        parent = np.arange(len(label)).repeat(degree)
+        link = np.arange(len(parent)) + (self._end[node] - degree.cumsum())[parent]
+        reached = (label - node)[parent] + self._target[link]
+        total = cheapest[label][parent] + self._cost[link]
+        better = np.flatnonzero(total < cheapest[reached])
+        np.minimum.at(cheapest, reached[better], total[better])
+        best = better[total[better] == cheapest[reached[better]]]
+        reached, length = reached[best], km[label[parent[best]]] + self._km[link[best]]
+        # Of equally cheap ways to a node only one goes on: the one whose mark stays in its label.
+        km[reached] = best
+        chosen = km[reached] == best
+        km[reached[chosen]] = length[chosen]
+        return reached[chosen], total[best[chosen]]
+
+
+def _route_group(reach: float, pairs: pa.Table, nodes: pa.Table) -> pa.Table:
+    streets, pairs = _Streets(nodes), pairs.sort_by("origin")
+    origin_id, goal_id, north, east, goal_north, goal_east, tile_north, tile_east = (
+        pairs[name].to_numpy()
+        for name in ("origin", "goal", "north", "east", "goal_north", "goal_east", *_TILE)
+    )
+    origin, goal = streets.number(origin_id), streets.number(goal_id)
+    # A route is surely the cheapest if it costs less than the way to the edge of the nine tiles,
+    # or if no road from its origin crosses that edge.
+    leads_out = (origin < len(nodes)) & (streets.component[origin] == streets.component[-1])
+    off_centre = np.maximum(
+        abs(north / reach - tile_north - 0.5), abs(east / reach - tile_east - 0.5)
+    )
+    limit = np.where(leads_out, (1.5 - off_centre) * reach, np.inf)
+    hopeful = (
+        (np.maximum(origin, goal) < len(nodes))
+        & (streets.component[origin] == streets.component[goal])
+        & (np.hypot(goal_north - north, goal_east - east) < limit)
+    )
+    km = np.where(origin_id == goal_id, 0.0, np.nan)
+    km[hopeful] = streets.lengths(origin[hopeful], goal[hopeful], limit[hopeful])
+    answered = pairs.drop_columns([*_TILE, "part"])
+    answered = answered.append_column("km", pa.array(km, mask=np.isnan(km)))
+    return answered.append_column("is_open", pa.array(np.isnan(km) & leads_out))
+
+
+def _by_node(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its place and the ``links`` that leave it. A dead end has none."""
+    ends = "source, north, east, struct(target, cost, km), target, target_north, target_east, NULL"
+    return (
+        links.selectExpr(f"stack(2, {ends}) AS (node, north, east, link)")
+        .groupBy("node")
+        .agg(*named(north="min(north)", east="min(east)", links="sort_array(collect_list(link))"))
+    )
+
+
+def _routed_within(pairs: DataFrame, nodes: DataFrame, reach: float, origins: int) -> DataFrame:
     tile = named(tile_north=f"floor(north / {reach}D)", tile_east=f"floor(east / {reach}D)")
     asking = pairs.select("*", *tile)
-    tiles = asking.groupBy(*_TILE).agg(*named(parts=f"ceil(count(*) / {_PAIRS_PER_GROUP})"))
-    tiles = lookup_table(tiles)
+    load = F.greatest(F.approx_count_distinct("origin") / origins, F.count("*") / _PAIRS_PER_GROUP)
+    tiles = lookup_table(asking.groupBy(*_TILE).agg(F.ceil(load).alias("parts")))
     dealt = asking.join(tiles, _TILE).withColumn("part", F.expr("pmod(xxhash64(origin), parts)"))
-    nearby = links.select("*", *tile).drop("north", "east")
+    nearby = nodes.select("*", *tile)
     for axis in _TILE:
         nearby = nearby.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
     nearby = nearby.join(tiles, _TILE).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
 
-    def route(its_pairs: pa.Table, its_links: pa.Table) -> pa.Table:
-        return _route_group(reach, its_pairs, its_links)
+    def route(its_pairs: pa.Table, its_nodes: pa.Table) -> pa.Table:
+        return _route_group(reach, its_pairs, its_nodes)
 
     # The work in a group is far greater than its bytes suggest, so its tasks must not be merged.
     width, group = shuffle_width(pairs.sparkSession), [*_TILE, "part"]
     left, right = (
         df.drop("parts").repartition(width, *group).groupBy(*group) for df in (dealt, nearby)
     )
-    return left.cogroup(right).applyInArrow(shipped(route), f"{_PAIR}, km double, is_open boolean")
+    answers = pairs.select("*", *named(km="double(NULL)", is_open="boolean(NULL)")).schema
+    return left.cogroup(right).applyInArrow(shipped(route), answers)
 
 
-def route_lengths(pairs: DataFrame, links: DataFrame) -> DataFrame:
+def route_lengths(pairs: DataFrame, links: DataFrame, keep_unrouted: bool = False) -> DataFrame:
     """The ``km`` of the cheapest route from each ``origin`` to its ``goal``, where there is one.
 
-    ``pairs`` and ``links`` are stored tables. A link has a ``source``, a ``target``, its ``km`` and
-    a ``cost`` that is no less. Both tables place their first node at ``north`` and ``east`` in km,
-    and their second at the same columns prefixed by ``goal_`` or ``target_``.
+    ``pairs`` is a stored table. A link has a ``source``, a ``target``, its ``km`` and a ``cost``
+    that is no less. Both tables place their first node at ``north`` and ``east`` in km, and their
+    second at the same columns prefixed by ``goal_`` or ``target_``. Further columns of ``pairs``
+    are kept. With ``keep_unrouted``, so are the pairs without a route, whose ``km`` is null.
     """
-    found = []
+    nodes, found, origins = stage(_by_node(links)), [], _ORIGINS_PER_GROUP
     for widenings in count():
-        routed = _routed_within(pairs, links, _FIRST_REACH_KM * _WIDENING**widenings)
+        routed = _routed_within(pairs, nodes, _FIRST_REACH_KM * _WIDENING**widenings, origins)
         routed, measures = stage_and_measure(routed, open="count_if(is_open)")
-        found.append(routed.where("km IS NOT NULL").select("origin", "goal", "km"))
+        settled = routed.where("NOT is_open" if keep_unrouted else "km IS NOT NULL")
+        found.append(settled.drop("north", "east", "goal_north", "goal_east", "is_open"))
         if not measures["open"]:
             return reduce(DataFrame.union, found)
         pairs = routed.where("is_open").drop("km", "is_open")
+        # Long routes are few but slow to find, so they are dealt more finely to use every core.
+        per_core = measures["open"] // pairs.sparkSession.sparkContext.defaultParallelism
+        origins = min(max(per_core, _MIN_ORIGINS_PER_GROUP), _ORIGINS_PER_GROUP)
