@@ -5,23 +5,20 @@ rest are compared with the routes that share one of their MinHash bands. Every r
 is exact; only a match that shares no band can be missed.
 """
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import cell
 from cabtrail.plans.cell_graphs import node_id
 from cabtrail.plans.frames import named, prefixed
-from cabtrail.plans.joins import BLOCK, USES, Candidates, join_counted
+from cabtrail.plans.joins import BLOCK, PARTS_AHEAD, USES, Candidates, join_counted
 from cabtrail.plans.scratch import stage
 
 # A pair at similarity 0.7 shares a band with probability 0.988, and one at 0.8 with 0.9998.
 _BANDS = 16
 _HASHES_PER_BAND = 4
-# How much more of a crowded band a route looks at in each further pass.
-_WIDENING = 16
+# One of 64 bits per cell. Two footprints differ in at least as many cells as their masks in bits.
+_MASK = "aggregate(footprint, 0L, (mask, c) -> mask | shiftleft(1L, int(xxhash64(c) & 63)))"
 
 
 def _band_keys() -> str:
@@ -33,39 +30,42 @@ def _band_keys() -> str:
     return f"array({', '.join(map(band, range(_BANDS)))})"
 
 
+def _best_matches(met: DataFrame, threshold: float, rank: Column) -> DataFrame:
+    """Store each seeker's ``match``: the most similar of those with the lowest ``rank``."""
+    size, other_size = F.size("footprint"), F.size("other_footprint")
+    apart = F.greatest(F.expr("bit_count(mask ^ other_mask)"), F.abs(size - other_size))
+    could_match = (size + other_size - apart) / (size + other_size + apart) >= threshold
+    # As a generator's output the intersection is computed once, not again in every filter.
+    shared = F.explode(F.array(F.size(F.array_intersect("footprint", "other_footprint"))))
+    return stage(
+        met.where(could_match & F.expr("ride_id != other_ride_id"))
+        .withColumn("shared", shared)
+        .withColumn("similarity", F.col("shared") / (size + other_size - F.col("shared")))
+        .where(F.col("similarity") >= threshold)
+        .withColumn("priority", -rank)
+        .groupBy("ride_id")
+        .agg(*named(match="max(struct(priority, similarity, other_ride_id))"))
+    )
+
+
 def _near_matches(routes: DataFrame, threshold: float, part_rows: int) -> DataFrame:
     """A ``match`` for the routes that only one trip took.
 
-    A route stops looking once it has a match, which in a crowded band is nearly always at once.
-    Those without go on until they have seen every route that shares a band with them.
+    A route first looks at one part of each of its bands, which nearly always holds a match if
+    there is any. Those without then see every other route that shares a band with them.
     """
 
     def by_band(df: DataFrame) -> DataFrame:
-        return df.select("ride_id", "footprint", F.explode("bands").alias(BLOCK))
+        return df.select("ride_id", "footprint", "mask", F.explode("bands").alias(BLOCK))
 
     others = Candidates(prefixed(by_band(routes), "other"), ["other_ride_id", BLOCK], part_rows)
-    size, other_size = F.size("footprint"), F.size("other_footprint")
-    # As a generator's output the intersection is computed once, not again in every filter.
-    shared = F.explode(F.array(F.size(F.array_intersect("footprint", "other_footprint"))))
-    could_match = F.least(size, other_size) / F.greatest(size, other_size) >= threshold
-    similarity = F.col("shared") / (size + other_size - F.col("shared"))
-
-    seekers, matches = routes.where("ride_id = last_ride_id"), []
-    for number in count():
-        parts = min(_WIDENING**number, others.most_parts)
-        found = stage(
-            others.meet_some(by_band(seekers), parts, F.xxhash64("ride_id"))
-            .where(F.expr("ride_id != other_ride_id") & could_match)
-            .withColumn("shared", shared)
-            .withColumn("similarity", similarity)
-            .where(F.col("similarity") >= threshold)
-            .groupBy("ride_id")
-            .agg(*named(match="max(struct(similarity, other_ride_id))"))
-        )
-        matches.append(found)
-        if parts == others.most_parts:
-            return reduce(DataFrame.union, matches)
-        seekers = seekers.join(found, "ride_id", "left_anti")
+    seekers, first = routes.where("ride_id = last_ride_id"), F.xxhash64("ride_id")
+    found = _best_matches(others.meet_some(by_band(seekers), 1, first), threshold, F.lit(0))
+    if others.most_parts == 1:
+        return found
+    rest = others.meet_rest(by_band(seekers.join(found, "ride_id", "left_anti")), first)
+    # A match in a route's first 16 parts is preferred to one in its first 256, and so on.
+    return found.union(_best_matches(rest, threshold, F.length(F.hex(PARTS_AHEAD))))
 
 
 def similar_routes(trips: DataFrame, threshold: float = 0.7, part_rows: int = 64) -> DataFrame:
@@ -77,7 +77,7 @@ def similar_routes(trips: DataFrame, threshold: float = 0.7, part_rows: int = 64
     routes = stage(
         rides.groupBy("footprint")
         .agg(*named(ride_id="min(ride_id)", last_ride_id="max(ride_id)"), F.count("*").alias(USES))
-        .withColumn("bands", F.expr(_band_keys()))
+        .select("*", *named(bands=_band_keys(), mask=_MASK))
     )
     near = _near_matches(routes, threshold, part_rows)
     matched = routes.join(near, "ride_id", "left").selectExpr(

@@ -21,6 +21,10 @@ _STREAM_SALTS = 8
 _SHARES_PER_PARTITION = 8
 _MIN_SHARE_ROWS = 100
 
+# How many parts after a seeker's first one a candidate lies.
+PARTS_AHEAD = "_parts_ahead"
+_PARTS_PER_SLICE, _SLICES_PER_BLOCK = 32, 32
+
 
 def _fits_broadcast(df: DataFrame, rows: int) -> bool:
     limit = df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS))
@@ -166,3 +170,21 @@ class Candidates:
         visits = self._with_part_count(seekers).withColumn("_step", steps).withColumn("_part", part)
         # Size estimates miss the repeats on the grid, so they must not decide on a broadcast.
         return visits.drop("_parts", "_step").join(self.rows.hint("merge"), [BLOCK, "_part"])
+
+    def meet_rest(self, seekers: DataFrame, first: Column) -> DataFrame:
+        """Each seeker beside all candidates outside its ``first`` part, with their ``PARTS_AHEAD``.
+
+        Only crowded blocks are shuffled. Their parts are put together into a bounded number of
+        slices, which grow with the crowd, so that the copies of a seeker do not.
+        """
+        slices = F.expr(f"least(ceil(_parts / {_PARTS_PER_SLICE}), {_SLICES_PER_BLOCK})")
+        visits, offers = (df.join(self._crowded, BLOCK) for df in (seekers, self.rows))
+        visits = visits.withColumn("_first", F.pmod(first, F.col("_parts")))
+        visits = visits.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        offers = offers.withColumn("_slice", F.col("_part") % slices).drop("_parts")
+        return (
+            visits.join(offers.hint("merge"), [BLOCK, "_slice"])
+            .where("_part != _first")
+            .withColumn(PARTS_AHEAD, F.expr("pmod(_part - _first, _parts)"))
+            .drop("_first", "_parts", "_slice")
+        )

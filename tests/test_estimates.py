@@ -12,6 +12,7 @@ from cabtrail import DEFAULT_RULES, datasets
 from cabtrail.estimates import queries, sampling, sketches
 from cabtrail.estimates.similar_routes import similar_routes
 from cabtrail.functions.clock import local_hour
+from cabtrail.plans.joins import BLOCK
 from tests.brute_force import cell
 from tests.compare import assert_rows
 from tests.rows import AIRPORT, DAY, NOON, TOWN, moved, trips_frame
@@ -125,3 +126,26 @@ def test_similar_routes_are_exact_and_nearly_all_found(spark, data_dir):
         assert other != ride and stated == similarity(footprints[ride], footprints[other]) >= 0.7
     assert all(row.similarity == 1 for row in rows if takers[footprints[row.ride_id]] > 1)
     assert len(found) >= 0.98 * sum(takers[footprint] for footprint in matchable)
+
+
+def test_routes_without_a_match_are_not_copied_for_each_part_of_a_crowd(spark, monkeypatch):
+    def spot(number):
+        return 38.0025 + number // 100 / 200, -122.9975 + number % 100 / 200
+
+    # Made-up routes share a trunk of 12 cells and have 4 of their own, for a similarity of 0.6.
+    # The last one has all the cells of the first but one.
+    cells = [[*range(12), *range(12 + 4 * route, 16 + 4 * route)] for route in range(400)]
+    cells.append(cells[0][:-1])
+    trips = [(taxi, NOON, NOON + 1, list(map(spot, own))) for taxi, own in enumerate(cells)]
+    trips = trips_frame(spark, trips)
+    join, shuffled = type(trips).join, []
+
+    def counted(left, right, on=None, how=None):
+        if isinstance(on, list) and BLOCK in on:
+            shuffled.append(left.count() + right.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(trips), "join", counted)
+    found = similar_routes(trips, part_rows=2).where("similarity IS NOT NULL")
+    assert_rows(found, [(1, 16, 401, 15 / 16), (401, 15, 1, 15 / 16)])
+    assert 0 < sum(shuffled) < 5 * 16 * len(cells)
