@@ -23,7 +23,7 @@ from cabtrail.llm.columns import IDENTITY, enclosed, identity, or_empty, restore
 from cabtrail.llm.words import text_batches
 from cabtrail.plans.joins import lookup_table
 from cabtrail.plans.scratch import stage
-from cabtrail.plans.workers import PerWorker, shipped
+from cabtrail.plans.workers import PerWorker, shipped, small_batches
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
@@ -159,7 +159,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
         )
         return stage(texts.mapInArrow(shipped(partial(_search, index)), schema))
 
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+    with small_batches(docs.sparkSession):
+        return reduce(DataFrame.union, map(scan, range(blocks)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

@@ -28,7 +28,7 @@ from cabtrail.llm.minhash import CirculantMinHash, rows_per_band, shingle_sets
 from cabtrail.llm.words import offsets_of, text_batches
 from cabtrail.plans.joins import USES, join_counted, join_lookup, lookup_table
 from cabtrail.plans.scratch import releasing_shuffles, stage, stage_and_measure
-from cabtrail.plans.workers import PerWorker, shipped
+from cabtrail.plans.workers import PerWorker, shipped, small_batches
 
 _SKETCH_SCHEMA = (
     "doc_id long, doc_key long, text_hash long, node long, n_shingles long, buckets array<long>"
@@ -191,7 +191,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bands = similarity.coordinates // rows
     minhash = PerWorker(spark, CirculantMinHash, bands, rows, similarity.seed)
     texts = docs.select(F.col("doc_id").cast("long"), *identity(), or_empty("text"))
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), small_batches(spark):
         sketch = shipped(partial(_sketch, minhash, similarity))
         sketches = stage(texts.mapInArrow(sketch, _SKETCH_SCHEMA))
         first = F.min(F.struct(*IDENTITY, "doc_id", "n_shingles", "buckets")).alias("first")

@@ -27,7 +27,7 @@ from cabtrail.llm.columns import or_empty
 from cabtrail.llm.tokens import TextEncoder
 from cabtrail.llm.words import binary_column, flat_bytes, offsets_of, spread_out, text_batches
 from cabtrail.plans.scratch import stage
-from cabtrail.plans.workers import PerWorker, shipped
+from cabtrail.plans.workers import PerWorker, shipped, small_batches
 
 _BANDS = ("band_1", "band_2", "band_3")
 _PART_SCHEMA = "doc_id long, doc_tokens long, start long, length long, topic long, ids binary"
@@ -37,7 +37,6 @@ _PIECE_SCHEMA = (
     " score double, token_ids binary"
 )
 _SEQUENCE_BITS = 24
-_TOKENIZER_BATCH_BYTES = 16 << 20
 _CELLS_PER_SHARD = 32
 # A cell of up to this share of a shard is never divided between shards.
 _WHOLE_CELL_SHARE = 0.25
@@ -79,7 +78,7 @@ def _parts(
     ranks = np.array(orders, encoder.id_type)
     # Every document ends in this id, so it must not be the topic of all.
     ranks[:, plan.end_id] = id_count - 1
-    for batch in text_batches(batches, _TOKENIZER_BATCH_BYTES):
+    for batch in text_batches(batches):
         ids, offsets = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], plan.end_id), np.diff(offsets) + 1
         part_counts = -(-doc_tokens // plan.sequence_tokens)
@@ -223,7 +222,8 @@ def pack_with_neighbours(
         raise ValueError(f"the tokenizer has no id {plan.end_id}")
     encoder = PerWorker(spark, TextEncoder, definition)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
-    parts = stage(texts.mapInArrow(shipped(partial(_parts, encoder, plan)), _PART_SCHEMA))
+    with small_batches(spark):
+        parts = stage(texts.mapInArrow(shipped(partial(_parts, encoder, plan)), _PART_SCHEMA))
 
     tallies = parts.select("topic", "ids").mapInArrow(
         shipped(partial(_tally, local.id_count, local.id_type)),

@@ -10,28 +10,50 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cabtrail.llm.words import binary_column, flat_bytes, split_words
+from cabtrail.llm.words import binary_column, flat_bytes, split_words, string_hashes
 
-_REMEMBERED_STRINGS = 1_000_000
+_MEMO_BYTES = 32 << 20
+# What a remembered string takes besides its bytes and ids: two offsets, a hash and a place.
+_ENTRY_BYTES = 20
 _STEMS_PER_TEXT = 100
 _PROBE = " It's  a\tTest, OK?!\r\n\n1 2 . naïve; e \N{COMBINING ACUTE ACCENT} 's ΟΔΟΣ 日本 語\x0b( a)"
 
 
 class _Memo:
-    """Remembers what a function gave for the first strings it met, which hold the common ones."""
+    """Remembers what a function gave for the first strings it met, which hold the common ones.
+
+    It keeps at most ``_MEMO_BYTES``, however long the strings are. A string is looked up by its
+    hash and then compared in full, so two with one hash are never mistaken for each other.
+    """
 
     def __init__(self, encode: Callable[[list[str]], pa.Array]):
-        self._encode = encode
-        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._encode, self._room = encode, _MEMO_BYTES
+        # With one entry from the start, every lookup has a string to compare with.
+        self._strings, self._ids = pa.array([""]), encode([""])
+        self._hashes, self._places = string_hashes(self._strings), np.zeros(1, np.int32)
+
+    def _remember(self, strings: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        sizes = pc.add(pc.binary_length(strings), pc.binary_length(ids)).to_numpy() + _ENTRY_BYTES
+        count = np.searchsorted(np.cumsum(sizes), self._room, side="right")
+        if count:
+            order = np.argsort(hashes[:count])
+            slots = np.searchsorted(self._hashes, hashes[order])
+            self._hashes = np.insert(self._hashes, slots, hashes[order])
+            self._places = np.insert(self._places, slots, len(self._strings) + order)
+            self._strings = pa.concat_arrays([self._strings, strings[:count]])
+            self._ids = pa.concat_arrays([self._ids, ids[:count]])
+            self._room -= sizes[:count].sum()
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        known = len(self._strings)
-        numbered = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
-        self._strings = numbered.dictionary[:_REMEMBERED_STRINGS]
-        self._ids = ids[:_REMEMBERED_STRINGS]
-        return ids.take(numbered.indices[known:])
+        numbered = strings.dictionary_encode()
+        distinct, hashes = numbered.dictionary, string_hashes(numbered.dictionary)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        is_new = pc.not_equal(self._strings.take(places), distinct)
+        new = distinct.filter(is_new)
+        new_ids = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+        ids = pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+        self._remember(new, hashes[is_new.to_numpy(zero_copy_only=False)], new_ids)
+        return ids.take(numbered.indices)
 
 
 def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:

@@ -16,12 +16,17 @@ _MIXER = 0x9E3779B97F4A7C15
 def text_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each one's non-null ``text`` exceeds ``max_bytes`` by one row at most."""
+    """Cut batches so that each one's non-null ``text`` exceeds ``max_bytes`` by one row at most.
+
+    A worker outlives its task, so the memory that Arrow has freed goes back to the system at the
+    end. It would otherwise count against the executor in all later jobs.
+    """
     for batch in batches:
         part = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // max_bytes
         _, starts, sizes = np.unique(part, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes):
             yield batch.slice(start, size)
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -51,6 +56,12 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash for each of these non-null strings."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 class Words(NamedTuple):
     """Texts as places in a vocabulary: text ``i`` is ``ids[offsets[i]:offsets[i + 1]]``."""
 
@@ -60,8 +71,7 @@ class Words(NamedTuple):
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash for each distinct word, which is the same in every batch."""
-        encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+        return string_hashes(self.vocabulary)
 
 
 def split_words(texts: pa.Array) -> Words:

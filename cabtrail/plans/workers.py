@@ -1,11 +1,14 @@
 """Support for the steps that run Python inside tasks."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from cabtrail.session import overriding
+
 
 def shipped(function: Callable) -> Callable:
     """Send a function's code along with its tasks, so executors need no copy of this package."""
@@ -13,6 +16,17 @@ def shipped(function: Callable) -> Callable:
     return function
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run within the block hand their rows to Python about 4 MB at a time.
+
+    A batch is held several times over outside the executor's heap, in the JVM's buffers and in the
+    worker, and by default one of whole documents takes tens of megabytes. No row is ever cut.
+    """
+    with overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}):
+        yield
+
+
 class PerWorker:
     """An object that each Python worker builds once and keeps from task to task.
 
