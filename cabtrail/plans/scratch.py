@@ -58,6 +58,13 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(table.path)
 
 
+def measure(df: DataFrame, **measures: Column | str) -> dict:
+    """Aggregates over all rows, taken without a shuffle. The same pass fills a cached ``df``."""
+    observation = Observation()
+    df.observe(observation, *named(**measures)).write.format("noop").mode("append").save()
+    return observation.get
+
+
 def stage_and_measure(df: DataFrame, **measures: Column | str) -> tuple[DataFrame, dict]:
     """As :func:`stage`, together with aggregates over all rows that are taken in the same pass."""
     observation = Observation()

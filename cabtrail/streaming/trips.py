@@ -3,8 +3,8 @@
 Spark's per-key state would buffer all the waiting segments of a shared id in one task. This job
 keeps its state in tables instead, and runs the sliced batch reconstruction on what has settled:
 
-- A batch's segments are written once, in buckets by start time. A bucket is read once, when no
-  on-time row can fall into it any more.
+- Segments that have to wait are written once, in buckets by start time. A bucket is read when no
+  on-time row can fall into it any more. Segments that settle in their own batch are not written.
 - Each taxi has a row with its trip count and open trip. A batch commits only the rows it changes.
 """
 
@@ -22,9 +22,16 @@ from cabtrail.operators.continuation import (
     states_after,
 )
 from cabtrail.operators.segments import from_feed, is_on_time, is_valid
-from cabtrail.plans.frames import small_table
-from cabtrail.plans.scratch import cached, checkpoint
-from cabtrail.schemas import SEGMENT_COLUMNS, SEGMENTS, TRIP_COLUMNS, TRIPS
+from cabtrail.plans.frames import named, small_table
+from cabtrail.plans.scratch import cached, checkpoint, measure
+from cabtrail.schemas import (
+    LATE_SEGMENTS,
+    SEGMENT_COLUMNS,
+    SEGMENTS,
+    TRIP_COLUMNS,
+    TRIPS,
+    column_names,
+)
 from cabtrail.sources.commits import AppendTable, KeyedTable
 from cabtrail.sources.folders import Folder
 from cabtrail.streaming.job import SegmentFeedJob
@@ -84,38 +91,46 @@ class LiveTrips(SegmentFeedJob):
         before = self._backlog()
         if batch <= before.batch:
             return
-        with cached(segments):
-            held = self._hold(segments, batch, before)
-        settled = [folder for folder in held.folders if folder[1] < held.first]
-        after = held._replace(
-            folders=[folder for folder in held.folders if folder[1] >= held.first]
-        )
-        self._folder(batch).write_note(after._asdict())
-        if settled:
-            self._build_trips(self._read(settled), batch)
-        else:
-            self._taxis().commit(batch, small_table(self.spark, [], TAXI_STATE))
+        deadline = F.unix_millis("received_at") - self.rules.allowed_delay_ms
+        with cached(self._placed(segments, before)) as placed:
+            found = measure(
+                placed,
+                first=F.greatest(F.max(F.floor(deadline / BUCKET_MS)), F.lit(before.first)),
+                oldest="min(bucket)",
+                late="count_if(late)",
+            )
+            first = found["first"]
+            if found["late"]:
+                self._late().append(batch, placed.where("late"))
+            after = self._hold(placed, batch, before, first)
+            released = [folder for folder in before.folders if folder[1] < first]
+            if released or (found["oldest"] is not None and found["oldest"] < first):
+                fresh = placed.where(F.col("bucket") < first).select(*SEGMENT_COLUMNS)
+                self._build_trips(self._read(released).unionByName(fresh), batch)
+            else:
+                self._taxis().commit(batch, small_table(self.spark, [], TAXI_STATE))
         for used_up in self._written.keys() - {batch, *(folder[0] for folder in after.folders)}:
             self._written.pop(used_up).discard_own()
 
-    def _hold(self, segments: DataFrame, batch: int, before: _Backlog) -> _Backlog:
-        """Store a batch's usable rows in their buckets, and set its other valid rows aside."""
+    def _placed(self, segments: DataFrame, before: _Backlog) -> DataFrame:
+        """Give each usable row its ``bucket``, and mark the other valid rows as ``late``."""
         valid, bucket = is_valid(self.rules), F.floor(F.col("start_ms") / BUCKET_MS)
         usable = is_on_time("start_ms", self.rules) & (bucket >= before.first)
-        deadline = F.unix_millis("received_at") - self.rules.allowed_delay_ms
-        first = F.greatest(F.max(F.floor(deadline / BUCKET_MS)), F.lit(before.first))
-        first, late = segments.agg(first, F.count_if(valid & ~usable)).first()
-        if late:
-            self._late().append(batch, segments.where(valid & ~usable))
-
-        # All that settles at once shares one folder, however long a stretch it covers.
-        placed = segments.where(valid & usable).select(
-            *SEGMENT_COLUMNS, F.greatest(bucket, F.lit(first - 1)).alias("bucket")
+        return segments.select(
+            *column_names(LATE_SEGMENTS),
+            *named(bucket=F.when(valid & usable, bucket), late=valid & ~usable),
         )
+
+    def _hold(self, placed: DataFrame, batch: int, before: _Backlog, first: int) -> _Backlog:
+        """Store the rows from bucket ``first`` on, and note all folders that are left waiting."""
+        unsettled = placed.where(F.col("bucket") >= first).select(*SEGMENT_COLUMNS, "bucket")
         folder = self._written.setdefault(batch, self._folder(batch))
-        folder.write_once(placed.write.partitionBy("bucket").parquet)
+        folder.write_once(unsettled.write.partitionBy("bucket").parquet)
         buckets = (int(name.partition("=")[2]) for name in folder.children("bucket=*"))
-        return _Backlog(batch, first, before.folders + [[batch, number] for number in buckets])
+        folders = before.folders + [[batch, number] for number in buckets]
+        after = _Backlog(batch, first, [held for held in folders if held[1] >= first])
+        folder.write_note(after._asdict())
+        return after
 
     def _build_trips(self, segments: DataFrame, batch: int) -> None:
         moving = segments.select("taxi_id").distinct()

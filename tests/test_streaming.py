@@ -139,6 +139,35 @@ def test_a_small_batch_writes_only_its_own_rows_and_the_taxis_it_changes(spark,
     assert stream.job.waiting().count() == 201
 
 
+def test_segments_that_settle_in_their_own_batch_are_not_stored(spark, landing, tmp_path):
+    middle, unsettled = segment("MM", 1, taxi=0), segment("EM", 500)
+    ride = [segment("EM", 0, taxi=0), middle, middle, segment("ME", 2, taxi=0)]
+    without_id = ride[0]._replace(taxi_id=None)
+    blank = middle._replace(start_ms=None, start_lat=None, end_occupied=None)
+    stream = landing(LiveTrips, watch_segments)
+
+    trips = stream.segments([without_id, *ride[1:], blank, unsettled])
+    assert_rows(trips, brute_force.trip_summaries(ride))
+    stored = (tmp_path / "job" / "waiting").rglob("*.parquet")
+    assert_rows(spark.read.parquet(*map(str, stored)), [unsettled])
+    assert stream.job.late().isEmpty()
+
+
+def test_a_repeated_batch_joins_waiting_and_fresh_segments_once(landing, stop_after_next_commit):
+    kinds = {0: "EM", 200: "MM", 201: "ME", 600: "EM", 601: "ME"}
+    rides = [segment(kind, minute, start=AIRPORT) for minute, kind in kinds.items()]
+    stream = landing(RevenueFromSegments, watch_segments)
+    stream.segments(rides[:1])
+
+    stop_after_next_commit()
+    with pytest.raises(Exception, match="stopped by the test"):
+        stream.segments(rides[1:])
+    assert_rows(stream.catch_up(), [(date(2022, 2, 7), 1, 3.5)])
+    assert_rows(stream.job.waiting(), rides[3:])
+    assert_rows(stream.tick(NOON + DAY), [(date(2022, 2, 7), 2, 7.0)])
+    assert_rows(stream.job.trips(), brute_force.trip_summaries(rides))
+
+
 def test_live_trips_equal_the_batch_result(landing):
     rows = random_segments(300)
     delays = [(at * 37 % 125) * MINUTE for at in range(len(rows))]
