stream_segment_dedup: read each batch twice instead of three times

Symptom: Each batch was scanned for the events, again for the server's clock and again for the late rows, and every arrival was then cached only to be counted.
Evidence: On 2,527,495 segments the job scanned 7.58 million rows and read 557 MB from its cache. The whole run read 16,469,193 rows in 28 stages.
Fix: The scan that looks for late rows now carries the server's clock too. Only results and late rows are cached, and they are counted in the same pass. stream_geofence_pickups and stream_speeding_episodes share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 649 -> 605 s, shuffle 0.68 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 5.12 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4095 -> 4318 s, shuffle 5.04 -> 4.54 GB, spill 0.23 -> 0.69 GB, read 53.94 -> 30.94 GB, longest task 131 -> 106 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 657 -> 573 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 5.12 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -61,7 +61,8 @@ def stage(df: DataFrame) -> DataFrame:
 def measure(df: DataFrame, **measures: Column | str) -> dict:
     """Aggregates over all rows, taken without a shuffle. The same pass fills a cached ``df``."""
     observation = Observation()
-    df.observe(observation, *named(**measures)).write.format("noop").mode("append").save()
+    # With no column selected, only those that the measures need are read.
+    df.observe(observation, *named(**measures)).select().write.format("noop").mode("append").save()
     return observation.get
 
 

@@ -40,26 +40,31 @@ def heartbeat(spark: SparkSession, received_ms: int) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*blanks, received_at)
 
 
+def _watermarked(rows: DataFrame, time: str, rules: Rules) -> DataFrame:
+    # Spark already calls a row late when it lies exactly on the watermark.
+    delay = f"{rules.allowed_delay_ms + 1} milliseconds"
+    return rows.withColumn("event_time", F.expr(time)).withWatermark("event_time", delay)
+
+
 def on_time_events(segments: DataFrame, chosen: Column, time_ms: str, rules: Rules) -> DataFrame:
     """The ``chosen`` rows that came on time, with ``time_ms`` as a watermarked ``event_time``.
 
     A watermark on the events alone would go wrong in two ways. It would stall while no row is
     chosen, so the other rows pass through it too, at their time of receipt. And one unit with its
-    clock set ahead would make everything else look late, so a second, empty input follows the
-    server's clock; Spark goes by the slower of the two.
+    clock set ahead would make everything else look late, so the same query must also read the feed
+    through :func:`with_server_clock`.
     """
-    # Spark already calls a row late when it lies exactly on the watermark.
-    delay = f"{rules.allowed_delay_ms + 1} milliseconds"
     rows = segments.withColumn(
         "event_ms", F.when(chosen & is_on_time(time_ms, rules), F.col(time_ms))
     )
+    events = _watermarked(rows, "coalesce(timestamp_millis(event_ms), received_at)", rules)
+    # Filters that mention the event time are the only ones Spark leaves above a watermark.
+    return events.where("unix_millis(event_time) <=> event_ms").drop("event_ms")
 
-    def watermarked(time: str) -> DataFrame:
-        return rows.withColumn("event_time", F.expr(time)).withWatermark("event_time", delay)
 
-    # Filters that mention the event time are the only ones Spark leaves above a watermark.
-    events = watermarked("coalesce(timestamp_millis(event_ms), received_at)").where(
-        "unix_millis(event_time) <=> event_ms"
-    )
-    server_clock = watermarked("received_at").where("event_time < TIMESTAMP '0001-01-01'")
-    return events.union(server_clock).drop("event_ms")
+def with_server_clock(segments: DataFrame, rules: Rules) -> DataFrame:
+    """The same rows, behind a watermark on their time of receipt.
+
+    Spark goes by the slowest watermark of a query, so this one holds back all the others.
+    """
+    return _watermarked(segments, "received_at", rules).drop("event_time")

@@ -3,18 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabtrail.operators.segments import from_feed
 from cabtrail.plans.frames import named
-from cabtrail.plans.scratch import cached
+from cabtrail.plans.scratch import cached, measure
 from cabtrail.rules import DEFAULT_RULES, Rules
 from cabtrail.schemas import LATE_SEGMENTS, column_names
 from cabtrail.sources.commits import AppendTable
 from cabtrail.sources.folders import Folder
-from cabtrail.streaming.feeds import on_time_events
+from cabtrail.streaming.feeds import on_time_events, with_server_clock
 
 
 class StreamingJob(ABC):
@@ -81,7 +81,8 @@ class WatermarkedJob(SegmentFeedJob):
 
     Spark drops the rows behind a watermark without a trace, which happens to on-time rows too if
     their file lands out of order. So the chosen rows also pass beside the aggregate, in the same
-    query and thus in the same batches, and all that it may have dropped go to the side table.
+    query and thus in the same batches, and all that it may have dropped go to the side table. That
+    second read of the feed also carries the server's clock.
     """
 
     table: str
@@ -106,7 +107,7 @@ class WatermarkedJob(SegmentFeedJob):
             segment=F.when(chosen, F.struct(*column_names(LATE_SEGMENTS))),
         )
         both = results.select(F.struct(*column_names(self.schema)).alias("result")).unionByName(
-            segments.select(*arrivals), allowMissingColumns=True
+            with_server_clock(segments, self.rules).select(*arrivals), allowMissingColumns=True
         )
         writer = self._writer(both, self.table).outputMode(self.output_mode)
         return [writer.foreachBatch(self._store).start()]
@@ -125,12 +126,13 @@ class WatermarkedJob(SegmentFeedJob):
         earlier_ms = F.lit((self._clock(batch - 1).read_note() or {}).get("ms")).cast("bigint")
         now_ms = F.greatest("received_ms", earlier_ms)
         missed = now_ms - F.col("segment")[self.time_ms] > self.rules.allowed_delay_ms
-        with cached(rows):
-            latest_ms = F.greatest(F.max("received_ms"), earlier_ms)
-            totals = rows.agg(latest_ms, F.count("result"), F.count_if(missed))
-            clock_ms, results, late = totals.first()
-            if late:
-                self._late().append(batch, rows.where(missed).select("segment.*"))
-            if results:
-                self._results().append(batch, rows.where("result IS NOT NULL").select("result.*"))
-        self._clock(batch).write_note({"ms": clock_ms})
+        clock = Observation()
+        timed = rows.observe(clock, F.greatest(F.max("received_ms"), earlier_ms).alias("ms"))
+        kept = timed.where(F.isnotnull("result") | missed).select("result", "segment")
+        with cached(kept):
+            found = measure(kept, results="count(result)", late="count(segment)")
+            if found["late"]:
+                self._late().append(batch, kept.where("segment IS NOT NULL").select("segment.*"))
+            if found["results"]:
+                self._results().append(batch, kept.where("result IS NOT NULL").select("result.*"))
+        self._clock(batch).write_note(clock.get)

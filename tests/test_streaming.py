@@ -41,12 +41,14 @@ class Landing:
             spark, str(folder / "job"), *arguments, trigger={"availableNow": True}
         )
         self.job, self.numbers, self.rows_in_state = self.new_job(), count(), None
+        self.rows_read = 0
 
     def catch_up(self):
         queries = self.new_job().start(self.watch(self.spark, str(self.folder)))
         for query in queries:
             query.awaitTermination()
         self.rows_in_state = sum(op.numRowsTotal for op in queries[0].lastProgress.stateOperators)
+        self.rows_read += sum(batch.numInputRows for batch in queries[0].recentProgress)
         return self.job.result()
 
     def table(self, df):
@@ -110,6 +112,27 @@ def test_deduplication_remembers_a_segment_exactly_as_long_as_a_copy_can_be_on_t
     assert_rows(stream.job.late().drop("received_at"), [tardy])
 
 
+def test_deduplication_reads_a_batch_once_for_the_table_and_once_for_the_side_table(landing):
+    plain, tardy = segment("MM", taxi=0), segment("EM")
+    blank = plain._replace(start_lat=None, end_occupied=None)
+    rows = [plain, plain, plain._replace(taxi_id=None), blank, segment("EE"), tardy, tardy]
+    stream = landing(SegmentDeduplication, watch_segments)
+
+    assert_rows(stream.segments(rows, [NOON] * 5 + [NOON + 3 * HOUR] * 2), [plain])
+    assert_rows(stream.job.late().drop("received_at"), [tardy, tardy])
+    assert stream.rows_read == 2 * len(rows)
+
+
+def test_an_empty_batch_commits_nothing_and_keeps_the_clock(spark, landing, tmp_path):
+    newest, overtaken = segment("MM", 600), segment("MM", 0)
+    stream = landing(SegmentDeduplication, watch_segments)
+    stream.segments([newest])
+    stream.table(feed_frame(spark, []))
+    assert_rows(stream.segments([overtaken]), [newest])
+    assert_rows(stream.job.late().drop("received_at"), [overtaken])
+    assert len(list((tmp_path / "job").glob("*/commit=*"))) == 2
+
+
 @pytest.mark.parametrize("job", [SegmentDeduplication, GeofencePickups, SpeedingEpisodes])
 def test_on_time_rows_of_a_file_that_lands_out_of_order_are_set_aside(spark, landing, job):
     fences = [small_table(spark, [(1, "a", *AIRPORT, 1.0)], GEOFENCES)]
