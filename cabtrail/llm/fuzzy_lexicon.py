fuzzy_toxicity: read words from both ends of the lexicon

Symptom: Each Python worker kept building automaton states, and threw them all away again once the lexicon was large.
Evidence: In a profile of scoring, the automaton took a third of the time and held 73,121 states after 8,000 texts, because edits in a word's first letters keep most terms alive.
Fix: One automaton reads forwards and one backwards, and each allows only part of the edits in the half of a term that it reads first. Together they find exactly the same matches. States are stored more compactly.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 638 -> 511 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5912 -> 2999 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 16.01 -> 16.01 GB, longest task 82 -> 38 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 372 -> 319 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -4,6 +4,10 @@ The Levenshtein automata of all terms are intersected with the lexicon's trie, s
 prefix share its work. A state of the product is the set of trie nodes that the letters read so far
 can reach, each with its fewest edits. States are built when first needed and then reused, so a
 word costs one dictionary step per letter, and most words die after a few.
+
+Edits near the trie's root would keep most of the lexicon alive and multiply the states. But a word
+within a term's budget has few edits in one half of the term or in the other. So words are read
+from both ends, each time with only those few allowed in the half that comes first.
 """
 
 from collections.abc import Mapping
@@ -18,23 +22,30 @@ class _State:
         self.active, self.match, self.moves = active, match, {}
 
 
-class FuzzyLexicon:
-    """Terms, each with the number of inserted, deleted or replaced letters that it tolerates."""
+class _Automaton:
+    """Reads terms and words from one end, and finds the matches with few edits near that end."""
 
-    def __init__(self, budgets: Mapping[str, int]):
+    def __init__(self, budgets: Mapping[str, int], backwards: bool):
         self._budgets = budgets
+        self._step = -1 if backwards else 1
         self._children: list[dict[str, int]] = [{}]
         self._term_at: dict[int, str] = {}
-        # For each node the largest budget of a term below it. More edits lead to no match.
-        self._reach = [max(budgets.values(), default=0)]
+        # For each node the most edits that a term below it allows so far.
+        self._reach = [0]
         for term, budget in budgets.items():
+            # A word that exceeds the allowances of both halves exceeds the budget too.
+            if backwards:
+                half, allowance = (len(term) + 1) // 2, (budget - 1) // 2
+            else:
+                half, allowance = len(term) // 2, budget // 2
             node = 0
-            for letter in term:
+            for depth, letter in enumerate(term[:: self._step]):
+                self._reach[node] = max(self._reach[node], allowance if depth < half else budget)
                 node = self._children[node].setdefault(letter, len(self._children))
                 if node == len(self._children):
                     self._children.append({})
                     self._reach.append(0)
-                self._reach[node] = max(self._reach[node], budget)
+            self._reach[node] = max(self._reach[node], budget)
             self._term_at[node] = term
         self._forget()
 
@@ -51,16 +62,17 @@ class FuzzyLexicon:
                 fewest[node] = edits
                 if edits < self._reach[node]:
                     reached += [(child, edits + 1) for child in self._children[node].values()]
-        active = tuple(sorted(fewest.items()))
+        # One tuple of nodes and one of their edits take far less memory than a pair for each node.
+        active = tuple(zip(*sorted(fewest.items())))
         if active not in self._states:
-            ends = ((edits, self._term_at[node]) for node, edits in active if node in self._term_at)
+            ends = ((fewest[node], self._term_at[node]) for node in fewest if node in self._term_at)
             matches = [(edits, term) for edits, term in ends if edits <= self._budgets[term]]
             self._states[active] = _State(active, min(matches, default=None))
         return self._states[active]
 
     def _move(self, state: _State, letter: str) -> _State:
         reached = []
-        for node, edits in state.active:
+        for node, edits in zip(*state.active):
             children = self._children[node]
             if edits < self._reach[node]:
                 reached += [(place, edits + 1) for place in (node, *children.values())]
@@ -70,12 +82,24 @@ class FuzzyLexicon:
         return state.moves[letter]
 
     def closest(self, word: str) -> tuple[int, str] | None:
-        """The edits to the nearest term within its budget, and that term. Ties go by text order."""
         if len(self._states) > _MAX_STATES:
             self._forget()
         state = self._start
-        for letter in word:
+        for letter in word[:: self._step]:
             state = state.moves.get(letter) or self._move(state, letter)
             if not state.active:
                 return None
         return state.match
+
+
+class FuzzyLexicon:
+    """Terms, each with the number of inserted, deleted or replaced letters that it tolerates."""
+
+    def __init__(self, budgets: Mapping[str, int]):
+        self._forwards = _Automaton(budgets, backwards=False)
+        self._backwards = _Automaton(budgets, backwards=True)
+
+    def closest(self, word: str) -> tuple[int, str] | None:
+        """The edits to the nearest term within its budget, and that term. Ties go by text order."""
+        one, other = self._forwards.closest(word), self._backwards.closest(word)
+        return min(one, other) if one and other else one or other
