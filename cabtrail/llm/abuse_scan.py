fuzzy_toxicity: split texts into words a batch at a time

Symptom: Nearly all CPU went to Python, which ran a regular expression over every text and built a set of its words, once to count and again to score.
Evidence: On 0.51 GB Python took 576 of 629 CPU s/GB. The two scoring stages took 175 s and 57 s of task time, and the word count 38 s.
Fix: Arrow splits about 4 MB of text at once, and only distinct pieces that are not a plain word go through the regular expression. Each distinct word is looked up once per batch, and context is worked out only for texts with a hit. AbuseScanner.hits now takes an array of texts.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 638 -> 511 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5912 -> 2999 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 16.01 -> 16.01 GB, longest task 82 -> 38 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 372 -> 319 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -1,20 +1,30 @@
-"""Finding a lexicon's terms in one text, and weighing each by the words around it."""
+"""Finding a lexicon's terms in texts, and weighing each by the words around it."""
 
 import re
+import string
 from bisect import bisect
 from collections.abc import Collection, Mapping
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from cabtrail.llm.fuzzy_lexicon import FuzzyLexicon
+from cabtrail.llm.words import Words, split_words
 
 # A single symbol inside a word may stand for a letter, as in "st*pid".
 _WORD = re.compile(r"\w+(?:[*@$!]\w+)*")
+_PUNCTUATION = string.punctuation.replace("_", "")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _QUOTATION = re.compile(
     r"""(?m)"[^"\n]{1,300}"|“[^”\n]{1,300}”|„[^“\n]{1,300}“|«[^»\n]{1,300}»"""
     r"""|(?<!\w)['‘][^'’\n]{1,80}['’](?!\w)|^>.*"""
 )
+# Every quotation begins with one of these.
+_OPENING_MARKS = "\"“„«'‘>"
 # Words that show a term is being reported or discussed, and words that aim it at the reader.
 _REPORTING = frozenset(
     "called insult quote quoted said says slur term word wrote nannte sagte wort insulte mot"
@@ -27,7 +37,33 @@ _REMEMBERED_WORDS = 500_000
 
 def words_of(text: str) -> list[str]:
     """The words of a text in lower case."""
-    return _WORD.findall(text.lower())
+    lower = text.lower()
+    return [lower] if lower.isalnum() else _WORD.findall(lower)
+
+
+def words_of_all(texts: pa.Array) -> Words:
+    """As :func:`words_of`, for many non-null texts at once.
+
+    No word spans a space, so each distinct piece between spaces is read only once. Most pieces are
+    one ASCII word with punctuation around it, and need no regular expression.
+    """
+    pieces = split_words(texts)
+    trimmed = pc.ascii_lower(pc.ascii_trim(pieces.vocabulary, _PUNCTUATION))
+    is_mixed = pc.invert(pc.ascii_is_alnum(trimmed))
+    mixed = trimmed.filter(is_mixed).to_numpy(zero_copy_only=False)
+    spaced = pa.array([" ".join(words_of(piece)) for piece in mixed], trimmed.type)
+    words = split_words(pc.replace_with_mask(trimmed, is_mixed, spaced))
+    ids = pa.ListArray.from_arrays(words.offsets, words.ids).take(pieces.ids)
+    return Words(words.vocabulary, ids.flatten().to_numpy(), ids.offsets.to_numpy()[pieces.offsets])
+
+
+def _quote_edges(text: str) -> list[int]:
+    """The number of words before each start and end of a quotation."""
+    if not any(mark in text for mark in _OPENING_MARKS):
+        return []
+    lower = text.lower()
+    edges = [edge for found in _QUOTATION.finditer(lower) for edge in found.span()]
+    return list(accumulate(len(_WORD.findall(lower, *span)) for span in pairwise([0, *edges])))
 
 
 def edit_budget(term: str) -> int:
@@ -73,36 +109,43 @@ class AbuseScanner:
         return found
 
     def _matches_among(self, words: set[str]) -> set[str]:
-        if len(self._seen) > _REMEMBERED_WORDS:
-            self._seen, self._matches = set(), {}
+        if len(self._seen) + len(words) > _REMEMBERED_WORDS:
+            self._seen &= words
+            self._matches = {word: self._matches[word] for word in self._matches.keys() & words}
         for word in words - self._seen:
             self._seen.add(word)
             if found := self.match(word):
                 self._matches[word] = found
         return self._matches.keys() & words
 
-    def _context_factor(self, words: list[str], position: int, quoted: bool) -> float:
+    def _context_factor(self, words: np.ndarray, position: int, quoted: bool) -> float:
         around = words[max(position - self._window, 0) : position + self._window + 1]
         factor = 1.0 if _REPORTING.isdisjoint(around) else _REPORTED_FACTOR
         if quoted:
             return factor * _QUOTED_FACTOR
         return factor if _ADDRESSING.isdisjoint(around) else factor * _ADDRESSED_FACTOR
 
-    def hits(self, text: str) -> list[Hit]:
-        """Every occurrence of a term in the text."""
-        words = words_of(text)
-        matching = self._matches_among(set(words))
-        if not matching:
-            return []
-        lower = text.lower()
-        quote_edges = [edge for found in _QUOTATION.finditer(lower) for edge in found.span()]
-        starts = [found.start() for found in _WORD.finditer(lower)] if quote_edges else []
+    def _weighed(self, text: str, words: np.ndarray, positions: list[int]) -> list[Hit]:
+        quote_edges = _quote_edges(text)
         hits = []
-        for position, word in enumerate(words):
-            if word in matching:
-                edits, term = self._matches[word]
-                quoted = bool(quote_edges) and bisect(quote_edges, starts[position]) % 2 == 1
-                weight = self._terms[term][word != term]
-                weight *= self._context_factor(words, position, quoted)
-                hits.append(Hit(position, word, term, edits, quoted, weight))
+        for position in positions:
+            word = words[position]
+            edits, term = self._matches[word]
+            quoted = bisect(quote_edges, position) % 2 == 1
+            weight = self._terms[term][word != term]
+            weight *= self._context_factor(words, position, quoted)
+            hits.append(Hit(position, word, term, edits, quoted, weight))
         return hits
+
+    def hits(self, texts: pa.Array) -> list[list[Hit]]:
+        """Every occurrence of a term in each of these non-null texts."""
+        words = words_of_all(texts)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        matching = self._matches_among(set(vocabulary))
+        spells_term = np.array([word in matching for word in vocabulary], bool)
+        found = []
+        for text, (start, end) in zip(texts, pairwise(words.offsets.tolist())):
+            ids = words.ids[start:end]
+            places = np.flatnonzero(spells_term[ids]).tolist()
+            found.append(self._weighed(text.as_py(), vocabulary[ids], places) if places else [])
+        return found

@@ -9,10 +9,10 @@ Learning counts over all labelled documents, and only the model reaches the subm
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cabtrail.llm.abuse_scan import AbuseScanner, words_of
+from cabtrail.llm.abuse_scan import AbuseScanner, words_of_all
 from cabtrail.llm.columns import enclosed, or_empty, restored
 from cabtrail.llm.minhash import CirculantMinHash, shingle_sets
 from cabtrail.llm.words import text_batches
@@ -91,7 +91,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     scanner = _scanner(docs, model)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([scanner.get().hits(text.as_py()) for text in texts], _HITS)
+        batches = text_batches([pa.record_batch([texts], ["text"])])
+        found = [hits for batch in batches for hits in scanner.get().hits(batch["text"])]
+        return pa.array(found, _HITS)
 
     hits = F.arrow_udf(shipped(scan), from_arrow_type(_HITS))(or_empty("text"))
     evidence = F.aggregate("hits", F.lit(0.0), lambda total, hit: total + hit["weight"])
@@ -119,14 +121,22 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return families.groupBy("family", "toxic").agg(F.min("text").alias("text")).drop("family")
 
 
+def _word_counts(batch: pa.RecordBatch) -> pa.Table:
+    """For each word of the batch, the number of ``toxic`` and of ``clean`` texts that use it."""
+    words = words_of_all(batch["text"])
+    toxic, clean = np.zeros((2, len(words.vocabulary)), np.int64)
+    for label, (start, end) in zip(batch["toxic"].to_pylist(), pairwise(words.offsets)):
+        # NumPy adds once to an index, however often the text repeats it.
+        (toxic if label else clean)[words.ids[start:end]] += 1
+    return pa.table({"word": words.vocabulary, "toxic": toxic, "clean": clean})
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        toxic, clean = Counter(), Counter()
-        for label, text in zip(batch["toxic"], batch["text"]):
-            (toxic if label.as_py() else clean).update(set(words_of(text.as_py())))
-        if words := list(toxic.keys() | clean.keys()):
-            counts = [[counter.get(word, 0) for word in words] for counter in (toxic, clean)]
-            yield pa.record_batch([words, *counts], ["word", "toxic", "clean"])
+        if parts := [_word_counts(part) for part in text_batches([batch])]:
+            by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
+            totals = by_word.aggregate([("toxic", "sum"), ("clean", "sum")])
+            yield from totals.rename_columns(["word", "toxic", "clean"]).to_batches()
 
 
 def _belief(prior_odds: Column | float, toxic_rate: float) -> Column:
@@ -164,7 +174,7 @@ def _learn_misspellings(
     scanner = _scanner(counts, ToxicityModel(dict.fromkeys(weights, (1.0, 1.0))))
 
     def term_of(words: pa.Array) -> pa.Array:
-        matches = map(scanner.get().match, words.to_pylist())
+        matches = map(scanner.get().match, words.to_numpy(zero_copy_only=False))
         return pa.array([found and found[1] for found in matches], pa.string())
 
     term = F.arrow_udf(shipped(term_of), "string").asNondeterministic()("word")

@@ -1,14 +1,17 @@
 """The fuzzy lexicon, the context rules and the learned model. The insults are made up."""
 
 import random
-from itertools import combinations, product
+import re
+from itertools import combinations, pairwise, product
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from cabtrail.llm import queries
+from cabtrail.llm import abuse_scan, queries
+from cabtrail.llm.abuse_scan import AbuseScanner, words_of_all
 from cabtrail.llm.fuzzy_lexicon import FuzzyLexicon
 from cabtrail.llm.toxicity import STARTER_TERMS, learn_toxicity, score_toxicity
 from cabtrail.plans.frames import small_table
@@ -53,6 +56,42 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds(budgets, words
         assert lexicon.closest(word) == min(within, default=None)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aZ1_ \t\n\x1f\xa0.'*!$-ÉΣİ’中\u0301") | st.text(), max_size=8))
+@example(["", " ", "ΟΔΟΣ. 'Σ A.Σ", "İdiot!!", "!st*pid* _a_ it's", "..."])
+def test_texts_split_together_give_the_words_of_each_alone(texts):
+    words = words_of_all(pa.array(texts, pa.string()))
+    spelled = words.vocabulary.take(words.ids).to_pylist()
+    expected = [re.findall(r"\w+(?:[*@$!]\w+)*", text.lower()) for text in texts]
+    assert [spelled[start:end] for start, end in pairwise(words.offsets)] == expected
+    assert len(words.vocabulary) == len(set(spelled))
+
+
+def test_only_distinct_mixed_pieces_are_split_one_by_one(monkeypatch):
+    read, words_of = [], abuse_scan.words_of
+    monkeypatch.setattr(abuse_scan, "words_of", lambda text: read.append(text) or words_of(text))
+    texts = pa.array([f"Well, it's day {n}, idiot." for n in range(50)])
+    found = AbuseScanner({"idiot": (1.0, 0.8)}, (), 5).hits(texts)
+    assert found == [[(5, "idiot", "idiot", 0, False, 1.0)]] * 50
+    assert read == ["it's"]
+
+
+@pytest.mark.parametrize("marks", ['""', "“”", "„“", "«»", "''", "‘’", ("\n>", "\n")])
+def test_a_quotation_covers_exactly_its_own_words(marks):
+    text = f"İ idiot {marks[0]}idiot, a idiot{marks[1]} idiot"
+    [hits] = AbuseScanner({"idiot": (1.0, 0.8)}, (), 5).hits(pa.array([text]))
+    expected = [(1, False), (2, True), (4, True), (5, False)]
+    assert [(hit.position, hit.quoted) for hit in hits] == expected
+
+
+def test_hits_depend_neither_on_other_texts_nor_on_forgotten_words(monkeypatch):
+    monkeypatch.setattr(abuse_scan, "_REMEMBERED_WORDS", 4)
+    scanner = AbuseScanner({"idiot": (1.0, 0.8)}, (), 5)
+    for texts in (["you", "idiot", "", "said idiiot"], ["a b", "idiiot"], ["idiot", "idiot"]):
+        alone = [AbuseScanner({"idiot": (1.0, 0.8)}, (), 5).hits(pa.array([t]))[0] for t in texts]
+        assert scanner.hits(pa.array(texts)) == alone
+
+
 def test_disguised_abuse_is_caught_and_quotation_is_not(spark):
     abuse = [
         "What an idiot.", "you idiiot", "You 1d10t!", "such an imb*cile", "MOOOOORON", "an imbecil"
