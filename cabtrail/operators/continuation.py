@@ -6,6 +6,7 @@ A taxi's state is the number of trip ids it has used, and its open trip if it ha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabtrail.operators.segments import timelines_by_size
 from cabtrail.operators.trips import numbered_attempts
 from cabtrail.plans.frames import named
 from cabtrail.plans.joins import join_lookup
@@ -39,11 +40,19 @@ def _open_trips_as_pickups(taxis: DataFrame) -> DataFrame:
 
 
 def continued_attempts(
-    valid: DataFrame, taxis: DataFrame, *measures: str, rules: Rules = DEFAULT_RULES
+    valid: DataFrame,
+    taxis: DataFrame,
+    *measures: str,
+    rules: Rules = DEFAULT_RULES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The numbered attempts of segments that all come after what the states in ``taxis`` cover."""
+    """The numbered attempts of segments that all come after what the states in ``taxis`` cover.
+
+    ``counts``, if each taxi's ``count`` of segments is known already, saves a pass over ``valid``.
+    """
     timeline = valid.select(*SEGMENT_COLUMNS).unionByName(_open_trips_as_pickups(taxis))
-    attempts = numbered_attempts(timeline, "end_ms", *_SUMMARY, *measures, rules=rules)
+    parts = timelines_by_size(timeline, counts=counts)
+    attempts = numbered_attempts(parts, "end_ms", *_SUMMARY, *measures, rules=rules)
     resumed = join_lookup(attempts, taxis[column_names(TAXI_STATE)], ["taxi_id"], ["attempt"])
     totals = {
         "trip_id": F.expr("trip_id + coalesce(used_ids, 0)"),

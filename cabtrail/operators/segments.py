@@ -130,13 +130,15 @@ def timelines_by_size(
     rows: DataFrame,
     taxi: Column | None = None,
     to_segments: Callable[[DataFrame], DataFrame] = lambda segments: segments,
+    counts: DataFrame | None = None,
 ) -> list[OrderedGroups]:
     """The plain timelines of the ordinary taxis, and the sliced ones of the large ids, if any.
 
     Only the large ids are stored, sampled and cut. ``rows`` may be raw input whose ``taxi`` is
     cheap to read: ``to_segments`` is applied after the split, so that each row is parsed once.
+    ``counts``, if each taxi's ``count`` of rows is known already, saves a pass over ``rows``.
     """
-    is_large = in_large_group(rows, F.col("taxi_id") if taxi is None else taxi)
+    is_large = in_large_group(rows, F.col("taxi_id") if taxi is None else taxi, counts)
     ordinary = to_segments(rows if is_large is None else rows.where(~is_large))
     parts = [OrderedGroups.uncut(ordinary[SEGMENT_COLUMNS], ["taxi_id"], TIMELINE_ORDER, "copies")]
     if is_large is not None:

@@ -202,14 +202,16 @@ def _slice_rows(spark: SparkSession, total: int) -> float:
     return max(total / _slice_count(spark), least)
 
 
-def in_large_group(df: DataFrame, key: Column) -> Column | None:
+def in_large_group(df: DataFrame, key: Column, counts: DataFrame | None = None) -> Column | None:
     """Holds for the rows whose ``key`` has enough rows to be cut; None if no key has.
 
     This reads only the key. Each such key has over two slices' worth, which bounds their number.
+    If a table of ``counts`` has each key once with its ``count``, then ``df`` is not read at all.
     """
     spark, group, overall = df.sparkSession, F.xxhash64(key), Observation()
     shared_folder(spark)
-    sizes = df.groupBy(group).count().observe(overall, F.sum("count").alias("rows"))
+    sizes = df.groupBy(group).count() if counts is None else counts.select(group, "count")
+    sizes = sizes.observe(overall, F.sum("count").alias("rows"))
     largest = sizes.orderBy(F.desc("count")).take(_slice_count(spark) // 2)
     limit = 2 * _slice_rows(spark, overall.get["rows"]) if largest else 0
     large = [value for value, rows in largest if rows > limit]

@@ -133,9 +133,11 @@ class LiveTrips(SegmentFeedJob):
         return after
 
     def _build_trips(self, segments: DataFrame, batch: int) -> None:
-        moving = segments.select("taxi_id").distinct()
-        taxis = checkpoint(self._taxis().read().join(moving, "taxi_id", "left_semi"))
-        attempts = checkpoint(continued_attempts(segments, taxis, rules=self.rules))
+        # One count tells both whose states are needed and which ids are large enough to slice.
+        counts = segments.groupBy("taxi_id").count()
+        moving = checkpoint(counts.join(self._taxis().read(), "taxi_id", "left"))
+        known = moving.where("used_ids IS NOT NULL")
+        attempts = checkpoint(continued_attempts(segments, known, rules=self.rules, counts=moving))
         self._trips().append(batch, attempts.where("finished"))
         self.on_trips(self._trips().read([batch]), batch)
         self._taxis().commit(batch, states_after(attempts))

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 
 from cabtrail.plans.frames import small_table
+from cabtrail.plans.ordered import in_large_group
 from cabtrail.schemas import GEOFENCES
 from cabtrail.session import overriding
 from cabtrail.sources.commits import KeyedTable
@@ -191,6 +192,21 @@ def test_a_repeated_batch_joins_waiting_and_fresh_segments_once(landing, stop_af
     assert_rows(stream.job.trips(), brute_force.trip_summaries(rides))
 
 
+def test_a_shared_id_is_found_without_another_pass(spark, landing, small_slices, monkeypatch):
+    large = []
+
+    def from_counts_alone(segments, *arguments):
+        large.append(in_large_group(segments.where("raise_error('read') IS NULL"), *arguments))
+        return large[-1]
+
+    monkeypatch.setattr("cabtrail.operators.segments.in_large_group", from_counts_alone)
+    rows = random_segments(200)
+    stream = landing(LiveTrips, watch_segments)
+    stream.segments([row._replace(taxi_id=row.taxi_id or None) for row in rows])
+    assert_rows(stream.tick(NOON + DAY), brute_force.trip_summaries(rows))
+    assert [found is not None for found in large] == [True, True]
+
+
 def test_live_trips_equal_the_batch_result(landing):
     rows = random_segments(300)
     delays = [(at * 37 % 125) * MINUTE for at in range(len(rows))]
